@@ -1,0 +1,61 @@
+"""Compute a frame once, keep it in shared storage, and learn its true size on the way."""
+
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType, StructType
+
+from wagemart.settings import broadcast_byte_limit
+from wagemart.storage.scratch import shared_root
+
+
+@dataclass(frozen=True)
+class Checkpoint:
+    """A checkpointed frame with the figures that were measured while it was written."""
+
+    frame: DataFrame
+    rows: int
+    size_bytes: int
+    metrics: dict[str, Any]
+
+    @property
+    def is_small(self) -> bool:
+        return self.size_bytes <= broadcast_byte_limit(self.frame.sparkSession)
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The frame for a join: broadcast if it measured small, otherwise left to a shuffle."""
+        return F.broadcast(self.frame) if self.is_small else self.frame
+
+
+def checkpoint(frame: DataFrame, **metrics: str) -> Checkpoint:
+    """Checkpoint `frame` reliably. `metrics` are SQL aggregates, computed by the same job."""
+    shared_root(frame.sparkSession)
+    wanted = {"rows": "count(*)", "size_bytes": f"sum({_row_bytes(frame.schema)})", **metrics}
+    observation = Observation()
+    aggregates = [F.expr(f"{aggregate} AS `{name}`") for name, aggregate in wanted.items()]
+    saved = frame.observe(observation, *aggregates).checkpoint()
+    measured = dict(observation.get)
+    return Checkpoint(saved, measured.pop("rows"), measured.pop("size_bytes") or 0, measured)
+
+
+def lookup(frame: DataFrame) -> DataFrame:
+    """A derived table, computed once and broadcast in joins only if it turns out small.
+
+    Spark cannot estimate the result of a join or an aggregation, so left alone it would shuffle
+    the large side before finding out that this one is tiny.
+    """
+    return checkpoint(frame).join_side
+
+
+def _row_bytes(schema: StructType) -> str:
+    """SQL for the size of a row in memory: a word per field plus its variable-length values."""
+    terms = [f"{8 * (len(schema) + 1)}L"]
+    for field in schema:
+        if isinstance(field.dataType, StringType):
+            terms.append(f"nvl(octet_length(`{field.name}`), 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            terms.append(f"8L * nvl(octet_length(to_json(`{field.name}`)), 0)")
+    return " + ".join(terms)
