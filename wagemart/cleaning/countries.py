@@ -1,4 +1,4 @@
-"""Reconcile the three spellings of a country: the master's, the survey's and the cost table's.
+"""Reconcile the three spellings of a country: the master's, the respondents' and the cost table's.
 
 Names are compared exactly after stripping, and an alias is applied once, never chained.
 """
@@ -18,7 +18,7 @@ COST_ALIASES = "cost"
 
 def is_excluded(places: Sequence[str]) -> Column:
     """Whether the raw, unstripped `country` is one of `places`. A missing country is not."""
-    return F.col("country").isin(*places).eqNullSafe(True)
+    return F.coalesce(F.col("country").isin(*places), F.lit(False))
 
 
 def patch_master(master: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -34,15 +34,22 @@ def listed_countries(master: DataFrame, rules: CleaningRules) -> DataFrame:
     return patch_master(master, rules).where("sub_region IS NOT NULL AND region IS NOT NULL")
 
 
+def aliases_for(aliases: DataFrame, source: str) -> DataFrame:
+    """One source's spelling rules, as `spelling` and `canonical_name`."""
+    own = aliases.where(f"applies_to = '{source}'")
+    return own.selectExpr("raw_name AS spelling", "canonical_name")
+
+
 def with_canonical_name(rows: DataFrame, aliases: DataFrame, source: str) -> DataFrame:
-    """Add `country_canon`, the `country` after one alias lookup, and `aliased`, whether it hit."""
-    own = aliases.where(F.col("applies_to") == source)
-    own = own.selectExpr("raw_name AS _spelling", "canonical_name AS _alias")
+    """Add the stripped `spelling` of `country`, `country_canon` after one lookup, and `aliased`."""
     return (
-        rows.withColumn("_spelling", strip("country"))
-        .join(own, "_spelling", "left")
-        .selectExpr("*", "nvl(_alias, _spelling) AS country_canon", "_alias IS NOT NULL AS aliased")
-        .drop("_spelling", "_alias")
+        rows.withColumn("spelling", strip("country"))
+        .join(aliases_for(aliases, source), "spelling", "left")
+        .selectExpr(
+            "* EXCEPT (canonical_name)",
+            "coalesce(canonical_name, spelling) AS country_canon",
+            "canonical_name IS NOT NULL AS aliased",
+        )
     )
 
 
@@ -54,27 +61,27 @@ def cost_rows(sources: Sources, rules: CleaningRules) -> DataFrame:
     return named.selectExpr("country_canon AS country_name", *indices)
 
 
-def known_spellings(sources: Sources, rules: CleaningRules) -> DataFrame:
-    """Every stripped answer (`spelling`) that names a listed country, with that country's row.
+def priced_countries(sources: Sources, rules: CleaningRules) -> DataFrame:
+    """Every listed country with its `geography_key` and its unrounded indices, if it has any.
 
-    Resolving the aliases on this side lets the responses be reconciled by a single join.
-    `cost_rows` counts the rows of the cost table that claim the country.
+    A country that several cost rows claim is repeated: `copies` counts its rows and `first_copy`
+    marks one of them. There is a master row per three-letter code at most, so one task numbers them.
     """
-    countries = listed_countries(sources.master, rules)
-    aliases = sources.aliases.where(F.col("applies_to") == SURVEY_ALIASES)
-    aliases = aliases.selectExpr("raw_name AS spelling", "canonical_name AS country_name")
-    own_names = countries.selectExpr("country_name AS spelling", "*")
-    spellings = own_names.join(aliases, "spelling", "left_anti").unionByName(
-        aliases.join(countries, "country_name")
-    )
-    indices = [F.expr(f"min({index}) AS {index}") for index in COST_INDICES]
-    costs = cost_rows(sources, rules).groupBy("country_name")
-    return spellings.join(
-        costs.agg(F.expr("count(*) AS cost_rows"), *indices), "country_name", "left"
+    by_name = "ORDER BY country_name"
+    return (
+        listed_countries(sources.master, rules)
+        .coalesce(1)
+        .join(cost_rows(sources, rules).coalesce(1), "country_name", "left")
+        .selectExpr(
+            f"row_number() OVER ({by_name}) AS geography_key",
+            "*",
+            f"count(*) OVER ({by_name} RANGE CURRENT ROW) AS copies",
+            f"row_number() OVER ({by_name}) = rank() OVER ({by_name}) AS first_copy",
+        )
     )
 
 
 def cost_index(index: str) -> Column:
-    """An index column of `known_spellings`. Using it fails if two cost rows claim the country."""
+    """An index column of `priced_countries`. Using it fails if two cost rows claim the country."""
     ambiguous = "raise_error(concat('More than one cost row stands for ', country_name))"
-    return F.expr(f"if(cost_rows > 1, {ambiguous}, {index})")
+    return F.expr(f"if(copies > 1, {ambiguous}, {index})")

@@ -12,12 +12,18 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagemart.cleaning.countries import cost_index, is_excluded, known_spellings
+from wagemart.cleaning.countries import (
+    SURVEY_ALIASES,
+    cost_index,
+    is_excluded,
+    priced_countries,
+    with_canonical_name,
+)
 from wagemart.cleaning.rules import DEFAULT_RULES, CleaningRules
 from wagemart.facts import ADJUSTED_CENTS, USD_CENTS, Facts
 from wagemart.functions.experience import experience_band, whole_years
 from wagemart.functions.money import adjust_by_index, from_cents, nan_as_null, to_cents
-from wagemart.functions.text import category, entry_set, strip
+from wagemart.functions.text import category, entry_set
 from wagemart.operators.checkpoints import Checkpoint, checkpoint
 from wagemart.operators.quantiles import percentiles
 from wagemart.sources.tables import COST_OF_LIVING, LANGUAGE_LIST, PAY, Sources
@@ -102,16 +108,21 @@ class CleanSurvey(Facts):
         return self.sources.responses.count()
 
     @cached_property
-    def spellings(self) -> Checkpoint:
-        """The lookup from a stripped country answer to its country and cost indices."""
-        return checkpoint(known_spellings(self.sources, self.rules))
+    def countries(self) -> Checkpoint:
+        return checkpoint(priced_countries(self.sources, self.rules))
 
     @cached_property
     def located(self) -> DataFrame:
         """Every response with its country's columns, null if unlisted, and the flag `excluded`."""
-        marks = {"spelling": strip("country"), "excluded": is_excluded(self.rules.excluded_places)}
-        marked = self.sources.responses.withColumns(marks)
-        return marked.join(self.spellings.join_side, "spelling", "left")
+        return (
+            with_canonical_name(self.sources.responses, self.sources.aliases, SURVEY_ALIASES)
+            .withColumn("excluded", is_excluded(self.rules.excluded_places))
+            .join(
+                self.countries.join_side,
+                F.expr("country_canon = country_name AND first_copy"),
+                "left",
+            )
+        )
 
     @cached_property
     def from_listed_countries(self) -> DataFrame:

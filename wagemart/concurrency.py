@@ -23,3 +23,8 @@ def run_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in futures.items()}
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different jobs as `run_concurrently` does, and return their results in order."""
+    return list(run_concurrently(spark, lambda job: job(), jobs).values())

@@ -1,6 +1,6 @@
 """Compute a frame once, keep it in shared storage, and learn its true size on the way."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -18,7 +18,7 @@ class Checkpoint:
     frame: DataFrame
     rows: int
     size_bytes: int
-    metrics: dict[str, Any]
+    metrics: dict[str, Any] = field(default_factory=dict)
 
     @property
     def is_small(self) -> bool:
@@ -33,7 +33,7 @@ class Checkpoint:
 def checkpoint(frame: DataFrame, **metrics: str) -> Checkpoint:
     """Checkpoint `frame` reliably. `metrics` are SQL aggregates, computed by the same job."""
     shared_root(frame.sparkSession)
-    wanted = {"rows": "count(*)", "size_bytes": f"sum({_row_bytes(frame.schema)})", **metrics}
+    wanted = {"rows": "count(*)", "size_bytes": f"sum({row_bytes(frame.schema)})", **metrics}
     observation = Observation()
     aggregates = [F.expr(f"{aggregate} AS `{name}`") for name, aggregate in wanted.items()]
     saved = frame.observe(observation, *aggregates).checkpoint()
@@ -50,12 +50,12 @@ def lookup(frame: DataFrame) -> DataFrame:
     return checkpoint(frame).join_side
 
 
-def _row_bytes(schema: StructType) -> str:
+def row_bytes(schema: StructType) -> str:
     """SQL for the size of a row in memory: a word per field plus its variable-length values."""
     terms = [f"{8 * (len(schema) + 1)}L"]
-    for field in schema:
-        if isinstance(field.dataType, StringType):
-            terms.append(f"nvl(octet_length(`{field.name}`), 0)")
-        elif not isinstance(field.dataType, AtomicType):
-            terms.append(f"8L * nvl(octet_length(to_json(`{field.name}`)), 0)")
+    for column in schema:
+        if isinstance(column.dataType, StringType):
+            terms.append(f"coalesce(octet_length(`{column.name}`), 0)")
+        elif not isinstance(column.dataType, AtomicType):
+            terms.append(f"8L * coalesce(octet_length(string(`{column.name}`)), 0)")
     return " + ".join(terms)

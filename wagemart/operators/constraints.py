@@ -1,12 +1,12 @@
 """Declarative table constraints, checked by Spark because Parquet enforces none.
 
-All rules given to `check_rules` run as one query. Key rules share a single aggregation that is
-combined before its shuffle and needs no join, so neither a hot key nor a large parent table can
-overload a task.
+`check_rules` scans each table once. Every row lists the values that the rules are about, and one
+aggregation over all the listings decides all the rules. It is combined before its shuffle and needs
+no join, so neither a hot key nor a large parent table can overload a task.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -50,6 +50,32 @@ Rule = RowRule | UniqueKey | ForeignKey
 Tables = Mapping[str, DataFrame]
 
 
+@dataclass(frozen=True)
+class _Listing:
+    """What each row of `table` adds to the aggregation, as SQL, on behalf of some `rules`.
+
+    `uses` is 1 where the row uses the value and 0 where, as a parent, it only offers it.
+    """
+
+    table: str
+    rules: tuple[int, ...]
+    value: Mapping[str, str]
+    uses: str = "1"
+
+
+# A row lists its verdicts under the row rules as one number. Each rule has two bits of it: the low
+# one if it applies and the high one if it is broken.
+_VERDICTS_PER_NUMBER = 31
+
+# What one listed value adds to a rule's `checked`, `violations` and `surplus`.
+_CONTRIBUTIONS = {
+    RowRule: "uses * getbit(bigint_0, 2 * place), uses * getbit(bigint_0, 2 * place + 1), 0",
+    UniqueKey: "uses, if(uses > 1, 1, 0), uses - 1",
+    ForeignKey: "uses, if(offered, 0, uses), 0",
+}
+_FIGURES = ("checked", "violations", "surplus")
+
+
 def check_rules(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: `table_name`, `rule`, `checked`, `violations` and `surplus`.
 
@@ -57,25 +83,28 @@ def check_rules(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     unique key, `violations` counts the repeated values and `surplus` the rows beyond the first of
     each. Anything after a '/' in a table's name tells derived tables apart and is not reported.
     """
-    spark = tables[rules[0].table].sparkSession
-    numbered = dict(enumerate(rules))
-    row_rules = {index: rule for index, rule in numbered.items() if isinstance(rule, RowRule)}
-    key_rules = {index: rule for index, rule in numbered.items() if index not in row_rules}
-
-    zeros = ("0L AS checked", "0L AS violations", "0L AS surplus")
-    counts = [spark.range(0, len(rules), 1, 1).selectExpr("int(id) AS rule", *zeros)]
-    counts += _row_counts(tables, row_rules)
-    if key_rules:
-        counts.append(_key_counts(tables, key_rules))
-
-    table_names = _text_array([rule.table.partition("/")[0] for rule in rules])
-    rule_names = _text_array([rule.name for rule in rules])
-    figures = ("checked", "violations", "surplus")
+    listings = list(_listings(tables, rules))
+    subjects = list(dict.fromkeys(listing.rules for listing in listings))
+    rules_of = _array([_array(subject) for subject in subjects])
+    contribution = " ".join(
+        f"WHEN '{kind.__name__}' THEN array({figures})" for kind, figures in _CONTRIBUTIONS.items()
+    )
+    kind_of = _texts([type(rule).__name__ for rule in rules])
+    contributions = (
+        _count_values(tables, listings, subjects)
+        .selectExpr("*", f"posexplode({rules_of}[subject]) AS (place, rule)")
+        .selectExpr("rule", f"CASE {kind_of}[rule] {contribution} END AS figures")
+    )
+
+    every_rule = contributions.sparkSession.range(0, len(rules), 1, 1)
+    totals = [F.expr(f"sum(figures[{i}]) AS {figure}") for i, figure in enumerate(_FIGURES)]
+    table_of = _texts([rule.table.partition("/")[0] for rule in rules])
+    name_of = _texts([rule.name for rule in rules])
     return (
-        union_all(counts)
+        contributions.union(every_rule.selectExpr("int(id)", "array(0L, 0L, 0L)"))
         .groupBy("rule")
-        .agg(*[F.expr(f"sum({figure}) AS {figure}") for figure in figures])
-        .selectExpr(f"{table_names}[rule] AS table_name", f"{rule_names}[rule] AS rule", *figures)
+        .agg(*totals)
+        .selectExpr(f"{table_of}[rule] AS table_name", f"{name_of}[rule] AS rule", *_FIGURES)
     )
 
 
@@ -100,57 +129,28 @@ def offending_rows(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFra
     return rows.select(*tables[table].columns, broken_rules).where("size(broken_rules) > 0")
 
 
-def _row_counts(tables: Tables, rules: Mapping[int, RowRule]) -> list[DataFrame]:
-    """Counts for the row rules, from one aggregation per table."""
-    counts = defaultdict(list)
-    for index, rule in rules.items():
-        counts[rule.table].append(
-            f"struct({index} AS rule, count_if({rule.applies}) AS checked,"
-            f" count_if(({rule.applies}) AND ({rule.broken})) AS violations, 0L AS surplus)"
-        )
-    return [
-        tables[table].selectExpr(f"inline(array({', '.join(structs)}))")
-        for table, structs in counts.items()
-    ]
-
-
-def _key_counts(tables: Tables, rules: Mapping[int, UniqueKey | ForeignKey]) -> DataFrame:
-    """Counts for the key rules, one row per rule and key value.
+def _listings(tables: Tables, rules: Sequence[Rule]) -> Iterator[_Listing]:
+    row_rules = defaultdict(list)
+    for index, rule in enumerate(rules):
+        match rule:
+            case RowRule():
+                row_rules[rule.table].append(index)
+            case UniqueKey():
+                yield _Listing(rule.table, (index,), _slots(tables[rule.table], rule.columns))
+            case ForeignKey():
+                used = _slots(tables[rule.table], [rule.column])
+                yield _Listing(rule.table, (index,), used, f"int(`{rule.column}` IS NOT NULL)")
+                offered = _slots(tables[rule.parent], [rule.parent_column])
+                yield _Listing(rule.parent, (index,), offered, "0")
 
-    Each table is scanned once and lists the values it uses under each rule; a parent table lists
-    the values it offers.
-    """
-    listings = defaultdict(list)
-    for index, rule in rules.items():
-        if isinstance(rule, UniqueKey):
-            listings[rule.table].append((index, 1, _slots(tables[rule.table], rule.columns)))
-        else:
-            listings[rule.table].append((index, 1, _slots(tables[rule.table], [rule.column])))
-            offered = _slots(tables[rule.parent], [rule.parent_column])
-            listings[rule.parent].append((index, 0, offered))
-    slots = sorted({slot for listed in listings.values() for _, _, key in listed for slot in key})
-
-    def stacked(table: str) -> DataFrame:
-        cells = ", ".join(
-            f"{index}, {uses}, {', '.join(key.get(slot, 'NULL') for slot in slots)}"
-            for index, uses, key in listings[table]
-        )
-        stack = f"stack({len(listings[table])}, {cells}) AS (rule, uses, {', '.join(slots)})"
-        return tables[table].selectExpr(stack)
-
-    unique = [str(index) for index, rule in rules.items() if isinstance(rule, UniqueKey)]
-    is_unique = f"rule IN ({', '.join(unique)})" if unique else "false"
-    return (
-        union_all(map(stacked, listings))
-        .groupBy("rule", *slots)
-        .agg(F.expr("sum(uses) AS checked"), F.expr("min(uses) = 0 AS offered"))
-        .selectExpr(
-            "rule",
-            "checked",
-            f"if({is_unique}, bigint(checked > 1), if(offered, 0, checked)) AS violations",
-            f"if({is_unique}, checked - 1, 0) AS surplus",
-        )
-    )
+    for table, indices in row_rules.items():
+        for start in range(0, len(indices), _VERDICTS_PER_NUMBER):
+            packed = tuple(indices[start : start + _VERDICTS_PER_NUMBER])
+            verdicts = " + ".join(
+                f"if({rules[index].applies}, if({rules[index].broken}, 3, 1), 0) * {4**place}L"
+                for place, index in enumerate(packed)
+            )
+            yield _Listing(table, packed, {"bigint_0": verdicts})
 
 
 def _slots(table: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -162,6 +162,31 @@ def _slots(table: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return slots
 
 
-def _text_array(texts: Sequence[str]) -> str:
-    quoted = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
-    return "array(" + ", ".join(f"'{text}'" for text in quoted) + ")"
+def _count_values(
+    tables: Tables, listings: Sequence[_Listing], subjects: Sequence[tuple[int, ...]]
+) -> DataFrame:
+    """Per `subject` and value, how many rows use it and whether any offers it."""
+    names = sorted({"bigint_0", *[slot for listing in listings for slot in listing.value]})
+    blanks = {name: "0L" if name.startswith("bigint") else "''" for name in names}
+    entries = defaultdict(list)
+    for listing in listings:
+        value = ", ".join({**blanks, **listing.value}.values())
+        entries[listing.table].append(f"{subjects.index(listing.rules)}, {listing.uses}, {value}")
+
+    columns = ", ".join(["subject", "uses", *names])
+    listed = union_all(
+        tables[table].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})")
+        for table, rows in entries.items()
+    )
+    return listed.groupBy("subject", *names).agg(
+        F.expr("sum(uses) AS uses"), F.expr("min(uses) = 0 AS offered")
+    )
+
+
+def _array(items: Sequence[object]) -> str:
+    return f"array({', '.join(map(str, items))})"
+
+
+def _texts(texts: Sequence[str]) -> str:
+    escaped = [text.replace("\\", "\\\\").replace("'", "\\'") for text in texts]
+    return _array([f"'{text}'" for text in escaped])

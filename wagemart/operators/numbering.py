@@ -5,37 +5,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagemart.operators.checkpoints import lookup
+from wagemart.operators.checkpoints import Checkpoint, lookup
 from wagemart.settings import task_row_limit
 from wagemart.storage.scratch import spill
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[str], key: str, *, max_rows: int | None = None
-) -> DataFrame:
-    """Add the bigint column `key`, which counts the rows from 1 in ascending `order`.
-
-    The rows are sorted in ranges and written down once with their place in their range, which no
-    retried task can change afterwards. A row's key is that place plus the size of the ranges before
-    it. Rows that tie on `order` are split between ranges like any others and take consecutive keys.
-
-    `max_rows` is a known upper bound on the rows. If it is small, one task numbers them.
-    """
-    if max_rows is not None and max_rows <= task_row_limit(rows.sparkSession):
-        return rows.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-
-    ranges = (
+def sort_in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """A total sort that, unlike `orderBy`, may split rows that tie between partitions."""
+    return (
         rows.withColumn("_copy", F.monotonically_increasing_id())
         .repartitionByRange(*order, "_copy")
         .drop("_copy")
         .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    placed = spill(ranges, "numbering")
+
+
+def number_in_place(rows: DataFrame, key: str) -> DataFrame:
+    """Add the bigint column `key`, which counts the rows from 1 in the order in which they lie.
+
+    The rows are written down once with their place in their partition, which no retried task can
+    change afterwards. A row's key is that place plus the size of the partitions before it.
+    """
+    places = ("spark_partition_id() AS _range", "monotonically_increasing_id() AS _place")
+    placed = spill(rows.selectExpr("*", *places), "numbering")
     shifts = (
         placed.groupBy("_range")
         .agg(F.expr("count(*) AS size"), F.expr("max(_place) AS last_place"))
+        .coalesce(1)
         .selectExpr("_range", "sum(size) OVER (ORDER BY _range) - last_place AS _shift")
     )
-    numbered = placed.join(lookup(shifts), "_range").withColumn(key, F.expr("_place + _shift"))
-    return numbered.drop("_range", "_place", "_shift")
+    numbered = placed.join(lookup(shifts), "_range")
+    return numbered.selectExpr("* EXCEPT (_range, _place, _shift)", f"_place + _shift AS `{key}`")
+
+
+def number_within(rows: Checkpoint, group: str, order: Sequence[str], key: str) -> DataFrame:
+    """Add the bigint column `key`, which counts the rows of each `group` from 1 in `order`.
+
+    A window does it if the rows measured few enough. Otherwise they are numbered all together, and
+    each group's first number is subtracted.
+    """
+    if rows.rows <= task_row_limit(rows.frame.sparkSession):
+        place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+        return rows.frame.coalesce(1).withColumn(key, place.cast("bigint"))
+
+    numbered = number_in_place(sort_in_ranges(rows.frame, [group, *order]), key)
+    firsts = lookup(numbered.groupBy(group).agg(F.min(key).alias("_first")))
+    from_one = F.col(key) - F.col("_first") + 1
+    return numbered.join(firsts, group).withColumn(key, from_one).drop("_first")

@@ -9,7 +9,7 @@ scans aggregate before they shuffle, so a value shared by a third of all rows is
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagemart.operators.checkpoints import checkpoint
@@ -41,8 +41,7 @@ def ranked_values(
     `max_rows` is a known upper bound on the rows of any group. If it is small, the grid is skipped.
     """
     limit = task_row_limit(rows.sparkSession)
-    row_weight = F.lit(1) if weight is None else F.col(weight)
-    values = rows.select(*keys, F.col(value).alias("value"), row_weight.alias("weight"))
+    values = rows.selectExpr(*keys, f"`{value}` AS value", f"{weight or 1} AS weight")
     values = values.where("value IS NOT NULL")
     if max_rows is not None and max_rows <= limit:
         return _place(values, keys, "value").where(wanted)
@@ -54,10 +53,8 @@ def ranked_values(
         cells = checkpoint(
             _place(values, keys, "_cell", unsorted).where(wanted), largest="nvl(max(_unsorted), 0)"
         )
-        starts = cells.join_side.select(*keys, "_cell", F.col("below").alias("_start"), "total")
-        values = null_safe_join(
-            values.drop("_start", "total"), starts, [*keys, "_cell"]
-        )
+        starts = cells.join_side.selectExpr(*keys, "_cell", "below AS _start", "total")
+        values = null_safe_join(values.drop("_start", "total"), starts, [*keys, "_cell"])
         if cells.metrics["largest"] <= limit:
             break
         distinct = values.groupBy(*keys, "_start", "total", "value")
@@ -74,13 +71,13 @@ def _place(values: DataFrame, keys: Sequence[str], unit: str, *extras: Column) -
     narrowed = "_start" in values.columns
     scope = [*keys, "_start", "total"] if narrowed else [*keys]
     units = values.groupBy(*scope, unit).agg(F.expr("sum(weight) AS weight"), *extras)
-    ascending = Window.partitionBy(*scope).orderBy(unit)
-    weight = F.sum("weight")
-    before = F.coalesce(weight.over(ascending.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    partition = f"PARTITION BY `{'`, `'.join(scope)}`" if scope else ""
+    weight_up_to = f"sum(weight) OVER ({partition} ORDER BY {unit} ROWS BETWEEN UNBOUNDED PRECEDING"
+    before = f"coalesce({weight_up_to} AND 1 PRECEDING), 0)"
     if narrowed:
-        return units.withColumn("below", F.col("_start") + before).drop("_start")
-    everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return units.withColumns({"total": weight.over(everything), "below": before})
+        return units.selectExpr("* EXCEPT (_start)", f"_start + {before} AS below")
+    total = f"{weight_up_to} AND UNBOUNDED FOLLOWING) AS total"
+    return units.selectExpr("*", total, f"{before} AS below")
 
 
 def touches(position: str) -> str:

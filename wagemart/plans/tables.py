@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wagemart.cleaning import responses
+from wagemart.cleaning.countries import priced_countries
 from wagemart.cleaning.responses import CleanSurvey
+from wagemart.cleaning.rules import DEFAULT_RULES
 from wagemart.plans.loads import scratch_warehouse
 from wagemart.reports.extracts import flat_extract
 from wagemart.sources.tables import Sources, read_table
-from wagemart.warehouse.published import FACT_GEO_VIEW, fact_geo
-from wagemart.warehouse.schema import BRIDGE, EXPERIENCE, FACT, GEOGRAPHY, LANGUAGE
-from wagemart.warehouse.star import (
-    Star,
-    answer_dimensions,
-    categorical_members,
+from wagemart.warehouse.dimensions import (
+    CATEGORY_DIMENSIONS,
+    AnswerDimensions,
+    answer_columns,
     geography_dimension,
 )
+from wagemart.warehouse.published import FACT_GEO_VIEW, fact_geo
+from wagemart.warehouse.schema import BRIDGE, EXPERIENCE, FACT, GEOGRAPHY, LANGUAGE, Table
+from wagemart.warehouse.star import Star
 
 
 def clean_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,24 +38,23 @@ def distinct_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_geography(spark: SparkSession, folder: str) -> DataFrame:
     """The geography dimension: the repaired master joined to the cost-of-living table."""
-    return GEOGRAPHY.conform(geography_dimension(Sources.read(spark, folder)))
+    countries = priced_countries(Sources.read(spark, folder), DEFAULT_RULES)
+    return GEOGRAPHY.conform(geography_dimension(countries))
 
 
 def dim_experience(spark: SparkSession, folder: str) -> DataFrame:
     """The experience dimension: each number of years among the facts, and its band."""
-    dimensions = answer_dimensions(CleanSurvey.read(spark, folder), [EXPERIENCE])
-    return EXPERIENCE.conform(dimensions[EXPERIENCE])
+    return EXPERIENCE.conform(_dimensions(spark, folder, EXPERIENCE).table(EXPERIENCE).frame)
 
 
 def dim_language(spark: SparkSession, folder: str) -> DataFrame:
     """The language dimension: each language that a fact lists."""
-    dimensions = answer_dimensions(CleanSurvey.read(spark, folder), [LANGUAGE])
-    return LANGUAGE.conform(dimensions[LANGUAGE])
+    return LANGUAGE.conform(_dimensions(spark, folder, LANGUAGE).table(LANGUAGE).frame)
 
 
 def dim_categorical(spark: SparkSession, folder: str) -> DataFrame:
     """The members and keys of the seven one-attribute dimensions."""
-    return categorical_members(CleanSurvey.read(spark, folder))
+    return _dimensions(spark, folder, *CATEGORY_DIMENSIONS).members()
 
 
 def fact_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,12 +69,17 @@ def bridge_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_geo_view(spark: SparkSession, folder: str) -> DataFrame:
     """Create the view of facts with an adjusted pay and their geography, and return its rows."""
-    star = Star(CleanSurvey.read(spark, folder))
-    geography = GEOGRAPHY.conform(star.geography.join_side)
-    fact_geo(FACT.conform(star.fact), geography).createOrReplaceTempView(FACT_GEO_VIEW)
+    survey = CleanSurvey.read(spark, folder)
+    geography = GEOGRAPHY.conform(geography_dimension(survey.countries.join_side))
+    fact_geo(FACT.conform(Star(survey).fact), geography).createOrReplaceTempView(FACT_GEO_VIEW)
     return spark.table(FACT_GEO_VIEW)
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
     """The stored star flattened into one wide row per fact."""
     return flat_extract(scratch_warehouse(spark, folder))
+
+
+def _dimensions(spark: SparkSession, folder: str, *dimensions: Table) -> AnswerDimensions:
+    answers = CleanSurvey.read(spark, folder).select(*answer_columns(dimensions))
+    return AnswerDimensions(answers, dimensions)

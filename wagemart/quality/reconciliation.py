@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wagemart.cleaning.countries import (
     COST_ALIASES,
     SURVEY_ALIASES,
+    aliases_for,
     cost_rows,
     is_excluded,
     listed_countries,
@@ -52,7 +53,7 @@ def alias_suggestions(survey: CleanSurvey, max_distance: int = 2) -> DataFrame:
     unknown = unknown.where(~F.col("spelling").isin(*survey.rules.excluded_places))
     spellings = checkpoint(unknown.groupBy("spelling").agg(F.count("*").alias("responses"))).frame
 
-    known = survey.spellings.frame.selectExpr("lower(spelling) AS known", "country_name")
+    known = _known_spellings(survey).selectExpr("lower(spelling) AS known", "country_name")
     typed = spellings.selectExpr("spelling", "lower(spelling) AS typed")
     nearest = (
         edit_distance_join(typed, "typed", known, "known", max_distance)
@@ -64,6 +65,16 @@ def alias_suggestions(survey: CleanSurvey, max_distance: int = 2) -> DataFrame:
     )
 
 
+def _known_spellings(survey: CleanSurvey) -> DataFrame:
+    """Every `spelling` that names a listed country. An alias overrides a country's own name."""
+    countries = survey.countries.frame.select("country_name")
+    aliases = aliases_for(survey.sources.aliases, SURVEY_ALIASES).toDF("spelling", "country_name")
+    own_names = countries.withColumn("spelling", F.col("country_name"))
+    return own_names.join(aliases, "spelling", "left_anti").unionByName(
+        aliases.join(countries, "country_name", "left_semi")
+    )
+
+
 def cost_index_coverage(survey: CleanSurvey) -> DataFrame:
     """Which countries lack a usable index, how many facts that hides, which cost rows are lost."""
     sources, rules = survey.sources, survey.rules

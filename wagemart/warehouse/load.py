@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from wagemart.cleaning.responses import CleanSurvey
 from wagemart.cleaning.rules import DEFAULT_RULES, CleaningRules
-from wagemart.concurrency import run_concurrently
+from wagemart.concurrency import run_concurrently, run_together
 from wagemart.operators.constraints import Rule, Tables, UniqueKey, check_rules, offending_rows
 from wagemart.sources.tables import Sources
 from wagemart.storage.snapshots import Snapshots
 from wagemart.warehouse.published import Warehouse
-from wagemart.warehouse.schema import GEOGRAPHY, LOAD_STAGES, TABLES, Table
+from wagemart.warehouse.schema import BRIDGE, DIMENSIONS, FACT, GEOGRAPHY, TABLES, Table
 from wagemart.warehouse.star import Star
 
 log = logging.getLogger(__name__)
@@ -76,9 +76,14 @@ def load_warehouse(
     survey = CleanSurvey(sources, rules)
     star = Star(survey)
 
-    # The country tables are checked first, so that a mistake in them costs no scan of responses.
-    country_tables = {GEOGRAPHY.name: star.geography.frame, "country_aliases": sources.aliases}
-    validate(country_tables, [*GEOGRAPHY.rules(), _ONE_RULE_PER_SPELLING])
+    # The country tables are checked while the trim is measured, so that a mistake in them ends the
+    # load before any response is shuffled.
+    country_tables = {GEOGRAPHY.name: star.geography, "country_aliases": sources.aliases}
+    run_together(
+        survey.spark,
+        lambda: validate(country_tables, [*GEOGRAPHY.rules(), _ONE_RULE_PER_SPELLING]),
+        lambda: survey.bounds,
+    )
     tables = star.tables()
     validate(tables, [rule for table in TABLES if table is not GEOGRAPHY for rule in table.rules()])
 
@@ -94,8 +99,8 @@ def load_warehouse(
         return written.get["rows"]
 
     row_counts = {}
-    for stage in LOAD_STAGES:
-        for table, count in run_concurrently(survey.spark, write, stage).items():
+    for group in (DIMENSIONS, (FACT, BRIDGE)):
+        for table, count in run_concurrently(survey.spark, write, group).items():
             row_counts[table.name] = count
     bounds = [survey.bounds.low, survey.bounds.high]
     snapshots.commit([folder], row_counts=row_counts, trim_bounds=bounds)

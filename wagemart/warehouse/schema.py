@@ -55,7 +55,8 @@ class Table:
             name, present = field.name, f"{field.name} IS NOT NULL"
             if field.required:
                 rules.append(RowRule(self.name, f"{name} is present", f"{name} IS NULL"))
-            if field.type != "string":
+            # A foreign key fits if its parent's key does.
+            if field.type not in ("string", "bigint") and not field.references:
                 misfit = f"try_cast({name} AS {field.type}) IS NULL"
                 rules.append(RowRule(self.name, f"{name} fits {field.type}", misfit, present))
             if field.max_length:
@@ -123,6 +124,7 @@ LANGUAGE = _dimension(
 )
 
 FACT_DIMENSIONS = (GEOGRAPHY, EXPERIENCE, *[category.table for category in CATEGORIES])
+DIMENSIONS = (*FACT_DIMENSIONS, LANGUAGE)
 
 FACT = Table(
     "fact_survey_response",
@@ -148,5 +150,5 @@ BRIDGE = Table(
 )
 
 # A table refers only to tables of earlier stages.
-LOAD_STAGES = ((*FACT_DIMENSIONS, LANGUAGE), (FACT,), (BRIDGE,))
+LOAD_STAGES = (DIMENSIONS, (FACT,), (BRIDGE,))
 TABLES = tuple(table for stage in LOAD_STAGES for table in stage)

@@ -1,157 +1,82 @@
-"""Build the dimensions, the fact table and the bridge from cleaned responses.
+"""Build all twelve tables from cleaned responses.
 
-Keys are dense and follow the sorted data, so the same input gives the same tables in any row order.
 The frames are not cast to the stored types yet: validation has to see the values that do not fit.
 """
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemart.cleaning.countries import cost_rows, listed_countries
-from wagemart.cleaning.responses import CleanSurvey
-from wagemart.cleaning.rules import DEFAULT_RULES, CleaningRules
-from wagemart.concurrency import run_concurrently
-from wagemart.facts import ADJUSTED_CENTS, USD_CENTS, Facts
-from wagemart.functions.experience import experience_band
-from wagemart.functions.text import UNKNOWN
-from wagemart.operators.checkpoints import Checkpoint, checkpoint
-from wagemart.operators.joins import null_safe_join, union_all
-from wagemart.operators.numbering import number_rows
-from wagemart.sources.tables import COST_INDICES, Sources
-from wagemart.warehouse.schema import (
-    BRIDGE,
-    CATEGORIES,
-    EXPERIENCE,
-    FACT,
-    FACT_DIMENSIONS,
-    GEOGRAPHY,
-    LANGUAGE,
-    Table,
+from wagemart.cleaning.responses import CleanSurvey, describe
+from wagemart.facts import ADJUSTED_CENTS, USD_CENTS
+from wagemart.operators.checkpoints import Checkpoint
+from wagemart.operators.joins import null_safe_join
+from wagemart.operators.numbering import number_in_place, sort_in_ranges
+from wagemart.sources.tables import ANSWERS
+from wagemart.warehouse.dimensions import (
+    ANSWER_DIMENSIONS,
+    CATEGORY_DIMENSIONS,
+    AnswerDimensions,
+    answer_columns,
+    geography_dimension,
+    natural_key,
 )
+from wagemart.warehouse.schema import BRIDGE, EXPERIENCE, FACT, GEOGRAPHY, LANGUAGE, Table
 
-# The dimensions whose members are whatever the facts answered.
-ANSWER_DIMENSIONS = (EXPERIENCE, *[category.table for category in CATEGORIES], LANGUAGE)
-
-
-def natural_key(dimension: Table) -> str:
-    """The attribute that identifies a member, and by which a fact finds its key."""
-    return dimension.fields[1].name
-
-
-def geography_dimension(sources: Sources, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Every listed country, with or without respondents, and its price indices if it has any."""
-    costs = cost_rows(sources, rules).withColumnsRenamed(COST_INDICES)
-    countries = checkpoint(listed_countries(sources.master, rules).join(costs, "country_name", "left"))
-    order = ["country_name", "alpha3"]
-    numbered = number_rows(countries.frame, order, GEOGRAPHY.key, max_rows=countries.rows)
-    return numbered.selectExpr(*GEOGRAPHY.columns)
-
-
-def answer_dimensions(facts: Facts, tables: Sequence[Table]) -> dict[Table, DataFrame]:
-    """The given `ANSWER_DIMENSIONS`, all from one scan of the facts."""
-    columns = ["languages" if table is LANGUAGE else natural_key(table) for table in tables]
-    lists = [name if name == "languages" else f"array(string({name}))" for name in columns]
-    members = checkpoint(
-        facts.select(*columns)
-        .selectExpr(f"posexplode(array({', '.join(lists)})) AS (dimension, members)")
-        .selectExpr("dimension", "explode_outer(members) AS member")
-        .distinct()
-    )
-    return {
-        table: _keyed_members(table, members.frame.where(f"dimension = {position}"), members.rows)
-        for position, table in enumerate(tables)
-    }
-
-
-def _keyed_members(table: Table, members: DataFrame, max_rows: int) -> DataFrame:
-    """Number the members from 1. Key 0 is the Unknown member, which languages do without."""
-    name = natural_key(table)
-    values = members.where("member IS NOT NULL")
-    values = values.selectExpr(f"CAST(member AS {table.fields[1].type}) AS {name}")
-    if table is LANGUAGE:
-        return number_rows(values, [name], table.key, max_rows=max_rows)
-
-    unknown = "CAST(NULL AS smallint)" if table is EXPERIENCE else f"'{UNKNOWN}'"
-    known = values.where(f"{name} IS DISTINCT FROM {unknown}")
-    dimension = (
-        members.sparkSession.range(0, 1, 1, 1)
-        .selectExpr(f"id AS {table.key}", f"{unknown} AS {name}")
-        .unionByName(number_rows(known, [name], table.key, max_rows=max_rows))
-    )
-    if table is EXPERIENCE:
-        return dimension.withColumn("experience_band", experience_band(F.col(name)))
-    return dimension
-
-
-def categorical_members(facts: Facts) -> DataFrame:
-    """The seven one-attribute dimensions in one list: `dimension`, `member_key`, `member`."""
-    dimensions = answer_dimensions(facts, [category.table for category in CATEGORIES])
-    return union_all(
-        rows.selectExpr(
-            f"'{table.name}' AS dimension",
-            f"int({table.key}) AS member_key",
-            f"{natural_key(table)} AS member",
-        )
-        for table, rows in dimensions.items()
-    )
+_LOADED_ANSWERS = [answer for answer in ANSWERS if answer != "remarks"]
 
 
 class Star:
-    """The tables that a load of `survey` would store. Shared steps run once, on first use."""
+    """The tables that a load of `survey` would store. Shared steps run once, on first use.
+
+    The responses are shuffled once, to number them by id. Key lookups are outer joins, so a missed
+    key would fail validation instead of silently dropping a row.
+    """
 
     def __init__(self, survey: CleanSurvey):
         self._survey = survey
 
     @cached_property
-    def geography(self) -> Checkpoint:
-        return checkpoint(geography_dimension(self._survey.sources, self._survey.rules))
+    def geography(self) -> DataFrame:
+        return geography_dimension(self._survey.countries.frame)
 
-    @property
+    @cached_property
     def fact(self) -> DataFrame:
-        return self._keyed_facts.selectExpr(*FACT.columns)
+        years = self._dimensions[EXPERIENCE].join_side
+        rows = null_safe_join(self._numbered, years, [natural_key(EXPERIENCE)], "left")
+        for table in CATEGORY_DIMENSIONS:
+            rows = rows.join(self._dimensions[table].join_side, natural_key(table), "left")
+        in_dollars = {"comp_usd": f"{USD_CENTS} / 100", "comp_adjusted": f"{ADJUSTED_CENTS} / 100"}
+        return rows.selectExpr(*[f"{in_dollars.get(c, c)} AS {c}" for c in FACT.columns])
 
-    @property
+    @cached_property
     def bridge(self) -> DataFrame:
-        listed = self._keyed_facts.selectExpr(FACT.key, "explode(languages) AS language_name")
+        listed = self._numbered.selectExpr(FACT.key, "explode(languages) AS language_name")
         languages = self._dimensions[LANGUAGE].join_side
         return listed.join(languages, "language_name", "left").selectExpr(*BRIDGE.columns)
 
     def tables(self) -> dict[str, DataFrame]:
         """All twelve tables by name."""
-        dimensions = {table.name: saved.frame for table, saved in self._dimensions.items()}
-        return {**dimensions, FACT.name: self.fact, BRIDGE.name: self.bridge}
+        return {
+            GEOGRAPHY.name: self.geography,
+            **{table.name: saved.frame for table, saved in self._dimensions.items()},
+            FACT.name: self.fact,
+            BRIDGE.name: self.bridge,
+        }
 
     @cached_property
-    def _dimensions(self) -> dict[Table, Checkpoint]:
-        """Each dimension is measured on its own: free text can make any of them large."""
-        frames = answer_dimensions(self._survey, ANSWER_DIMENSIONS)
-        saved = run_concurrently(self._survey.spark, lambda each: checkpoint(frames[each]), frames)
-        return {GEOGRAPHY: self.geography, **saved}
+    def _numbered(self) -> DataFrame:
+        """The facts with their key and cleaned answers, from which the other tables follow."""
+        # Different responses under one id are ordered by content, not by where they lie in a file.
+        content = F.expr(f"xxhash64({', '.join(_LOADED_ANSWERS)})")
+        responses = self._survey.kept.withColumn("content", content)
+        ordered = sort_in_ranges(responses, ["response_id", "content"])
+        answers = answer_columns(ANSWER_DIMENSIONS)
+        columns = ["response_id", GEOGRAPHY.key, *answers, USD_CENTS, ADJUSTED_CENTS]
+        return number_in_place(describe(ordered, *columns), FACT.key)
 
     @cached_property
-    def _keyed_facts(self) -> DataFrame:
-        """The fact table plus each fact's `languages`, so that the bridge needs no large join.
-
-        Answers become keys before the one shuffle, which keeps it narrow. The joins are outer, so a
-        missed key would fail validation instead of silently dropping a fact.
-        """
-        natural_keys = [natural_key(table) for table in FACT_DIMENSIONS]
-        rows = self._survey.select(
-            "response_id", *natural_keys, "languages", USD_CENTS, ADJUSTED_CENTS
-        )
-        for table, name in zip(FACT_DIMENSIONS, natural_keys):
-            keys = self._dimensions[table].join_side.selectExpr(name, f"int({table.key}) {table.key}")
-            rows = null_safe_join(rows, keys, [name], "left")
-        rows = rows.selectExpr(
-            "response_id",
-            *[table.key for table in FACT_DIMENSIONS],
-            f"{USD_CENTS} / 100 AS comp_usd",
-            f"{ADJUSTED_CENTS} / 100 AS comp_adjusted",
-            "languages",
-        )
-        # Different responses under one id are ordered by content, not by where they lie in a file.
-        rows = rows.selectExpr("*", "xxhash64(*) AS content")
-        return number_rows(rows, ["response_id", "content"], FACT.key).drop("content")
+    def _dimensions(self) -> dict[Table, Checkpoint]:
+        built = AnswerDimensions(self._numbered)
+        return {dimension: built.table(dimension) for dimension in ANSWER_DIMENSIONS}
