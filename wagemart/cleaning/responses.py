@@ -23,7 +23,7 @@ from wagemart.cleaning.rules import DEFAULT_RULES, CleaningRules
 from wagemart.facts import ADJUSTED_CENTS, USD_CENTS, Facts
 from wagemart.functions.experience import experience_band, whole_years
 from wagemart.functions.money import adjust_by_index, from_cents, nan_as_null, to_cents
-from wagemart.functions.text import category, entry_set
+from wagemart.functions.text import category, entry_set, list_entries
 from wagemart.operators.checkpoints import Checkpoint, checkpoint
 from wagemart.operators.quantiles import percentiles
 from wagemart.sources.tables import COST_OF_LIVING, LANGUAGE_LIST, PAY, Sources
@@ -41,7 +41,7 @@ _DERIVED: dict[str, Callable[[], Column]] = {
     "col_index": lambda: cost_index(COST_OF_LIVING).cast(INDEX_TYPE),
     "experience_band": lambda: experience_band(F.col("years_code_pro")),
     "languages": lambda: entry_set(LANGUAGE_LIST),
-    "language_name": lambda: F.explode(entry_set(LANGUAGE_LIST)),
+    "language_name": lambda: F.explode(F.array_distinct(list_entries(LANGUAGE_LIST))),
     **{each.attribute: partial(category, each.answer) for each in CATEGORIES},
 }
 

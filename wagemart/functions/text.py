@@ -39,9 +39,13 @@ def parse_number(text: Column | str) -> Column:
 
     A plain cast would also accept 'NaN', 'Infinity', '5d' and hexadecimal floats.
     """
-    return F.regexp_extract(strip(text), _DECIMAL_NUMBER, 0).try_cast("double")
+    return _cast_matching(strip(text), _DECIMAL_NUMBER, "double")
 
 
 def parse_integer(text: Column | str) -> Column:
     """A whole number with optional sign and padding that fits 64 bits, otherwise null."""
-    return F.regexp_extract(strip(text), _INTEGER, 0).try_cast("bigint")
+    return _cast_matching(strip(text), _INTEGER, "bigint")
+
+
+def _cast_matching(text: Column, pattern: str, kind: str) -> Column:
+    return F.when(text.rlike(pattern), text.try_cast(kind))

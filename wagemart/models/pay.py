@@ -2,11 +2,12 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagemart.facts import USD_CENTS, Facts
 from wagemart.models.features import CATEGORY_ATTRIBUTES, answer_tokens, fit_encoder, is_held_out
+from wagemart.operators.checkpoints import checkpoint
 from wagemart.storage.scratch import spill
 
 # The parents in both hierarchies carry a country or a number of years with few respondents.
@@ -28,30 +29,30 @@ _HUBER_DISTANCE = 0.4
 _MIN_ROWS_PER_FEATURE = 5
 
 
-def fit_log_pay(training: DataFrame, reweightings: int = 1) -> PipelineModel | None:
+def fit_log_pay(training: DataFrame, trust: Column | None = None) -> PipelineModel | None:
     """A model from `tokens` to `expected_log_pay`, fitted to `log_pay`; None without any rows.
 
     It is a ridge regression, refitted with Huber weights so that wild answers do not pull it. Each
-    fit is one distributed pass that accumulates the normal equations.
+    fit is one distributed pass that accumulates the normal equations. `trust` weights the first.
     """
     encoder = fit_encoder(training, _MIN_ROWS_PER_FEATURE)
     if encoder is None:
         return None
-    encoded = encoder.transform(training).select("features", "log_pay")
+    trust = F.lit(1.0) if trust is None else trust
+    vectors = encoder.transform(training).select("features", "log_pay", trust.alias("trust"))
+    encoded = checkpoint(vectors)
     regression = LinearRegression(
         labelCol="log_pay",
         weightCol="trust",
         predictionCol="expected_log_pay",
         solver="normal",
         standardization=False,
-        regParam=_PRIOR_ROWS / training.count(),
+        regParam=_PRIOR_ROWS / encoded.rows,
     )
-    model = regression.fit(encoded.withColumn("trust", F.lit(1.0)))
-    for _ in range(reweightings):
-        distance = F.greatest(F.expr("abs(log_pay - expected_log_pay)"), F.lit(_HUBER_DISTANCE))
-        trusted = model.transform(encoded).withColumn("trust", _HUBER_DISTANCE / distance)
-        model = regression.fit(trusted.drop("expected_log_pay"))
-    return PipelineModel([encoder, model])
+    first_fit = regression.fit(encoded.frame).transform(encoded.frame)
+    distance = F.greatest(F.expr("abs(log_pay - expected_log_pay)"), F.lit(_HUBER_DISTANCE))
+    reweighted = first_fit.withColumn("trust", _HUBER_DISTANCE / distance)
+    return PipelineModel([encoder, regression.fit(reweighted.drop("expected_log_pay"))])
 
 
 def held_out_pay_predictions(facts: Facts) -> DataFrame:

@@ -29,6 +29,9 @@ _NORMAL_P90 = 1.2816
 # The least spread assumed, so that a very uniform group does not make every difference extreme.
 _MIN_SPREAD = 0.1
 
+# The weight in the first fit of a response that the trim would drop.
+_TRUST_BEYOND_TRIM = 0.05
+
 
 def implausible_response_scores(survey: CleanSurvey, threshold: float = 4.0) -> DataFrame:
     """One row per respondent that passes the pay and country rules, before the trim.
@@ -51,7 +54,8 @@ def implausible_response_scores(survey: CleanSurvey, threshold: float = 4.0) ->
         "respondents",
     )
 
-    model = fit_log_pay(respondents, reweightings=2)
+    survives_trim = survey.bounds.keep("pay")
+    model = fit_log_pay(respondents, trust=F.when(survives_trim, 1.0).otherwise(_TRUST_BEYOND_TRIM))
     if model is None:
         fitted = respondents.withColumn("expected_log_pay", F.col("log_pay"))
     else:
@@ -79,7 +83,7 @@ def implausible_response_scores(survey: CleanSurvey, threshold: float = 4.0) ->
         *("pay_score", "experience_score", "language_score", score.alias("score")),
         (score > threshold).alias("implausible"),
         reason.alias("reason"),
-        survey.bounds.keep("pay").alias("survives_trim"),
+        survives_trim.alias("survives_trim"),
     )
 
 

@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from wagemart.settings import broadcast_byte_limit
 from wagemart.storage.scratch import shared_root
@@ -17,7 +17,7 @@ class Checkpoint:
 
     frame: DataFrame
     rows: int
-    size_bytes: int
+    size_bytes: float
     metrics: dict[str, Any] = field(default_factory=dict)
 
     @property
@@ -51,11 +51,14 @@ def lookup(frame: DataFrame) -> DataFrame:
 
 
 def row_bytes(schema: StructType) -> str:
-    """SQL for the size of a row in memory: a word per field plus its variable-length values."""
+    """SQL for the size of a row in memory: a word per field plus its texts.
+
+    Nested values are not measured and count as infinite, so rows with any are never broadcast.
+    """
     terms = [f"{8 * (len(schema) + 1)}L"]
     for column in schema:
-        if isinstance(column.dataType, StringType):
+        if isinstance(column.dataType, StringType | BinaryType):
             terms.append(f"coalesce(octet_length(`{column.name}`), 0)")
         elif not isinstance(column.dataType, AtomicType):
-            terms.append(f"8L * coalesce(octet_length(string(`{column.name}`)), 0)")
+            return "double('inf')"
     return " + ".join(terms)

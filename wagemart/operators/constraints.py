@@ -67,11 +67,11 @@ class _Listing:
 # one if it applies and the high one if it is broken.
 _VERDICTS_PER_NUMBER = 31
 
-# What one listed value adds to a rule's `checked`, `violations` and `surplus`.
+# What one block of listed values adds to a rule's `checked`, `violations` and `surplus`.
 _CONTRIBUTIONS = {
-    RowRule: "uses * getbit(bigint_0, 2 * place), uses * getbit(bigint_0, 2 * place + 1), 0",
-    UniqueKey: "uses, if(uses > 1, 1, 0), uses - 1",
-    ForeignKey: "uses, if(offered, 0, uses), 0",
+    RowRule: "uses * getbit(bigint_1, 2 * place), uses * getbit(bigint_1, 2 * place + 1), 0",
+    UniqueKey: "uses, if(uses > bit_count(used), 1, 0), uses - bit_count(used)",
+    ForeignKey: "uses, if((used & ~offered) = 0, 0, uses), 0",
 }
 _FIGURES = ("checked", "violations", "surplus")
 
@@ -83,31 +83,23 @@ def check_rules(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     unique key, `violations` counts the repeated values and `surplus` the rows beyond the first of
     each. Anything after a '/' in a table's name tells derived tables apart and is not reported.
     """
-    listings = list(_listings(tables, rules))
-    subjects = list(dict.fromkeys(listing.rules for listing in listings))
-    rules_of = _array([_array(subject) for subject in subjects])
-    contribution = " ".join(
-        f"WHEN '{kind.__name__}' THEN array({figures})" for kind, figures in _CONTRIBUTIONS.items()
-    )
-    kind_of = _texts([type(rule).__name__ for rule in rules])
-    contributions = (
-        _count_values(tables, listings, subjects)
-        .selectExpr("*", f"posexplode({rules_of}[subject]) AS (place, rule)")
-        .selectExpr("rule", f"CASE {kind_of}[rule] {contribution} END AS figures")
-    )
-
-    every_rule = contributions.sparkSession.range(0, len(rules), 1, 1)
-    totals = [F.expr(f"sum(figures[{i}]) AS {figure}") for i, figure in enumerate(_FIGURES)]
     table_of = _texts([rule.table.partition("/")[0] for rule in rules])
     name_of = _texts([rule.name for rule in rules])
-    return (
-        contributions.union(every_rule.selectExpr("int(id)", "array(0L, 0L, 0L)"))
-        .groupBy("rule")
-        .agg(*totals)
-        .selectExpr(f"{table_of}[rule] AS table_name", f"{name_of}[rule] AS rule", *_FIGURES)
+    return _totals(tables, rules, block_bits=0).selectExpr(
+        f"{table_of}[rule] AS table_name", f"{name_of}[rule] AS rule", *_FIGURES
     )
 
 
+def broken_rules(tables: Tables, rules: Sequence[Rule]) -> list[Rule]:
+    """Exactly the rules that have a violation, found faster than `check_rules` counts them.
+
+    Sixty-four neighbouring integer keys share one bitmap, so dense surrogate keys shrink up to
+    64-fold before the shuffle.
+    """
+    found = _totals(tables, rules, block_bits=6).where("violations > 0").collect()
+    return [rules[index] for index in sorted(row["rule"] for row in found)]
+
+
 def offending_rows(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFrame:
     """The rows of `table` that break any of `rules`, with their names in `broken_rules`."""
     rows, verdicts = tables[table], []
@@ -125,8 +117,29 @@ def offending_rows(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFra
                 rows = rows.join(known, F.col(rule.column) == F.col(flag), "left")
                 broken = f"`{rule.column}` IS NOT NULL AND {flag} IS NULL"
         verdicts.append(F.when(F.expr(broken), rule.name))
-    broken_rules = F.array_compact(F.array(*verdicts)).alias("broken_rules")
-    return rows.select(*tables[table].columns, broken_rules).where("size(broken_rules) > 0")
+    names = F.array_compact(F.array(*verdicts)).alias("broken_rules")
+    return rows.select(*tables[table].columns, names).where("size(broken_rules) > 0")
+
+
+def _totals(tables: Tables, rules: Sequence[Rule], block_bits: int) -> DataFrame:
+    """The figures per `rule` index. With blocks of several keys, `violations` is only 0 or not."""
+    listings = list(_listings(tables, rules))
+    subjects = list(dict.fromkeys(listing.rules for listing in listings))
+    rules_of = _array([_array(subject) for subject in subjects])
+    contribution = " ".join(
+        f"WHEN '{kind.__name__}' THEN array({figures})" for kind, figures in _CONTRIBUTIONS.items()
+    )
+    kind_of = _texts([type(rule).__name__ for rule in rules])
+    contributions = (
+        _count_blocks(tables, listings, subjects, block_bits)
+        .selectExpr("*", f"posexplode({rules_of}[subject]) AS (place, rule)")
+        .selectExpr("rule", f"CASE {kind_of}[rule] {contribution} END AS figures")
+    )
+
+    every_rule = contributions.sparkSession.range(0, len(rules), 1, 1)
+    totals = [F.expr(f"sum(figures[{i}]) AS {figure}") for i, figure in enumerate(_FIGURES)]
+    zeros = every_rule.selectExpr("int(id) AS rule", "array(0L, 0L, 0L) AS figures")
+    return contributions.unionByName(zeros).groupBy("rule").agg(*totals)
 
 
 def _listings(tables: Tables, rules: Sequence[Rule]) -> Iterator[_Listing]:
@@ -150,7 +163,7 @@ def _listings(tables: Tables, rules: Sequence[Rule]) -> Iterator[_Listing]:
                 f"if({rules[index].applies}, if({rules[index].broken}, 3, 1), 0) * {4**place}L"
                 for place, index in enumerate(packed)
             )
-            yield _Listing(table, packed, {"bigint_0": verdicts})
+            yield _Listing(table, packed, {"bigint_1": verdicts})
 
 
 def _slots(table: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -162,11 +175,17 @@ def _slots(table: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return slots
 
 
-def _count_values(
-    tables: Tables, listings: Sequence[_Listing], subjects: Sequence[tuple[int, ...]]
+def _count_blocks(
+    tables: Tables,
+    listings: Sequence[_Listing],
+    subjects: Sequence[tuple[int, ...]],
+    block_bits: int,
 ) -> DataFrame:
-    """Per `subject` and value, how many rows use it and whether any offers it."""
-    names = sorted({"bigint_0", *[slot for listing in listings for slot in listing.value]})
+    """Per `subject` and block of values: its `uses`, and bitmaps of the `used` and `offered` ones.
+
+    The values of a block differ only in the last `block_bits` bits of their first integer part.
+    """
+    names = sorted({"bigint_0", "bigint_1"}.union(*[listing.value for listing in listings]))
     blanks = {name: "0L" if name.startswith("bigint") else "''" for name in names}
     entries = defaultdict(list)
     for listing in listings:
@@ -178,8 +197,11 @@ def _count_values(
         tables[table].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})")
         for table, rows in entries.items()
     )
-    return listed.groupBy("subject", *names).agg(
-        F.expr("sum(uses) AS uses"), F.expr("min(uses) = 0 AS offered")
+    bit = f"shiftleft(1L, int(coalesce(bigint_0, 0) & {2**block_bits - 1}))"
+    return listed.groupBy("subject", F.shiftright("bigint_0", block_bits), *names[1:]).agg(
+        F.expr("sum(uses) AS uses"),
+        F.expr(f"bit_or(if(uses = 1, {bit}, 0)) AS used"),
+        F.expr(f"bit_or(if(uses = 0, {bit}, 0)) AS offered"),
     )
 
 

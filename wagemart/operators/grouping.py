@@ -27,11 +27,19 @@ def cube(*columns: str) -> GroupingSets:
     return [subset for size in range(len(columns) + 1) for subset in combinations(columns, size)]
 
 
-def expand(rows: DataFrame, sets: GroupingSets) -> DataFrame:
+def keys_with_level(keys: Sequence[str], sets: GroupingSets | None) -> list[str]:
+    """The columns that identify a group after `expand`."""
+    return [LEVEL, *keys] if sets else [*keys]
+
+
+def expand(rows: DataFrame, sets: GroupingSets | None) -> DataFrame:
     """Repeat each row once per grouping set, with '(all)' in the columns outside the set.
 
-    `level` is the set's position, so a member that is really called '(all)' stays apart.
+    `level` is the set's position, so a member that is really called '(all)' stays apart. Without
+    sets the rows are returned as they are.
     """
+    if not sets:
+        return rows
     labelled = {}
     for column in dict.fromkeys(column for columns in sets for column in columns):
         levels = ", ".join(str(level) for level, columns in enumerate(sets) if column in columns)

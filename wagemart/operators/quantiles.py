@@ -5,19 +5,26 @@ first counted on a logarithmic grid. The running total over the grid shows which
 wanted positions and how many rows lie before them; only those cells are read again, and they are
 divided further while any is too large for a task. The input is scanned twice at most, and both
 scans aggregate before they shuffle, so a value shared by a third of all rows is one count.
+
+All functions here take the same options:
+
+* `weight` names a column that says how many rows each row stands for.
+* `sets` asks for subtotals and adds the key `level`, as `grouping.expand` describes.
+* `max_rows` is a known upper bound on the rows of any group. If it is small, the grid is skipped.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemart.operators.checkpoints import checkpoint
+from wagemart.operators.checkpoints import Checkpoint, checkpoint, lookup
+from wagemart.operators.grouping import GroupingSets, expand, keys_with_level
 from wagemart.operators.joins import null_safe_join
 from wagemart.settings import task_row_limit
 
 # Cells per unit of ln(1 + |value|). Each grid subdivides the one before it; the first has under
-# 100,000 cells over the whole range of a double and the last is as fine as a double itself.
+# 100,000 cells over the whole range of a double and the last is about as fine as a double itself.
 _GRID_SCALES = (2**6, 2**18, 2**30, 2**42, 2**52)
 
 
@@ -25,59 +32,41 @@ def ranked_values(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    wanted: Column | str = "true",
+    wanted: str = "true",
     *,
     weight: str | None = None,
+    sets: GroupingSets | None = None,
     max_rows: int | None = None,
 ) -> DataFrame:
     """The distinct non-null values of each group, each with its exact place in the group.
 
     Returns `keys` and the columns `value`, `weight` (of the rows with that value), `below` (of the
-    rows with a smaller one) and `total` (of the group). Rows weigh 1 unless `weight` names a column.
-
-    `wanted` selects the values to return. It is a condition on `below`, `weight` and `total` that
-    must also hold for any wider stretch of values that contains a wanted one.
+    rows with a smaller one) and `total` (of the group). Values must not be NaN.
 
-    `max_rows` is a known upper bound on the rows of any group. If it is small, the grid is skipped.
+    `wanted` selects the values to return. It is a SQL condition on `below`, `weight` and `total`
+    that must also hold for any wider stretch of values that contains a wanted one.
     """
     limit = task_row_limit(rows.sparkSession)
-    values = rows.selectExpr(*keys, f"`{value}` AS value", f"{weight or 1} AS weight")
+    groups = keys_with_level(keys, sets)
+    values = rows.selectExpr(*keys, f"{value} AS value", f"{weight or 1} AS weight")
     values = values.where("value IS NOT NULL")
     if max_rows is not None and max_rows <= limit:
-        return _place(values, keys, "value").where(wanted)
+        return _place(expand(values, sets), groups, "value").where(wanted)
 
     for scale in _GRID_SCALES:
         cell = f"floor(signum(double(value)) * log1p(abs(double(value))) * {scale})"
-        values = values.withColumn("_cell", F.expr(cell))
-        unsorted = F.expr("if(min(value) < max(value), count(*), 1) AS _unsorted")
-        cells = checkpoint(
-            _place(values, keys, "_cell", unsorted).where(wanted), largest="nvl(max(_unsorted), 0)"
-        )
-        starts = cells.join_side.selectExpr(*keys, "_cell", "below AS _start", "total")
-        values = null_safe_join(values.drop("_start", "total"), starts, [*keys, "_cell"])
+        values = values.selectExpr("*", f"{cell} AS _cell")
+        if sets and scale == _GRID_SCALES[0]:
+            values, cells = _narrow_subtotals(values, keys, sets, wanted)
+        else:
+            single_values = values.selectExpr("*", "1 AS _rows", "value AS _low", "value AS _high")
+            cells = _wanted_cells(single_values, groups, wanted)
+            values = _in_cells(values, cells, groups)
         if cells.metrics["largest"] <= limit:
             break
-        distinct = values.groupBy(*keys, "_start", "total", "value")
-        values = checkpoint(distinct.agg(F.sum("weight").alias("weight"))).frame
-    return _place(values, keys, "value").where(wanted)
-
-
-def _place(values: DataFrame, keys: Sequence[str], unit: str, *extras: Column) -> DataFrame:
-    """Add up the weight of each `unit`, a cell or a value, and the weight that precedes it.
-
-    Once the values are narrowed to cells they carry their cell's `_start` and the group's `total`,
-    and the running sum is taken per cell.
-    """
-    narrowed = "_start" in values.columns
-    scope = [*keys, "_start", "total"] if narrowed else [*keys]
-    units = values.groupBy(*scope, unit).agg(F.expr("sum(weight) AS weight"), *extras)
-    partition = f"PARTITION BY `{'`, `'.join(scope)}`" if scope else ""
-    weight_up_to = f"sum(weight) OVER ({partition} ORDER BY {unit} ROWS BETWEEN UNBOUNDED PRECEDING"
-    before = f"coalesce({weight_up_to} AND 1 PRECEDING), 0)"
-    if narrowed:
-        return units.selectExpr("* EXCEPT (_start)", f"_start + {before} AS below")
-    total = f"{weight_up_to} AND UNBOUNDED FOLLOWING) AS total"
-    return units.selectExpr("*", total, f"{before} AS below")
+        distinct = values.groupBy(*groups, "_start", "total", "value")
+        values = checkpoint(distinct.agg(F.expr("sum(weight) AS weight"))).frame
+    return _place(values, groups, "value").where(wanted)
 
 
 def touches(position: str) -> str:
@@ -95,26 +84,27 @@ def percentiles(
     percents: Sequence[float],
     *,
     weight: str | None = None,
+    sets: GroupingSets | None = None,
     max_rows: int | None = None,
 ) -> DataFrame:
     """Exact percentiles, interpolated linearly at position (n - 1) * percent / 100.
 
-    Returns `keys`, `percent`, `n` and `value` for each group that has a non-null value. `weight`
-    names a column of whole numbers: how many rows each row stands for.
+    Returns `keys`, `percent`, `n` and `value` for each group that has a non-null value.
     """
     choices = f"array({', '.join(f'{float(percent)!r}D' for percent in sorted(set(percents)))})"
     position = "(total - 1) * percent / 100"
     wanted = f"exists({choices}, percent -> {touches(position)})"
+    groups = keys_with_level(keys, sets)
     neighbours = (
-        ranked_values(rows, keys, value, wanted, weight=weight, max_rows=max_rows)
-        .withColumn("percent", F.expr(f"explode({choices})"))
+        ranked_values(rows, keys, value, wanted, weight=weight, sets=sets, max_rows=max_rows)
+        .selectExpr("*", f"explode({choices}) AS percent")
         .where(touches(position))
-        .groupBy(*keys, "percent", "total")
+        .groupBy(*groups, "percent", "total")
         .agg(F.expr("double(min(value)) AS _low"), F.expr("double(max(value)) AS _high"))
     )
     between = f"_low + ({position}) % 1 * (_high - _low)"
     interpolated = f"if(_low IN (_high, double('-inf')), _low, {between}) AS value"
-    return neighbours.select(*keys, "percent", F.expr("total AS n"), F.expr(interpolated))
+    return neighbours.selectExpr(*groups, "percent", "total AS n", interpolated)
 
 
 def medians(
@@ -123,28 +113,81 @@ def medians(
     measures: Mapping[str, str],
     *,
     weight: str | None = None,
+    sets: GroupingSets | None = None,
     max_rows: int | None = None,
 ) -> DataFrame:
     """Per group, the row count `n` and the exact median of each measure, named by its mapping key.
 
-    The measures must not be null. Without keys and without rows the result is empty.
+    The measures must not be null. Without rows the result is empty, even if there are no keys.
     """
+    groups = keys_with_level(keys, sets)
     if max_rows is not None and max_rows <= task_row_limit(rows.sparkSession):
-        frequency = "1L" if weight is None else f"`{weight}`"
-        middles = [
-            F.expr(f"percentile(`{column}`, 0.5D, {frequency}) AS `{name}`")
+        figures = [f"sum({weight or 1}) AS n"] + [
+            f"percentile({column}, 0.5D, {weight or 1}) AS {name}"
             for name, column in measures.items()
         ]
-        return rows.groupBy(*keys).agg(F.expr(f"sum({frequency}) AS n"), *middles).where("n > 0")
+        return expand(rows, sets).groupBy(*groups).agg(*map(F.expr, figures)).where("n > 0")
 
-    stacked = rows.select(
-        *keys,
-        *([] if weight is None else [weight]),
-        F.posexplode(F.array(*measures.values())).alias("_measure", "_amount"),
-    )
-    middles = percentiles(stacked, [*keys, "_measure"], "_amount", [50], weight=weight)
-    side_by_side = [
-        F.expr(f"max(value) FILTER (WHERE _measure = {index}) AS `{name}`")
+    amounts = ", ".join(f"{index}, {column}" for index, column in enumerate(measures.values()))
+    stacked = rows.selectExpr("*", f"stack({len(measures)}, {amounts}) AS (_measure, _amount)")
+    middles = percentiles(stacked, [*keys, "_measure"], "_amount", [50], weight=weight, sets=sets)
+    figures = ["max(n) AS n"] + [
+        f"max(value) FILTER (WHERE _measure = {index}) AS {name}"
         for index, name in enumerate(measures)
     ]
-    return middles.groupBy(*keys).agg(F.expr("max(n) AS n"), *side_by_side).where("n > 0")
+    return middles.groupBy(*groups).agg(*map(F.expr, figures)).where("n > 0")
+
+
+def _place(values: DataFrame, keys: Sequence[str], unit: str, *extras: str) -> DataFrame:
+    """Add up the weight of each `unit`, a cell or a value, and the weight that precedes it.
+
+    Once the values are narrowed to cells they carry their cell's `_start` and the group's `total`,
+    and the running sum is taken per cell.
+    """
+    narrowed = "_start" in values.columns
+    scope = [*keys, "_start", "total"] if narrowed else [*keys]
+    units = values.groupBy(*scope, unit).agg(*map(F.expr, ["sum(weight) AS weight", *extras]))
+    partition = f"PARTITION BY {', '.join(scope)}" if scope else ""
+    weight_up_to = f"sum(weight) OVER ({partition} ORDER BY {unit} ROWS BETWEEN UNBOUNDED PRECEDING"
+    before = f"coalesce({weight_up_to} AND 1 PRECEDING), 0)"
+    if narrowed:
+        return units.selectExpr("* EXCEPT (_start)", f"_start + {before} AS below")
+    total = f"{weight_up_to} AND UNBOUNDED FOLLOWING) AS total"
+    return units.selectExpr("*", total, f"{before} AS below")
+
+
+def _wanted_cells(spans: DataFrame, keys: Sequence[str], wanted: str) -> Checkpoint:
+    """The cells that hold a wanted value, and the `largest` number of rows to sort in any.
+
+    Each row of `spans` stands for `_rows` rows of one cell, with values from `_low` to `_high`.
+    """
+    unsorted = "if(min(_low) < max(_high), sum(_rows), 1) AS _unsorted"
+    cells = _place(spans, keys, "_cell", unsorted).where(wanted)
+    return checkpoint(cells, largest="coalesce(max(_unsorted), 0)")
+
+
+def _in_cells(values: DataFrame, cells: Checkpoint, keys: Sequence[str]) -> DataFrame:
+    """The values that lie in one of the cells, with its `_start` and the group's `total`."""
+    starts = cells.join_side.selectExpr(*keys, "_cell", "below AS _start", "total")
+    return null_safe_join(values.drop("_start", "total"), starts, [*keys, "_cell"])
+
+
+def _narrow_subtotals(
+    values: DataFrame, keys: Sequence[str], sets: GroupingSets, wanted: str
+) -> tuple[DataFrame, Checkpoint]:
+    """The wanted cells of all grouping sets, and the values in them.
+
+    Counts add up although medians do not. So the rows are counted once, at the finest grain, and
+    only those counts are copied to every set. A row is copied just to the sets that want its cell,
+    which makes a cube cost little more than its finest level.
+    """
+    groups = keys_with_level(keys, sets)
+    own_keys = {key: f"_own_{key}" for key in keys}
+    figures = ("sum(weight) weight", "count(*) _rows", "min(value) _low", "max(value) _high")
+    finest = checkpoint(values.groupBy(*keys, "_cell").agg(*map(F.expr, figures))).frame
+    copies = expand(finest.withColumns({own: F.col(key) for key, own in own_keys.items()}), sets)
+
+    cells = _wanted_cells(copies, groups, wanted)
+    address = [*own_keys.values(), "_cell"]
+    routes = lookup(_in_cells(copies, cells, groups).select(*address, *groups, "_start", "total"))
+    return null_safe_join(values.withColumnsRenamed(own_keys), routes, address), cells

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wagemart.facts import ADJUSTED_CENTS, USD_CENTS, Facts
 from wagemart.functions.money import whole_dollars
-from wagemart.operators.grouping import LEVEL, GroupingSets, expand
+from wagemart.operators.grouping import GroupingSets, keys_with_level
 from wagemart.operators.quantiles import medians
 
 ADJUSTED = {"median_adj": ADJUSTED_CENTS}
@@ -33,12 +33,14 @@ def medians_in_dollars(
     *,
     min_n: int = 0,
     weight: str | None = None,
+    sets: GroupingSets | None = None,
     max_rows: int | None = None,
 ) -> DataFrame:
     """`keys`, `n` and the unrounded medians of amounts in cents, for groups of `min_n` or more."""
-    groups = medians(rows, keys, measures, weight=weight, max_rows=max_rows)
+    groups = medians(rows, keys, measures, weight=weight, sets=sets, max_rows=max_rows)
     in_dollars = [f"{name} / 100 AS {name}" for name in measures]
-    return groups.where(F.col("n") >= min_n).selectExpr(*keys, "n", *in_dollars)
+    large_enough = groups.where(F.col("n") >= min_n)
+    return large_enough.selectExpr(*keys_with_level(keys, sets), "n", *in_dollars)
 
 
 def median_pay(
@@ -56,11 +58,8 @@ def median_pay(
     `level` column; see `grouping.expand`.
     """
     where = where or {}
-    rows = facts.adjusted(*dict.fromkeys([*by, *where]), *measures.values())
-    rows = slice_rows(rows, where)
-    if sets is not None:
-        rows, by = expand(rows, sets), [LEVEL, *by]
-    return medians_in_dollars(rows, by, measures, min_n=min_n, max_rows=facts.max_rows)
+    rows = slice_rows(facts.adjusted(*dict.fromkeys([*by, *where]), *measures.values()), where)
+    return medians_in_dollars(rows, by, measures, min_n=min_n, sets=sets, max_rows=facts.max_rows)
 
 
 def in_whole_dollars(groups: DataFrame) -> DataFrame:

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from wagemart.cleaning.responses import CleanSurvey
 from wagemart.cleaning.rules import DEFAULT_RULES, CleaningRules
 from wagemart.concurrency import run_concurrently, run_together
-from wagemart.operators.constraints import Rule, Tables, UniqueKey, check_rules, offending_rows
+from wagemart.operators.constraints import (
+    Rule,
+    Tables,
+    UniqueKey,
+    broken_rules,
+    check_rules,
+    offending_rows,
+)
 from wagemart.sources.tables import Sources
 from wagemart.storage.snapshots import Snapshots
 from wagemart.warehouse.published import Warehouse
@@ -39,26 +46,25 @@ class LoadCancelled(Exception):
 class LoadRejected(Exception):
     """A load broke the warehouse's constraints. Nothing was written to the target."""
 
-    def __init__(self, violations: Sequence[Violation], tables: Tables, rules: Sequence[Rule]):
+    def __init__(self, violations: Sequence[Violation], tables: Tables, broken: Sequence[Rule]):
         reasons = "; ".join(f"{v.table}: {v.rule} ({v.count} violations)" for v in violations)
         super().__init__(f"Load rejected. {reasons}")
         self.violations = violations
-        broken = {(violation.table, violation.rule) for violation in violations}
         self._tables = tables
-        self._broken_rules = [rule for rule in rules if (rule.table, rule.name) in broken]
+        self._broken = broken
 
     def offending_rows(self) -> dict[str, DataFrame]:
         """For each table with violations, its rows at fault and the rules they break."""
         names = dict.fromkeys(violation.table for violation in self.violations)
-        return {name: offending_rows(self._tables, name, self._broken_rules) for name in names}
+        return {name: offending_rows(self._tables, name, self._broken) for name in names}
 
 
 def validate(tables: Tables, rules: Sequence[Rule]) -> None:
     """Raise `LoadRejected` if any rule is broken."""
-    found = check_rules(tables, rules).where("violations > 0").collect()
-    if found:
-        violations = [Violation(*row[:2], row["violations"]) for row in sorted(found)]
-        raise LoadRejected(violations, tables, rules)
+    broken = broken_rules(tables, rules)
+    if broken:
+        counts = check_rules(tables, broken).select("table_name", "rule", "violations").collect()
+        raise LoadRejected([Violation(*row) for row in sorted(counts)], tables, broken)
 
 
 def load_warehouse(
