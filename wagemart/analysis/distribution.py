@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagemart.cleaning.responses import CleanSurvey, describe
 from wagemart.concurrency import run_concurrently
-from wagemart.facts import ADJUSTED_CENTS, MIN_FACTS, Facts
+from wagemart.facts import ADJUSTED_CENTS, MIN_FACTS, USD_CENTS, Facts
 from wagemart.functions.money import from_cents
 from wagemart.operators.checkpoints import Checkpoint, checkpoint, lookup
 from wagemart.operators.joins import salted_join
@@ -45,6 +45,23 @@ def country_pay_distribution(
     )
 
 
+def pay_inequality(facts: Facts, min_n: int = MIN_FACTS) -> DataFrame:
+    """Per country, the exact Gini coefficient of positive pay and the best-paid tenth's share of it.
+
+    Both are the same for nominal and adjusted pay, so countries without a cost index are included.
+    """
+    paid = facts.select("country_name", USD_CENTS).where(f"{USD_CENTS} > 0")
+    amounts = ranked_values(
+        paid, ["country_name"], USD_CENTS, f"total >= {int(min_n)}", max_rows=facts.max_rows
+    )
+    poorer_minus_richer = "(2 * below + weight - total)"
+    in_top_tenth = "greatest(below + weight - greatest(below, 0.9D * total), 0)"
+    return amounts.groupBy("country_name", F.col("total").alias("n")).agg(
+        F.expr(f"sum(value * weight * {poorer_minus_richer}) / sum(value * weight * total) gini"),
+        F.expr(f"sum(value * {in_top_tenth}) / sum(value * weight) AS top_tenth_share"),
+    )
+
+
 def respondent_pay_standing(facts: Facts) -> DataFrame:
     """Each fact's rank by adjusted pay in its country and worldwide, and its country share.
 

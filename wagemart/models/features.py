@@ -6,10 +6,6 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagemart.warehouse.schema import CATEGORIES
-
-CATEGORY_ATTRIBUTES = tuple(category.attribute for category in CATEGORIES)
-
 # MLlib solves a linear regression in one pass up to 4,096 features.
 MAX_FEATURES = 4000
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagemart.facts import USD_CENTS, Facts
-from wagemart.models.features import CATEGORY_ATTRIBUTES, answer_tokens, fit_encoder, is_held_out
+from wagemart.models.features import answer_tokens, fit_encoder, is_held_out
 from wagemart.operators.checkpoints import checkpoint
 from wagemart.storage.scratch import spill
+from wagemart.warehouse.schema import CATEGORY_ATTRIBUTES
 
 # The parents in both hierarchies carry a country or a number of years with few respondents.
 PAY_PREDICTORS = (

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wagemart.cleaning.responses import describe
 from wagemart.functions.text import UNKNOWN
-from wagemart.models.features import CATEGORY_ATTRIBUTES, answer_tokens, fit_encoder, is_held_out
+from wagemart.models.features import answer_tokens, fit_encoder, is_held_out
 from wagemart.storage.scratch import spill
+from wagemart.warehouse.schema import CATEGORY_ATTRIBUTES
 
 ROLE = "devtype_name"
 ROLE_PREDICTORS = ("experience_band", *[name for name in CATEGORY_ATTRIBUTES if name != ROLE])

@@ -28,6 +28,11 @@ def country_pay_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return distribution.country_pay_distribution(CleanSurvey.read(spark, folder))
 
 
+def pay_inequality(spark: SparkSession, folder: str) -> DataFrame:
+    """How unequal pay is within each country, which its median does not show."""
+    return distribution.pay_inequality(CleanSurvey.read(spark, folder))
+
+
 def respondent_pay_standing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each respondent's adjusted pay stands in their country and in the world."""
     return distribution.respondent_pay_standing(CleanSurvey.read(spark, folder))

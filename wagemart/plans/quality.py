@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagemart.cleaning.responses import CleanSurvey
 from wagemart.plans.loads import scratch_warehouse
-from wagemart.quality import audits, load_reports, reconciliation, source_checks
+from wagemart.quality import audits, load_reports, reconciliation, response_bias, source_checks
 from wagemart.quality.profiling import profile_text_columns
 from wagemart.sources.tables import Sources, read_table
 from wagemart.storage.scratch import new_quarantine_path, scratch_folder
@@ -53,6 +53,21 @@ def cost_index_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.cost_index_coverage(CleanSurvey.read(spark, folder))
 
 
+def master_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The master rows that a load renames, strips or drops, and the responses that name each."""
+    return reconciliation.master_repairs(Sources.read(spark, folder))
+
+
+def pay_nonresponse(spark: SparkSession, folder: str) -> DataFrame:
+    """Which groups of respondents disclose their pay, and so become facts, least often."""
+    return response_bias.pay_nonresponse(CleanSurvey.read(spark, folder))
+
+
+def duplicate_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Identical questionnaires that were sent under different ids."""
+    return response_bias.duplicate_submissions(CleanSurvey.read(spark, folder))
+
+
 def stage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The rows at each stage of a load, its trim bounds and the sizes of its main outputs."""
     return audits.stage_audit(CleanSurvey.read(spark, folder))

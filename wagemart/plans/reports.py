@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wagemart.cleaning.responses import CleanSurvey
-from wagemart.facts import MIN_FACTS
+from wagemart.facts import MIN_FACTS, REMOTE
+from wagemart.functions.experience import EXPERT, SENIOR
 from wagemart.plans.loads import scratch_warehouse
 from wagemart.plans.tables import dim_geography
 from wagemart.reports import countries, extracts, hierarchies, languages, work_modes
 from wagemart.reports.countries import CountryRanking
+from wagemart.reports.median_pay import Slice
 from wagemart.reports.workloads import DEMO, OLAP
 from wagemart.storage.scratch import scratch_folder
 
+EXPERIENCED_REMOTE: Slice = {"experience_band": (SENIOR, EXPERT), "work_mode": REMOTE}
+
 
 def olap_workload(spark: SparkSession, folder: str) -> DataFrame:
     """The eight main reports, run against one stored warehouse, in one digest."""
@@ -69,6 +73,16 @@ def top_countries_full_time(spark: SparkSession, folder: str) -> DataFrame:
     return countries.top_countries_for_status(CleanSurvey.read(spark, folder))
 
 
+def slice_dice(spark: SparkSession, folder: str, where: Slice = EXPERIENCED_REMOTE) -> DataFrame:
+    """The ten best-paying countries for any choice of members in any number of dimensions."""
+    return countries.top_countries_within(CleanSurvey.read(spark, folder), where)
+
+
+def parameterized_query(spark: SparkSession, folder: str, real_pay: int = 100_000) -> DataFrame:
+    """Per country, the share of stored facts that reach a real pay, by SQL with bound values."""
+    return countries.share_reaching(scratch_warehouse(spark, folder), real_pay)
+
+
 def geography_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Median adjusted pay of sub-regions, regions and the world."""
     return hierarchies.geography_rollup(CleanSurvey.read(spark, folder))
@@ -134,6 +148,11 @@ def top_languages_per_region(spark: SparkSession, folder: str) -> DataFrame:
     return languages.top_languages_per_region(CleanSurvey.read(spark, folder))
 
 
+def language_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """What each language's users earn over their peers in country and experience."""
+    return languages.language_premium(CleanSurvey.read(spark, folder))
+
+
 def language_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """How widely each language is used in each country, compared with the world."""
     return languages.language_share_by_country(CleanSurvey.read(spark, folder))

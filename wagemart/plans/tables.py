@@ -9,14 +9,17 @@ from wagemart.cleaning.rules import DEFAULT_RULES
 from wagemart.plans.loads import scratch_warehouse
 from wagemart.reports.extracts import flat_extract
 from wagemart.sources.tables import Sources, read_table
-from wagemart.warehouse.dimensions import (
+from wagemart.warehouse.dimensions import AnswerDimensions, answer_columns, geography_dimension
+from wagemart.warehouse.published import FACT_GEO_VIEW, fact_geo
+from wagemart.warehouse.schema import (
+    BRIDGE,
     CATEGORY_DIMENSIONS,
-    AnswerDimensions,
-    answer_columns,
-    geography_dimension,
+    EXPERIENCE,
+    FACT,
+    GEOGRAPHY,
+    LANGUAGE,
+    Table,
 )
-from wagemart.warehouse.published import FACT_GEO_VIEW, fact_geo
-from wagemart.warehouse.schema import BRIDGE, EXPERIENCE, FACT, GEOGRAPHY, LANGUAGE, Table
 from wagemart.warehouse.star import Star
 
 

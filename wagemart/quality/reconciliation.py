@@ -10,10 +10,12 @@ from wagemart.cleaning.countries import (
     cost_rows,
     is_excluded,
     listed_countries,
+    patch_master,
     with_canonical_name,
 )
 from wagemart.cleaning.responses import CleanSurvey
 from wagemart.cleaning.rules import DEFAULT_RULES, CleaningRules
+from wagemart.functions.text import strip
 from wagemart.operators.checkpoints import checkpoint
 from wagemart.operators.fuzzy import edit_distance_join
 from wagemart.sources.tables import COST_OF_LIVING, Sources
@@ -95,3 +97,27 @@ def cost_index_coverage(survey: CleanSurvey) -> DataFrame:
         .groupBy("country_name")
         .agg(status.alias("status"), F.count("fact").alias("facts"))
     )
+
+
+def master_repairs(sources: Sources, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The master rows that a load alters, with the `responses` that name each.
+
+    `repair` is 'dropped' for an incomplete hierarchy, otherwise 'renamed' or just 'stripped'.
+    """
+    master = patch_master(sources.master.withColumn("raw_name", F.col("country_name")), rules)
+    repair = (
+        F.when(F.isnull("sub_region") | F.isnull("region"), "dropped")
+        .when(F.col("country_name") != strip("raw_name"), "renamed")
+        .when(F.col("country_name") != F.col("raw_name"), "stripped")
+    )
+    named = (
+        with_canonical_name(sources.responses, sources.aliases, SURVEY_ALIASES)
+        .groupBy(F.col("country_canon").alias("country_name"))
+        .agg(F.count("*").alias("responses"))
+    )
+    return (
+        master.withColumn("repair", repair)
+        .where("repair IS NOT NULL")
+        .join(named, "country_name", "left")
+        .selectExpr("alpha3", "raw_name", "country_name", "repair", "nvl(responses, 0) responses")
+    )

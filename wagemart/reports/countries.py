@@ -9,6 +9,7 @@ from wagemart.facts import FULL_STACK, FULL_TIME, MIN_FACTS, Facts
 from wagemart.operators.checkpoints import checkpoint
 from wagemart.operators.ranking import rank_descending, top_k
 from wagemart.reports.median_pay import NOMINAL_AND_ADJUSTED, Slice, in_whole_dollars, median_pay
+from wagemart.warehouse.published import Warehouse
 
 FEATURED_COUNTRY = "Georgia"
 
@@ -118,3 +119,17 @@ def top_countries_for_status(
 ) -> DataFrame:
     """The `k` best-paying countries among people with one employment status and no other."""
     return top_countries_within(facts, {"employment_status": status}, min_n, k)
+
+
+def share_reaching(warehouse: Warehouse, real_pay: int, min_n: int = MIN_FACTS) -> DataFrame:
+    """Countries by the share of their facts whose adjusted pay is at least `real_pay`."""
+    return warehouse.sql(
+        """
+        SELECT country_name, count(*) AS n, count_if(comp_adjusted >= :real_pay) / count(*) AS share
+        FROM v_fact_geo
+        GROUP BY country_name
+        HAVING n >= :min_n
+        ORDER BY share DESC, country_name
+        """,
+        {"real_pay": real_pay, "min_n": min_n},
+    )

@@ -12,7 +12,7 @@ from wagemart.reports.countries import FEATURED_COUNTRY
 from wagemart.warehouse.published import Warehouse
 from wagemart.warehouse.schema import (
     BRIDGE,
-    CATEGORIES,
+    CATEGORY_ATTRIBUTES,
     EXPERIENCE,
     FACT,
     GEOGRAPHY,
@@ -49,7 +49,7 @@ def flat_extract(warehouse: Warehouse) -> DataFrame:
     facts = warehouse.select(
         *("fact_key", "response_id", "country_name", "alpha3", "sub_region", "region"),
         *("years_code_pro", "experience_band"),
-        *[category.attribute for category in CATEGORIES],
+        *CATEGORY_ATTRIBUTES,
         *("languages", "comp_usd", "comp_adjusted"),
     )
     return facts.withColumn("languages", F.array_join("languages", LIST_SEPARATOR))

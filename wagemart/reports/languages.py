@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wagemart.facts import ADJUSTED_CENTS, MIN_FACTS, Facts
 from wagemart.operators.checkpoints import checkpoint, lookup
 from wagemart.operators.itemsets import extend_sets, start_sets
+from wagemart.operators.quantiles import medians
 from wagemart.operators.ranking import top_k
 from wagemart.reports.median_pay import in_whole_dollars, median_pay, medians_in_dollars
 
@@ -33,6 +34,30 @@ def top_languages_per_region(facts: Facts, min_n: int = MIN_FACTS, k: int = 5) -
     )
 
 
+def language_premium(facts: Facts, min_n: int = MIN_USERS) -> DataFrame:
+    """By how many percent a language's median user out-earns their own country and experience band.
+
+    A language can top the plain ranking only because its users are senior or live where pay is
+    high. This compares each fact with the median of its peers first.
+    """
+    peers = ["country_name", "experience_band"]
+    typical = medians(
+        facts.adjusted(*peers, ADJUSTED_CENTS),
+        peers,
+        {"peer_cents": ADJUSTED_CENTS},
+        max_rows=facts.max_rows,
+    )
+    compared = (
+        facts.adjusted(*peers, "language_name", ADJUSTED_CENTS)
+        .join(lookup(typical.where("peer_cents > 0").drop("n")), peers)
+        .withColumn("premium", F.expr(f"100 * ({ADJUSTED_CENTS} / peer_cents - 1)"))
+    )
+    languages = medians(
+        compared, ["language_name"], {"premium_percent": "premium"}, max_rows=facts.max_rows
+    )
+    return languages.where(F.col("n") >= min_n).orderBy(F.desc("premium_percent"), "language_name")
+
+
 def language_share_by_country(facts: Facts, min_n: int = MIN_FACTS) -> DataFrame:
     """The `share` of a country's facts that list a language, and its `lift` over the world's."""
     # A null language stands for the fact itself, so that one scan yields the denominators too.

@@ -1,6 +1,7 @@
 """Read download folders straight from a file system."""
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from wagemart.concurrency import run_concurrently
 from wagemart.operators.checkpoints import checkpoint, lookup
 from wagemart.operators.joins import union_all
-from wagemart.sources.csv_layouts import CsvLayout
+from wagemart.sources.csv_layouts import COSTS_CSV, MASTER_CSV, RESPONSES_CSV, CsvLayout
 from wagemart.sources.csv_records import (
     BYTE_ORDER_MARK,
     CsvScan,
@@ -20,12 +21,40 @@ from wagemart.sources.csv_records import (
     type_records,
 )
 from wagemart.sources.downloads import choose_files
+from wagemart.sources.tables import Sources
 from wagemart.storage.files import Location
 from wagemart.storage.scratch import spill
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 
+def read_downloads(
+    responses: str, master: str, costs: str, aliases: DataFrame, quarantine: str
+) -> Sources:
+    """The sources of a load from their download folders.
+
+    Problems with the responses go to a new table at `quarantine`. It is an error if no response is
+    left, or if anything is wrong with the country tables, since a load would then lose countries.
+    """
+    spark = aliases.sparkSession
+
+    def flawless(folder: str, layout: CsvLayout) -> DataFrame:
+        scan = scan_folders(spark, folder, layout)
+        if problem := scan.problems().first():
+            raise ValueError(f"Cannot use {folder}: {problem.asDict()}")
+        return not_empty(scan, folder)
+
+    def not_empty(scan: CsvScan, folder: str) -> DataFrame:
+        if scan.records().isEmpty():
+            raise ValueError(f"No CSV records in {folder}")
+        return scan.records()
+
+    country_tables = flawless(master, MASTER_CSV), flawless(costs, COSTS_CSV)
+    answers = scan_folders(spark, responses, RESPONSES_CSV)
+    answers.quarantine(quarantine)
+    return Sources(not_empty(answers, responses), *country_tables, aliases)
+
+
 def scan_folders(
     spark: SparkSession, folders: str, layout: CsvLayout, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> CsvScan:
@@ -70,7 +99,8 @@ def _stream_records(
     fields = [f"field_{index}" for index in range(len(header))]
     reader = spark.read.schema(", ".join(f"{name} string" for name in [*fields, "misfit"]))
     reader = reader.options(header=True, multiLine=True, escape='"')
-    raw = reader.option("columnNameOfCorruptRecord", "misfit").csv([*paths])
+    literal_paths = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for path in paths]
+    raw = reader.option("columnNameOfCorruptRecord", "misfit").csv(literal_paths)
 
     # Naming every field keeps Spark from pruning some, which would hide a record's true length.
     record = F.coalesce("misfit", F.to_csv(F.struct(*fields), {"escape": '"'}))

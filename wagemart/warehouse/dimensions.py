@@ -10,9 +10,7 @@ from wagemart.functions.text import UNKNOWN
 from wagemart.operators.checkpoints import Checkpoint, checkpoint, row_bytes
 from wagemart.operators.numbering import number_within
 from wagemart.sources.tables import COST_INDICES
-from wagemart.warehouse.schema import CATEGORIES, EXPERIENCE, GEOGRAPHY, LANGUAGE, Table
-
-CATEGORY_DIMENSIONS = tuple(category.table for category in CATEGORIES)
+from wagemart.warehouse.schema import CATEGORY_DIMENSIONS, EXPERIENCE, GEOGRAPHY, LANGUAGE, Table
 
 # The dimensions whose members are whatever the facts answered.
 ANSWER_DIMENSIONS = (EXPERIENCE, *CATEGORY_DIMENSIONS, LANGUAGE)

@@ -116,6 +116,8 @@ CATEGORIES = (
     _category("industry", "Industries", "industry_name", "industry"),
     _category("age", "Age bands", "age_band", "age"),
 )
+CATEGORY_ATTRIBUTES = tuple(category.attribute for category in CATEGORIES)
+CATEGORY_DIMENSIONS = tuple(category.table for category in CATEGORIES)
 
 LANGUAGE = _dimension(
     "language",
@@ -123,7 +125,7 @@ LANGUAGE = _dimension(
     Field("language_name", "string", unique=True),
 )
 
-FACT_DIMENSIONS = (GEOGRAPHY, EXPERIENCE, *[category.table for category in CATEGORIES])
+FACT_DIMENSIONS = (GEOGRAPHY, EXPERIENCE, *CATEGORY_DIMENSIONS)
 DIMENSIONS = (*FACT_DIMENSIONS, LANGUAGE)
 
 FACT = Table(

@@ -16,13 +16,20 @@ from wagemart.operators.numbering import number_in_place, sort_in_ranges
 from wagemart.sources.tables import ANSWERS
 from wagemart.warehouse.dimensions import (
     ANSWER_DIMENSIONS,
-    CATEGORY_DIMENSIONS,
     AnswerDimensions,
     answer_columns,
     geography_dimension,
     natural_key,
 )
-from wagemart.warehouse.schema import BRIDGE, EXPERIENCE, FACT, GEOGRAPHY, LANGUAGE, Table
+from wagemart.warehouse.schema import (
+    BRIDGE,
+    CATEGORY_DIMENSIONS,
+    EXPERIENCE,
+    FACT,
+    GEOGRAPHY,
+    LANGUAGE,
+    Table,
+)
 
 _LOADED_ANSWERS = [answer for answer in ANSWERS if answer != "remarks"]
 
