@@ -38,8 +38,8 @@ def salted_join(rows: DataFrame, table: Checkpoint, keys: Sequence[str], matches
 
     salts = F.ceil(F.col(matches) / task_row_limit(rows.sparkSession))
     hot_keys = lookup(table.frame.where(salts > 1).select(*keys, salts.alias("_salts")))
-    dealt = rows.join(hot_keys, keys, "left").withColumn(
-        "_salt", F.expr("nvl(pmod(xxhash64(monotonically_increasing_id()), _salts), 0)")
-    )
+    # A retried task repeats this salt in any row order. The partition spreads identical rows.
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.coalesce("_salts", F.lit(1)))
+    dealt = rows.join(hot_keys, keys, "left").withColumn("_salt", salt)
     repeated = table.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"]).drop("_salts", "_salt")

@@ -11,9 +11,14 @@ from wagemart.storage.scratch import spill
 
 
 def sort_in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """A total sort that, unlike `orderBy`, may split rows that tie between partitions."""
+    """A total sort that, unlike `orderBy`, may split rows that tie between partitions.
+
+    Rows that tie must be interchangeable. They are told apart by their position after a local sort,
+    so a retried task sends as many to each partition as before, whatever order it meets them in.
+    """
     return (
-        rows.withColumn("_copy", F.monotonically_increasing_id())
+        rows.sortWithinPartitions(*order)
+        .withColumn("_copy", F.monotonically_increasing_id())
         .repartitionByRange(*order, "_copy")
         .drop("_copy")
         .sortWithinPartitions(*order)
