@@ -27,7 +27,7 @@ MASTER = [
     ("KOR", "Korea, Republic of", "Coast", "Asia"),
     ("PRK", "South Korea", "Coast", "Asia"),
     ("XKX", "Kosovo", "Coast", "Europe"),
-    ("PAD", " Île Padée\t", "Coast", "Europe"),
+    ("PAD", "\u2003Île Padée\t", "Coast", "Europe"),
     ("ZER", "Zeroland", "Isles", "Oceania"),
     ("NAN", "Nanland", "Isles", "Oceania"),
     ("ICE", "Officeland", "Floes", "Polar"),
@@ -59,7 +59,7 @@ COSTS = [
     cost_row("Georgia", 40.0),
     cost_row("South Korea", 60.25),
     cost_row("Kosovo (Disputed Territory)", 28.0),
-    cost_row(" Île Padée ", 20.45),
+    cost_row(" Île Padée\u00a0", 20.45),
     cost_row("Zeroland", 0.0),
     cost_row("Nanland", math.nan),
     cost_row("Officeland", 100.0),
@@ -80,20 +80,20 @@ _COMMON_ANSWERS = {
     "age": ["20 to 26", "27 to 34"],
 }
 
-_ODD_TEXTS = [None, "", " ", "Unknown", "\tUnknown", "NA", "(all)", "remote", "　Remote "]
+_ODD_TEXTS = [None, "", " ", "Unknown", "\tUnknown", "NA", "(all)", "remote", "\u3000Remote\u00a0"]
 
 _ODD_ANSWERS = {
     **dict.fromkeys(_COMMON_ANSWERS, _ODD_TEXTS),
     "country": [
         *(None, "", "Nomadic", " Nomadic", "Kosovo", "Kosovo ", "georgia", "Gorgia", "Atlantis"),
         *("Sakartvelo", "Kartli", "Old Name", "Republic of Korea", "South Korea", "North Korea"),
-        *("Île Padée", "Île Padée", "Zeroland", "Nanland", "No Region", "No Sub-Region"),
+        *("Île Padée", "I\u0302le Padée", "Zeroland", "Nanland", "No Region", "No Sub-Region"),
     ],
     "years_code_pro": [
         *(None, "", "2.7", "-0.5", "-3", " 007\t", "1e1", "+.5", "32767.9", "32768", "1e999"),
         *("ten", "5+", "2,5", "NaN", "5d", "More than 50 years", " Less than 1 year"),
     ],
-    LANGUAGE_LIST: [None, "", " ; ", "Go; SQL;;Go", "go;Unknown", " Ada\t", ";".join(LANGUAGES)],
+    LANGUAGE_LIST: [None, "", " ; ", "Go; SQL;;Go", "go;Unknown", "\u2003Ada\t", ";".join(LANGUAGES)],
     "remarks": [" padded ", "word " * 3000],
 }
 
@@ -131,7 +131,7 @@ def awkward_responses(count=2400, seed=1):
             row["submitted_at"] = START + timedelta(minutes=rng.randrange(5 * 24 * 60))
         rows.append(row)
 
-    flood = response(10**7 + 1, pay=61_000.0, submitted_at=START, language_have_worked_with="Go;SQL")
+    flood = response(10**7 + 1, pay=61_000.0, submitted_at=START, **{LANGUAGE_LIST: "Go;SQL"})
     resent = [{**row, "response_id": 10**8 + i} for i, row in enumerate(rows[200:210])]
     rows += [flood] * 300 + resent + rng.sample(rows, 40)
     rng.shuffle(rows)

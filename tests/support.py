@@ -31,7 +31,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SCHEMAS:
         path = Path(folder) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(table)
     return connection
 
 

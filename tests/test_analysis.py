@@ -76,7 +76,7 @@ def test_median_polish_matches_sweeping_the_residuals(survey_at_any_scale, adjus
 
 
 def test_the_remote_effect_matches_least_squares_on_every_fact(survey, adjusted):
-    rows = adjusted[(adjusted["adj_cents"] > 0) & adjusted["work_mode"].isin(["Remote", "In-person"])]
+    rows = adjusted.query("adj_cents > 0 and work_mode in ['Remote', 'In-person']")
     expected = []
     for region, group in rows.groupby("region"):
         remote, log_pay = group["work_mode"] == "Remote", np.log(group["adj_cents"] / 100)
@@ -123,7 +123,7 @@ def test_the_bootstrap_matches_really_resampling(survey_at_any_scale, reordered_
     assert_same_rows(bootstrap_rank_stability(reordered_survey), found)
 
 
-def test_the_sample_is_exact_in_size_even_and_repeatable(survey_at_any_scale, reordered_survey, facts):
+def test_the_sample_is_exact_even_and_repeatable(survey_at_any_scale, reordered_survey, facts):
     sample = stratified_sample(survey_at_any_scale)
     drawn = sample.toPandas().groupby("country_name")
     for name, group in facts.drop_duplicates("response_id").groupby("country_name"):
@@ -188,7 +188,8 @@ class TestEstimatesKeepTheirErrorBounds:
             assert n == len(group)
             assert_near_quantile(median, group["adj_cents"] / 100, 0.5, 0.01)
             facts_per_level[level] += n
-        assert facts_per_level == dict.fromkeys(["world", "region", "sub_region", "country"], len(rows))
+        levels = ["world", "region", "sub_region", "country"]
+        assert facts_per_level == dict.fromkeys(levels, len(rows))
 
     def test_distinct_counts(self, spark, folder):
         exact = expected_frame(

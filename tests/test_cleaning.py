@@ -20,7 +20,7 @@ NO_TRIM = CleaningRules(trim_percents=(0, 100))
 
 def test_a_country_is_stripped_aliased_once_and_matched_exactly(spark, tmp_path):
     fates = {
-        " Georgia ": "Georgia",
+        "\u00a0Georgia ": "Georgia",
         " Sakartvelo": "Georgia",
         "Old Name": "Land A",
         "North Korea": "North Korea",

@@ -23,7 +23,7 @@ HEADER_LINE = ",".join(HEADER)
 
 def good_records(text):
     """(record_no, twelve typed fields) for each good record of a file."""
-    rows = [row for row in csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")) if row]
+    rows = [row for row in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if row]
     if not rows or not set(HEADER) <= set(rows[0]):
         return []
     records = []
@@ -52,7 +52,7 @@ def awkward_file(seed, records=60):
         fields = [row[name] for name in header]
         writer.writerow(rng.choice([fields] * 8 + [fields[:-3], [*fields, "x"], [*fields, ""]]))
         out.write(ending * (rng.random() < 0.1))
-    return "﻿" * (seed % 4 == 0) + out.getvalue().removesuffix(ending * (seed % 5 == 0))
+    return "\ufeff" * (seed % 4 == 0) + out.getvalue().removesuffix(ending * (seed % 5 == 0))
 
 
 def files_frame(spark, files):

@@ -21,7 +21,7 @@ def assert_maps(spark, expression, kind, expected):
 
 
 def test_strip_removes_unicode_white_space_at_the_ends_only(spark):
-    texts = ["\ta\n", " a b　", " \x1f", "​a", "é ", ""]
+    texts = ["\ta\n", "\u00a0a b\u3000", "\u2003\x1f", "\u200ba", "é ", ""]
     assert_maps(spark, strip, "string", {**{text: text.strip() for text in texts}, None: None})
 
 
@@ -42,7 +42,7 @@ def test_integers_are_whole_and_fit_64_bits(spark):
 
 def test_years_are_truncated_toward_zero(spark):
     named = {"Less than 1 year": 0, "More than 50 years": 51}
-    numbers = {"2.7": 2, "-2.7": -2, " 07 ": 7, "1e1": 10, ".5": 0, "32767.9": 32767}
+    numbers = {"2.7": 2, "-2.7": -2, "\u00a007 ": 7, "1e1": 10, ".5": 0, "32767.9": 32767}
     unreadable = ["ten", "2,5", "5+", "5d", "0x10", "NaN", "inf", "32768", "1e999", "", None]
     expected = named | numbers | dict.fromkeys([*unreadable, "less than 1 year"])
     assert_maps(spark, whole_years, "string", expected)

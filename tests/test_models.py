@@ -130,5 +130,5 @@ def test_models_cope_with_next_to_no_data(spark, tmp_path, ids):
     role = "Tester" if 1 in ids else None
     assert rows_of(analysis.impute_role(spark, folder)) == [(5, "Tester", role)] * len(held_out)
     assert_same_rows(analysis.language_segments(spark, folder), [(number, 1, 0) for number in ids])
-    scores = analysis.implausible_response_scores(spark, folder).select("response_id", "implausible")
-    assert_same_rows(scores, [(number, False) for number in ids])
+    scores = analysis.implausible_response_scores(spark, folder)
+    assert dict(rows_of(scores.select("response_id", "implausible"))) == dict.fromkeys(ids, False)

@@ -53,7 +53,8 @@ def test_a_lookup_is_broadcast_only_below_the_measured_limit(spark):
     ids = session_with(spark, settings).range(10)
 
     def plan(width):
-        return executed_plan(ids.join(lookup(ids.selectExpr("id", f"repeat('x', {width}) x")), "id"))
+        table = ids.selectExpr("id", f"repeat('x', {width}) AS text")
+        return executed_plan(ids.join(lookup(table), "id"))
 
     assert "BroadcastHashJoin" in plan(width=10)
     assert "Broadcast" not in plan(width=1000)
@@ -99,7 +100,9 @@ def test_the_edit_distance_join_finds_what_comparing_all_pairs_finds(spark, limi
 
 def test_frequent_sets_match_counting_every_subset(any_scale):
     rng = random.Random(6)
-    baskets = [(sorted(rng.sample("abcdefg", rng.randrange(7))), rng.randint(1, 3)) for _ in range(80)]
+    baskets = [
+        (sorted(rng.sample("abcdefg", rng.randrange(7))), rng.randint(1, 3)) for _ in range(80)
+    ]
     baskets += [([*"abcde"], 30), ([*"abcdefghijkl"], 1)]
     counts = Counter()
     for items, copies in baskets:

@@ -19,7 +19,7 @@ def hard_groups():
     rng = random.Random(3)
     return {
         "spread": [rng.lognormvariate(11, 1) for _ in range(400)],
-        "one value is a third": [rng.choice([5.0, rng.random(), 10 * rng.random()]) for _ in range(300)],
+        "heaped": [rng.choice([5.0, rng.random(), 10 * rng.random()]) for _ in range(300)],
         "packed tightly": [1000 + rng.random() * 1e-7 for _ in range(200)],
         "both signs": [-1e300, -2.5, -0.0, 0.0, 5e-324, 1e-9, 3.0, 1e300],
         "far apart in the middle": [1.0] * 30 + [1e9] * 30,

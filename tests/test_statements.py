@@ -40,20 +40,33 @@ ALSO_WHEN_EMPTY = [
     "trim_sensitivity",
 ]
 
+# One of each kind of job that can also start from a published warehouse.
+ALSO_FROM_A_WAREHOUSE = [
+    "country_scorecard",
+    "dimension_pay_profile",
+    "geography_lookup",
+    "language_pair_pay",
+    "parameterized_query",
+    "respondent_pay_standing",
+    "smoke_ranking",
+    "table_inventory",
+]
+
 CASES = [
+    *[(job, "warehouse_location") for job in ALSO_FROM_A_WAREHOUSE],
     *[(job, "sample_folder") for job in statements.job_names()],
     *[(job, "awkward_folder") for job in statements.job_names() if job not in LOAD_AGAIN],
     *[(job, "empty_folder") for job in ALSO_WHEN_EMPTY],
 ]
 
 
-def compare(spark, job, folder, settings):
+def compare(spark, job, folder, raw_folder, settings):
     result = JOBS[job](session_with(spark, settings), folder)
-    assert_matches_sql(result, folder, statements.statement(job))
+    assert_matches_sql(result, raw_folder, statements.statement(job))
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request):
+def comparisons(spark, awkward_folder, request):
     """The selected cases, running side by side, since each alone would leave most cores idle."""
     selected = [
         (item.callspec.params["job"], item.callspec.params["sources"])
@@ -65,7 +78,8 @@ def comparisons(spark, request):
     for job, sources in selected:
         folder = request.getfixturevalue(sources)
         settings = AS_IF_LARGE if sources == "awkward_folder" else {}
-        running[job, sources] = pool.submit(compare, spark, job, folder, settings)
+        raw_folder = awkward_folder if sources == "warehouse_location" else folder
+        running[job, sources] = pool.submit(compare, spark, job, folder, raw_folder, settings)
     yield running
     pool.shutdown(cancel_futures=True)
 

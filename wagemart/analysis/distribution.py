@@ -46,7 +46,7 @@ def country_pay_distribution(
 
 
 def pay_inequality(facts: Facts, min_n: int = MIN_FACTS) -> DataFrame:
-    """Per country, the exact Gini coefficient of positive pay and the best-paid tenth's share of it.
+    """Per country, the exact Gini coefficient of positive pay and the best-paid tenth's share.
 
     Both are the same for nominal and adjusted pay, so countries without a cost index are included.
     """
@@ -83,8 +83,12 @@ def respondent_pay_standing(facts: Facts) -> DataFrame:
     for keys, table in run_concurrently(facts.spark, standings, scopes).items():
         rows = salted_join(rows, table, [*keys, "value"], "weight").drop("weight")
     return rows.select(
-        *("response_id", "country_name", from_cents(F.col("value")).alias("comp_adjusted")),
-        *("country_rank", "world_rank", "country_share"),
+        "response_id",
+        "country_name",
+        from_cents(F.col("value")).alias("comp_adjusted"),
+        "country_rank",
+        "world_rank",
+        "country_share",
     )
 
 

@@ -33,7 +33,7 @@ def median_polish(facts: Facts, factors: Mapping[str, str] = FACTORS, sweeps: in
         rows = rows.selectExpr(*keys, "facts", f"{residual} AS residual")
         found = medians(rows, keys, {"effect": "residual"}, weight="facts", max_rows=facts.max_rows)
         # A written table has a true size, by which Spark decides whether to broadcast it. A
-        # checkpoint would inherit an estimate, which multiplies at every step until planning stalls.
+        # checkpoint would inherit an estimate, which multiplies at each step and stalls planning.
         return spill(found, "effects")
 
     base = fit(counts, [], "log_pay")

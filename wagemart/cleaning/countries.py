@@ -65,7 +65,8 @@ def priced_countries(sources: Sources, rules: CleaningRules) -> DataFrame:
     """Every listed country with its `geography_key` and its unrounded indices, if it has any.
 
     A country that several cost rows claim is repeated: `copies` counts its rows and `first_copy`
-    marks one of them. There is a master row per three-letter code at most, so one task numbers them.
+    marks one of them. The master and the cost table have about a row per country whatever the
+    number of responses, so one task joins and numbers them.
     """
     by_name = "ORDER BY country_name"
     return (

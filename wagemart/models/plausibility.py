@@ -45,7 +45,11 @@ def implausible_response_scores(survey: CleanSurvey, threshold: float = 4.0) ->
     answers = describe(survey.untrimmed, "response_id", "pay", *PAY_PREDICTORS, "languages")
     respondents = spill(
         answers.distinct().select(
-            *("response_id", "country_name", "pay", "age_band", "devtype_name"),
+            "response_id",
+            "country_name",
+            "pay",
+            "age_band",
+            "devtype_name",
             answer_tokens(PAY_PREDICTORS),
             log_pay,
             F.expr("ln(years_code_pro + 5) AS log_years"),
@@ -79,8 +83,14 @@ def implausible_response_scores(survey: CleanSurvey, threshold: float = 4.0) ->
         .otherwise("too_many_languages")
     )
     return scored.select(
-        *("response_id", "country_name", "pay", F.exp("expected_log_pay").alias("expected_pay")),
-        *("pay_score", "experience_score", "language_score", score.alias("score")),
+        "response_id",
+        "country_name",
+        "pay",
+        F.exp("expected_log_pay").alias("expected_pay"),
+        "pay_score",
+        "experience_score",
+        "language_score",
+        score.alias("score"),
         (score > threshold).alias("implausible"),
         reason.alias("reason"),
         survives_trim.alias("survives_trim"),

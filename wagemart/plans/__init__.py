@@ -1,5 +1,6 @@
-"""Every job as one call from a source folder to its result: `job(spark, folder) -> DataFrame`.
+"""Every job as one call from a folder to its result: `job(spark, folder) -> DataFrame`.
 
-A job that needs a stored warehouse or another output location makes one in scratch space. The
-`sql` folder states in plain SQL what each job with an exact result returns; see `statements`.
+The folder holds the raw tables. A job that needs only the facts also accepts the location of a
+published warehouse. A job that stores something takes a `target`, and uses scratch space without
+one. The `sql` folder states what each job with an exact result returns; see `statements`.
 """

@@ -15,6 +15,7 @@ from wagemart.analysis import (
 )
 from wagemart.cleaning.responses import CleanSurvey
 from wagemart.models import pay, plausibility, roles, segments
+from wagemart.plans.inputs import open_facts
 from wagemart.sources.tables import read_table
 
 
@@ -25,17 +26,17 @@ def global_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_pay_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Deciles and quartiles of adjusted pay per country and experience band."""
-    return distribution.country_pay_distribution(CleanSurvey.read(spark, folder))
+    return distribution.country_pay_distribution(open_facts(spark, folder))
 
 
 def pay_inequality(spark: SparkSession, folder: str) -> DataFrame:
     """How unequal pay is within each country, which its median does not show."""
-    return distribution.pay_inequality(CleanSurvey.read(spark, folder))
+    return distribution.pay_inequality(open_facts(spark, folder))
 
 
 def respondent_pay_standing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each respondent's adjusted pay stands in their country and in the world."""
-    return distribution.respondent_pay_standing(CleanSurvey.read(spark, folder))
+    return distribution.respondent_pay_standing(open_facts(spark, folder))
 
 
 def country_pay_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,32 +56,32 @@ def trim_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_time_robustness(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's rank with all facts and with full-time employees only."""
-    return sensitivity.full_time_robustness(CleanSurvey.read(spark, folder))
+    return sensitivity.full_time_robustness(open_facts(spark, folder))
 
 
 def country_median_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """An interval of about 95% around each country's median, and the ranks it allows."""
-    return uncertainty.median_intervals(CleanSurvey.read(spark, folder))
+    return uncertainty.median_intervals(open_facts(spark, folder))
 
 
 def bootstrap_rank_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's chance of a place in the top ten under sampling noise."""
-    return uncertainty.bootstrap_rank_stability(CleanSurvey.read(spark, folder))
+    return uncertainty.bootstrap_rank_stability(open_facts(spark, folder))
 
 
 def raked_country_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The ranking after reweighting each country to the world's experience and work modes."""
-    return raking.raked_country_ranking(CleanSurvey.read(spark, folder))
+    return raking.raked_country_ranking(open_facts(spark, folder))
 
 
 def median_polish(spark: SparkSession, folder: str) -> DataFrame:
     """The separate effects of country, experience and role on adjusted pay."""
-    return pay_factors.median_polish(CleanSurvey.read(spark, folder))
+    return pay_factors.median_polish(open_facts(spark, folder))
 
 
 def adjusted_remote_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's remote premium among people of the same country, experience and role."""
-    return remote_effect.adjusted_remote_effect(CleanSurvey.read(spark, folder))
+    return remote_effect.adjusted_remote_effect(open_facts(spark, folder))
 
 
 def approx_trim_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +91,7 @@ def approx_trim_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_geography_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median adjusted pay at every geographic level."""
-    return approximate.approx_geography_medians(CleanSurvey.read(spark, folder))
+    return approximate.approx_geography_medians(open_facts(spark, folder))
 
 
 def approx_distinct_stacks(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +101,7 @@ def approx_distinct_stacks(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A weighted random sample of up to a hundred respondents from every country."""
-    return sampling.stratified_sample(CleanSurvey.read(spark, folder))
+    return sampling.stratified_sample(open_facts(spark, folder))
 
 
 def frequent_language_sets(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +111,7 @@ def frequent_language_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def pay_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted beside reported pay for the respondents that the pay model did not see."""
-    return pay.held_out_pay_predictions(CleanSurvey.read(spark, folder))
+    return pay.held_out_pay_predictions(open_facts(spark, folder))
 
 
 def implausible_response_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,5 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (loads, tables, reports, quality, analysis, streams)
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and inspect.signature(function).return_annotation is DataFrame
+    if function.__module__ == module.__name__ and not name.startswith("_")
 }

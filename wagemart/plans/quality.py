@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wagemart.cleaning.responses import CleanSurvey
-from wagemart.plans.loads import scratch_warehouse
+from wagemart.plans.inputs import open_warehouse
 from wagemart.quality import audits, load_reports, reconciliation, response_bias, source_checks
 from wagemart.quality.profiling import profile_text_columns
 from wagemart.sources.tables import Sources, read_table
@@ -28,7 +28,7 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Orphans under the stored warehouse's foreign keys, and in the sources."""
-    warehouse, sources = scratch_warehouse(spark, folder), Sources.read(spark, folder)
+    warehouse, sources = open_warehouse(spark, folder), Sources.read(spark, folder)
     deliveries = read_table(spark, folder, "late_responses")
     return source_checks.unknown_references(warehouse, sources, deliveries)
 
@@ -64,7 +64,7 @@ def pay_nonresponse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_submissions(spark: SparkSession, folder: str) -> DataFrame:
-    """Identical questionnaires that were sent under different ids."""
+    """Per country, how often one questionnaire was sent under several ids."""
     return response_bias.duplicate_submissions(CleanSurvey.read(spark, folder))
 
 
@@ -80,10 +80,10 @@ def rejected_responses(spark: SparkSession, folder: str, target: str | None = No
 
 
 def load_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The key counts of a freshly stored warehouse."""
-    return load_reports.quality_report(scratch_warehouse(spark, folder))
+    """The key counts of the stored warehouse."""
+    return load_reports.quality_report(open_warehouse(spark, folder))
 
 
 def smoke_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """The top ten countries of a freshly stored warehouse."""
-    return load_reports.smoke_ranking(scratch_warehouse(spark, folder))
+    """The top ten countries of the stored warehouse."""
+    return load_reports.smoke_ranking(open_warehouse(spark, folder))

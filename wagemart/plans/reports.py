@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagemart.cleaning.responses import CleanSurvey
 from wagemart.facts import MIN_FACTS, REMOTE
 from wagemart.functions.experience import EXPERT, SENIOR
-from wagemart.plans.loads import scratch_warehouse
+from wagemart.plans.inputs import open_facts, open_warehouse
 from wagemart.plans.tables import dim_geography
 from wagemart.reports import countries, extracts, hierarchies, languages, work_modes
 from wagemart.reports.countries import CountryRanking
@@ -18,159 +17,159 @@ EXPERIENCED_REMOTE: Slice = {"experience_band": (SENIOR, EXPERT), "work_mode": R
 
 def olap_workload(spark: SparkSession, folder: str) -> DataFrame:
     """The eight main reports, run against one stored warehouse, in one digest."""
-    warehouse = scratch_warehouse(spark, folder)
+    warehouse = open_warehouse(spark, folder)
     return OLAP.digest(OLAP.deliver(warehouse, scratch_folder(spark, "reports")))
 
 
 def demo_workload(spark: SparkSession, folder: str) -> DataFrame:
     """The guided tour and its bonus queries, run against one stored warehouse, in one digest."""
-    warehouse = scratch_warehouse(spark, folder)
+    warehouse = open_warehouse(spark, folder)
     return DEMO.digest(DEMO.deliver(warehouse, scratch_folder(spark, "reports")))
 
 
 def top_countries(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen countries where a developer's median pay buys the most."""
-    return CountryRanking.of(CleanSurvey.read(spark, folder)).top()
+    return CountryRanking.of(open_facts(spark, folder)).top()
 
 
 def country_rank_movers(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty countries that climb most once the cost of living is counted."""
-    return CountryRanking.of(CleanSurvey.read(spark, folder)).movers()
+    return CountryRanking.of(open_facts(spark, folder)).movers()
 
 
 def country_scorecard(spark: SparkSession, folder: str, min_n: int = MIN_FACTS) -> DataFrame:
     """The dashboard's data from the stored warehouse: medians and ranks above a threshold."""
-    return CountryRanking.of(scratch_warehouse(spark, folder)).scorecard(min_n)
+    return CountryRanking.of(open_warehouse(spark, folder)).scorecard(min_n)
 
 
 def nominal_vs_real_top(spark: SparkSession, folder: str) -> DataFrame:
     """Nominal beside adjusted median pay for the fifteen leading countries, lowest first."""
-    return CountryRanking.of(CleanSurvey.read(spark, folder)).nominal_vs_real()
+    return CountryRanking.of(open_facts(spark, folder)).nominal_vs_real()
 
 
 def country_focus(spark: SparkSession, folder: str) -> DataFrame:
     """The featured country's medians, real rank and places gained."""
-    return CountryRanking.of(CleanSurvey.read(spark, folder)).focus()
+    return CountryRanking.of(open_facts(spark, folder)).focus()
 
 
 def qualifying_countries(spark: SparkSession, folder: str) -> DataFrame:
     """The countries that meet the sample-size threshold, and how many they are."""
-    return countries.qualifying_countries(CleanSurvey.read(spark, folder))
+    return countries.qualifying_countries(open_facts(spark, folder))
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The country ranks at every sample-size threshold that the dashboard offers."""
-    return CountryRanking.of(CleanSurvey.read(spark, folder)).sweep()
+    return CountryRanking.of(open_facts(spark, folder)).sweep()
 
 
 def top_countries_for_role(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-paying countries for full-stack developers."""
-    return countries.top_countries_for_role(CleanSurvey.read(spark, folder))
+    return countries.top_countries_for_role(open_facts(spark, folder))
 
 
 def top_countries_full_time(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-paying countries for people employed full-time and nothing else."""
-    return countries.top_countries_for_status(CleanSurvey.read(spark, folder))
+    return countries.top_countries_for_status(open_facts(spark, folder))
 
 
 def slice_dice(spark: SparkSession, folder: str, where: Slice = EXPERIENCED_REMOTE) -> DataFrame:
     """The ten best-paying countries for any choice of members in any number of dimensions."""
-    return countries.top_countries_within(CleanSurvey.read(spark, folder), where)
+    return countries.top_countries_within(open_facts(spark, folder), where)
 
 
 def parameterized_query(spark: SparkSession, folder: str, real_pay: int = 100_000) -> DataFrame:
     """Per country, the share of stored facts that reach a real pay, by SQL with bound values."""
-    return countries.share_reaching(scratch_warehouse(spark, folder), real_pay)
+    return countries.share_reaching(open_warehouse(spark, folder), real_pay)
 
 
 def geography_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Median adjusted pay of sub-regions, regions and the world."""
-    return hierarchies.geography_rollup(CleanSurvey.read(spark, folder))
+    return hierarchies.geography_rollup(open_facts(spark, folder))
 
 
 def region_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Median adjusted pay of Europe's sub-regions and of Europe."""
-    return hierarchies.region_rollup(CleanSurvey.read(spark, folder))
+    return hierarchies.region_rollup(open_facts(spark, folder))
 
 
 def geography_drill_down(spark: SparkSession, folder: str) -> DataFrame:
     """Both medians at every level from the world down to single countries."""
-    return hierarchies.geography_drill_down(CleanSurvey.read(spark, folder))
+    return hierarchies.geography_drill_down(open_facts(spark, folder))
 
 
 def experience_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Median adjusted pay by year of experience, by band and in total."""
-    return hierarchies.experience_rollup(CleanSurvey.read(spark, folder))
+    return hierarchies.experience_rollup(open_facts(spark, folder))
 
 
 def experience_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Median adjusted pay by experience band and region."""
-    return hierarchies.experience_by_region(CleanSurvey.read(spark, folder))
+    return hierarchies.experience_by_region(open_facts(spark, folder))
 
 
 def experience_region_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Median adjusted pay with regions as rows and experience bands as columns."""
-    return hierarchies.experience_region_pivot(CleanSurvey.read(spark, folder))
+    return hierarchies.experience_region_pivot(open_facts(spark, folder))
 
 
 def pay_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Median adjusted pay for every slice of region, experience band, role and work mode."""
-    return hierarchies.pay_cube(CleanSurvey.read(spark, folder))
+    return hierarchies.pay_cube(open_facts(spark, folder))
 
 
 def dimension_pay_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The members of the seven one-attribute dimensions, ranked by median adjusted pay."""
-    return hierarchies.dimension_pay_profile(CleanSurvey.read(spark, folder))
+    return hierarchies.dimension_pay_profile(open_facts(spark, folder))
 
 
 def remote_vs_inperson(spark: SparkSession, folder: str) -> DataFrame:
     """Remote and in-person medians for the regions with enough of both."""
-    return work_modes.remote_vs_inperson(CleanSurvey.read(spark, folder))
+    return work_modes.remote_vs_inperson(open_facts(spark, folder))
 
 
 def remote_vs_inperson_all(spark: SparkSession, folder: str) -> DataFrame:
     """Remote and in-person medians for every region, however small."""
-    return work_modes.remote_vs_inperson_all(CleanSurvey.read(spark, folder))
+    return work_modes.remote_vs_inperson_all(open_facts(spark, folder))
 
 
 def remote_premium(spark: SparkSession, folder: str) -> DataFrame:
     """The remote-work premium in percent, per region and per country."""
-    return work_modes.remote_premium(CleanSurvey.read(spark, folder))
+    return work_modes.remote_premium(open_facts(spark, folder))
 
 
 def top_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen languages whose users have the highest median adjusted pay."""
-    return languages.top_languages(CleanSurvey.read(spark, folder))
+    return languages.top_languages(open_facts(spark, folder))
 
 
 def top_languages_per_region(spark: SparkSession, folder: str) -> DataFrame:
     """The five best-paying languages of every region."""
-    return languages.top_languages_per_region(CleanSurvey.read(spark, folder))
+    return languages.top_languages_per_region(open_facts(spark, folder))
 
 
 def language_premium(spark: SparkSession, folder: str) -> DataFrame:
     """What each language's users earn over their peers in country and experience."""
-    return languages.language_premium(CleanSurvey.read(spark, folder))
+    return languages.language_premium(open_facts(spark, folder))
 
 
 def language_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """How widely each language is used in each country, compared with the world."""
-    return languages.language_share_by_country(CleanSurvey.read(spark, folder))
+    return languages.language_share_by_country(open_facts(spark, folder))
 
 
 def language_pair_pay(spark: SparkSession, folder: str) -> DataFrame:
     """Languages that are used together, and what people who know both earn."""
-    return languages.language_pair_pay(CleanSurvey.read(spark, folder))
+    return languages.language_pair_pay(open_facts(spark, folder))
 
 
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The main stored tables with their sizes and roles."""
-    return extracts.table_inventory(scratch_warehouse(spark, folder))
+    return extracts.table_inventory(open_warehouse(spark, folder))
 
 
 def country_drill_through(spark: SparkSession, folder: str) -> DataFrame:
     """The featured country's five best-paid responses."""
-    return extracts.country_drill_through(CleanSurvey.read(spark, folder))
+    return extracts.country_drill_through(open_facts(spark, folder))
 
 
 def geography_lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@ SELECT 'survey_responses' AS table_name, 'converted_comp_yearly' AS rule, count(
        count(*) FILTER (isinf(pay) OR abs(round_even(pay * 100, 0)) >= 1e12) AS violations
 FROM answers
 UNION ALL
-SELECT 'survey_responses', 'years_code_pro', count(years_answer), count(years_answer) - count(whole_years)
+SELECT 'survey_responses', 'years_code_pro', count(years_answer),
+       count(years_answer) - count(whole_years)
 FROM answers
 UNION ALL
 SELECT 'country_master', 'alpha3', count(alpha3), count(*) FILTER (length(alpha3) > 3)

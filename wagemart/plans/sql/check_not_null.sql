@@ -8,5 +8,5 @@ SELECT 'country_master', unnest(['alpha3', 'country_name', 'sub_region', 'region
 FROM country_master
 UNION ALL
 SELECT 'cost_indices', unnest(['country', 'cost_of_living_index']), count(*),
-       count(*) - unnest([count(country), count(if(isnan(cost_of_living_index), NULL, cost_of_living_index))])
+       count(*) - unnest([count(country), count(*) FILTER (NOT isnan(cost_of_living_index))])
 FROM cost_indices

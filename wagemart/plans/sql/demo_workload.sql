@@ -3,7 +3,8 @@ FROM (
     SELECT 'D1' AS report, row_number() OVER () AS line, table_name AS label, row_count AS figure
     FROM (${table_inventory})
     UNION ALL
-    SELECT 'D2', row_number() OVER (), response_id::VARCHAR, comp_adjusted FROM (${country_drill_through})
+    SELECT 'D2', row_number() OVER (), response_id::VARCHAR, comp_adjusted
+    FROM (${country_drill_through})
     UNION ALL
     SELECT 'D3', row_number() OVER (), country_name, median_adj FROM (${top_countries})
     UNION ALL

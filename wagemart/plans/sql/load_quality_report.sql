@@ -1,4 +1,6 @@
-SELECT *, ((200 * bridge_rows + facts) // nullif(2 * facts, 0) * 0.01)::DECIMAL(12, 2) AS languages_per_fact
+SELECT *,
+       ((200 * bridge_rows + facts) // nullif(2 * facts, 0) * 0.01)::DECIMAL(12, 2)
+           AS languages_per_fact
 FROM (
     SELECT count(*) AS facts, count(*) - count(comp_adjusted) AS facts_unadjusted,
            count(DISTINCT country_name) AS countries,

@@ -7,7 +7,8 @@ UNION ALL
 SELECT 'geography_rollup', row_number() OVER (), region || ' / ' || sub_region, n, median_adj
 FROM (${geography_rollup})
 UNION ALL
-SELECT 'experience_by_region', row_number() OVER (), experience_band || ' / ' || region, n, median_adj
+SELECT 'experience_by_region', row_number() OVER (), experience_band || ' / ' || region,
+       n, median_adj
 FROM (${experience_by_region})
 UNION ALL
 SELECT 'top_countries_for_role', row_number() OVER (), country_name, n, median_adj

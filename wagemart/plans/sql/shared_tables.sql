@@ -16,17 +16,12 @@ named_costs AS (
     SELECT c.*, coalesce(a.canonical_name, c.spelling) AS country_canon,
            a.raw_name IS NOT NULL AS aliased,
            c.country = 'Kosovo (Disputed Territory)' AS excluded
-    FROM (SELECT cost_indices.*, trim(country, padding) AS spelling FROM cost_indices, white_space) c
+    FROM (SELECT *, trim(country, padding) AS spelling FROM cost_indices, white_space) c
     LEFT JOIN country_aliases a ON a.applies_to = 'cost' AND a.raw_name = c.spelling
 ),
 costs AS (
     SELECT country_canon AS country_name,
-           if(isnan(cost_of_living_index), NULL, cost_of_living_index) AS cost_of_living_index,
-           if(isnan(rent_index), NULL, rent_index) AS rent_index,
-           if(isnan(cost_of_living_plus_rent_index), NULL, cost_of_living_plus_rent_index) AS cost_of_living_plus_rent_index,
-           if(isnan(groceries_index), NULL, groceries_index) AS groceries_index,
-           if(isnan(restaurant_price_index), NULL, restaurant_price_index) AS restaurant_price_index,
-           if(isnan(local_purchasing_power_index), NULL, local_purchasing_power_index) AS local_purchasing_power_index
+           if(isnan(COLUMNS('.*_index')), NULL, COLUMNS('.*_index')) AS "\0"
     FROM named_costs
     WHERE NOT excluded
 ),
@@ -60,7 +55,8 @@ answers AS (
            coalesce(trim(employment, padding), 'Unknown') AS employment_status,
            coalesce(trim(industry, padding), 'Unknown') AS industry_name,
            coalesce(trim(age, padding), 'Unknown') AS age_band,
-           [trim(entry, padding) FOR entry IN string_split(coalesce(language_have_worked_with, ''), ';')
+           [trim(entry, padding)
+            FOR entry IN string_split(coalesce(language_have_worked_with, ''), ';')
             IF trim(entry, padding) <> ''] AS entries
     FROM survey_responses, white_space
 ),

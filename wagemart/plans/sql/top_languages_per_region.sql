@@ -1,5 +1,6 @@
 SELECT region,
-       row_number() OVER (PARTITION BY region ORDER BY median_adj DESC, language_name)::INTEGER AS place,
+       row_number() OVER (PARTITION BY region ORDER BY median_adj DESC, language_name)::INTEGER
+           AS place,
        language_name, n, median_adj
 FROM (
     SELECT region, language_name, count(adj_cents) AS n,

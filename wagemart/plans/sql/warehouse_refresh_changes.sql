@@ -1,7 +1,10 @@
 WITH merged AS (
     SELECT l.country_name, pay,
-           if(cost_of_living_index > 0, round_even(pay / (cost_of_living_index / 100) * 100, 0), NULL) AS adj_cents
-    FROM (SELECT *, trim(country, padding) AS spelling FROM (${merge_late_responses}), white_space) m
+           if(cost_of_living_index > 0,
+              round_even(pay / (cost_of_living_index / 100) * 100, 0), NULL) AS adj_cents
+    FROM (
+        SELECT *, trim(country, padding) AS spelling FROM (${merge_late_responses}), white_space
+    ) m
     LEFT JOIN country_aliases a ON a.applies_to = 'survey' AND a.raw_name = m.spelling
     JOIN listed l ON l.country_name = coalesce(a.canonical_name, m.spelling)
     LEFT JOIN costs c ON c.country_name = l.country_name

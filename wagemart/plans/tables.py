@@ -6,11 +6,11 @@ from wagemart.cleaning import responses
 from wagemart.cleaning.countries import priced_countries
 from wagemart.cleaning.responses import CleanSurvey
 from wagemart.cleaning.rules import DEFAULT_RULES
-from wagemart.plans.loads import scratch_warehouse
+from wagemart.plans.inputs import open_warehouse
 from wagemart.reports.extracts import flat_extract
 from wagemart.sources.tables import Sources, read_table
 from wagemart.warehouse.dimensions import AnswerDimensions, answer_columns, geography_dimension
-from wagemart.warehouse.published import FACT_GEO_VIEW, fact_geo
+from wagemart.warehouse.published import FACT_GEO_VIEW, Warehouse, fact_geo
 from wagemart.warehouse.schema import (
     BRIDGE,
     CATEGORY_DIMENSIONS,
@@ -41,6 +41,8 @@ def distinct_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_geography(spark: SparkSession, folder: str) -> DataFrame:
     """The geography dimension: the repaired master joined to the cost-of-living table."""
+    if Warehouse.exists(spark, folder):
+        return Warehouse(spark, folder).table(GEOGRAPHY)
     countries = priced_countries(Sources.read(spark, folder), DEFAULT_RULES)
     return GEOGRAPHY.conform(geography_dimension(countries))
 
@@ -80,7 +82,7 @@ def fact_geo_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
     """The stored star flattened into one wide row per fact."""
-    return flat_extract(scratch_warehouse(spark, folder))
+    return flat_extract(open_warehouse(spark, folder))
 
 
 def _dimensions(spark: SparkSession, folder: str, *dimensions: Table) -> AnswerDimensions:

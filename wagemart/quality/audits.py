@@ -29,12 +29,16 @@ def stage_audit(survey: CleanSurvey) -> DataFrame:
     )
     countries = listed_countries(survey.sources.master, survey.rules).agg(F.count("*"))
     return counts.select(
-        *("raw_rows", "with_pay", "not_excluded", "matched"),
+        "raw_rows",
+        "with_pay",
+        "not_excluded",
+        "matched",
         F.lit(survey.bounds.low).cast("double").alias("pay_low"),
         F.lit(survey.bounds.high).cast("double").alias("pay_high"),
         "facts",
         countries.scalar().alias("geography_rows"),
-        *("language_rows", "bridge_rows"),
+        "language_rows",
+        "bridge_rows",
     )
 
 

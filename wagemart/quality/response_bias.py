@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from wagemart.cleaning.responses import HAS_PAY, CleanSurvey, describe
 from wagemart.facts import MIN_FACTS
-from wagemart.functions.text import LIST_SEPARATOR
 from wagemart.warehouse.schema import CATEGORY_ATTRIBUTES
 
 
 def pay_nonresponse(survey: CleanSurvey, min_n: int = MIN_FACTS) -> DataFrame:
     """For each answer, how many of the responses from listed countries also disclose their pay.
 
-    A load keeps only responses with pay, so a group with a low `disclosure_rate` is under-represented
-    in every report.
+    A load keeps only responses with pay, so a group with a low `disclosure_rate` is
+    under-represented in every report.
     """
     attributes = ["region", "experience_band", *CATEGORY_ATTRIBUTES]
     responses = survey.from_listed_countries.withColumn("disclosed", F.expr(HAS_PAY))
@@ -28,21 +27,22 @@ def pay_nonresponse(survey: CleanSurvey, min_n: int = MIN_FACTS) -> DataFrame:
 
 
 def duplicate_submissions(survey: CleanSurvey) -> DataFrame:
-    """Questionnaires with pay that were sent under several ids, one row per questionnaire.
+    """Per country, how many respondents with pay only repeat another's whole questionnaire.
 
-    They agree in every cleaned answer, so padding, aliases and the order of languages do not hide a
-    repeat. Copies of one row share an id and count once.
+    Cleaned answers are compared, so padding, aliases and the order of languages do not hide a
+    repeat. Copies of one row share an id and count once. `largest_group` is the most ids that sent
+    one questionnaire, and `example_response_id` the lowest id whose questionnaire was repeated.
     """
     answers = ["country_name", "pay", "years_code_pro", *CATEGORY_ATTRIBUTES, "languages"]
     return (
         describe(survey.untrimmed, "response_id", *answers)
-        .withColumn("languages", F.array_join("languages", LIST_SEPARATOR))
         .groupBy(*answers)
+        .agg(F.count_distinct("response_id").alias("ids"), F.min("response_id").alias("first_id"))
+        .groupBy("country_name")
         .agg(
-            F.expr("min(response_id) AS first_response_id"),
-            F.expr("max(response_id) AS last_response_id"),
-            F.expr("count(DISTINCT response_id) AS submissions"),
+            F.expr("sum(ids) AS respondents"),
+            F.expr("sum(ids - 1) AS resubmissions"),
+            F.expr("max(ids) AS largest_group"),
+            F.expr("min(first_id) FILTER (WHERE ids > 1) AS example_response_id"),
         )
-        .where("submissions > 1")
-        .select("first_response_id", "last_response_id", "submissions", *answers)
     )

@@ -47,10 +47,18 @@ def table_inventory(warehouse: Warehouse) -> DataFrame:
 def flat_extract(warehouse: Warehouse) -> DataFrame:
     """The whole star as one wide table, with each fact's languages joined into one text."""
     facts = warehouse.select(
-        *("fact_key", "response_id", "country_name", "alpha3", "sub_region", "region"),
-        *("years_code_pro", "experience_band"),
+        "fact_key",
+        "response_id",
+        "country_name",
+        "alpha3",
+        "sub_region",
+        "region",
+        "years_code_pro",
+        "experience_band",
         *CATEGORY_ATTRIBUTES,
-        *("languages", "comp_usd", "comp_adjusted"),
+        "languages",
+        "comp_usd",
+        "comp_adjusted",
     )
     return facts.withColumn("languages", F.array_join("languages", LIST_SEPARATOR))
 
@@ -58,8 +66,15 @@ def flat_extract(warehouse: Warehouse) -> DataFrame:
 def country_drill_through(facts: Facts, country: str = FEATURED_COUNTRY, k: int = 5) -> DataFrame:
     """The `k` best-paid responses of a country, with the index that their pay was adjusted by."""
     responses = facts.select(
-        *("response_id", "country_name", "sub_region", "experience_band", "devtype_name"),
-        *("work_mode", "comp_usd", "col_index", "comp_adjusted"),
+        "response_id",
+        "country_name",
+        "sub_region",
+        "experience_band",
+        "devtype_name",
+        "work_mode",
+        "comp_usd",
+        "col_index",
+        "comp_adjusted",
     )
     return (
         responses.where(F.col("country_name") == country)

@@ -60,7 +60,10 @@ def type_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
         records.withColumns(present)
         .withColumns({"reason": F.coalesce(*reasons), **typed})
         .selectExpr(
-            *("file_id", "record_no", *layout.columns.values(), "reason"),
+            "file_id",
+            "record_no",
+            *layout.columns.values(),
+            "reason",
             "if(reason IS NULL, NULL, record) AS record",
         )
     )
@@ -84,7 +87,10 @@ def parse_files(files: DataFrame, layout: CsvLayout, tasks: int | None = None) -
         .withColumn("places", places)
         .withColumns({"unusable": unusable, "width": F.size("header")})
         .selectExpr(
-            *("file_id", "places", "width", "unusable"),
+            "file_id",
+            "places",
+            "width",
+            "unusable",
             "posexplode(if(unusable IS NULL, lines, array(get(lines, 0)))) AS (record_no, record)",
         )
         .where("record_no > 0 OR unusable IS NOT NULL")
@@ -94,7 +100,9 @@ def parse_files(files: DataFrame, layout: CsvLayout, tasks: int | None = None) -
         records = records.repartition(tasks, "file_id", block)
 
     located = records.withColumn("fields", split_fields("record")).selectExpr(
-        *("file_id", "bigint(record_no) AS record_no", "record"),
+        "file_id",
+        "bigint(record_no) AS record_no",
+        "record",
         "nvl(unusable, if(size(fields) > width, 'surplus_fields', NULL)) AS flaw",
         *[
             f"get(fields, int(places[{index}]) - 1) AS {name}"

@@ -28,7 +28,9 @@ def choose_files(files: DataFrame, hint: str) -> DataFrame:
     preference = F.struct(
         F.when(hinted, "hint").otherwise("size").alias("chosen_by"),
         F.when(hinted, 0).otherwise(-F.col("size_bytes")).alias("shortfall"),
-        *("file_name", "file_id", "size_bytes"),
+        "file_name",
+        "file_id",
+        "size_bytes",
     )
     return (
         files.groupBy("folder")
@@ -40,6 +42,8 @@ def choose_files(files: DataFrame, hint: str) -> DataFrame:
             "folder",
             "candidates",
             f"nvl(choice.chosen_by, '{NO_CSV}') AS chosen_by",
-            *("choice.file_id", "choice.file_name", "choice.size_bytes"),
+            "choice.file_id",
+            "choice.file_name",
+            "choice.size_bytes",
         )
     )

@@ -22,7 +22,11 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # Joining the paths in the JVM makes this one call, however many there are.
+        hadoop = self.spark._jvm.org.apache.hadoop
+        paths = hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        joined = hadoop.util.StringUtils.join("\n", self.spark._jvm.java.util.Arrays.asList(paths))
+        return sorted(path.rpartition("/")[2] for path in joined.splitlines())
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

@@ -24,6 +24,7 @@ from wagemart.warehouse.schema import (
 FACT_GEO_VIEW = "v_fact_geo"
 
 _IN_CENTS = {USD_CENTS: "comp_usd", ADJUSTED_CENTS: "comp_adjusted"}
+_THROUGH_BRIDGE = {"language_name", "languages"}
 
 
 def fact_geo(fact: DataFrame, geography: DataFrame) -> DataFrame:
@@ -54,6 +55,10 @@ class Warehouse(Facts):
         self._folder = snapshots.path(manifest["folders"][0])
         self._tables: dict[Table, DataFrame] = {}
 
+    @staticmethod
+    def exists(spark: SparkSession, location: str) -> bool:
+        return Snapshots(spark, location).latest() is not None
+
     @property
     def max_rows(self) -> int:
         return self.row_counts[FACT.name]
@@ -82,7 +87,11 @@ class Warehouse(Facts):
         return self._star_join(self.table(FACT), columns)
 
     def adjusted(self, *columns: str) -> DataFrame:
-        return self._star_join(self.view(), columns)
+        rows = self._star_join(self.view(), columns)
+        # A median reads large input twice, and the join with the bridge is too dear to repeat.
+        if _THROUGH_BRIDGE & set(columns) and self.max_rows > task_row_limit(self.spark):
+            return spill(rows, "fact-languages")
+        return rows
 
     def _star_join(self, rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
         """Join facts to just the tables that hold the wanted columns."""
@@ -101,14 +110,9 @@ class Warehouse(Facts):
             rows = rows.join(lists, FACT.key, "left")
             rows = rows.withColumn("languages", F.expr("nvl(languages, array())"))
 
-        rows = rows.selectExpr(
+        return rows.selectExpr(
             *[f"double({_IN_CENTS[c]} * 100) AS {c}" if c in _IN_CENTS else c for c in columns]
         )
-        # An exact median reads large input twice, and the bridge join is too dear to repeat.
-        through_bridge = missing & {"language_name", "languages"}
-        if through_bridge and ADJUSTED_CENTS in columns and self.max_rows > task_row_limit(self.spark):
-            return spill(rows, "fact-languages")
-        return rows
 
     def _fact_languages(self) -> DataFrame:
         return self.table(BRIDGE).join(self.table(LANGUAGE), LANGUAGE.key)
