@@ -93,7 +93,7 @@ _ODD_ANSWERS = {
         *(None, "", "2.7", "-0.5", "-3", " 007\t", "1e1", "+.5", "32767.9", "32768", "1e999"),
         *("ten", "5+", "2,5", "NaN", "5d", "More than 50 years", " Less than 1 year"),
     ],
-    LANGUAGE_LIST: [None, "", " ; ", "Go; SQL;;Go", "go;Unknown", "\u2003Ada\t", ";".join(LANGUAGES)],
+    LANGUAGE_LIST: [None, "", " ; ", "Go; SQL;;Go", "go;Unknown", "\u2003Ada", ";".join(LANGUAGES)],
     "remarks": [" padded ", "word " * 3000],
 }
 

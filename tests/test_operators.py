@@ -14,9 +14,9 @@ from wagemart.operators.constraints import (
     ForeignKey,
     RowRule,
     UniqueKey,
-    broken_rules,
     check_rules,
     offending_rows,
+    tables_with_violations,
 )
 from wagemart.operators.fuzzy import edit_distance_join
 from wagemart.operators.itemsets import frequent_sets
@@ -146,8 +146,10 @@ class TestConstraints:
         ]
         assert_same_rows(check_rules(tables, self.RULES), expected)
 
-    def test_the_bitmap_screen_names_exactly_the_broken_rules(self, tables):
-        assert [rule.name for rule in broken_rules(tables, self.RULES)] == ["short", "id", "refers"]
+    def test_the_bitmap_screen_notices_exactly_the_broken_rules(self, tables):
+        broken = [rule.name for rule in self.RULES if tables_with_violations(tables, [rule])]
+        assert broken == ["short", "id", "refers"]
+        assert tables_with_violations(tables, self.RULES) == {"child"}
 
     def test_offending_rows_name_all_the_rules_they_break(self, tables):
         expected = [

@@ -11,18 +11,24 @@ Each is a robust z-score on a log scale. Too little experience or too few langua
 so for those two only an excess counts.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemart.cleaning.responses import CleanSurvey, describe
+from wagemart.concurrency import run_concurrently
 from wagemart.facts import MIN_FACTS
 from wagemart.models.features import answer_tokens
 from wagemart.models.pay import PAY_PREDICTORS, fit_log_pay
-from wagemart.operators.checkpoints import lookup
+from wagemart.operators.checkpoints import Checkpoint, checkpoint
 from wagemart.storage.scratch import spill
 
+# For each score, the quantity that is compared and the attribute that defines the peers.
+_COMPARISONS = {
+    "pay_score": ("log_pay - expected_log_pay", "region"),
+    "experience_score": ("ln(years_code_pro + 5)", "age_band"),
+    "language_score": ("ln(language_count + 1)", "devtype_name"),
+}
+
 # The 90th percentile of a normal distribution lies this many standard deviations above its median.
 _NORMAL_P90 = 1.2816
 
@@ -40,39 +46,18 @@ def implausible_response_scores(survey: CleanSurvey, threshold: float = 4.0) ->
     names the comparison if the score exceeds `threshold`. `survives_trim` tells whether the load
     would keep the response.
     """
-    # Zero, negative and absurd amounts are held to a range whose ends are far from any expectation.
-    log_pay = F.expr("ln(least(greatest(pay, 1), 1e12)) AS log_pay")
-    answers = describe(survey.untrimmed, "response_id", "pay", *PAY_PREDICTORS, "languages")
-    respondents = spill(
-        answers.distinct().select(
-            "response_id",
-            "country_name",
-            "pay",
-            "age_band",
-            "devtype_name",
-            answer_tokens(PAY_PREDICTORS),
-            log_pay,
-            F.expr("ln(years_code_pro + 5) AS log_years"),
-            F.expr("ln(size(languages) + 1) AS log_languages"),
-        ),
-        "respondents",
+    scored = respondents = _with_expected_pay(survey)
+    norms = run_concurrently(
+        survey.spark, lambda name: _peer_norms(respondents, *_COMPARISONS[name]), _COMPARISONS
     )
-
-    survives_trim = survey.bounds.keep("pay")
-    model = fit_log_pay(respondents, trust=F.when(survives_trim, 1.0).otherwise(_TRUST_BEYOND_TRIM))
-    if model is None:
-        fitted = respondents.withColumn("expected_log_pay", F.col("log_pay"))
-    else:
-        fitted = spill(model.transform(respondents).drop("tokens", "features"), "fitted")
-    fitted = fitted.withColumn("pay_gap", F.expr("log_pay - expected_log_pay"))
-
-    scored = fitted
-    for name, value, peers in (
-        ("pay_score", "pay_gap", []),
-        ("experience_score", "log_years", ["age_band"]),
-        ("language_score", "log_languages", ["devtype_name"]),
-    ):
-        scored = _with_robust_score(scored, fitted, name, value, peers)
+    for name, (quantity, peers) in _COMPARISONS.items():
+        centre = F.coalesce("centre", F.lit(norms[name].metrics["centre"]))
+        spread = F.coalesce("spread", F.lit(norms[name].metrics["spread"]))
+        scored = (
+            scored.join(norms[name].join_side, peers, "left")
+            .withColumn(name, F.coalesce((F.expr(quantity) - centre) / spread, F.lit(0.0)))
+            .drop("centre", "spread")
+        )
 
     score = F.greatest(F.abs("pay_score"), "experience_score", "language_score")
     reason = (
@@ -87,31 +72,52 @@ def implausible_response_scores(survey: CleanSurvey, threshold: float = 4.0) ->
         "country_name",
         "pay",
         F.exp("expected_log_pay").alias("expected_pay"),
-        "pay_score",
-        "experience_score",
-        "language_score",
+        *_COMPARISONS,
         score.alias("score"),
         (score > threshold).alias("implausible"),
         reason.alias("reason"),
-        survives_trim.alias("survives_trim"),
+        "survives_trim",
     )
 
 
-def _with_robust_score(
-    rows: DataFrame, population: DataFrame, name: str, value: str, peers: Sequence[str]
-) -> DataFrame:
-    """Add how many spreads `value` lies above the median of its peers; 0 with too few of them."""
-    group = F.concat_ws("/", *peers).alias("_peers")
+def _with_expected_pay(survey: CleanSurvey) -> DataFrame:
+    """One row per respondent, with what the comparisons need."""
+    answers = describe(survey.untrimmed, "response_id", "pay", *PAY_PREDICTORS, "languages")
+    derived = answers.distinct().select(
+        "*",
+        answer_tokens(PAY_PREDICTORS),
+        # Zero, negative and absurd amounts are held to a range whose ends nobody is expected near.
+        F.expr("ln(least(greatest(pay, 1), 1e12)) AS log_pay"),
+        F.size("languages").alias("language_count"),
+        survey.bounds.keep("pay").alias("survives_trim"),
+    )
+    respondents = spill(derived.drop("languages"), "respondents")
+
+    trust = F.when(F.col("survives_trim"), 1.0).otherwise(_TRUST_BEYOND_TRIM)
+    model = fit_log_pay(respondents, trust)
+    if model is None:
+        return respondents.withColumn("expected_log_pay", F.col("log_pay"))
+    return spill(model.transform(respondents).drop("tokens", "features"), "fitted")
+
+
+def _peer_norms(respondents: DataFrame, quantity: str, peers: str) -> Checkpoint:
+    """The `centre` and `spread` of a quantity in each group of peers that is large enough.
+
+    The metrics of the same names are those of all respondents, which stand in for a small group.
+    """
     norms = (
-        population.groupBy(group)
-        .agg(F.count(value).alias("n"), F.percentile_approx(value, [0.5, 0.9]).alias("cuts"))
+        respondents.selectExpr(peers, f"{quantity} AS quantity")
+        .rollup(peers)
+        .agg(
+            F.count("quantity").alias("n"),
+            F.percentile_approx("quantity", [0.5, 0.9], 1000).alias("cuts"),
+        )
         .where(F.col("n") >= MIN_FACTS)
         .selectExpr(
-            "_peers",
-            "cuts[0] AS _centre",
-            f"greatest((cuts[1] - cuts[0]) / {_NORMAL_P90}, {_MIN_SPREAD}) AS _spread",
+            peers,
+            "cuts[0] AS centre",
+            f"greatest((cuts[1] - cuts[0]) / {_NORMAL_P90}, {_MIN_SPREAD}) AS spread",
         )
     )
-    compared = rows.select("*", group).join(lookup(norms), "_peers", "left")
-    score = F.expr(f"nvl(({value} - _centre) / _spread, 0)")
-    return compared.withColumn(name, score).drop("_peers", "_centre", "_spread")
+    overall = {name: f"max(if({peers} IS NULL, {name}, NULL))" for name in ("centre", "spread")}
+    return checkpoint(norms, **overall)

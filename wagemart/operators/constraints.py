@@ -1,8 +1,8 @@
 """Declarative table constraints, checked by Spark because Parquet enforces none.
 
-`check_rules` scans each table once. Every row lists the values that the rules are about, and one
-aggregation over all the listings decides all the rules. It is combined before its shuffle and needs
-no join, so neither a hot key nor a large parent table can overload a task.
+Keys are checked without a join. Each table lists the key values that it uses or offers, and one
+aggregation over all the listings decides all the rules. It is combined before its shuffle, so
+neither a hot key nor a large parent table can overload a task.
 """
 
 from collections import defaultdict
@@ -25,6 +25,10 @@ class RowRule:
     broken: str
     applies: str = "true"
 
+    @property
+    def violation(self) -> str:
+        return f"(({self.applies}) AND ({self.broken}))"
+
 
 @dataclass(frozen=True)
 class UniqueKey:
@@ -52,30 +56,17 @@ Tables = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class _Listing:
-    """What each row of `table` adds to the aggregation, as SQL, on behalf of some `rules`.
+    """The `key` that each row of `table` lists under the rule with the index `rule`, as SQL.
 
-    `uses` is 1 where the row uses the value and 0 where, as a parent, it only offers it.
+    `uses` is 1 where the row uses the key and 0 where, as a parent, it only offers it.
     """
 
     table: str
-    rules: tuple[int, ...]
-    value: Mapping[str, str]
+    rule: int
+    key: Mapping[str, str]
     uses: str = "1"
 
 
-# A row lists its verdicts under the row rules as one number. Each rule has two bits of it: the low
-# one if it applies and the high one if it is broken.
-_VERDICTS_PER_NUMBER = 31
-
-# What one block of listed values adds to a rule's `checked`, `violations` and `surplus`.
-_CONTRIBUTIONS = {
-    RowRule: "uses * getbit(bigint_1, 2 * place), uses * getbit(bigint_1, 2 * place + 1), 0",
-    UniqueKey: "uses, if(uses > bit_count(used), 1, 0), uses - bit_count(used)",
-    ForeignKey: "uses, if((used & ~offered) = 0, 0, uses), 0",
-}
-_FIGURES = ("checked", "violations", "surplus")
-
-
 def check_rules(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: `table_name`, `rule`, `checked`, `violations` and `surplus`.
 
@@ -83,21 +74,37 @@ def check_rules(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     unique key, `violations` counts the repeated values and `surplus` the rows beyond the first of
     each. Anything after a '/' in a table's name tells derived tables apart and is not reported.
     """
-    table_of = _texts([rule.table.partition("/")[0] for rule in rules])
-    name_of = _texts([rule.name for rule in rules])
-    return _totals(tables, rules, block_bits=0).selectExpr(
-        f"{table_of}[rule] AS table_name", f"{name_of}[rule] AS rule", *_FIGURES
+    figures = ("checked", "violations", "surplus")
+    every_rule = tables[rules[0].table].sparkSession.range(0, len(rules), 1, 1)
+    counts = [every_rule.selectExpr("int(id) AS rule", *[f"0L AS {name}" for name in figures])]
+    counts += _row_counts(tables, rules)
+    if listings := list(_key_listings(tables, rules)):
+        counts.append(_key_counts(tables, rules, listings))
+
+    table_of = _text_array([rule.table.partition("/")[0] for rule in rules])
+    name_of = _text_array([rule.name for rule in rules])
+    return (
+        union_all(counts)
+        .groupBy("rule")
+        .agg(*[F.sum(name).alias(name) for name in figures])
+        .selectExpr(f"{table_of}[rule] AS table_name", f"{name_of}[rule] AS rule", *figures)
     )
 
 
-def broken_rules(tables: Tables, rules: Sequence[Rule]) -> list[Rule]:
-    """Exactly the rules that have a violation, found faster than `check_rules` counts them.
+def tables_with_violations(tables: Tables, rules: Sequence[Rule]) -> set[str]:
+    """Exactly the tables that break a rule, found much faster than `check_rules` counts.
 
-    Sixty-four neighbouring integer keys share one bitmap, so dense surrogate keys shrink up to
-    64-fold before the shuffle.
+    Every table is scanned once, and 64 neighbouring integer keys share a bitmap, so dense surrogate
+    keys shrink up to 64-fold before the shuffle.
     """
-    found = _totals(tables, rules, block_bits=6).where("violations > 0").collect()
-    return [rules[index] for index in sorted(row["rule"] for row in found)]
+    listings = list(_key_listings(tables, rules))
+    for table, own in _row_rules_by_table(rules).items():
+        # A row that breaks any row rule lists a key that nothing offers.
+        conditions = " OR ".join(rule.violation for rule in own.values())
+        flag = f"if({conditions}, 1, 0)"
+        listings.append(_Listing(table, min(own), {"bigint_0": f"bigint({flag})"}, flag))
+    found = _key_counts(tables, rules, listings, block_bits=6).where("violations > 0")
+    return {rules[row["rule"]].table for row in found.select("rule").distinct().collect()}
 
 
 def offending_rows(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFrame:
@@ -107,7 +114,7 @@ def offending_rows(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFra
         flag = f"_found_{index}"
         match rule:
             case RowRule():
-                broken = f"({rule.applies}) AND ({rule.broken})"
+                broken = rule.violation
             case UniqueKey():
                 repeated = tables[table].groupBy(*rule.columns).agg(F.count("*").alias(flag))
                 rows = null_safe_join(rows, repeated.where(f"{flag} > 1"), rule.columns, "left")
@@ -121,94 +128,83 @@ def offending_rows(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFra
     return rows.select(*tables[table].columns, names).where("size(broken_rules) > 0")
 
 
-def _totals(tables: Tables, rules: Sequence[Rule], block_bits: int) -> DataFrame:
-    """The figures per `rule` index. With blocks of several keys, `violations` is only 0 or not."""
-    listings = list(_listings(tables, rules))
-    subjects = list(dict.fromkeys(listing.rules for listing in listings))
-    rules_of = _array([_array(subject) for subject in subjects])
-    contribution = " ".join(
-        f"WHEN '{kind.__name__}' THEN array({figures})" for kind, figures in _CONTRIBUTIONS.items()
-    )
-    kind_of = _texts([type(rule).__name__ for rule in rules])
-    contributions = (
-        _count_blocks(tables, listings, subjects, block_bits)
-        .selectExpr("*", f"posexplode({rules_of}[subject]) AS (place, rule)")
-        .selectExpr("rule", f"CASE {kind_of}[rule] {contribution} END AS figures")
-    )
+def _row_rules_by_table(rules: Sequence[Rule]) -> dict[str, dict[int, RowRule]]:
+    grouped = defaultdict(dict)
+    for index, rule in enumerate(rules):
+        if isinstance(rule, RowRule):
+            grouped[rule.table][index] = rule
+    return grouped
+
 
-    every_rule = contributions.sparkSession.range(0, len(rules), 1, 1)
-    totals = [F.expr(f"sum(figures[{i}]) AS {figure}") for i, figure in enumerate(_FIGURES)]
-    zeros = every_rule.selectExpr("int(id) AS rule", "array(0L, 0L, 0L) AS figures")
-    return contributions.unionByName(zeros).groupBy("rule").agg(*totals)
+def _row_counts(tables: Tables, rules: Sequence[Rule]) -> Iterator[DataFrame]:
+    """The figures of the row rules, from one aggregation per table."""
+    for table, own in _row_rules_by_table(rules).items():
+        counts = ", ".join(
+            f"struct({index} AS rule, count_if({rule.applies}) AS checked,"
+            f" count_if({rule.violation}) AS violations, 0L AS surplus)"
+            for index, rule in own.items()
+        )
+        yield tables[table].selectExpr(f"inline(array({counts}))")
 
 
-def _listings(tables: Tables, rules: Sequence[Rule]) -> Iterator[_Listing]:
-    row_rules = defaultdict(list)
+def _key_listings(tables: Tables, rules: Sequence[Rule]) -> Iterator[_Listing]:
     for index, rule in enumerate(rules):
-        match rule:
-            case RowRule():
-                row_rules[rule.table].append(index)
-            case UniqueKey():
-                yield _Listing(rule.table, (index,), _slots(tables[rule.table], rule.columns))
-            case ForeignKey():
-                used = _slots(tables[rule.table], [rule.column])
-                yield _Listing(rule.table, (index,), used, f"int(`{rule.column}` IS NOT NULL)")
-                offered = _slots(tables[rule.parent], [rule.parent_column])
-                yield _Listing(rule.parent, (index,), offered, "0")
-
-    for table, indices in row_rules.items():
-        for start in range(0, len(indices), _VERDICTS_PER_NUMBER):
-            packed = tuple(indices[start : start + _VERDICTS_PER_NUMBER])
-            verdicts = " + ".join(
-                f"if({rules[index].applies}, if({rules[index].broken}, 3, 1), 0) * {4**place}L"
-                for place, index in enumerate(packed)
-            )
-            yield _Listing(table, packed, {"bigint_1": verdicts})
-
-
-def _slots(table: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """SQL for each part of a key, under a name that all keys with such a part share."""
-    slots = {}
+        if isinstance(rule, UniqueKey):
+            yield _Listing(rule.table, index, _key_parts(tables[rule.table], rule.columns))
+        elif isinstance(rule, ForeignKey):
+            used = _key_parts(tables[rule.table], [rule.column])
+            yield _Listing(rule.table, index, used, f"int(`{rule.column}` IS NOT NULL)")
+            offered = _key_parts(tables[rule.parent], [rule.parent_column])
+            yield _Listing(rule.parent, index, offered, "0")
+
+
+def _key_parts(table: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """SQL for each part of a key, named by type and position so that all keys fit one schema."""
+    parts = {}
     for position, column in enumerate(columns):
         kind = "bigint" if isinstance(table.schema[column].dataType, IntegralType) else "string"
-        slots[f"{kind}_{position}"] = f"{kind}(`{column}`)"
-    return slots
+        parts[f"{kind}_{position}"] = f"{kind}(`{column}`)"
+    return parts
 
 
-def _count_blocks(
-    tables: Tables,
-    listings: Sequence[_Listing],
-    subjects: Sequence[tuple[int, ...]],
-    block_bits: int,
+def _key_counts(
+    tables: Tables, rules: Sequence[Rule], listings: Sequence[_Listing], block_bits: int = 0
 ) -> DataFrame:
-    """Per `subject` and block of values: its `uses`, and bitmaps of the `used` and `offered` ones.
+    """The figures of each rule for each listed key.
 
-    The values of a block differ only in the last `block_bits` bits of their first integer part.
+    With `block_bits`, keys that differ only in that many last bits of a leading integer form one
+    block. A block's `violations` then only tells whether it has any.
     """
-    names = sorted({"bigint_0", "bigint_1"}.union(*[listing.value for listing in listings]))
-    blanks = {name: "0L" if name.startswith("bigint") else "''" for name in names}
+    parts = sorted({"bigint_0"}.union(*[listing.key for listing in listings]))
+    blanks = {part: "0L" if part.startswith("bigint") else "''" for part in parts}
     entries = defaultdict(list)
     for listing in listings:
-        value = ", ".join({**blanks, **listing.value}.values())
-        entries[listing.table].append(f"{subjects.index(listing.rules)}, {listing.uses}, {value}")
-
-    columns = ", ".join(["subject", "uses", *names])
+        key = ", ".join({**blanks, **listing.key}.values())
+        entries[listing.table].append(f"{listing.rule}, {listing.uses}, {key}")
+    columns = ", ".join(["rule", "uses", *parts])
     listed = union_all(
         tables[table].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})")
         for table, rows in entries.items()
     )
+
     bit = f"shiftleft(1L, int(coalesce(bigint_0, 0) & {2**block_bits - 1}))"
-    return listed.groupBy("subject", F.shiftright("bigint_0", block_bits), *names[1:]).agg(
-        F.expr("sum(uses) AS uses"),
+    blocks = listed.groupBy("rule", F.shiftright("bigint_0", block_bits), *parts[1:]).agg(
+        F.expr("sum(uses) AS checked"),
         F.expr(f"bit_or(if(uses = 1, {bit}, 0)) AS used"),
         F.expr(f"bit_or(if(uses = 0, {bit}, 0)) AS offered"),
     )
 
-
-def _array(items: Sequence[object]) -> str:
-    return f"array({', '.join(map(str, items))})"
+    unique = [str(index) for index, rule in enumerate(rules) if isinstance(rule, UniqueKey)]
+    is_unique = f"rule IN ({', '.join(unique)})" if unique else "false"
+    repeats, orphans = "checked - bit_count(used)", "if((used & ~offered) = 0, 0, checked)"
+    return blocks.selectExpr(
+        "rule",
+        "checked",
+        f"if({is_unique}, least({repeats}, 1), {orphans}) AS violations",
+        f"if({is_unique}, {repeats}, 0) AS surplus",
+    )
 
 
-def _texts(texts: Sequence[str]) -> str:
+def _text_array(texts: Sequence[str]) -> str:
     escaped = [text.replace("\\", "\\\\").replace("'", "\\'") for text in texts]
-    return _array([f"'{text}'" for text in escaped])
+    return "array(" + ", ".join(f"'{text}'" for text in escaped) + ")"

@@ -178,8 +178,8 @@ def _narrow_subtotals(
     """The wanted cells of all grouping sets, and the values in them.
 
     Counts add up although medians do not. So the rows are counted once, at the finest grain, and
-    only those counts are copied to every set. A row is copied just to the sets that want its cell,
-    which makes a cube cost little more than its finest level.
+    only those counts are copied to every set. A value is copied just to the sets that want its
+    cell, which makes a cube cost little more than its finest level.
     """
     groups = keys_with_level(keys, sets)
     own_keys = {key: f"_own_{key}" for key in keys}
@@ -190,4 +190,10 @@ def _narrow_subtotals(
     cells = _wanted_cells(copies, groups, wanted)
     address = [*own_keys.values(), "_cell"]
     routes = lookup(_in_cells(copies, cells, groups).select(*address, *groups, "_start", "total"))
-    return null_safe_join(values.withColumnsRenamed(own_keys), routes, address), cells
+    needed = lookup(routes.select(*address).distinct())
+    candidates = (
+        null_safe_join(values.withColumnsRenamed(own_keys), needed, address)
+        .groupBy(*address, "value")
+        .agg(F.expr("sum(weight) AS weight"))
+    )
+    return null_safe_join(candidates, routes, address), cells

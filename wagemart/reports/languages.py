@@ -92,16 +92,13 @@ def language_pair_pay(facts: Facts, min_n: int = MIN_USERS) -> DataFrame:
 
     A pair is no commoner than either of its languages, so rarer languages are never paired.
     """
-    lists = facts.adjusted("languages", ADJUSTED_CENTS)
-    users = lists.selectExpr("explode(languages) AS item").groupBy("item").count()
-    common = lookup(users.where(F.col("count") >= min_n))
+    lists = start_sets(facts.adjusted("languages", ADJUSTED_CENTS), "languages")
+    singles = extend_sets(lists, "language_a")
+    users = singles.groupBy("language_a").agg(F.count("*").alias("users_a"))
+    common = lookup(users.where(F.col("users_a") >= min_n))
 
-    firsts = extend_sets(start_sets(lists, "languages"), "language_a").join(
-        common.toDF("language_a", "users_a"), "language_a"
-    )
-    pairs = extend_sets(firsts, "language_b").join(
-        common.toDF("language_b", "users_b"), "language_b"
-    )
+    pairs = extend_sets(singles.join(common, "language_a"), "language_b")
+    pairs = pairs.join(common.toDF("language_b", "users_b"), "language_b")
     keys = ["language_a", "language_b", "users_a", "users_b"]
     groups = medians_in_dollars(pairs, keys, min_n=min_n, max_rows=facts.max_rows)
     return in_whole_dollars(groups).selectExpr(

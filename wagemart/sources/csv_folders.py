@@ -1,7 +1,6 @@
 """Read download folders straight from a file system."""
 
 import csv
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -22,7 +21,7 @@ from wagemart.sources.csv_records import (
 )
 from wagemart.sources.downloads import choose_files
 from wagemart.sources.tables import Sources
-from wagemart.storage.files import Location
+from wagemart.storage.files import Location, escape
 from wagemart.storage.scratch import spill
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -99,8 +98,7 @@ def _stream_records(
     fields = [f"field_{index}" for index in range(len(header))]
     reader = spark.read.schema(", ".join(f"{name} string" for name in [*fields, "misfit"]))
     reader = reader.options(header=True, multiLine=True, escape='"')
-    literal_paths = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for path in paths]
-    raw = reader.option("columnNameOfCorruptRecord", "misfit").csv(literal_paths)
+    raw = reader.option("columnNameOfCorruptRecord", "misfit").csv([*map(escape, paths)])
 
     # Naming every field keeps Spark from pruning some, which would hide a record's true length.
     record = F.coalesce("misfit", F.to_csv(F.struct(*fields), {"escape": '"'}))

@@ -1,15 +1,27 @@
 """Small files on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
+import re
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def escape(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return spark._jvm.org.apache.hadoop.fs.Path(path)
+
+
 class Location:
     """A path on a Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = _hadoop_path(spark, self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -22,11 +34,12 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        # Joining the paths in the JVM makes this one call, however many there are.
-        hadoop = self.spark._jvm.org.apache.hadoop
-        paths = hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
-        joined = hadoop.util.StringUtils.join("\n", self.spark._jvm.java.util.Arrays.asList(paths))
-        return sorted(path.rpartition("/")[2] for path in joined.splitlines())
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern, without fetching all."""
+        matches = self._files.globStatus(_hadoop_path(self.spark, f"{escape(self.path)}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

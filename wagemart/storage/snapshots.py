@@ -26,8 +26,8 @@ class Snapshots:
 
     def latest(self) -> Manifest | None:
         """The current manifest, or None if nothing was ever committed."""
-        names = self._manifest_names()
-        return json.loads((self._commits / names[-1]).read_text()) if names else None
+        name = self._commits.last_name("*.json")
+        return json.loads((self._commits / name).read_text()) if name else None
 
     @staticmethod
     def new_folder() -> str:
@@ -39,8 +39,7 @@ class Snapshots:
 
     def commit(self, folders: list[str], **details: Any) -> None:
         """Make `folders` the current content. `details` are kept in the manifest."""
-        names = self._manifest_names()
-        version = int(names[-1].removesuffix(".json")) + 1 if names else 1
+        version = (self.latest() or {}).get("version", 0) + 1
         draft = self._commits / f"{uuid.uuid4().hex}.draft"
         draft.write_new_text(json.dumps({"version": version, "folders": folders, **details}))
         draft.rename_to(self._commits / f"{version:010d}.json")
@@ -52,6 +51,3 @@ class Snapshots:
         """Data folders outside the current version: superseded, abandoned or being written."""
         present = {self.path(folder) for folder in (self._root / "data").names()}
         return sorted(present - set(self.current_paths()))
-
-    def _manifest_names(self) -> list[str]:
-        return [name for name in self._commits.names() if name.endswith(".json")]

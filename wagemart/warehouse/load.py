@@ -14,9 +14,9 @@ from wagemart.operators.constraints import (
     Rule,
     Tables,
     UniqueKey,
-    broken_rules,
     check_rules,
     offending_rows,
+    tables_with_violations,
 )
 from wagemart.sources.tables import Sources
 from wagemart.storage.snapshots import Snapshots
@@ -61,10 +61,13 @@ class LoadRejected(Exception):
 
 def validate(tables: Tables, rules: Sequence[Rule]) -> None:
     """Raise `LoadRejected` if any rule is broken."""
-    broken = broken_rules(tables, rules)
-    if broken:
-        counts = check_rules(tables, broken).select("table_name", "rule", "violations").collect()
-        raise LoadRejected([Violation(*row) for row in sorted(counts)], tables, broken)
+    at_fault = tables_with_violations(tables, rules)
+    if not at_fault:
+        return
+    suspects = {(rule.table, rule.name): rule for rule in rules if rule.table in at_fault}
+    counts = check_rules(tables, [*suspects.values()]).select("table_name", "rule", "violations")
+    violations = [Violation(*row) for row in sorted(counts.where("violations > 0").collect())]
+    raise LoadRejected(violations, tables, [suspects[each.table, each.rule] for each in violations])
 
 
 def load_warehouse(
