@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_same_rows, executed_plan, rows_of, session_with
+from wagemart.operators.cutoffs import exact_cutoffs
 from wagemart.operators.grouping import ALL, cube, rollup, with_grand_total
 from wagemart.operators.quantiles import medians, percentiles, ranked_values
 
@@ -70,6 +71,21 @@ def test_trim_percentiles_interpolate(spark, values, bounds):
     rows = frame_of(spark, {"all": [float(value) for value in values]})
     found = percentiles(rows, [], "x", [1, 99], max_rows=200).collect()
     assert sorted(row["value"] for row in found) == pytest.approx(bounds)
+    assert [*exact_cutoffs(rows, "x", [1, 99]).at.values()] == pytest.approx(bounds)
+
+
+@pytest.mark.parametrize("name", hard_groups())
+def test_weighted_cutoffs_match_sorting_to_the_last_bit(spark, name):
+    values, percents = hard_groups()[name], [0, 1, 30, 45, 50, 99, 100]
+    rows = frame_of(spark, {"once": [*values[::2], None, math.nan], "thrice": values[1::2]})
+    ascending = sorted(values[::2] + 3 * values[1::2])
+    expected = {}
+    for percent in percents:
+        position = (len(ascending) - 1) * percent / 100
+        low, high = ascending[math.floor(position)], ascending[math.ceil(position)]
+        expected[percent] = low + position % 1 * (high - low)
+    weighted = rows.selectExpr("x", "if(name = 'once', 1, 3) AS copies")
+    assert exact_cutoffs(weighted, "x", percents, weight="copies") == (len(ascending), expected)
 
 
 def test_weighted_medians_of_a_cube_come_from_each_groups_own_rows(any_scale):

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemart.cleaning.countries import cost_index
-from wagemart.cleaning.responses import CleanSurvey, describe
+from wagemart.cleaning.responses import CleanSurvey, TrimBounds, describe
 from wagemart.facts import ADJUSTED_CENTS, FULL_TIME, MIN_FACTS, Facts
 from wagemart.functions.money import adjust_by_index, to_cents
-from wagemart.operators.quantiles import percentiles
+from wagemart.operators.cutoffs import exact_cutoffs
 from wagemart.operators.ranking import rank_descending
 from wagemart.reports.median_pay import in_whole_dollars, medians_in_dollars
 from wagemart.sources.tables import COST_INDICES, PAY, PURCHASING_POWER
@@ -18,10 +18,10 @@ from wagemart.sources.tables import COST_INDICES, PAY, PURCHASING_POWER
 PRICE_INDICES = tuple(index for index in COST_INDICES if index != PURCHASING_POWER)
 
 
-def _rank_each(rows: DataFrame, scenario: str, min_n: int, facts: Facts) -> DataFrame:
+def _rank_each(rows: DataFrame, scenario: str, min_n: int, max_rows: int) -> DataFrame:
     """Rank the countries within each scenario. All scenarios share one pass over the facts."""
     keys = [scenario, "country_name"]
-    countries = medians_in_dollars(rows, keys, min_n=min_n, max_rows=facts.max_rows)
+    countries = medians_in_dollars(rows, keys, min_n=min_n, max_rows=max_rows)
     ranked = countries.withColumn("rank_real", rank_descending("median_adj", scenario))
     return in_whole_dollars(ranked)
 
@@ -35,25 +35,23 @@ def index_sensitivity(survey: CleanSurvey, min_n: int = MIN_FACTS) -> DataFrame:
         .withColumn(ADJUSTED_CENTS, to_cents(adjust_by_index(F.col(PAY), F.col("index"))))
         .where(F.isnotnull(ADJUSTED_CENTS))
     )
-    return _rank_each(rows, "index_name", min_n, survey)
+    return _rank_each(rows, "index_name", min_n, survey.max_rows)
 
 
 def trim_sensitivity(
     survey: CleanSurvey, trims: Sequence[int] = (0, 1, 2, 5, 10), min_n: int = MIN_FACTS
 ) -> DataFrame:
     """The ranking when each of `trims` percent is cut from both ends of the pay scale."""
-    percents = [*trims, *[100 - trim for trim in trims]]
-    found = percentiles(survey.untrimmed, [], PAY, percents, max_rows=survey.max_rows)
-    pay_at = {row["percent"]: row["value"] for row in found.collect()}
+    cutoffs = exact_cutoffs(survey.untrimmed, PAY, [*trims, *[100 - trim for trim in trims]])
     survived = [
-        F.when(F.col(PAY).between(pay_at.get(trim), pay_at.get(100 - trim)), trim) for trim in trims
+        F.when(TrimBounds.of(cutoffs, (trim, 100 - trim)).keep(PAY), trim) for trim in trims
     ]
     rows = (
         describe(survey.untrimmed, "country_name", PAY, ADJUSTED_CENTS)
         .withColumn("trim_percent", F.explode(F.array(*survived)))
         .where(f"trim_percent IS NOT NULL AND {ADJUSTED_CENTS} IS NOT NULL")
     )
-    return _rank_each(rows, "trim_percent", min_n, survey)
+    return _rank_each(rows, "trim_percent", min_n, cutoffs.n)
 
 
 def full_time_robustness(facts: Facts, min_n: int = MIN_FACTS) -> DataFrame:

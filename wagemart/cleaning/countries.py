@@ -68,17 +68,18 @@ def priced_countries(sources: Sources, rules: CleaningRules) -> DataFrame:
     marks one of them. The master and the cost table have about a row per country whatever the
     number of responses, so one task joins and numbers them.
     """
-    by_name = "ORDER BY country_name"
     return (
         listed_countries(sources.master, rules)
         .coalesce(1)
         .join(cost_rows(sources, rules).coalesce(1), "country_name", "left")
         .selectExpr(
-            f"row_number() OVER ({by_name}) AS geography_key",
             "*",
-            f"count(*) OVER ({by_name} RANGE CURRENT ROW) AS copies",
-            f"row_number() OVER ({by_name}) = rank() OVER ({by_name}) AS first_copy",
+            "count(*) OVER (PARTITION BY country_name) AS copies",
+            "row_number() OVER (PARTITION BY country_name ORDER BY alpha3) = 1 AS first_copy",
         )
+        .coalesce(1)
+        .sortWithinPartitions("country_name")
+        .selectExpr("int(monotonically_increasing_id() + 1) AS geography_key", "*")
     )
 
 

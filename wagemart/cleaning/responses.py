@@ -25,7 +25,7 @@ from wagemart.functions.experience import experience_band, whole_years
 from wagemart.functions.money import adjust_by_index, from_cents, nan_as_null, to_cents
 from wagemart.functions.text import category, entry_set, list_entries
 from wagemart.operators.checkpoints import Checkpoint, checkpoint
-from wagemart.operators.quantiles import percentiles
+from wagemart.operators.cutoffs import Cutoffs, exact_cutoffs
 from wagemart.sources.tables import COST_OF_LIVING, LANGUAGE_LIST, PAY, Sources
 from wagemart.warehouse.schema import CATEGORIES, INDEX_TYPE
 
@@ -66,25 +66,14 @@ class TrimBounds:
     low: float | None
     high: float | None
 
+    @classmethod
+    def of(cls, cutoffs: Cutoffs, percents: tuple[float, float]) -> "TrimBounds":
+        return cls(*map(cutoffs.at.get, percents))
+
     def keep(self, pay: str) -> Column:
         return F.col(pay).between(self.low, self.high)
 
 
-def trim_bounds(
-    rows: DataFrame,
-    pay: str,
-    rules: CleaningRules,
-    *,
-    weight: str | None = None,
-    max_rows: int | None = None,
-) -> TrimBounds:
-    """The exact trim percentiles of `pay`. As plain numbers they reach the Parquet scan."""
-    low, high = rules.trim_percents
-    found = percentiles(rows, [], pay, [low, high], weight=weight, max_rows=max_rows).collect()
-    values = {row["percent"]: row["value"] for row in found}
-    return TrimBounds(values.get(low), values.get(high))
-
-
 class CleanSurvey(Facts):
     """The facts of a set of raw tables, and the stages on the way to them.
 
@@ -103,9 +92,9 @@ class CleanSurvey(Facts):
     ) -> "CleanSurvey":
         return cls(Sources.read(spark, folder), rules)
 
-    @cached_property
+    @property
     def max_rows(self) -> int:
-        return self.sources.responses.count()
+        return self._cutoffs.n
 
     @cached_property
     def countries(self) -> Checkpoint:
@@ -135,8 +124,12 @@ class CleanSurvey(Facts):
         return self.from_listed_countries.where(HAS_PAY)
 
     @cached_property
+    def _cutoffs(self) -> Cutoffs:
+        return exact_cutoffs(self.untrimmed, PAY, self.rules.trim_percents)
+
+    @property
     def bounds(self) -> TrimBounds:
-        return trim_bounds(self.untrimmed, PAY, self.rules, max_rows=self.max_rows)
+        return TrimBounds.of(self._cutoffs, self.rules.trim_percents)
 
     @cached_property
     def kept(self) -> DataFrame:

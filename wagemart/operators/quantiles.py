@@ -23,9 +23,12 @@ from wagemart.operators.grouping import GroupingSets, expand, keys_with_level
 from wagemart.operators.joins import null_safe_join
 from wagemart.settings import task_row_limit
 
-# Cells per unit of ln(1 + |value|). Each grid subdivides the one before it; the first has under
-# 100,000 cells over the whole range of a double and the last is about as fine as a double itself.
-_GRID_SCALES = (2**6, 2**18, 2**30, 2**42, 2**52)
+# SQL for the cell of a `value` in ever finer grids. Each subdivides the one before; the first has
+# under 100,000 cells over the whole range of a double, and the last is about as fine as a double.
+GRIDS = tuple(
+    f"floor(signum(double(value)) * log1p(abs(double(value))) * {2**bits})"
+    for bits in (6, 18, 30, 42, 52)
+)
 
 
 def ranked_values(
@@ -53,10 +56,9 @@ def ranked_values(
     if max_rows is not None and max_rows <= limit:
         return _place(expand(values, sets), groups, "value").where(wanted)
 
-    for scale in _GRID_SCALES:
-        cell = f"floor(signum(double(value)) * log1p(abs(double(value))) * {scale})"
-        values = values.selectExpr("*", f"{cell} AS _cell")
-        if sets and scale == _GRID_SCALES[0]:
+    for grid in GRIDS:
+        values = values.selectExpr("*", f"{grid} AS _cell")
+        if sets and grid == GRIDS[0]:
             values, cells = _narrow_subtotals(values, keys, sets, wanted)
         else:
             single_values = values.selectExpr("*", "1 AS _rows", "value AS _low", "value AS _high")
@@ -161,9 +163,9 @@ def _wanted_cells(spans: DataFrame, keys: Sequence[str], wanted: str) -> Checkpo
 
     Each row of `spans` stands for `_rows` rows of one cell, with values from `_low` to `_high`.
     """
-    unsorted = "if(min(_low) < max(_high), sum(_rows), 1) AS _unsorted"
-    cells = _place(spans, keys, "_cell", unsorted).where(wanted)
-    return checkpoint(cells, largest="coalesce(max(_unsorted), 0)")
+    figures = ("sum(_rows) AS _rows", "min(_low) AS _low", "max(_high) AS _high")
+    cells = _place(spans, keys, "_cell", *figures).where(wanted)
+    return checkpoint(cells, largest="coalesce(max(if(_low < _high, _rows, 1)), 0)")
 
 
 def _in_cells(values: DataFrame, cells: Checkpoint, keys: Sequence[str]) -> DataFrame:

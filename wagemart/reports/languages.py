@@ -13,6 +13,7 @@ from wagemart.operators.itemsets import extend_sets, start_sets
 from wagemart.operators.quantiles import medians
 from wagemart.operators.ranking import top_k
 from wagemart.reports.median_pay import in_whole_dollars, median_pay, medians_in_dollars
+from wagemart.storage.scratch import spill
 
 MIN_USERS = 200
 
@@ -90,17 +91,19 @@ def language_share_by_country(facts: Facts, min_n: int = MIN_FACTS) -> DataFrame
 def language_pair_pay(facts: Facts, min_n: int = MIN_USERS) -> DataFrame:
     """Pairs of languages that `min_n` facts list together: their overlap and their median pay.
 
-    A pair is no commoner than either of its languages, so rarer languages are never paired.
+    A pair is no commoner than either of its languages, so rarer languages are never paired. Facts
+    with the same languages and pay are paired once for all.
     """
-    lists = start_sets(facts.adjusted("languages", ADJUSTED_CENTS), "languages")
-    singles = extend_sets(lists, "language_a")
-    users = singles.groupBy("language_a").agg(F.count("*").alias("users_a"))
+    lists = facts.adjusted("languages", ADJUSTED_CENTS)
+    lists = spill(lists.groupBy(*lists.columns).agg(F.count("*").alias("facts")), "stacks")
+    singles = extend_sets(start_sets(lists, "languages"), "language_a")
+    users = singles.groupBy("language_a").agg(F.sum("facts").alias("users_a"))
     common = lookup(users.where(F.col("users_a") >= min_n))
 
     pairs = extend_sets(singles.join(common, "language_a"), "language_b")
     pairs = pairs.join(common.toDF("language_b", "users_b"), "language_b")
     keys = ["language_a", "language_b", "users_a", "users_b"]
-    groups = medians_in_dollars(pairs, keys, min_n=min_n, max_rows=facts.max_rows)
+    groups = medians_in_dollars(pairs, keys, min_n=min_n, weight="facts", max_rows=facts.max_rows)
     return in_whole_dollars(groups).selectExpr(
         "language_a", "language_b", "n", "n / (users_a + users_b - n) AS jaccard", "median_adj"
     )

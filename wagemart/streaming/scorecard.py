@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wagemart.cleaning.responses import describe, trim_bounds
+from wagemart.cleaning.responses import TrimBounds, describe
 from wagemart.facts import ADJUSTED_CENTS, MIN_FACTS
 from wagemart.operators.checkpoints import checkpoint
+from wagemart.operators.cutoffs import exact_cutoffs
 from wagemart.operators.ranking import rank_descending
 from wagemart.reports.median_pay import in_whole_dollars, medians_in_dollars
 from wagemart.storage.incremental import IncrementalTable
@@ -51,8 +52,10 @@ class LiveScorecard(StreamJob):
 
     def _rank(self, tally: DataFrame) -> DataFrame:
         amounts = checkpoint(tally)
-        weighted = {"weight": "responses", "max_rows": amounts.rows}
-        bounds = trim_bounds(amounts.frame, "pay", self.rules, **weighted)
+        cutoffs = exact_cutoffs(amounts.frame, "pay", self.rules.trim_percents, weight="responses")
+        bounds = TrimBounds.of(cutoffs, self.rules.trim_percents)
         kept = amounts.frame.where(bounds.keep("pay") & F.isnotnull(ADJUSTED_CENTS))
-        countries = medians_in_dollars(kept, ["country_name"], min_n=self.min_n, **weighted)
+        countries = medians_in_dollars(
+            kept, ["country_name"], min_n=self.min_n, weight="responses", max_rows=amounts.rows
+        )
         return in_whole_dollars(countries.withColumn("rank_real", rank_descending("median_adj")))

@@ -103,16 +103,13 @@ class Warehouse(Facts):
                 rows = rows.join(members, dimension.key)
 
         if "language_name" in missing:
-            rows = rows.join(self._fact_languages(), FACT.key)
+            rows = rows.join(self.table(BRIDGE), FACT.key).join(self.table(LANGUAGE), LANGUAGE.key)
         if "languages" in missing:
             collected = F.expr("sort_array(collect_list(language_name)) AS languages")
-            lists = self._fact_languages().groupBy(FACT.key).agg(collected)
-            rows = rows.join(lists, FACT.key, "left")
+            named = self.table(BRIDGE).join(self.table(LANGUAGE), LANGUAGE.key)
+            rows = rows.join(named.groupBy(FACT.key).agg(collected), FACT.key, "left")
             rows = rows.withColumn("languages", F.expr("nvl(languages, array())"))
 
         return rows.selectExpr(
             *[f"double({_IN_CENTS[c]} * 100) AS {c}" if c in _IN_CENTS else c for c in columns]
         )
-
-    def _fact_languages(self) -> DataFrame:
-        return self.table(BRIDGE).join(self.table(LANGUAGE), LANGUAGE.key)
