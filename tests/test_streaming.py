@@ -1,5 +1,7 @@
 """However their input is cut up, and wherever they stop, the streams end at the batch result."""
 
+import os
+
 import pytest
 
 from tests import made_up
@@ -18,6 +20,8 @@ STREAMS = {
     "stream_country_scorecard": LiveScorecard,
 }
 
+YEARS_AGO = 1_000_000_000
+
 
 def forget_last_commit(target):
     """As if the job had died after its last batch's output but before Spark recorded that."""
@@ -53,6 +57,7 @@ def test_a_stream_survives_stops_replays_and_late_copies(spark, tmp_path, name):
     arrive(4)
     assert_current()
     arrive(3, 5)
+    os.utime(tmp_path / f"{table}.parquet" / "part-3.parquet", (YEARS_AGO, YEARS_AGO))
     assert_current()
 
 

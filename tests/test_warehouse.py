@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_HUGE, assert_same_rows, executed_plan, rows_of, session_with
@@ -184,3 +185,19 @@ def test_an_export_arrives_unchanged_under_enforced_keys_and_can_be_repeated(spa
             ):
                 with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):
                     connection.createStatement().execute(f"INSERT INTO {values}")
+
+
+def test_an_export_survives_tasks_that_run_again_after_their_commit(spark, warehouse, monkeypatch):
+    append, repeated = DataFrameWriter.jdbc, []
+
+    def append_twice_once(writer, url, table, *options):
+        append(writer, url, table, *options)
+        if table == GEOGRAPHY.name and not repeated:
+            repeated.append(table)
+            append(writer, url, table, *options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", append_twice_once)
+    with embedded_database(spark) as database:
+        counts = export_warehouse(warehouse, database).drop("load_stage")
+    assert repeated
+    assert dict(rows_of(counts)) == warehouse.row_counts

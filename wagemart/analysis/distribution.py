@@ -37,12 +37,8 @@ def country_pay_distribution(
     by = ["country_name", "experience_band"]
     rows = facts.adjusted(*by, ADJUSTED_CENTS)
     columns = [F.expr(f"max(value) FILTER (WHERE percent = {p}) / 100 AS p{p}") for p in percents]
-    return (
-        percentiles(rows, by, ADJUSTED_CENTS, percents, max_rows=facts.max_rows)
-        .where(F.col("n") >= min_n)
-        .groupBy(*by, "n")
-        .agg(*columns)
-    )
+    found = percentiles(rows, by, ADJUSTED_CENTS, percents, min_n=min_n, max_rows=facts.max_rows)
+    return found.groupBy(*by, "n").agg(*columns)
 
 
 def pay_inequality(facts: Facts, min_n: int = MIN_FACTS) -> DataFrame:
@@ -51,9 +47,7 @@ def pay_inequality(facts: Facts, min_n: int = MIN_FACTS) -> DataFrame:
     Both are the same for nominal and adjusted pay, so countries without a cost index are included.
     """
     paid = facts.select("country_name", USD_CENTS).where(f"{USD_CENTS} > 0")
-    amounts = ranked_values(
-        paid, ["country_name"], USD_CENTS, f"total >= {int(min_n)}", max_rows=facts.max_rows
-    )
+    amounts = ranked_values(paid, ["country_name"], USD_CENTS, min_n=min_n, max_rows=facts.max_rows)
     poorer_minus_richer = "(2 * below + weight - total)"
     in_top_tenth = "greatest(below + weight - greatest(below, 0.9D * total), 0)"
     return amounts.groupBy("country_name", F.col("total").alias("n")).agg(
@@ -103,8 +97,8 @@ def country_pay_outliers(
     rows = describe(survey.untrimmed, "response_id", *by, "pay").where(f"pay > 0 AND {_FINITE_PAY}")
     rows = rows.withColumn("log_pay", F.log("pay"))
 
-    centres = medians(rows, by, {"centre": "log_pay"}, max_rows=survey.max_rows)
-    rows = rows.join(lookup(centres.where(F.col("n") >= min_n).drop("n")), by)
+    centres = medians(rows, by, {"centre": "log_pay"}, min_n=min_n, max_rows=survey.max_rows)
+    rows = rows.join(lookup(centres.drop("n")), by)
     rows = rows.withColumn("deviation", F.expr("abs(log_pay - centre)"))
     spreads = medians(rows, by, {"spread": "deviation"}, max_rows=survey.max_rows)
     survives_trim = survey.bounds.keep("pay").alias("survives_trim")

@@ -8,7 +8,7 @@ solve has one unknown per country and band, however many facts and roles there a
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagemart.facts import ADJUSTED_CENTS, IN_PERSON, MIN_FACTS, REMOTE, Facts
@@ -62,8 +62,12 @@ def _normal_equations(cells: DataFrame) -> DataFrame:
         return pd.DataFrame(products)
 
     schema = "region string, term string, other string, by_fact double, by_cell double"
+    # A role with a single cell, as most write-ins are, centres to zero.
+    role_cells = F.count("*").over(Window.partitionBy("region", "devtype_name"))
     return (
-        cells.groupBy("region", "devtype_name")
+        cells.withColumn("role_cells", role_cells)
+        .where("role_cells > 1")
+        .groupBy("region", "devtype_name")
         .applyInPandas(cross_products, schema)
         .groupBy("region", "term", "other")
         .agg(F.sum("by_fact").alias("by_fact"), F.sum("by_cell").alias("by_cell"))

@@ -16,8 +16,9 @@ COUNTRY = "country_name"
 
 def _country_amounts(facts: Facts, wanted: str, min_n: int) -> DataFrame:
     rows = facts.adjusted(COUNTRY, ADJUSTED_CENTS)
-    wanted = f"total >= {int(min_n)} AND ({wanted})"
-    return ranked_values(rows, [COUNTRY], ADJUSTED_CENTS, wanted, max_rows=facts.max_rows)
+    return ranked_values(
+        rows, [COUNTRY], ADJUSTED_CENTS, wanted, min_n=min_n, max_rows=facts.max_rows
+    )
 
 
 def median_intervals(facts: Facts, min_n: int = MIN_FACTS) -> DataFrame:

@@ -26,8 +26,8 @@ class Checkpoint:
 
     @property
     def join_side(self) -> DataFrame:
-        """The frame for a join: broadcast if it measured small, otherwise left to a shuffle."""
-        return F.broadcast(self.frame) if self.is_small else self.frame
+        """The frame for a join: broadcast if it measured small, otherwise shuffled."""
+        return F.broadcast(self.frame) if self.is_small else self.frame.hint("merge")
 
 
 def checkpoint(frame: DataFrame, **metrics: str) -> Checkpoint:

@@ -26,7 +26,7 @@ def null_safe_join(
 
 
 def salted_join(rows: DataFrame, table: Checkpoint, keys: Sequence[str], matches: str) -> DataFrame:
-    """Inner-join a table that has one row per key, however unevenly `rows` use the keys.
+    """Left-join a table that has one row per key, however unevenly `rows` use the keys.
 
     The table's column `matches` tells how many of `rows` have each key. If the table is too large
     to broadcast, a key with more rows than a task should take is dealt over as many salts as it
@@ -34,7 +34,7 @@ def salted_join(rows: DataFrame, table: Checkpoint, keys: Sequence[str], matches
     """
     keys = list(keys)
     if table.is_small:
-        return rows.join(table.join_side, keys)
+        return rows.join(table.join_side, keys, "left")
 
     salts = F.ceil(F.col(matches) / task_row_limit(rows.sparkSession))
     hot_keys = lookup(table.frame.where(salts > 1).select(*keys, salts.alias("_salts")))
@@ -42,4 +42,4 @@ def salted_join(rows: DataFrame, table: Checkpoint, keys: Sequence[str], matches
     salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.coalesce("_salts", F.lit(1)))
     dealt = rows.join(hot_keys, keys, "left").withColumn("_salt", salt)
     repeated = table.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [*keys, "_salt"]).drop("_salts", "_salt")
+    return dealt.join(repeated, [*keys, "_salt"], "left").drop("_salts", "_salt")

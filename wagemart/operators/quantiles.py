@@ -8,6 +8,7 @@ scans aggregate before they shuffle, so a value shared by a third of all rows is
 
 All functions here take the same options:
 
+* `min_n` leaves out smaller groups, before any of their rows is read a second time.
 * `weight` names a column that says how many rows each row stands for.
 * `sets` asks for subtotals and adds the key `level`, as `grouping.expand` describes.
 * `max_rows` is a known upper bound on the rows of any group. If it is small, the grid is skipped.
@@ -37,6 +38,7 @@ def ranked_values(
     value: str,
     wanted: str = "true",
     *,
+    min_n: int = 0,
     weight: str | None = None,
     sets: GroupingSets | None = None,
     max_rows: int | None = None,
@@ -50,6 +52,7 @@ def ranked_values(
     that must also hold for any wider stretch of values that contains a wanted one.
     """
     limit = task_row_limit(rows.sparkSession)
+    wanted = f"total >= {int(min_n)} AND ({wanted})"
     groups = keys_with_level(keys, sets)
     values = rows.selectExpr(*keys, f"{value} AS value", f"{weight or 1} AS weight")
     values = values.where("value IS NOT NULL")
@@ -85,6 +88,7 @@ def percentiles(
     value: str,
     percents: Sequence[float],
     *,
+    min_n: int = 0,
     weight: str | None = None,
     sets: GroupingSets | None = None,
     max_rows: int | None = None,
@@ -97,9 +101,11 @@ def percentiles(
     position = "(total - 1) * percent / 100"
     wanted = f"exists({choices}, percent -> {touches(position)})"
     groups = keys_with_level(keys, sets)
+    ranked = ranked_values(
+        rows, keys, value, wanted, min_n=min_n, weight=weight, sets=sets, max_rows=max_rows
+    )
     neighbours = (
-        ranked_values(rows, keys, value, wanted, weight=weight, sets=sets, max_rows=max_rows)
-        .selectExpr("*", f"explode({choices}) AS percent")
+        ranked.selectExpr("*", f"explode({choices}) AS percent")
         .where(touches(position))
         .groupBy(*groups, "percent", "total")
         .agg(F.expr("double(min(value)) AS _low"), F.expr("double(max(value)) AS _high"))
@@ -114,6 +120,7 @@ def medians(
     keys: Sequence[str],
     measures: Mapping[str, str],
     *,
+    min_n: int = 0,
     weight: str | None = None,
     sets: GroupingSets | None = None,
     max_rows: int | None = None,
@@ -123,21 +130,24 @@ def medians(
     The measures must not be null. Without rows the result is empty, even if there are no keys.
     """
     groups = keys_with_level(keys, sets)
+    large_enough = f"n >= {max(int(min_n), 1)}"
     if max_rows is not None and max_rows <= task_row_limit(rows.sparkSession):
         figures = [f"sum({weight or 1}) AS n"] + [
             f"percentile({column}, 0.5D, {weight or 1}) AS {name}"
             for name, column in measures.items()
         ]
-        return expand(rows, sets).groupBy(*groups).agg(*map(F.expr, figures)).where("n > 0")
+        return expand(rows, sets).groupBy(*groups).agg(*map(F.expr, figures)).where(large_enough)
 
     amounts = ", ".join(f"{index}, {column}" for index, column in enumerate(measures.values()))
     stacked = rows.selectExpr("*", f"stack({len(measures)}, {amounts}) AS (_measure, _amount)")
-    middles = percentiles(stacked, [*keys, "_measure"], "_amount", [50], weight=weight, sets=sets)
+    middles = percentiles(
+        stacked, [*keys, "_measure"], "_amount", [50], min_n=min_n, weight=weight, sets=sets
+    )
     figures = ["max(n) AS n"] + [
         f"max(value) FILTER (WHERE _measure = {index}) AS {name}"
         for index, name in enumerate(measures)
     ]
-    return middles.groupBy(*groups).agg(*map(F.expr, figures)).where("n > 0")
+    return middles.groupBy(*groups).agg(*map(F.expr, figures)).where(large_enough)
 
 
 def _place(values: DataFrame, keys: Sequence[str], unit: str, *extras: str) -> DataFrame:

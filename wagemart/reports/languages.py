@@ -53,10 +53,9 @@ def language_premium(facts: Facts, min_n: int = MIN_USERS) -> DataFrame:
         .join(lookup(typical.where("peer_cents > 0").drop("n")), peers)
         .withColumn("premium", F.expr(f"100 * ({ADJUSTED_CENTS} / peer_cents - 1)"))
     )
-    languages = medians(
-        compared, ["language_name"], {"premium_percent": "premium"}, max_rows=facts.max_rows
-    )
-    return languages.where(F.col("n") >= min_n).orderBy(F.desc("premium_percent"), "language_name")
+    premium = {"premium_percent": "premium"}
+    languages = medians(compared, ["language_name"], premium, min_n=min_n, max_rows=facts.max_rows)
+    return languages.orderBy(F.desc("premium_percent"), "language_name")
 
 
 def language_share_by_country(facts: Facts, min_n: int = MIN_FACTS) -> DataFrame:

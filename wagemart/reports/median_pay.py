@@ -37,10 +37,9 @@ def medians_in_dollars(
     max_rows: int | None = None,
 ) -> DataFrame:
     """`keys`, `n` and the unrounded medians of amounts in cents, for groups of `min_n` or more."""
-    groups = medians(rows, keys, measures, weight=weight, sets=sets, max_rows=max_rows)
+    groups = medians(rows, keys, measures, min_n=min_n, weight=weight, sets=sets, max_rows=max_rows)
     in_dollars = [f"{name} / 100 AS {name}" for name in measures]
-    large_enough = groups.where(F.col("n") >= min_n)
-    return large_enough.selectExpr(*keys_with_level(keys, sets), "n", *in_dollars)
+    return groups.selectExpr(*keys_with_level(keys, sets), "n", *in_dollars)
 
 
 def median_pay(

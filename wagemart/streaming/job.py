@@ -45,6 +45,8 @@ class StreamJob(ABC):
         a size that suits the cluster, so a failure never costs more than one batch.
         """
         reader = self.spark.readStream.schema(SCHEMAS[self.source_table])
+        # By default Spark skips a file whose time stamp is a week behind the newest one.
+        reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:

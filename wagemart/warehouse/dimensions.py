@@ -42,7 +42,7 @@ class AnswerDimensions:
         members = checkpoint(_distinct_members(facts, dimensions))
         numbered = number_within(members, "dimension", ["known", "years", "member"], "place")
         key = f"place - int(dimension <> '{LANGUAGE.name}') AS member_key"
-        keyed = numbered.selectExpr("dimension", key, "member")
+        keyed = numbered.selectExpr("dimension", key, "member", "uses")
 
         # Free text can make any one dimension large, so each is measured on its own.
         size = f"struct(count_if({{0}}), sum(if({{0}}, {row_bytes(keyed.schema)}, 0)))"
@@ -51,13 +51,13 @@ class AnswerDimensions:
 
     def members(self) -> DataFrame:
         """All the dimensions in one list: `dimension`, `member_key` and `member` as text."""
-        return self._members.frame.withColumn("member_key", F.expr("int(member_key)"))
+        return self._members.frame.selectExpr("dimension", "int(member_key) member_key", "member")
 
     def table(self, dimension: Table) -> Checkpoint:
-        """One dimension under its own column names."""
+        """One dimension under its own column names, and about how many `uses` each member has."""
         name, kind = natural_key(dimension), dimension.fields[1].type
         rows = self._members.frame.where(f"dimension = '{dimension.name}'").selectExpr(
-            f"member_key AS {dimension.key}", f"try_cast(member AS {kind}) AS {name}"
+            f"member_key AS {dimension.key}", f"try_cast(member AS {kind}) AS {name}", "uses"
         )
         if dimension is EXPERIENCE:
             rows = rows.withColumn("experience_band", experience_band(F.col(name)))
@@ -66,7 +66,7 @@ class AnswerDimensions:
 
 
 def _distinct_members(facts: DataFrame, dimensions: Sequence[Table]) -> DataFrame:
-    """`dimension` and `member`, with what sorts Unknown first and years by number."""
+    """`dimension`, `member` and `uses`, with what sorts Unknown first and years by number."""
     lists = [
         column if table is LANGUAGE else f"array(coalesce(string({column}), '{UNKNOWN}'))"
         for table, column in zip(dimensions, answer_columns(dimensions))
@@ -82,7 +82,8 @@ def _distinct_members(facts: DataFrame, dimensions: Sequence[Table]) -> DataFram
         answered.unpivot([], None, "dimension", "members")
         .selectExpr("dimension", "explode(members) AS member")
         .unionByName(unknowns)
-        .distinct()
+        .groupBy("dimension", "member")
+        .agg(F.count("*").alias("uses"))
         .selectExpr(
             "*",
             f"member <> '{UNKNOWN}' OR dimension = '{LANGUAGE.name}' AS known",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wagemart.cleaning.responses import CleanSurvey, describe
 from wagemart.facts import ADJUSTED_CENTS, USD_CENTS
 from wagemart.operators.checkpoints import Checkpoint
-from wagemart.operators.joins import null_safe_join
+from wagemart.operators.joins import null_safe_join, salted_join
 from wagemart.operators.numbering import number_in_place, sort_in_ranges
 from wagemart.sources.tables import ANSWERS
 from wagemart.warehouse.dimensions import (
@@ -50,18 +50,18 @@ class Star:
 
     @cached_property
     def fact(self) -> DataFrame:
+        rows = self._numbered.drop("languages")
+        for dimension in CATEGORY_DIMENSIONS:
+            rows = self._with_key(rows, dimension)
         years = self._dimensions[EXPERIENCE].join_side
-        rows = null_safe_join(self._numbered, years, [natural_key(EXPERIENCE)], "left")
-        for table in CATEGORY_DIMENSIONS:
-            rows = rows.join(self._dimensions[table].join_side, natural_key(table), "left")
+        rows = null_safe_join(rows, years, [natural_key(EXPERIENCE)], "left")
         in_dollars = {"comp_usd": f"{USD_CENTS} / 100", "comp_adjusted": f"{ADJUSTED_CENTS} / 100"}
         return rows.selectExpr(*[f"{in_dollars.get(c, c)} AS {c}" for c in FACT.columns])
 
     @cached_property
     def bridge(self) -> DataFrame:
         listed = self._numbered.selectExpr(FACT.key, "explode(languages) AS language_name")
-        languages = self._dimensions[LANGUAGE].join_side
-        return listed.join(languages, "language_name", "left").selectExpr(*BRIDGE.columns)
+        return self._with_key(listed, LANGUAGE).selectExpr(*BRIDGE.columns)
 
     def tables(self) -> dict[str, DataFrame]:
         """All twelve tables by name."""
@@ -72,6 +72,10 @@ class Star:
             BRIDGE.name: self.bridge,
         }
 
+    def _with_key(self, rows: DataFrame, dimension: Table) -> DataFrame:
+        members = self._dimensions[dimension]
+        return salted_join(rows, members, [natural_key(dimension)], "uses").drop("uses")
+
     @cached_property
     def _numbered(self) -> DataFrame:
         """The facts with their key and cleaned answers, from which the other tables follow."""
