@@ -12,9 +12,11 @@ from wagemart.plans.statements import with_shared_tables
 from wagemart.settings import BROADCAST_BYTES, TASK_ROWS
 from wagemart.sources.tables import SCHEMAS
 
+NO_GUESSED_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # Limits so low that a few hundred rows take the paths meant for billions.
 AS_IF_LARGE = {TASK_ROWS: "60"}
-AS_IF_HUGE = {TASK_ROWS: "10", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_HUGE = {TASK_ROWS: "10", BROADCAST_BYTES: "0", **NO_GUESSED_BROADCASTS}
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 

@@ -8,7 +8,13 @@ import pytest
 
 from tests import made_up
 from tests.made_up import delivery, response
-from tests.support import assert_same_rows, executed_plan, rows_of
+from tests.support import (
+    NO_GUESSED_BROADCASTS,
+    assert_same_rows,
+    executed_plan,
+    rows_of,
+    session_with,
+)
 from wagemart.cleaning.deliveries import ResponseTable
 from wagemart.cleaning.responses import CleanSurvey
 from wagemart.cleaning.rules import CleaningRules
@@ -82,7 +88,8 @@ def test_trim_percents_must_rise():
         CleaningRules(trim_percents=(99, 1))
 
 
-def test_facts_are_a_pruned_and_filtered_scan_without_a_shuffle(survey):
+def test_facts_are_a_pruned_and_filtered_scan_without_a_shuffle(spark, awkward_folder):
+    survey = CleanSurvey.read(session_with(spark, NO_GUESSED_BROADCASTS), awkward_folder)
     plan = executed_plan(survey.select("country_name", "comp_adjusted"))
     assert "ReadSchema: struct<country:string,converted_comp_yearly:double>" in plan
     assert "GreaterThanOrEqual(converted_comp_yearly" in plan

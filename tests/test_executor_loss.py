@@ -5,8 +5,8 @@ from collections import Counter
 import pytest
 
 from tests.support import AS_IF_HUGE, session_with
-from wagemart.operators.checkpoints import checkpoint
 from wagemart.operators.joins import salted_join
+from wagemart.operators.measuring import checkpoint
 from wagemart.operators.numbering import sort_in_ranges
 
 

@@ -8,8 +8,13 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, executed_plan, rows_of, session_with
-from wagemart.operators.checkpoints import checkpoint, lookup
+from tests.support import (
+    NO_GUESSED_BROADCASTS,
+    assert_same_rows,
+    executed_plan,
+    rows_of,
+    session_with,
+)
 from wagemart.operators.constraints import (
     ForeignKey,
     RowRule,
@@ -21,6 +26,7 @@ from wagemart.operators.constraints import (
 from wagemart.operators.fuzzy import edit_distance_join
 from wagemart.operators.itemsets import frequent_sets
 from wagemart.operators.joins import salted_join
+from wagemart.operators.measuring import checkpoint, lookup
 from wagemart.operators.numbering import number_in_place, number_within, sort_in_ranges
 from wagemart.operators.ranking import rank_descending
 from wagemart.settings import BROADCAST_BYTES
@@ -49,7 +55,7 @@ def test_each_group_is_numbered_from_one(any_scale):
 
 
 def test_a_lookup_is_broadcast_only_below_the_measured_limit(spark):
-    settings = {BROADCAST_BYTES: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {BROADCAST_BYTES: "5000", **NO_GUESSED_BROADCASTS}
     ids = session_with(spark, settings).range(10)
 
     def plan(width):

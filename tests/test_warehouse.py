@@ -9,7 +9,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_HUGE, assert_same_rows, executed_plan, rows_of, session_with
+from tests.support import (
+    AS_IF_HUGE,
+    NO_GUESSED_BROADCASTS,
+    assert_same_rows,
+    executed_plan,
+    rows_of,
+    session_with,
+)
 from wagemart.reports.countries import CountryRanking
 from wagemart.reports.hierarchies import region_rollup
 from wagemart.sources.tables import PAY, Sources
@@ -141,7 +148,8 @@ def test_stored_and_unstored_facts_are_the_same(warehouse, survey, languages):
     assert_same_rows(warehouse.adjusted(*columns), survey.adjusted(*columns))
 
 
-def test_a_report_joins_only_the_dimensions_it_needs(warehouse):
+def test_a_report_joins_only_the_dimensions_it_needs(spark, warehouse_location):
+    warehouse = Warehouse(session_with(spark, NO_GUESSED_BROADCASTS), warehouse_location)
     plan = executed_plan(warehouse.adjusted("region", "work_mode"))
     assert plan.count("FileScan") == 3
     assert "Exchange hashpartitioning" not in plan

@@ -9,8 +9,8 @@ from wagemart.cleaning.responses import CleanSurvey, describe
 from wagemart.concurrency import run_concurrently
 from wagemart.facts import ADJUSTED_CENTS, MIN_FACTS, USD_CENTS, Facts
 from wagemart.functions.money import from_cents
-from wagemart.operators.checkpoints import Checkpoint, checkpoint, lookup
 from wagemart.operators.joins import salted_join
+from wagemart.operators.measuring import Measured, checkpoint, lookup
 from wagemart.operators.quantiles import medians, percentiles, ranked_values
 from wagemart.sources.tables import PAY
 
@@ -70,7 +70,7 @@ def respondent_pay_standing(facts: Facts) -> DataFrame:
         (): [f"{rank} AS world_rank"],
     }
 
-    def standings(keys: tuple[str, ...]) -> Checkpoint:
+    def standings(keys: tuple[str, ...]) -> Measured:
         amounts = ranked_values(rows, keys, "value", max_rows=facts.max_rows)
         return checkpoint(amounts.selectExpr(*keys, "value", "weight", *scopes[keys]))
 

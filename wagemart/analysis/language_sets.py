@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemart.functions.text import LIST_SEPARATOR, entry_set
-from wagemart.operators.checkpoints import checkpoint
 from wagemart.operators.itemsets import frequent_sets
+from wagemart.operators.measuring import checkpoint
 from wagemart.sources.tables import LANGUAGE_LIST
 
 

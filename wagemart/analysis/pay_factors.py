@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wagemart.facts import ADJUSTED_CENTS, Facts
 from wagemart.operators.grouping import ALL
 from wagemart.operators.joins import union_all
+from wagemart.operators.measuring import Measured, measure
 from wagemart.operators.quantiles import medians
 from wagemart.storage.scratch import spill
 
@@ -29,28 +30,27 @@ def median_polish(facts: Facts, factors: Mapping[str, str] = FACTORS, sweeps: in
     log_pay = F.expr(f"ln({ADJUSTED_CENTS} / 100) AS log_pay")
     counts = spill(paid.groupBy(*attributes, log_pay).agg(F.count("*").alias("facts")), "polish")
 
-    def fit(rows: DataFrame, keys: list[str], residual: str) -> DataFrame:
+    def fit(rows: DataFrame, keys: list[str], residual: str) -> Measured:
         rows = rows.selectExpr(*keys, "facts", f"{residual} AS residual")
         found = medians(rows, keys, {"effect": "residual"}, weight="facts", max_rows=facts.max_rows)
-        # A written table has a true size, by which Spark decides whether to broadcast it. A
-        # checkpoint would inherit an estimate, which multiplies at each step and stalls planning.
-        return spill(found, "effects")
+        # A checkpoint would inherit a size estimate, which multiplies at each step until it stalls
+        # planning. A written table starts afresh.
+        return measure(found, lambda effects: spill(effects, "effects"), effect="max(effect)")
 
     base = fit(counts, [], "log_pay")
-    overall = base.first()
-    centred = counts.withColumn("log_pay", F.col("log_pay") - (overall["effect"] if overall else 0))
-    effects: dict[str, DataFrame] = {}
+    centred = counts.withColumn("log_pay", F.col("log_pay") - base.metrics["effect"])
+    effects: dict[str, Measured] = {}
     for attribute in attributes * sweeps:
         rows, residual = centred, "log_pay"
         for other, known in effects.items():
             if other != attribute:
-                rows = rows.join(known.selectExpr(other, f"effect AS of_{other}"), other)
+                rows = rows.join(known.join_side.selectExpr(other, f"effect AS of_{other}"), other)
                 residual += f" - of_{other}"
         effects[attribute] = fit(rows, [attribute], residual)
 
-    def listed(factor: str, member: str, found: DataFrame) -> DataFrame:
+    def listed(factor: str, member: str, found: Measured) -> DataFrame:
         labels = [f"'{factor}' AS factor", f"{member} AS member"]
-        return found.selectExpr(*labels, "n", "exp(effect) AS multiplier")
+        return found.frame.selectExpr(*labels, "n", "exp(effect) AS multiplier")
 
     members = [listed(factor, name, effects[name]) for factor, name in factors.items()]
     return union_all([listed("base", f"'{ALL}'", base), *members])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wagemart.facts import ADJUSTED_CENTS, IN_PERSON, MIN_FACTS, REMOTE, Facts
 from wagemart.functions.money import from_cents
-from wagemart.operators.checkpoints import checkpoint
+from wagemart.operators.measuring import checkpoint
 from wagemart.operators.quantiles import ranked_values
 from wagemart.operators.ranking import rank_descending
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagemart.facts import ADJUSTED_CENTS, IN_PERSON, MIN_FACTS, REMOTE, Facts
-from wagemart.operators.checkpoints import checkpoint
+from wagemart.operators.measuring import checkpoint
 
 
 def adjusted_remote_effect(facts: Facts, min_n: int = MIN_FACTS) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagemart.facts import Facts
-from wagemart.operators.checkpoints import lookup
+from wagemart.operators.measuring import lookup
 from wagemart.operators.quantiles import ranked_values, touches
 from wagemart.storage.scratch import spill
 

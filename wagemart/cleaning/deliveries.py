@@ -8,7 +8,7 @@ order or repetition of versions, which makes a merge safe to run again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagemart.sources.tables import ANSWER_SCHEMA, ANSWERS
+from wagemart.sources.tables import ANSWERS, ANSWER_SCHEMA
 from wagemart.storage.incremental import IncrementalTable
 
 _VERSION_SCHEMA = (

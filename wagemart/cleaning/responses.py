@@ -20,12 +20,13 @@ from wagemart.cleaning.countries import (
     with_canonical_name,
 )
 from wagemart.cleaning.rules import DEFAULT_RULES, CleaningRules
+from wagemart.concurrency import run_together
 from wagemart.facts import ADJUSTED_CENTS, USD_CENTS, Facts
 from wagemart.functions.experience import experience_band, whole_years
 from wagemart.functions.money import adjust_by_index, from_cents, nan_as_null, to_cents
 from wagemart.functions.text import category, entry_set, list_entries
-from wagemart.operators.checkpoints import Checkpoint, checkpoint
 from wagemart.operators.cutoffs import Cutoffs, exact_cutoffs
+from wagemart.operators.measuring import checkpoint
 from wagemart.sources.tables import COST_OF_LIVING, LANGUAGE_LIST, PAY, Sources
 from wagemart.warehouse.schema import CATEGORIES, INDEX_TYPE
 
@@ -77,14 +78,19 @@ class TrimBounds:
 class CleanSurvey(Facts):
     """The facts of a set of raw tables, and the stages on the way to them.
 
-    The country lookup and the trim bounds are computed once, on first use. Everything else stays a
-    lazy scan of the responses, with no shuffle.
+    The country tables are reconciled at once, and the trim bounds computed on first use. Everything
+    else stays a lazy scan of the responses, with no shuffle.
     """
 
     def __init__(self, sources: Sources, rules: CleaningRules = DEFAULT_RULES):
         self.spark = sources.responses.sparkSession
         self.sources = sources
         self.rules = rules
+        self.countries, self._aliases = run_together(
+            self.spark,
+            lambda: checkpoint(priced_countries(sources, rules)),
+            lambda: checkpoint(sources.aliases),
+        )
 
     @classmethod
     def read(
@@ -96,15 +102,11 @@ class CleanSurvey(Facts):
     def max_rows(self) -> int:
         return self._cutoffs.n
 
-    @cached_property
-    def countries(self) -> Checkpoint:
-        return checkpoint(priced_countries(self.sources, self.rules))
-
     @cached_property
     def located(self) -> DataFrame:
         """Every response with its country's columns, null if unlisted, and the flag `excluded`."""
         return (
-            with_canonical_name(self.sources.responses, self.sources.aliases, SURVEY_ALIASES)
+            with_canonical_name(self.sources.responses, self._aliases.join_side, SURVEY_ALIASES)
             .withColumn("excluded", is_excluded(self.rules.excluded_places))
             .join(
                 self.countries.join_side,

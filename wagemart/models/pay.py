@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagemart.facts import USD_CENTS, Facts
 from wagemart.models.features import answer_tokens, fit_encoder, is_held_out
-from wagemart.operators.checkpoints import checkpoint
+from wagemart.operators.measuring import checkpoint
 from wagemart.storage.scratch import spill
 from wagemart.warehouse.schema import CATEGORY_ATTRIBUTES
 

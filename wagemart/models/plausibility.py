@@ -19,7 +19,7 @@ from wagemart.concurrency import run_concurrently
 from wagemart.facts import MIN_FACTS
 from wagemart.models.features import answer_tokens
 from wagemart.models.pay import PAY_PREDICTORS, fit_log_pay
-from wagemart.operators.checkpoints import Checkpoint, checkpoint
+from wagemart.operators.measuring import Measured, checkpoint
 from wagemart.storage.scratch import spill
 
 # For each score, the quantity that is compared and the attribute that defines the peers.
@@ -100,7 +100,7 @@ def _with_expected_pay(survey: CleanSurvey) -> DataFrame:
     return spill(model.transform(respondents).drop("tokens", "features"), "fitted")
 
 
-def _peer_norms(respondents: DataFrame, quantity: str, peers: str) -> Checkpoint:
+def _peer_norms(respondents: DataFrame, quantity: str, peers: str) -> Measured:
     """The `centre` and `spread` of a quantity in each group of peers that is large enough.
 
     The metrics of the same names are those of all respondents, which stand in for a small group.

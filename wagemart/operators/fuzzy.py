@@ -8,7 +8,7 @@ the edit distance is computed only for those candidates.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemart.operators.checkpoints import lookup
+from wagemart.operators.measuring import lookup
 
 
 def edit_distance_join(

@@ -8,8 +8,8 @@ shuffle. FP-growth would instead send all baskets that share an item to one task
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemart.operators.checkpoints import checkpoint
 from wagemart.operators.joins import union_all
+from wagemart.operators.measuring import checkpoint
 
 
 def start_sets(baskets: DataFrame, items: str) -> DataFrame:

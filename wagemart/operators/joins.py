@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemart.operators.checkpoints import Checkpoint, lookup
+from wagemart.operators.measuring import Measured, lookup
 from wagemart.settings import task_row_limit
 
 
@@ -25,7 +25,7 @@ def null_safe_join(
     return joined.drop(*renamed.values())
 
 
-def salted_join(rows: DataFrame, table: Checkpoint, keys: Sequence[str], matches: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], matches: str) -> DataFrame:
     """Left-join a table that has one row per key, however unevenly `rows` use the keys.
 
     The table's column `matches` tells how many of `rows` have each key. If the table is too large

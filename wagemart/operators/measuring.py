@@ -1,5 +1,10 @@
-"""Compute a frame once, keep it in shared storage, and learn its true size on the way."""
+"""Compute a frame once, keep it in shared storage, and learn its true size on the way.
 
+Spark cannot estimate the result of a join or an aggregation. Left alone, it would shuffle the large
+side of a later join before finding out that the other is tiny.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -12,8 +17,8 @@ from wagemart.storage.scratch import shared_root
 
 
 @dataclass(frozen=True)
-class Checkpoint:
-    """A checkpointed frame with the figures that were measured while it was written."""
+class Measured:
+    """A stored frame with the figures that were measured while it was written."""
 
     frame: DataFrame
     rows: int
@@ -30,23 +35,24 @@ class Checkpoint:
         return F.broadcast(self.frame) if self.is_small else self.frame.hint("merge")
 
 
-def checkpoint(frame: DataFrame, **metrics: str) -> Checkpoint:
-    """Checkpoint `frame` reliably. `metrics` are SQL aggregates, computed by the same job."""
-    shared_root(frame.sparkSession)
+def measure(frame: DataFrame, store: Callable[[DataFrame], DataFrame], **metrics: str) -> Measured:
+    """Have `store` save the frame and return the copy. `metrics` are further SQL aggregates."""
     wanted = {"rows": "count(*)", "size_bytes": f"sum({row_bytes(frame.schema)})", **metrics}
     observation = Observation()
     aggregates = [F.expr(f"{aggregate} AS `{name}`") for name, aggregate in wanted.items()]
-    saved = frame.observe(observation, *aggregates).checkpoint()
-    measured = dict(observation.get)
-    return Checkpoint(saved, measured.pop("rows"), measured.pop("size_bytes") or 0, measured)
+    stored = store(frame.observe(observation, *aggregates))
+    figures = dict(observation.get)
+    return Measured(stored, figures.pop("rows"), figures.pop("size_bytes") or 0, figures)
 
 
-def lookup(frame: DataFrame) -> DataFrame:
-    """A derived table, computed once and broadcast in joins only if it turns out small.
+def checkpoint(frame: DataFrame, **metrics: str) -> Measured:
+    """Measure a frame while it is checkpointed reliably."""
+    shared_root(frame.sparkSession)
+    return measure(frame, lambda observed: observed.checkpoint(), **metrics)
 
-    Spark cannot estimate the result of a join or an aggregation, so left alone it would shuffle
-    the large side before finding out that this one is tiny.
-    """
+
+def lookup(frame: DataFrame) -> DataFrame:
+    """A table for joins, computed once and broadcast only if it turns out small."""
     return checkpoint(frame).join_side
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagemart.operators.checkpoints import Checkpoint, lookup
+from wagemart.operators.measuring import Measured, lookup
 from wagemart.settings import task_row_limit
 from wagemart.storage.scratch import spill
 
@@ -43,7 +43,7 @@ def number_in_place(rows: DataFrame, key: str) -> DataFrame:
     return numbered.selectExpr("* EXCEPT (_range, _place, _shift)", f"_place + _shift AS `{key}`")
 
 
-def number_within(rows: Checkpoint, group: str, order: Sequence[str], key: str) -> DataFrame:
+def number_within(rows: Measured, group: str, order: Sequence[str], key: str) -> DataFrame:
     """Add the bigint column `key`, which counts the rows of each `group` from 1 in `order`.
 
     A window does it if the rows measured few enough. Otherwise they are numbered all together, and

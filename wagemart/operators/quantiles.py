@@ -19,9 +19,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemart.operators.checkpoints import Checkpoint, checkpoint, lookup
 from wagemart.operators.grouping import GroupingSets, expand, keys_with_level
 from wagemart.operators.joins import null_safe_join
+from wagemart.operators.measuring import Measured, checkpoint, lookup
 from wagemart.settings import task_row_limit
 
 # SQL for the cell of a `value` in ever finer grids. Each subdivides the one before; the first has
@@ -168,7 +168,7 @@ def _place(values: DataFrame, keys: Sequence[str], unit: str, *extras: str) -> D
     return units.selectExpr("*", total, f"{before} AS below")
 
 
-def _wanted_cells(spans: DataFrame, keys: Sequence[str], wanted: str) -> Checkpoint:
+def _wanted_cells(spans: DataFrame, keys: Sequence[str], wanted: str) -> Measured:
     """The cells that hold a wanted value, and the `largest` number of rows to sort in any.
 
     Each row of `spans` stands for `_rows` rows of one cell, with values from `_low` to `_high`.
@@ -178,7 +178,7 @@ def _wanted_cells(spans: DataFrame, keys: Sequence[str], wanted: str) -> Checkpo
     return checkpoint(cells, largest="coalesce(max(if(_low < _high, _rows, 1)), 0)")
 
 
-def _in_cells(values: DataFrame, cells: Checkpoint, keys: Sequence[str]) -> DataFrame:
+def _in_cells(values: DataFrame, cells: Measured, keys: Sequence[str]) -> DataFrame:
     """The values that lie in one of the cells, with its `_start` and the group's `total`."""
     starts = cells.join_side.selectExpr(*keys, "_cell", "below AS _start", "total")
     return null_safe_join(values.drop("_start", "total"), starts, [*keys, "_cell"])
@@ -186,7 +186,7 @@ def _in_cells(values: DataFrame, cells: Checkpoint, keys: Sequence[str]) -> Data
 
 def _narrow_subtotals(
     values: DataFrame, keys: Sequence[str], sets: GroupingSets, wanted: str
-) -> tuple[DataFrame, Checkpoint]:
+) -> tuple[DataFrame, Measured]:
     """The wanted cells of all grouping sets, and the values in them.
 
     Counts add up although medians do not. So the rows are counted once, at the finest grain, and

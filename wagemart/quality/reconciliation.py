@@ -16,8 +16,8 @@ from wagemart.cleaning.countries import (
 from wagemart.cleaning.responses import CleanSurvey
 from wagemart.cleaning.rules import DEFAULT_RULES, CleaningRules
 from wagemart.functions.text import strip
-from wagemart.operators.checkpoints import checkpoint
 from wagemart.operators.fuzzy import edit_distance_join
+from wagemart.operators.measuring import checkpoint
 from wagemart.sources.tables import COST_OF_LIVING, Sources
 
 
@@ -110,10 +110,11 @@ def master_repairs(sources: Sources, rules: CleaningRules = DEFAULT_RULES) -> Da
         .when(F.col("country_name") != strip("raw_name"), "renamed")
         .when(F.col("country_name") != F.col("raw_name"), "stripped")
     )
+    spellings = sources.responses.groupBy("country").count()
     named = (
-        with_canonical_name(sources.responses, sources.aliases, SURVEY_ALIASES)
+        with_canonical_name(spellings, sources.aliases, SURVEY_ALIASES)
         .groupBy(F.col("country_canon").alias("country_name"))
-        .agg(F.count("*").alias("responses"))
+        .agg(F.sum("count").alias("responses"))
     )
     return (
         master.withColumn("repair", repair)

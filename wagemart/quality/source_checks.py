@@ -21,6 +21,7 @@ from wagemart.functions.experience import whole_years
 from wagemart.functions.money import CENTS_LIMIT, to_cents
 from wagemart.functions.text import list_entries
 from wagemart.operators.constraints import ForeignKey, RowRule, UniqueKey, check_rules
+from wagemart.operators.measuring import lookup
 from wagemart.sources.tables import COST_INDICES, COST_OF_LIVING, LANGUAGE_LIST, PAY, Sources
 from wagemart.warehouse.published import Warehouse
 from wagemart.warehouse.schema import CODE_LENGTH, INDEX_TYPE, TABLES
@@ -99,7 +100,7 @@ def unknown_references(
     """The warehouse's eleven foreign keys, and source rows that name something unknown."""
     tables = {
         **{table.name: warehouse.table(table) for table in TABLES},
-        RESPONSES: with_canonical_name(sources.responses, sources.aliases, SURVEY_ALIASES),
+        RESPONSES: with_canonical_name(sources.responses, lookup(sources.aliases), SURVEY_ALIASES),
         COSTS: with_canonical_name(sources.costs, sources.aliases, COST_ALIASES),
         ALIASES: sources.aliases,
         MASTER: listed_countries(sources.master, rules),

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagemart.facts import ADJUSTED_CENTS, MIN_FACTS, Facts
-from wagemart.operators.checkpoints import checkpoint, lookup
 from wagemart.operators.itemsets import extend_sets, start_sets
+from wagemart.operators.measuring import checkpoint, lookup
 from wagemart.operators.quantiles import medians
 from wagemart.operators.ranking import top_k
 from wagemart.reports.median_pay import in_whole_dollars, median_pay, medians_in_dollars

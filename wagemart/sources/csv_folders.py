@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemart.concurrency import run_concurrently
-from wagemart.operators.checkpoints import checkpoint, lookup
 from wagemart.operators.joins import union_all
+from wagemart.operators.measuring import checkpoint, lookup
 from wagemart.sources.csv_layouts import COSTS_CSV, MASTER_CSV, RESPONSES_CSV, CsvLayout
 from wagemart.sources.csv_records import (
     BYTE_ORDER_MARK,

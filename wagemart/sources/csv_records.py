@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagemart.functions.text import parse_integer, parse_number
-from wagemart.operators.checkpoints import checkpoint
+from wagemart.operators.measuring import checkpoint
 from wagemart.sources.csv_layouts import MISSING_TOKENS, CsvLayout
 from wagemart.sources.downloads import NO_CSV, choose_files, is_csv
 from wagemart.storage.scratch import spill, write_and_reread

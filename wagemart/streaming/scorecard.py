@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wagemart.cleaning.responses import TrimBounds, describe
 from wagemart.facts import ADJUSTED_CENTS, MIN_FACTS
-from wagemart.operators.checkpoints import checkpoint
 from wagemart.operators.cutoffs import exact_cutoffs
+from wagemart.operators.measuring import checkpoint
 from wagemart.operators.ranking import rank_descending
 from wagemart.reports.median_pay import in_whole_dollars, medians_in_dollars
 from wagemart.storage.incremental import IncrementalTable

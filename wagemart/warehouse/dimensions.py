@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagemart.functions.experience import experience_band
 from wagemart.functions.text import UNKNOWN
-from wagemart.operators.checkpoints import Checkpoint, checkpoint, row_bytes
+from wagemart.operators.measuring import Measured, checkpoint, row_bytes
 from wagemart.operators.numbering import number_within
 from wagemart.sources.tables import COST_INDICES
 from wagemart.warehouse.schema import CATEGORY_DIMENSIONS, EXPERIENCE, GEOGRAPHY, LANGUAGE, Table
@@ -45,15 +45,18 @@ class AnswerDimensions:
         keyed = numbered.selectExpr("dimension", key, "member", "uses")
 
         # Free text can make any one dimension large, so each is measured on its own.
-        size = f"struct(count_if({{0}}), sum(if({{0}}, {row_bytes(keyed.schema)}, 0)))"
-        sizes = {table.name: size.format(f"dimension = '{table.name}'") for table in dimensions}
+        def rows_and_bytes(table: Table) -> str:
+            is_own = f"dimension = '{table.name}'"
+            return f"struct(count_if({is_own}), sum(if({is_own}, {row_bytes(keyed.schema)}, 0)))"
+
+        sizes = {table.name: rows_and_bytes(table) for table in dimensions}
         self._members = checkpoint(keyed, **sizes)
 
     def members(self) -> DataFrame:
         """All the dimensions in one list: `dimension`, `member_key` and `member` as text."""
         return self._members.frame.selectExpr("dimension", "int(member_key) member_key", "member")
 
-    def table(self, dimension: Table) -> Checkpoint:
+    def table(self, dimension: Table) -> Measured:
         """One dimension under its own column names, and about how many `uses` each member has."""
         name, kind = natural_key(dimension), dimension.fields[1].type
         rows = self._members.frame.where(f"dimension = '{dimension.name}'").selectExpr(
@@ -62,7 +65,7 @@ class AnswerDimensions:
         if dimension is EXPERIENCE:
             rows = rows.withColumn("experience_band", experience_band(F.col(name)))
         count, size_bytes = self._members.metrics[dimension.name]
-        return Checkpoint(rows, count, size_bytes or 0)
+        return Measured(rows, count, size_bytes or 0)
 
 
 def _distinct_members(facts: DataFrame, dimensions: Sequence[Table]) -> DataFrame:

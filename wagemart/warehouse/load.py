@@ -3,9 +3,9 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wagemart.cleaning.responses import CleanSurvey
 from wagemart.cleaning.rules import DEFAULT_RULES, CleaningRules
@@ -18,7 +18,9 @@ from wagemart.operators.constraints import (
     offending_rows,
     tables_with_violations,
 )
+from wagemart.operators.measuring import Measured, measure
 from wagemart.sources.tables import Sources
+from wagemart.storage.scratch import write_and_reread
 from wagemart.storage.snapshots import Snapshots
 from wagemart.warehouse.published import Warehouse
 from wagemart.warehouse.schema import BRIDGE, DIMENSIONS, FACT, GEOGRAPHY, TABLES, Table
@@ -96,24 +98,31 @@ def load_warehouse(
     tables = star.tables()
     validate(tables, [rule for table in TABLES if table is not GEOGRAPHY for rule in table.rules()])
 
+    _publish(survey, tables, target, on_written)
+    warehouse = Warehouse(survey.spark, target)
+    log.info("Published version %d at %s", warehouse.version, target)
+    return warehouse
+
+
+def _publish(
+    survey: CleanSurvey, tables: Tables, target: str, on_written: Callable[[Table], None] | None
+) -> None:
+    """Write the typed tables to a new folder, and then make that folder the current one."""
     snapshots = Snapshots(survey.spark, target)
     folder = snapshots.new_folder()
 
-    def write(table: Table) -> int:
-        written = Observation()
-        rows = table.conform(tables[table.name]).observe(written, F.expr("count(*) AS rows"))
-        rows.write.parquet(f"{snapshots.path(folder)}/{table.name}")
+    def write(table: Table) -> Measured:
+        store = partial(write_and_reread, path=f"{snapshots.path(folder)}/{table.name}")
+        stored = measure(table.conform(tables[table.name]), store)
         if on_written:
             on_written(table)
-        return written.get["rows"]
-
-    row_counts = {}
-    for group in (DIMENSIONS, (FACT, BRIDGE)):
-        for table, count in run_concurrently(survey.spark, write, group).items():
-            row_counts[table.name] = count
-    bounds = [survey.bounds.low, survey.bounds.high]
-    snapshots.commit([folder], row_counts=row_counts, trim_bounds=bounds)
-
-    warehouse = Warehouse(survey.spark, target)
-    log.info("Published version %d at %s", warehouse.version, target)
-    return warehouse
+        return stored
+
+    written = run_concurrently(survey.spark, write, DIMENSIONS)
+    written |= run_concurrently(survey.spark, write, (FACT, BRIDGE))
+    snapshots.commit(
+        [folder],
+        row_counts={table.name: stored.rows for table, stored in written.items()},
+        size_bytes={table.name: stored.size_bytes for table, stored in written.items()},
+        trim_bounds=[survey.bounds.low, survey.bounds.high],
+    )

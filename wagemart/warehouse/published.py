@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wagemart.cleaning.responses import TrimBounds
 from wagemart.facts import ADJUSTED_CENTS, USD_CENTS, Facts
+from wagemart.operators.measuring import Measured
 from wagemart.settings import task_row_limit
 from wagemart.storage.scratch import spill
 from wagemart.storage.snapshots import Snapshots
@@ -40,7 +41,6 @@ class Warehouse(Facts):
     """The load that is current at `location` when this object is made.
 
     Later loads do not affect it, so all reports made from one object agree with each other.
-    Dimensions carry no broadcast hint: Spark knows the size of their files and decides by it.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -52,6 +52,7 @@ class Warehouse(Facts):
         self.version: int = manifest["version"]
         self.bounds = TrimBounds(*manifest["trim_bounds"])
         self.row_counts: dict[str, int] = manifest["row_counts"]
+        self._size_bytes: dict[str, int] = manifest["size_bytes"]
         self._folder = snapshots.path(manifest["folders"][0])
         self._tables: dict[Table, DataFrame] = {}
 
@@ -70,7 +71,7 @@ class Warehouse(Facts):
         return self._tables[table]
 
     def view(self) -> DataFrame:
-        return fact_geo(self.table(FACT), self.table(GEOGRAPHY))
+        return fact_geo(self.table(FACT), self._join_side(GEOGRAPHY))
 
     def create_views(self) -> None:
         """Create or replace a session view for each table, and `v_fact_geo`."""
@@ -93,20 +94,26 @@ class Warehouse(Facts):
             return spill(rows, "fact-languages")
         return rows
 
+    def _join_side(self, dimension: Table) -> DataFrame:
+        """A dimension for a join, broadcast only if the load measured it small."""
+        rows, size_bytes = self.row_counts[dimension.name], self._size_bytes[dimension.name]
+        return Measured(self.table(dimension), rows, size_bytes).join_side
+
     def _star_join(self, rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
         """Join facts to just the tables that hold the wanted columns."""
         missing = set(columns) - set(rows.columns)
         for dimension in FACT_DIMENSIONS:
             attributes = [name for name in dimension.columns if name in missing]
             if attributes:
-                members = self.table(dimension).selectExpr(dimension.key, *attributes)
+                members = self._join_side(dimension).selectExpr(dimension.key, *attributes)
                 rows = rows.join(members, dimension.key)
 
         if "language_name" in missing:
-            rows = rows.join(self.table(BRIDGE), FACT.key).join(self.table(LANGUAGE), LANGUAGE.key)
+            rows = rows.join(self.table(BRIDGE), FACT.key)
+            rows = rows.join(self._join_side(LANGUAGE), LANGUAGE.key)
         if "languages" in missing:
             collected = F.expr("sort_array(collect_list(language_name)) AS languages")
-            named = self.table(BRIDGE).join(self.table(LANGUAGE), LANGUAGE.key)
+            named = self.table(BRIDGE).join(self._join_side(LANGUAGE), LANGUAGE.key)
             rows = rows.join(named.groupBy(FACT.key).agg(collected), FACT.key, "left")
             rows = rows.withColumn("languages", F.expr("nvl(languages, array())"))
 

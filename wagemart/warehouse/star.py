@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from wagemart.cleaning.responses import CleanSurvey, describe
 from wagemart.facts import ADJUSTED_CENTS, USD_CENTS
-from wagemart.operators.checkpoints import Checkpoint
 from wagemart.operators.joins import null_safe_join, salted_join
+from wagemart.operators.measuring import Measured
 from wagemart.operators.numbering import number_in_place, sort_in_ranges
 from wagemart.sources.tables import ANSWERS
 from wagemart.warehouse.dimensions import (
@@ -88,6 +88,6 @@ class Star:
         return number_in_place(describe(ordered, *columns), FACT.key)
 
     @cached_property
-    def _dimensions(self) -> dict[Table, Checkpoint]:
+    def _dimensions(self) -> dict[Table, Measured]:
         built = AnswerDimensions(self._numbered)
         return {dimension: built.table(dimension) for dimension in ANSWER_DIMENSIONS}
