@@ -5,12 +5,13 @@ import io
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests import made_up
-from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, rows_of, session_with
 from wagemart.plans import loads, statements
 from wagemart.sources.csv_folders import scan_folders
 from wagemart.sources.csv_layouts import MISSING_TOKENS, RESPONSES_CSV
@@ -36,10 +37,10 @@ def good_records(text):
     return records
 
 
-def awkward_file(seed, records=60):
+def awkward_file(seed, records=60, line_break="\n"):
     rng = random.Random(seed)
     header = rng.sample([*HEADER, "Remarks", "Other, unused"], len(HEADER) + 2)
-    pieces = ["a", " ", ",", '"', "\n", "\\", "é", "#", "\U0001f600"]
+    pieces = ["a", " ", ",", '"', line_break, "\\", "é", "#", "\U0001f600"]
     out = io.StringIO(newline="")
     ending, quoting = ["\n", "\r\n"][seed % 2], [csv.QUOTE_MINIMAL, csv.QUOTE_ALL][seed % 3 == 2]
     writer = csv.writer(out, lineterminator=ending, quoting=quoting)
@@ -127,6 +128,16 @@ def test_folders_on_disk_give_the_same_records_at_any_file_size(spark, tmp_path,
     assert reasons.total() == 60 * len(texts) - len(expected)
 
 
+def test_a_file_without_quoted_line_breaks_is_split_and_still_numbered_in_order(spark, tmp_path):
+    text = awkward_file(4, records=400, line_break="")
+    (tmp_path / "public.csv").write_bytes(text.encode())
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": str(len(text) // 7)})
+    layout = replace(RESPONSES_CSV, multi_line=False)
+    scan = scan_folders(session, str(tmp_path), layout, whole_file_bytes=10)
+    assert len(scan.parsed.inputFiles()) > 7
+    assert_same_rows(scan.records().drop("file_id"), good_records(text))
+
+
 def test_a_load_from_csv_equals_a_load_of_the_same_records(spark, sample_folder, tmp_path):
     with duckdb_over(sample_folder) as connection:
         chosen = f"SELECT file_id FROM ({statements.statement('csv_folder_source')})"

@@ -20,6 +20,7 @@ from wagemart.reports.median_pay import NOMINAL_AND_ADJUSTED, in_whole_dollars,
 from wagemart.reports.workloads import WORKLOADS
 from wagemart.session import build_session
 from wagemart.sources.csv_folders import read_downloads
+from wagemart.sources.csv_layouts import RESPONSES_CSV
 from wagemart.sources.standard_aliases import standard_aliases
 from wagemart.sources.tables import SCHEMAS, Sources
 from wagemart.storage.scratch import new_quarantine_path, scratch_folder
@@ -60,7 +61,8 @@ def load_csv(spark: SparkSession, args: Arguments) -> None:
     else:
         aliases = standard_aliases(spark)
     quarantine = new_quarantine_path(args.target)
-    sources = read_downloads(args.responses, args.master, args.costs, aliases, quarantine)
+    layout = replace(RESPONSES_CSV, multi_line=not args.single_line)
+    sources = read_downloads(args.responses, args.master, args.costs, aliases, quarantine, layout)
     log_load_report(load_warehouse(sources, args.target, _rules(args)))
 
 
@@ -153,6 +155,9 @@ def build_parser() -> argparse.ArgumentParser:
     added.add_argument("--merged", help="take the responses from this merged table instead")
     added = command(load_csv, "responses", "master", "costs", "target")
     added.add_argument("--aliases", help="a Parquet table of spelling rules")
+    added.add_argument(
+        "--single-line", action="store_true", help="no answer has a line break; split large files"
+    )
     added = command(export, "warehouse", "url")
     added.add_argument("--property", **pairs, help="a JDBC connection property")
     added.add_argument("--text-type", default=Database.text_type)

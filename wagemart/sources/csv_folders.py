@@ -4,7 +4,7 @@ import csv
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagemart.concurrency import run_concurrently
@@ -28,7 +28,12 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 
 def read_downloads(
-    responses: str, master: str, costs: str, aliases: DataFrame, quarantine: str
+    responses: str,
+    master: str,
+    costs: str,
+    aliases: DataFrame,
+    quarantine: str,
+    responses_layout: CsvLayout = RESPONSES_CSV,
 ) -> Sources:
     """The sources of a load from their download folders.
 
@@ -49,7 +54,7 @@ def read_downloads(
         return scan.records()
 
     country_tables = flawless(master, MASTER_CSV), flawless(costs, COSTS_CSV)
-    answers = scan_folders(spark, responses, RESPONSES_CSV)
+    answers = scan_folders(spark, responses, responses_layout)
     answers.quarantine(quarantine)
     return Sources(not_empty(answers, responses), *country_tables, aliases)
 
@@ -96,20 +101,40 @@ def _stream_records(
 ) -> DataFrame:
     """The records of large files that share one header, as `parse_files` would return them."""
     fields = [f"field_{index}" for index in range(len(header))]
-    reader = spark.read.schema(", ".join(f"{name} string" for name in [*fields, "misfit"]))
-    reader = reader.options(header=True, multiLine=True, escape='"')
-    raw = reader.option("columnNameOfCorruptRecord", "misfit").csv([*map(escape, paths)])
-
+    raw = (
+        spark.read.schema(", ".join(f"{name} string" for name in [*fields, "misfit"]))
+        .options(header=True, multiLine=layout.multi_line, escape='"')
+        .option("columnNameOfCorruptRecord", "misfit")
+        .csv([*map(escape, paths)])
+        .selectExpr(
+            "*",
+            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_id",
+            "struct(_metadata.file_block_start, monotonically_increasing_id() AS place) record_no",
+        )
+    )
     # Naming every field keeps Spark from pruning some, which would hide a record's true length.
     record = F.coalesce("misfit", F.to_csv(F.struct(*fields), {"escape": '"'}))
     located = raw.select(
-        F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_id"),
-        F.monotonically_increasing_id().alias("record_no"),
+        "file_id",
+        "record_no",
         record.alias("record"),
         F.when(F.size(split_fields("misfit")) > len(header), "surplus_fields").alias("flaw"),
         *[F.col(fields[header.index(name)]).alias(to) for name, to in layout.columns.items()],
     )
-    parsed = spill(type_records(located, layout), "csv-records")
-    starts = lookup(parsed.groupBy("file_id").agg(F.min("record_no").alias("first_no")))
-    within_file = F.expr("record_no - first_no + 1")
-    return parsed.join(starts, "file_id").withColumn("record_no", within_file).drop("first_no")
+    return _number_within_files(spill(type_records(located, layout), "csv-records"))
+
+
+def _number_within_files(records: DataFrame) -> DataFrame:
+    """Turn `record_no` from a block of the file and a place in it into a count from 1."""
+    records = records.withColumn("block", F.col("record_no.file_block_start"))
+    up_to_block = F.sum("size").over(Window.partitionBy("file_id").orderBy("block"))
+    shifts = (
+        records.groupBy("file_id", "block")
+        .agg(F.count("*").alias("size"), F.max("record_no.place").alias("last_place"))
+        .select("file_id", "block", (up_to_block - F.col("last_place")).alias("shift"))
+    )
+    return (
+        records.join(lookup(shifts), ["file_id", "block"])
+        .withColumn("record_no", F.expr("record_no.place + shift"))
+        .drop("block", "shift")
+    )
