@@ -32,7 +32,7 @@ def read_across_a_loss(frame):
 
 def test_sorting_in_ranges(session):
     rows = session.range(0, 3000, 1, 3).selectExpr("if(id % 3 = 0, 1500, id) AS id")
-    found = read_across_a_loss(sort_in_ranges(in_changing_order(rows), ["id"]))
+    found = read_across_a_loss(sort_in_ranges(in_changing_order(rows), ["id"], 3000))
     assert Counter(found) == Counter(rows.collect())
 
 

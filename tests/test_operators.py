@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    AS_IF_HUGE,
     NO_GUESSED_BROADCASTS,
     assert_same_rows,
     executed_plan,
@@ -31,8 +32,6 @@ from wagemart.operators.numbering import number_in_place, number_within, sort_in
 from wagemart.operators.ranking import rank_descending
 from wagemart.settings import BROADCAST_BYTES
 
-FIXED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
 
 def largest_partition(frame):
     return frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
@@ -40,8 +39,8 @@ def largest_partition(frame):
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_keys_are_dense_and_ordered_even_if_half_the_rows_tie(spark, partitions):
-    ids = session_with(spark, FIXED_PARTITIONS).range(0, 4000, 1, partitions)
-    ordered = sort_in_ranges(ids.selectExpr("if(id % 2 = 0, 7, xxhash64(id)) AS id"), ["id"])
+    ids = session_with(spark, AS_IF_HUGE).range(0, 4000, 1, partitions)
+    ordered = sort_in_ranges(ids.selectExpr("if(id % 2 = 0, 7, xxhash64(id)) AS id"), ["id"], 4000)
     numbered = sorted(rows_of(number_in_place(ordered, "key").select("key", "id")))
     assert [key for key, _ in numbered] == [*range(1, 4001)]
     assert [value for _, value in numbered] == sorted(value for _, value in numbered)

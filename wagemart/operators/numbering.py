@@ -1,5 +1,6 @@
 """Dense, repeatable surrogate keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,17 +10,26 @@ from wagemart.operators.measuring import Measured, lookup
 from wagemart.settings import task_row_limit
 from wagemart.storage.scratch import spill
 
+# A range has at most this many times the row limit of a task, which makes a file of a good size.
+_LIMITS_PER_RANGE = 16
 
-def sort_in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+
+def sort_in_ranges(rows: DataFrame, order: Sequence[str], max_rows: int) -> DataFrame:
     """A total sort that, unlike `orderBy`, may split rows that tie between partitions.
 
     Rows that tie must be interchangeable. They are told apart by their position after a local sort,
     so a retried task sends as many to each partition as before, whatever order it meets them in.
+
+    The number of ranges follows from `max_rows`. Adaptive execution would go by bytes, and put
+    copies back together because they compress to nearly nothing.
     """
+    spark = rows.sparkSession
+    needed = math.ceil(max_rows / (_LIMITS_PER_RANGE * task_row_limit(spark)))
+    ranges = max(needed, spark.sparkContext.defaultParallelism)
     return (
         rows.sortWithinPartitions(*order)
         .withColumn("_copy", F.monotonically_increasing_id())
-        .repartitionByRange(*order, "_copy")
+        .repartitionByRange(ranges, *order, "_copy")
         .drop("_copy")
         .sortWithinPartitions(*order)
     )
@@ -53,7 +63,7 @@ def number_within(rows: Measured, group: str, order: Sequence[str], key: str) ->
         place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
         return rows.frame.coalesce(1).withColumn(key, place.cast("bigint"))
 
-    numbered = number_in_place(sort_in_ranges(rows.frame, [group, *order]), key)
+    numbered = number_in_place(sort_in_ranges(rows.frame, [group, *order], rows.rows), key)
     firsts = lookup(numbered.groupBy(group).agg(F.min(key).alias("_first")))
     from_one = F.col(key) - F.col("_first") + 1
     return numbered.join(firsts, group).withColumn(key, from_one).drop("_first")

@@ -138,14 +138,14 @@ def medians(
         ]
         return expand(rows, sets).groupBy(*groups).agg(*map(F.expr, figures)).where(large_enough)
 
-    amounts = ", ".join(f"{index}, {column}" for index, column in enumerate(measures.values()))
-    stacked = rows.selectExpr("*", f"stack({len(measures)}, {amounts}) AS (_measure, _amount)")
+    carried = [*keys, weight] if weight else [*keys]
+    stacked = rows.unpivot(carried, [*measures.values()], "_measure", "_amount")
     middles = percentiles(
         stacked, [*keys, "_measure"], "_amount", [50], min_n=min_n, weight=weight, sets=sets
     )
     figures = ["max(n) AS n"] + [
-        f"max(value) FILTER (WHERE _measure = {index}) AS {name}"
-        for index, name in enumerate(measures)
+        f"max(value) FILTER (WHERE _measure = '{column}') AS {name}"
+        for name, column in measures.items()
     ]
     return middles.groupBy(*groups).agg(*map(F.expr, figures)).where(large_enough)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wagemart.cleaning.responses import TrimBounds
 from wagemart.facts import ADJUSTED_CENTS, USD_CENTS, Facts
+from wagemart.functions.money import to_cents
 from wagemart.operators.measuring import Measured
 from wagemart.settings import task_row_limit
 from wagemart.storage.scratch import spill
@@ -117,6 +118,6 @@ class Warehouse(Facts):
             rows = rows.join(named.groupBy(FACT.key).agg(collected), FACT.key, "left")
             rows = rows.withColumn("languages", F.expr("nvl(languages, array())"))
 
-        return rows.selectExpr(
-            *[f"double({_IN_CENTS[c]} * 100) AS {c}" if c in _IN_CENTS else c for c in columns]
-        )
+        for name in missing & _IN_CENTS.keys():
+            rows = rows.withColumn(name, to_cents(F.col(_IN_CENTS[name]).cast("double")))
+        return rows.selectExpr(*columns)

@@ -82,7 +82,7 @@ class Star:
         # Different responses under one id are ordered by content, not by where they lie in a file.
         content = F.expr(f"xxhash64({', '.join(_LOADED_ANSWERS)})")
         responses = self._survey.kept.withColumn("content", content)
-        ordered = sort_in_ranges(responses, ["response_id", "content"])
+        ordered = sort_in_ranges(responses, ["response_id", "content"], self._survey.max_rows)
         answers = answer_columns(ANSWER_DIMENSIONS)
         columns = ["response_id", GEOGRAPHY.key, *answers, USD_CENTS, ADJUSTED_CENTS]
         return number_in_place(describe(ordered, *columns), FACT.key)
