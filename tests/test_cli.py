@@ -10,6 +10,7 @@ from tests.support import assert_same_rows
 from wagemart.cli import main
 from wagemart.sources.csv_layouts import COSTS_CSV, MASTER_CSV, RESPONSES_CSV
 from wagemart.warehouse.published import Warehouse
+from wagemart.warehouse.relational import embedded_database
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -85,3 +86,19 @@ def test_a_job_writes_its_result_but_never_over_another(spark, awkward_folder, t
 def test_a_stream_catches_up_and_shows_its_output(awkward_folder, tmp_path, capsys):
     assert main(["stream", "scorecard", awkward_folder, str(tmp_path)]) == 0
     assert "Georgia" in capsys.readouterr().out
+
+
+def test_an_export_shows_the_counts_in_the_database(spark, warehouse_location, capsys):
+    with embedded_database(spark) as database:
+        options = ["--text-type", database.text_type, "--property", "user=app"]
+        assert main(["export", warehouse_location, database.url, *options]) == 0
+    facts = Warehouse(spark, warehouse_location).max_rows
+    assert f"|fact_survey_response|2|{facts}|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_unused_folders_are_listed_and_left_in_place(tmp_path, capsys):
+    abandoned = tmp_path / "data" / "abandoned"
+    abandoned.mkdir(parents=True)
+    assert main(["unused", str(tmp_path)]) == 0
+    assert capsys.readouterr().out.splitlines() == [str(abandoned)]
+    assert abandoned.exists()

@@ -31,6 +31,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         shared_root(stand_in_session(master, {}))
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    assert Path(shared_root(stand_in_session("local[2]", {}))).parent == tmp_path
+
+
 def test_scratch_folders_are_new_and_inside_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second

@@ -39,6 +39,10 @@ class IncrementalTable:
         rows = self._scan(folders)
         return self._combine(rows) if len(folders) > 1 else rows
 
+    def read_uncombined(self) -> DataFrame:
+        """The stored rows, where a key may repeat, for a reader that aggregates them anyway."""
+        return self._scan(self._manifest()["folders"])
+
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Apply `changes`. A streaming `batch_id` that was applied before is skipped."""
         current = self._manifest()

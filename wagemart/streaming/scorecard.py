@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from wagemart.cleaning.responses import TrimBounds, describe
 from wagemart.facts import ADJUSTED_CENTS, MIN_FACTS
 from wagemart.operators.cutoffs import exact_cutoffs
-from wagemart.operators.measuring import checkpoint
 from wagemart.operators.ranking import rank_descending
 from wagemart.reports.median_pay import in_whole_dollars, medians_in_dollars
 from wagemart.storage.incremental import IncrementalTable
@@ -47,15 +46,14 @@ class LiveScorecard(StreamJob):
 
         rankings = Snapshots(self.spark, self.path("ranking"))
         folder = rankings.new_folder()
-        self._rank(tally.read()).write.parquet(rankings.path(folder))
+        self._rank(tally.read_uncombined()).write.parquet(rankings.path(folder))
         rankings.commit([folder], batch_id=batch_id)
 
     def _rank(self, tally: DataFrame) -> DataFrame:
-        amounts = checkpoint(tally)
-        cutoffs = exact_cutoffs(amounts.frame, "pay", self.rules.trim_percents, weight="responses")
+        cutoffs = exact_cutoffs(tally, "pay", self.rules.trim_percents, weight="responses")
         bounds = TrimBounds.of(cutoffs, self.rules.trim_percents)
-        kept = amounts.frame.where(bounds.keep("pay") & F.isnotnull(ADJUSTED_CENTS))
+        kept = tally.where(bounds.keep("pay") & F.isnotnull(ADJUSTED_CENTS))
         countries = medians_in_dollars(
-            kept, ["country_name"], min_n=self.min_n, weight="responses", max_rows=amounts.rows
+            kept, ["country_name"], min_n=self.min_n, weight="responses", max_rows=cutoffs.n
         )
         return in_whole_dollars(countries.withColumn("rank_real", rank_descending("median_adj")))
