@@ -23,10 +23,16 @@ class Location:
         self.path = str(path).rstrip("/")
         self._path = _hadoop_path(spark, self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made_here = False
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -70,9 +76,21 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(target.path)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when Spark exits."""
+    def make_folder(self) -> None:
+        """Create this folder, which must be new."""
         if self.exists():
             raise FileExistsError(self.path)
         self._files.mkdirs(self._path)
+        self._made_here = True
+
+    def make_temporary_folder(self) -> None:
+        """Create this folder, which must be new, and have it removed when Spark exits."""
+        self.make_folder()
         self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder that this very object created. Any other path is refused."""
+        if not self._made_here:
+            raise PermissionError(f"{self.path} was not created here")
+        self._files.delete(self._path, True)
+        self._made_here = False
