@@ -13,9 +13,10 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """Words as byte ranges of `data`. Text `i` has the words from `bounds[i]` to `bounds[i + 1]`."""
+    """Words as byte ranges of `data`. Text `i` begins at byte `offsets[i]` and word `bounds[i]`."""
 
     data: np.ndarray
+    offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
@@ -103,7 +104,7 @@ def _words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, cuts: np.n
     joined[cuts] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    return Words(data, starts, ends, np.searchsorted(starts, offsets))
+    return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -137,18 +138,3 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     further = load(starts[span] + 8 * (step + 1), ends[span])
     np.add.at(hashes, span, hash_pair(mix(further), ~step))
     return hashes
-
-
-def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Which of `size` places lie in at least one of the half-open ranges."""
-    steps = np.zeros(size + 1, np.int32)
-    np.add.at(steps, starts, np.int32(1))
-    np.add.at(steps, ends, np.int32(-1))
-    return np.cumsum(steps[:-1], dtype=np.int32) > 0
-
-
-def flat_spans(spans: pa.Array, bases: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, start and end of every span in a column of span lists, counted from its row's base."""
-    rows = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
-    starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
-    return rows, bases[rows] + starts, bases[rows] + ends

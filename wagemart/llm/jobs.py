@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemart.llm.decontamination import flag_contaminated
-from wagemart.llm.documents import read_table
+from wagemart.llm.documents import read_table, words_of
 from wagemart.llm.line_dedup import dedup_lines
 from wagemart.llm.packing import pack_documents
+from wagemart.llm.pii import replace_personal_data
+from wagemart.llm.quality_rules import apply_quality_rules
 from wagemart.llm.simhash import near_duplicate_groups
+from wagemart.llm.substring_dedup import remove_repeated_passages
+from wagemart.llm.suffix_dedup import remove_repeated_bytes
 from wagemart.llm.token_counts import count_tokens
 from wagemart.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -45,12 +49,32 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return piece_report(pack_documents(read_table(spark, folder, "documents")))
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses of the 50-word passages that earlier documents have."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
+    digest = F.sha2(F.concat_ws(" ", words_of(F.col("text"))), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it has more than `TOKEN_LIMIT`."""
     counts = count_tokens(read_table(spark, folder, "documents"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality figures, and whether enough of it survives the line rules."""
+    return apply_quality_rules(read_table(spark, folder, "documents")).drop("text", "broken_rules")
+
+
+def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses of the 50-byte strings that earlier documents have."""
+    cleaned = remove_repeated_bytes(read_table(spark, folder, "documents"))
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, digest)
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses of the lines that three or more documents share."""
     cleaned = dedup_lines(read_table(spark, folder, "documents"))
@@ -63,6 +87,11 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return flag_contaminated(docs, benchmark)
 
 
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates in place of personal data and secrets."""
+    return replace_personal_data(read_table(spark, folder, "documents")).drop("kinds")
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint in hex, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))

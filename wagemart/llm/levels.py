@@ -31,14 +31,17 @@ class Levels:
     object wrote them; those of earlier sessions stay and are listed by `unused_paths`.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, key: str):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, key: str, min_buckets: int = 1
+    ):
         self._spark, self._schema, self._key = spark, schema, key
         self._snapshots = Snapshots(spark, location)
         self._written: dict[str, Location] = {}
         manifest = self._snapshots.latest() or {}
         self._runs = dict(zip(manifest.get("folders", []), manifest.get("levels", [])))
         self._batches: list[str] = manifest.get("batches", [])
-        self.buckets: int = manifest.get("buckets", min(shuffle_partitions(spark), _MAX_BUCKETS))
+        buckets = min(max(shuffle_partitions(spark), min_buckets), _MAX_BUCKETS)
+        self.buckets: int = manifest.get("buckets", buckets)
         self.settings: dict[str, Any] = manifest.get("settings", {})
 
     def levels(self) -> list[int]:
