@@ -1,21 +1,23 @@
 """An index kept as immutable sorted runs that merge into ever larger ones.
 
-All runs are Parquet tables bucketed and sorted by one key, so Spark joins and merges them bucket by
-bucket without a shuffle. A new run has level 0, and `fanout` runs of a level become one of the next.
-After n batches there are O(log n) runs, and a row has been rewritten O(log n) times.
+All runs are Parquet tables bucketed and sorted by one key, so Spark joins them bucket by bucket
+without a shuffle. A new run has level 0, and two runs of a level become one of the next. After n
+batches there are O(log n) runs, and a row has been rewritten O(log n) times.
+
+Combine runs by joins, never by a union: Spark 4.1 takes a union of plain bucketed scans to be
+bucketed, but does not pair up the buckets, and a grouping on top of it comes out wrong.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wagemart.llm.skew import shuffle_partitions
 from wagemart.llm.staging import releasing_shuffles
-from wagemart.operators.joins import union_all
 from wagemart.storage.files import Location
 from wagemart.storage.snapshots import Snapshots
 
@@ -60,22 +62,26 @@ class Levels:
         """The rows partitioned like the runs."""
         return rows.repartition(self.buckets, self._key)
 
-    def add(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store rows that lie `in_buckets` as the run of batch `name`, and return that run."""
+    @contextmanager
+    def adding(self, name: str, rows: DataFrame) -> Iterator[DataFrame]:
+        """Store rows that lie `in_buckets` as the run of batch `name`, and lend it to the block.
+
+        The run joins the index once the block has ended well.
+        """
         folder = self._write(rows)
+        yield self._read(folder)
         self._commit({**self._runs, folder: 0}, [*self._batches, name])
-        return self._read(folder)
-
-    def compact(self, combine: Callable[[DataFrame], DataFrame], fanout: int) -> None:
-        """Merge every level that has `fanout` runs. `combine` must group its rows by the key."""
-        level = 0
-        while level <= max(self._runs.values(), default=-1):
-            full = [folder for folder, its_level in self._runs.items() if its_level == level]
-            if len(full) >= fanout:
-                merged = self._write(combine(union_all(map(self._read, full))))
-                others = {name: at for name, at in self._runs.items() if name not in full}
-                self._commit({**others, merged: level + 1}, self._batches)
-            level += 1
+
+    def add(self, name: str, rows: DataFrame) -> None:
+        self._commit({**self._runs, self._write(rows): 0}, [*self._batches, name])
+
+    def compact(self, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Merge runs until no two have one level. `merge` must join its two runs by the key."""
+        while shared := [level for level, runs in Counter(self.levels()).items() if runs > 1]:
+            pair = [folder for folder, level in self._runs.items() if level == min(shared)][:2]
+            merged = self._write(merge(*map(self._read, pair)))
+            others = {folder: level for folder, level in self._runs.items() if folder not in pair}
+            self._commit({**others, merged: min(shared) + 1}, self._batches)
 
     def clear(self) -> None:
         """Empty the index."""
@@ -106,8 +112,7 @@ class Levels:
                 f"SORTED BY ({self._key}) INTO {self.buckets} BUCKETS LOCATION {{uri}}",
                 uri=uri,
             )
-            # The filter turns the scan into rows; only a union of rows pairs up the buckets.
-            return self._spark.table(table).where(F.col(self._key).isNotNull())
+            return self._spark.table(table).hint("merge")
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:

@@ -6,6 +6,8 @@ id. A batch is tallied map-side, shuffled once into the index's buckets and merg
 every run, so a line that is already known to be common is not stored again. Runs are never shuffled.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,6 @@ from wagemart.llm.documents import (
 from wagemart.llm.levels import Levels
 from wagemart.llm.skew import SaltedGroups
 from wagemart.llm.staging import staged
-from wagemart.operators.joins import union_all
 from wagemart.storage.scratch import scratch_folder
 
 _RUN_SCHEMA = "line_hash binary, n_docs long, keeper long"
@@ -57,10 +58,13 @@ class LineIndex:
     """How many documents hold each line, over all batches that were added at `location`.
 
     Batches may come in any order, but no document may be in two. `min_docs` is fixed by the first.
+    Runs are compacted whenever `compact_every` new ones have gathered.
     """
 
-    def __init__(self, spark: SparkSession, location: str, min_docs: int = 3, fanout: int = 4):
-        self._spark, self._fanout = spark, fanout
+    def __init__(
+        self, spark: SparkSession, location: str, min_docs: int = 3, compact_every: int = 3
+    ):
+        self._compact_every = compact_every
         self.levels = Levels(spark, location, _RUN_SCHEMA, "line_hash")
         if self.levels.settings.setdefault("min_docs", min_docs) != min_docs:
             raise ValueError(f"The index at {location} was built with {self.levels.settings}")
@@ -79,26 +83,31 @@ class LineIndex:
         changes_nothing = F.expr("line_hash = settled_hash AND keeper <= settled_keeper")
         for run in self.levels.runs():
             settled = run.where(self._is_common).toDF("settled_hash", "settled_n", "settled_keeper")
-            fresh = fresh.join(settled.hint("merge"), changes_nothing, "left_anti")
+            fresh = fresh.join(settled, changes_nothing, "left_anti")
         self.levels.add(name, fresh)
-        self.levels.compact(_combine, self._fanout)
+        if self.levels.levels().count(0) >= self._compact_every:
+            self.levels.compact(lambda older, newer: _add_up(older, newer, "full"))
 
-    def common_lines(self) -> DataFrame:
-        """`line_hash` and `keeper` of the lines that at least `min_docs` documents hold."""
-        runs = self.levels.runs() or [self._spark.createDataFrame([], _RUN_SCHEMA)]
-        return _combine(union_all(runs)).where(self._is_common).drop("n_docs")
+    def common_among(self, hashes: DataFrame) -> DataFrame:
+        """The rows whose distinct `line_hash` at least `min_docs` documents hold, with its `keeper`."""
+        unseen = {"n_docs": F.lit(0), "keeper": F.lit(None).cast("long")}
+        tally = self.levels.in_buckets(hashes).withColumns(unseen)
+        return reduce(_add_up, self.levels.runs(), tally).where(self._is_common).drop("n_docs")
 
     def lines_to_drop(self, lines: DataFrame) -> DataFrame:
         """`doc_id` and the list `dropped` of its common lines that another document keeps."""
         holders = SaltedGroups(lines, ["line_hash"])
-        common = holders.summarise().join(self.common_lines(), "line_hash")
-        losing = holders.join_back(common).where("doc_id != keeper")
+        losing = holders.join_back(self.common_among(holders.summarise())).where("doc_id != keeper")
         return losing.groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped"))
 
 
-def _combine(runs: DataFrame) -> DataFrame:
-    totals = F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper")
-    return runs.groupBy("line_hash").agg(*totals)
+def _add_up(tally: DataFrame, run: DataFrame, how: str = "left") -> DataFrame:
+    totals = {
+        "n_docs": F.zeroifnull("n_docs") + F.zeroifnull("more_docs"),
+        "keeper": F.greatest("keeper", "other_keeper"),
+    }
+    joined = tally.join(run.toDF("line_hash", "more_docs", "other_keeper"), "line_hash", how)
+    return joined.withColumns(totals).drop("more_docs", "other_keeper")
 
 
 def dedup_lines(

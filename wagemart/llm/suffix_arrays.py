@@ -6,6 +6,8 @@ prefix, which sort next to each other. About fifteen windows in a row pick the s
 holds the bytes that they cover, and how far before the suffix the nearest and farthest start.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -119,7 +121,7 @@ class SuffixArrays:
             hashes = hash_pair(hashes, eight_bytes)
         return hashes
 
-    def joined(self, arrays: list[np.ndarray]) -> np.ndarray:
+    def joined(self, arrays: Sequence[np.ndarray]) -> np.ndarray:
         raw = [array.view(np.uint8) for array in arrays]
         return np.concatenate([np.empty(0, np.uint8), *raw]).view(self.entry)
 
@@ -127,11 +129,9 @@ class SuffixArrays:
         """The order by suffix. The sort is a merge sort, and just merges arrays that were sorted."""
         return np.argsort(_strings(entries["bytes"][:, self._lead :]), kind="stable")
 
-    def merge(self, arrays: list[np.ndarray]) -> np.ndarray:
-        entries = self.joined(arrays)
-        return entries.take(self.suffix_order(entries))
-
-    def merge_scan(self, new: np.ndarray, levels: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def merge_scan(
+        self, new: np.ndarray, levels: Sequence[np.ndarray] = ()
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Match new entries with each other and with the sorted arrays of older ones.
 
         Returns the suffix array of the new entries, without those whose windows all occur in
@@ -188,7 +188,7 @@ class SuffixArrays:
         sizes = np.array([len(entries), len(plain)], "<i8").tobytes()
         return sizes + pa.Codec("zstd", 3).compress(plain, asbytes=True)
 
-    def unpack(self, packed: bytes) -> np.ndarray:
+    def unpack(self, packed: bytes | pa.Buffer) -> np.ndarray:
         count, size = np.frombuffer(packed, "<i8", 2).tolist()
         plain = np.frombuffer(pa.Codec("zstd").decompress(memoryview(packed)[16:], size), np.uint8)
         entries = np.zeros(count, self.entry)

@@ -7,7 +7,8 @@ to meet them; the levels stay where they are, and indexed texts are never read a
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,10 @@ from wagemart.llm.suffix_arrays import REPEAT, SuffixArrays
 from wagemart.operators.joins import union_all
 from wagemart.storage.scratch import scratch_folder
 
-_REPEATS = "repeats array<struct<doc_id: long, start: int, end: int>>"
-_RUN_SCHEMA = f"shard long, suffixes binary, {_REPEATS}"
-_PIECE_SCHEMA = f"shard long, entries binary, {_REPEATS}"
+# `suffixes` are packed in a run, and plain on their way to it.
+_SHARD_SCHEMA = (
+    "shard long, suffixes binary, repeats array<struct<doc_id: long, start: int, end: int>>"
+)
 
 _SHARDS_PER_BUCKET = 16
 _MAX_CROWDED = 50_000
@@ -75,7 +77,7 @@ class SuffixIndex:
         self._arrays = SuffixArrays(match_bytes)
         shards = max(1, math.ceil(growth * total_bytes(typical) / shard_bytes))
         buckets = math.ceil(shards / _SHARDS_PER_BUCKET)
-        self.levels = Levels(typical.sparkSession, location, _RUN_SCHEMA, "shard", buckets)
+        self.levels = Levels(typical.sparkSession, location, _SHARD_SCHEMA, "shard", buckets)
         if not self.levels.settings:
             # About a quarter of the entries of an ordinary shard.
             crowd = max(2, shard_bytes / 64 / growth)
@@ -93,13 +95,12 @@ class SuffixIndex:
         """
         if self.levels.has_batch(name):
             raise ValueError(f"Batch {name} is already indexed")
-        self.levels.compact(lambda runs: _merge_shards(runs, self._arrays), fanout=2)
-        crowded = np.array(self.levels.settings["crowded"], np.int64).view(np.uint64)
-        rows = self.levels.in_buckets(_pieces(texts(batch), self._arrays, crowded, self.shards))
-        for run in self.levels.runs():
-            rows = rows.unionByName(run.drop("repeats"), allowMissingColumns=True)
-        run = self.levels.add(name, _scan_shards(rows, self._arrays))
-        return staged(run.select(F.inline("repeats")), "repeats")
+        arrays, levels = self._arrays, self.levels
+        levels.compact(lambda older, newer: _merge(older, newer, arrays))
+        crowded = np.array(levels.settings["crowded"], np.int64).view(np.uint64)
+        pieces = levels.in_buckets(_pieces(texts(batch), arrays, crowded, self.shards))
+        with levels.adding(name, _sort(pieces, arrays)) as run:
+            return staged(_scan(run, levels.runs(), arrays).select(F.inline("repeats")), "repeats")
 
 
 def _crowded_prefixes(docs: DataFrame, arrays: SuffixArrays, crowd: float) -> list[int]:
@@ -107,7 +108,8 @@ def _crowded_prefixes(docs: DataFrame, arrays: SuffixArrays, crowd: float) -> li
 
     def list_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            entries, _ = arrays.merge_scan(arrays.sample(batch["doc_id"].to_numpy(), batch["text"]), [])
+            sampled = arrays.sample(batch["doc_id"].to_numpy(), batch["text"])
+            entries, _ = arrays.merge_scan(sampled)
             yield pa.record_batch({"prefix": arrays.prefix_hashes(entries).view(np.int64)})
 
     one_in = math.ceil(crowd / _SIGHTINGS)
@@ -130,7 +132,7 @@ def _pieces(docs: DataFrame, arrays: SuffixArrays, crowded: np.ndarray, shards:
             alike = alike[arrays.suffix_order(entries.take(alike))]
             is_spent = np.zeros(len(order), bool)
             is_spent[alike], repeats = arrays.repeats(entries.take(alike))
-            yield _shard_row(hash(tuple(doc_ids.tolist())) % shards, "entries", None, repeats)
+            yield _shard_row(hash(tuple(doc_ids.tolist())) % shards, repeats=repeats)
 
             order = order[~is_spent[order]]
             shard = ((keys[order] >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
@@ -138,50 +140,78 @@ def _pieces(docs: DataFrame, arrays: SuffixArrays, crowded: np.ndarray, shards:
             cuts = np.append(firsts, len(order)) * arrays.entry.itemsize
             pieces = binary_array(entries.take(order).view(np.uint8), cuts)
             columns = [shard[firsts].view(np.int64), pieces, pa.nulls(len(firsts), _repeat_list())]
-            yield pa.record_batch(columns, ["shard", "entries", "repeats"])
+            yield pa.record_batch(columns, ["shard", "suffixes", "repeats"])
 
     # In a fixed order, a retried task settles the same repeats and sends the same rows.
-    return docs.sortWithinPartitions("doc_id").mapInArrow(split, _PIECE_SCHEMA)
+    return docs.sortWithinPartitions("doc_id").mapInArrow(split, _SHARD_SCHEMA)
 
 
-def _scan_shards(rows: DataFrame, arrays: SuffixArrays) -> DataFrame:
-    """Per shard: sort the new entries, merge-scan them against the levels, and pack what is new."""
+def _sort(pieces: DataFrame, arrays: SuffixArrays) -> DataFrame:
+    """A batch's suffix array, shard by shard, with the repeats among its own texts."""
 
-    def scan(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, levels, new, limit = key[0].as_py(), [], [], _MAX_UNSCANNED_ENTRIES
+    def sort_shard(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        shard, held, limit = key[0].as_py(), [], _MAX_UNSCANNED_ENTRIES
         for batch in batches:
-            if "suffixes" in batch.column_names:
-                levels += map(arrays.unpack, batch["suffixes"].drop_null().to_pylist())
-            new.append(buffers(batch["entries"])[0].view(arrays.entry))
-            settled = batch.filter(batch["repeats"].is_valid()).select(["shard", "entries", "repeats"])
-            yield settled.rename_columns(["shard", "suffixes", "repeats"])
-            if sum(map(len, new)) > limit:
+            yield batch.filter(batch["repeats"].is_valid())
+            held.append(buffers(batch["suffixes"])[0].view(arrays.entry))
+            if sum(map(len, held)) > limit:
                 # A string that most texts hold floods its shard; thin it out as it arrives.
-                remaining, repeats = arrays.merge_scan(arrays.joined(new), [])
-                new, limit = [remaining], max(limit, 2 * len(remaining))
-                yield _shard_row(shard, "suffixes", None, repeats)
-        suffix_array, repeats = arrays.merge_scan(arrays.joined(new), levels)
-        yield _shard_row(shard, "suffixes", arrays.pack(suffix_array), repeats)
+                remaining, repeats = arrays.merge_scan(arrays.joined(held))
+                held, limit = [remaining], max(limit, 2 * len(remaining))
+                yield _shard_row(shard, repeats=repeats)
+        suffix_array, repeats = arrays.merge_scan(arrays.joined(held))
+        yield _shard_row(shard, arrays.pack(suffix_array), repeats)
 
-    return rows.groupBy("shard").applyInArrow(scan, _RUN_SCHEMA)
+    return pieces.groupBy("shard").applyInArrow(sort_shard, _SHARD_SCHEMA)
 
 
-def _merge_shards(runs: DataFrame, arrays: SuffixArrays) -> DataFrame:
-    def merge(shard: pa.Table) -> pa.Table:
-        merged = arrays.merge(list(map(arrays.unpack, shard["suffixes"].drop_null().to_pylist())))
-        number, no_repeats = shard["shard"][0].as_py(), np.empty(0, REPEAT)
-        return pa.table(_shard_row(number, "suffixes", arrays.pack(merged), no_repeats))
+def _scan(run: DataFrame, levels: list[DataFrame], arrays: SuffixArrays) -> DataFrame:
+    """The `repeats` within a new run, and those that a merge-scan against the levels finds."""
 
-    return runs.drop("repeats").groupBy("shard").applyInArrow(merge, _RUN_SCHEMA)
+    def scan_shard(shard: int, new: np.ndarray, *older: np.ndarray) -> pa.RecordBatch:
+        return _shard_row(shard, repeats=arrays.merge_scan(new, older)[1])
+
+    found = [run, _side_by_side([run, *levels], "left", arrays, scan_shard)] if levels else [run]
+    return union_all(rows.select("repeats") for rows in found)
+
+
+def _merge(older: DataFrame, newer: DataFrame, arrays: SuffixArrays) -> DataFrame:
+    """One run out of two, without the entries that only repeat others."""
+
+    def merge_shard(shard: int, *both: np.ndarray) -> pa.RecordBatch:
+        return _shard_row(shard, arrays.pack(arrays.merge_scan(arrays.joined(both))[0]))
+
+    return _side_by_side([older, newer], "full", arrays, merge_shard)
+
+
+def _side_by_side(
+    runs: list[DataFrame], how: str, arrays: SuffixArrays, work: Callable[..., pa.RecordBatch]
+) -> DataFrame:
+    """Call `work` with each shard's number and its array in every run that has one."""
+
+    def each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, *packed in zip(*batch.columns):
+                present = (arrays.unpack(one.as_buffer()) for one in packed if one.is_valid)
+                yield work(shard.as_py(), *present)
+
+    columns = (run.selectExpr("shard", f"suffixes run_{at}").dropna() for at, run in enumerate(runs))
+    joined = reduce(lambda left, right: left.join(right, "shard", how), columns)
+    return joined.mapInArrow(each_shard, _SHARD_SCHEMA)
 
 
 def _repeat_list() -> pa.DataType:
     return pa.list_(pa.struct([(name, pa.from_numpy_dtype(REPEAT[name])) for name in REPEAT.names]))
 
 
-def _shard_row(shard: int, name: str, content: bytes | None, repeats: np.ndarray) -> pa.RecordBatch:
-    listed = pa.ListArray.from_arrays([0, len(repeats)], pa.array(repeats, _repeat_list().value_type))
-    return pa.record_batch({"shard": [shard], name: pa.array([content], pa.binary()), "repeats": listed})
+def _shard_row(
+    shard: int, suffixes: bytes | None = None, repeats: np.ndarray = np.empty(0, REPEAT)
+) -> pa.RecordBatch:
+    found = pa.array(repeats, _repeat_list().value_type)
+    columns = [[shard], pa.array([suffixes], pa.binary()), pa.ListArray.from_arrays([0, len(found)], found)]
+    return pa.record_batch(columns, ["shard", "suffixes", "repeats"])
 
 
 def _cut_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
