@@ -9,6 +9,12 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 
+# Signs beyond ASCII: the first UTF-8 byte of those in Latin-1, and the ranges of general, CJK and
+# full-width punctuation.
+_LATIN_SIGN_LEAD = 0xC2
+_WIDE_SIGNS = ((0x2000, 0x2BFF), (0x3000, 0x303F), (0xFE00, 0xFF0F), (0xFF1A, 0xFF20))
+_LAST_IDEOGRAPH = 0x9FFF
+
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -90,11 +96,13 @@ def plain_words(texts: pa.Array) -> Words:
     """Runs of letters and digits in lower case. Each ideograph or kana is a word of its own."""
     data, offsets = buffers(pc.utf8_lower(texts))
     inside = (data >= 0x80) | ((data >= 0x61) & (data <= 0x7A)) | ((data >= 0x30) & (data <= 0x39))
-    wide = np.flatnonzero((data >= 0xE2) & (data <= 0xE9))
-    # In UTF-8, C2 leads Latin-1 signs, E2 general punctuation and symbols, E3 80 CJK punctuation.
-    wide_signs = wide[(data[wide] == 0xE2) | ((data[wide] == 0xE3) & (data[wide + 1] == 0x80))]
-    inside[np.flatnonzero(data == 0xC2)[:, None] + np.arange(2)] = False
-    inside[wide_signs[:, None] + np.arange(3)] = False
+    wide = np.flatnonzero((data >= 0xE2) & (data <= 0xEF))
+    points = (data[wide] & 0x0F).astype(int) << 12 | (data[wide + 1] & 0x3F).astype(int) << 6
+    points |= data[wide + 2] & 0x3F
+    inside[np.flatnonzero(data == _LATIN_SIGN_LEAD)[:, None] + np.arange(2)] = False
+    for first, last in _WIDE_SIGNS:
+        inside[wide[(points >= first) & (points <= last)][:, None] + np.arange(3)] = False
+    wide = wide[points <= _LAST_IDEOGRAPH]
     return _words(data, offsets, inside, np.concatenate([offsets, wide, wide + 3]))
 
 
