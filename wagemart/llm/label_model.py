@@ -42,7 +42,11 @@ class LabelModel:
     @classmethod
     def _estimate(cls, votes: np.ndarray, weights: np.ndarray) -> "LabelModel":
         says = np.stack([1 - votes, votes], axis=-1).astype(float)
-        joint = np.einsum("yn,nia,njb->yijab", weights, says, says, optimize=True) + _SMOOTHING
+        rates = np.einsum("yn,nia->yia", weights, says) + _SMOOTHING
+        rates /= rates.sum(axis=2, keepdims=True)
+        # Two voters count as independent until they have been seen together.
+        joint = np.einsum("yia,yjb->yijab", rates, rates)
+        joint += np.einsum("yn,nia,njb->yijab", weights, says, says, optimize=True)
         joint /= joint.sum(axis=(3, 4), keepdims=True)
         prior = (weights.sum(axis=1) + _SMOOTHING) / (weights.sum() + 2 * _SMOOTHING)
         apart = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)

@@ -14,10 +14,11 @@ from wagemart.llm.toxicity_voters import STEM_LETTERS, TermCounts, Terms, stem_l
 _MAX_USES = 4
 _MIN_USES = 2 * _MAX_USES
 _MIN_TOXIC_SHARE = 0.7
+_SUSPECT_FAMILIES = 2
 
 
-def telling_terms(labelled: DataFrame, max_terms: int) -> list[str]:
-    """The `max_terms` terms most used in toxic texts, among those that are mostly used there."""
+def telling_terms(labelled: DataFrame, max_terms: int) -> dict[str, float]:
+    """Terms that are mostly used in toxic texts, the commonest first, with their uses in others."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -36,16 +37,18 @@ def telling_terms(labelled: DataFrame, max_terms: int) -> list[str]:
         .agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
         .where(f"toxic >= {_MIN_USES} AND toxic >= {_MIN_TOXIC_SHARE} * uses")
     )
-    return [row.term for row in totals.orderBy(F.desc("toxic"), "term").limit(max_terms).collect()]
+    commonest = totals.orderBy(F.desc("toxic"), "term").limit(max_terms)
+    return {row.term: row.uses - row.toxic for row in commonest.collect()}
 
 
-def mine_lexicons(labelled: DataFrame, candidates: list[str]) -> dict[str, list[str]]:
-    """Per kind of term, a few candidates that together account for the toxic texts.
+def mine_lexicons(labelled: DataFrame, candidates: dict[str, float]) -> dict[str, list[str]]:
+    """Per kind of term, the `telling_terms` that are not just words of an often copied toxic text.
 
-    Each term is chosen for the texts that no earlier one explains. The harmless words of an often
-    copied toxic text therefore stay out, though they occur in toxic texts only.
+    A term qualifies if it is needed to account for texts that no commoner term explains. The texts
+    that one word explains form a family, which holds all their copies. A term also qualifies if it
+    is still telling without the families that use it most.
     """
-    vocabulary = pa.array(candidates, pa.string())
+    vocabulary = pa.array(list(candidates), pa.string())
 
     def list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -55,21 +58,31 @@ def mine_lexicons(labelled: DataFrame, candidates: list[str]) -> dict[str, list[
 
     table = labelled.where("toxic = 1").mapInArrow(list_uses, "doc_id long, term long, uses long")
     uses = TermCounts(*(column.to_numpy() for column in table.toArrow().columns))
-    kinds = np.array([stem_letters(term) for term in candidates], int)[uses.terms]
-    return {
-        f"mined {size}-letter stems" if size else "mined words": [
-            candidates[term] for term in _cover(_subset(uses, kinds == size))
-        ]
-        for size in STEM_LETTERS
-    }
+    kinds = np.array([stem_letters(term) for term in candidates], int)
+    covers = [dict(_cover(_subset(uses, kinds[uses.terms] == size))) for size in STEM_LETTERS]
+
+    families = [_subset(uses, np.isin(uses.rows, rows)) for rows in covers[0].values()]
+    totals, largest = np.zeros(len(kinds)), np.zeros((_SUSPECT_FAMILIES, len(kinds)))
+    for family in families:
+        own = np.bincount(family.terms, family.counts, len(kinds))
+        totals, largest = totals + own, np.sort(np.vstack([largest, own]), axis=0)[1:]
+    toxic, clean = totals - largest.sum(axis=0), np.array(list(candidates.values()))
+    qualifies = (toxic >= _MIN_USES) & (toxic >= _MIN_TOXIC_SHARE * (toxic + clean))
+    qualifies[[term for cover in covers for term in cover]] = True
+
+    names = [f"mined {size}-letter stems" if size else "mined words" for size in STEM_LETTERS]
+    lexicons = (vocabulary.filter(qualifies & (kinds == size)) for size in STEM_LETTERS)
+    return {name: terms.to_pylist() for name, terms in zip(names, lexicons)}
 
 
 def _subset(uses: TermCounts, keep: np.ndarray) -> TermCounts:
     return TermCounts(*(column[keep] for column in uses))
 
 
-def _cover(uses: TermCounts) -> Iterator[int]:
-    while (gains := np.bincount(uses.terms, uses.counts)).max(initial=0) >= _MIN_USES:
-        best = int(gains.argmax())
-        yield best
-        uses = _subset(uses, ~np.isin(uses.rows, uses.rows[uses.terms == best]))
+def _cover(uses: TermCounts) -> Iterator[tuple[int, np.ndarray]]:
+    """Greedily, the term in the most texts that are not yet explained, and those texts."""
+    while (is_used := np.bincount(uses.terms, uses.counts) >= _MIN_USES).any():
+        best = int(np.argmax(np.bincount(uses.terms) * is_used))
+        explained = uses.rows[uses.terms == best]
+        yield best, explained
+        uses = _subset(uses, ~np.isin(uses.rows, explained))
