@@ -18,7 +18,8 @@ CLASHING_NAMES = (
 
 def prose(seed: int, n_words: int) -> str:
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("aeinrstlmé", k=draw.randint(2, 7))) for _ in range(n_words))
+    letters = (draw.choices("aeinrstlmé", k=draw.randint(2, 7)) for _ in range(n_words))
+    return " ".join(map("".join, letters))
 
 
 def words(text: str | None) -> list[str]:

@@ -67,7 +67,8 @@ def test_recall_on_edited_items_against_brute_force():
 
 def test_finds_items_whatever_their_case_spacing_and_block(spark):
     long, short, wide = prose(1, 300), "What is é?", "天地玄黄宇宙洪荒"
-    items = [(1, long), (1, long), (2, short), (None, wide), (4, None), (5, "..."), (6, prose(900, 70))]
+    items = [(1, long), (1, long), (2, short), (None, wide), (4, None), (5, "...")]
+    items.append((6, prose(900, 70)))
     halves = long.split()[:150], long.split()[150:]
     rows = [
         (1, f"{prose(2, 20)} “{long.upper().replace(' ', ',  ')}”"),

@@ -30,14 +30,16 @@ def test_job_equals_its_statement(spark, sample_folder, job):
 
 def test_toxicity_is_right_on_held_out_labels(spark, sample_folder):
     labels = read_table(spark, sample_folder, "labels")
-    rows = jobs.toxicity_scores(spark, sample_folder).where("held_out").join(labels, "doc_id").collect()
+    held_out = jobs.toxicity_scores(spark, sample_folder).where("held_out")
+    rows = held_out.join(labels, "doc_id").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.8
     assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.02
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, sample_folder):
     labels = read_table(spark, sample_folder, "labels")
-    rows = jobs.quality_verdicts(spark, sample_folder).where("NOT base_failed").join(labels, "doc_id")
+    verdicts = jobs.quality_verdicts(spark, sample_folder)
+    rows = verdicts.where("NOT base_failed").join(labels, "doc_id")
     assert np.mean([row.kept == row.quality for row in rows.collect()]) >= 0.98
 
 

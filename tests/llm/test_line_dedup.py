@@ -29,10 +29,11 @@ def brute_force(texts):
 
 def test_drops_what_brute_force_drops(spark):
     draw = random.Random(1)
-    edge_cases = [FOOTER, f"\t{FOOTER.upper()} \r", "", "é" * 19, "é" * 20, "É" * 20, "\xa0" + FOOTER]
+    edge_cases = [FOOTER, f"\t{FOOTER.upper()} \r", "\xa0" + FOOTER]
+    edge_cases += ["", "é" * 19, "é" * 20, "É" * 20]
     stock = edge_cases * 3 + [prose(seed, 6) for seed in range(120)]
     rows = [(at, "\n".join(draw.choices(stock, k=draw.randint(1, 6)))) for at in range(100)]
-    rows += [(200, "twice in each of two documents\n" * 2), (201, "twice in each of two documents\n" * 2)]
+    rows += [(doc_id, "twice in each of two documents\n" * 2) for doc_id in (200, 201)]
     rows += ODD_ROWS
 
     result = dedup_lines(frame(spark, rows), batches=5).drop("original")

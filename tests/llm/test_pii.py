@@ -26,7 +26,7 @@ STORIES = {
     100: "Mary Quill wrote to John Quill and Dr. Oake. Later Ms. Quill left, and Mary met Oake.",
     101: "Иван Петров и Анна Петрова, Νίκος Παππάς",
     102: "202-555-0143 or ANN.LEE7@MAIL3.EXAMPLE.COM!! or 4111111111111111",
-    103: "Version 1.2.3.4.5 of 2024-01-15 cost 3.1415926535897932; the secret: patience. Quill pens.",
+    103: "Version 1.2.3.4.5 of 2024-01-15 cost 3.1415926535897932; the secret: patience. Quill.",
 }
 
 
@@ -85,7 +85,8 @@ def test_other_texts_are_unchanged(rewritten):
 
 def test_surrogates_stay_distinct_when_their_format_runs_out(spark):
     values = [f"{number:02}" for number in range(60)]
-    entities = spark.createDataFrame([("phone", value) for value in values], "kind string, value string")
+    phones = [("phone", value) for value in values]
+    entities = spark.createDataFrame(phones, "kind string, value string")
     result = assign_surrogates(entities, "test key").collect()
     assert sorted(row.value for row in result) == values
     assert len({row.surrogate for row in result} - set(values)) == len(values)

@@ -12,11 +12,13 @@ def base_figures(text):
     repeated = {at + step for at, one in enumerate(windows) if seen[one] > 1 for step in range(8)}
     failed = len(parts) < 20 or 100 * len(repeated) > 30 * len(parts)
     symbols = len(re.findall("[#*$%&|<>]", text))
-    return len(parts), len("".join(parts)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    dup_lines = len(lines) - len(set(lines))
+    return len(parts), len("".join(parts)), symbols, dup_lines, len(repeated), failed
 
 
 def test_base_figures_equal_brute_force(spark):
-    rows = overlapping_rows(3, 80, 25) + [(-9, "a " * 8), (-8, "a " * 9), (-7, "#<|\n\n#<|")] + ODD_ROWS
+    rows = overlapping_rows(3, 80, 25) + ODD_ROWS
+    rows += [(-9, "a " * 8), (-8, "a " * 9), (-7, "#<|\n\n#<|")]
     result = apply_quality_rules(frame(spark, rows)).collect()
     assert Counter(row[:7] for row in result) == Counter(
         (doc_id, *base_figures(text or "")) for doc_id, text in rows
@@ -32,7 +34,8 @@ def test_failing_lines_go_and_a_text_that_loses_too_much_is_rejected(spark):
         "punctuation": "buy!!! now### cheap$$$.",
     }
     rows = [(at, f"{line}\n{body}") for at, line in enumerate(noise.values())]
-    rows += [(3, f"a fragment\n{body}"), (4, body), (5, f"{prose(3, 99).replace(' ', ' | ')}\n{body}")]
+    long_menu = prose(3, 99).replace(" ", " | ")
+    rows += [(3, f"a fragment\n{body}"), (4, body), (5, f"{long_menu}\n{body}")]
 
     result = sorted(apply_quality_rules(frame(spark, rows)).collect())
     assert [row.text for row in result] == [body] * 6

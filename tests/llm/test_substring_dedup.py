@@ -3,7 +3,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_ROWS, by_id, frame, overlapping_rows, repeated_places, runs_of, words
+from tests.llm.corpus import (
+    ODD_ROWS,
+    by_id,
+    frame,
+    overlapping_rows,
+    repeated_places,
+    runs_of,
+    words,
+)
 from wagemart.llm.arrays import mix
 from wagemart.llm.recompression import window_symbols
 from wagemart.llm.substring_dedup import remove_repeated_passages

@@ -56,7 +56,8 @@ def test_cache_gains_only_distinct_misses_and_is_kept_per_tokenizer(spark, tmp_p
     assert count(["one two three"]) == ([3], 3)
 
     model = str(TOKENIZER_DIR / "piece_bpe_32k.model")
-    pieces = [len(ids) for ids in SentencePieceProcessor(model_file=model).encode(["one two", "文🙂"])]
+    encode = SentencePieceProcessor(model_file=model).encode
+    pieces = [len(ids) for ids in encode(["one two", "文🙂"])]
     assert count(["one two", "文🙂"], model) == (pieces, 5)
 
 

@@ -19,8 +19,9 @@ def labels(spark, rows):
 def test_label_model_recovers_accuracies_and_correlations_without_labels():
     draw = np.random.default_rng(0)
     truth = draw.random(20_000) < 0.2
-    recall, false_alarms = np.array([0.8, 0.7, 0.75, 0.6, 0.5]), np.array([0.02, 0.03, 0.02, 0.01, 0.2])
-    votes = (draw.random((len(truth), 5)) < np.where(truth[:, None], recall, false_alarms)).astype(int)
+    recall, false_alarms = [0.8, 0.7, 0.75, 0.6, 0.5], [0.02, 0.03, 0.02, 0.01, 0.2]
+    chances = np.where(truth[:, None], recall, false_alarms)
+    votes = (draw.random(chances.shape) < chances).astype(int)
     votes = np.hstack([votes, votes[:, 4:]])
 
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
@@ -54,7 +55,8 @@ def test_learns_unknown_abuse_and_not_the_words_of_a_copied_text(spark):
 
 def test_hand_written_voters_decide_without_labels(spark):
     # Insults made up for the test.
-    rows = [(at, prose(at, 40) + " you stupid idiot, worthless scum" * (at < 10)) for at in range(80)]
+    insults = " you stupid idiot, worthless scum"
+    rows = [(at, prose(at, 40) + insults * (at < 10)) for at in range(80)]
     docs = frame(spark, rows)
     result = score_toxicity(docs, train_toxicity_model(docs, labels(spark, []))).collect()
     assert sorted(row.doc_id for row in result if row.predicted) == list(range(10))

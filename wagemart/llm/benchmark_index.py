@@ -136,7 +136,7 @@ class BenchmarkIndex:
     def _shingles(
         self, hashes: np.ndarray, items: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each shingle of the word ranges: its range, its first word, and a key with the item."""
+        """For each shingle of the word ranges: its range, first word, and key with the item."""
         sizes = self._shingle_size(items)
         owner, step = expand(np.maximum(ends - starts - sizes + 1, 0))
         firsts, last = starts[owner] + step, sizes[owner] - 1

@@ -32,17 +32,18 @@ def find_leaks(
 ) -> DataFrame:
     """`doc_id`, `item_id`, `similarity` and `start_word` of each item's best match in a document.
 
-    `benchmark` has `item_id` and `text`. Case, punctuation and spacing are ignored. A shingle weighs
-    as much as its words are long, and the similarity is the share of the weight of an item's
-    distinct shingles that one window of the item's length holds. An unchanged item is always
-    found; an edited one if a window's fingerprint stays within `radius` bits of the item's.
+    `benchmark` has `item_id` and `text`. Case, punctuation and spacing are ignored. A shingle
+    weighs as much as its words are long, and the similarity is the share of the weight of an item's
+    distinct shingles that one window of the item's length holds. An unchanged item is always found;
+    an edited one if a window's fingerprint stays within `radius` bits of the item's.
 
     An item shorter than a shingle must occur whole. Items and texts without words match nothing,
     and an item without an id is reported with a null one. Of equally good matches the first counts.
     Null and repeated document ids are treated as in `one_per_id`.
     """
     docs = texts(one_per_id(docs))
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
+    item_id = F.col("item_id").cast("long")
+    items = benchmark.select(item_id, text_or_empty().alias("text")).distinct()
     blocks = max(1, math.ceil(total_bytes(items, per_row=8) / block_bytes))
     block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
 
@@ -61,7 +62,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     """Per document: `doc_id`, `contaminated`, `n_items` found and their best `similarity`, or 0."""
     found = find_leaks(docs, benchmark, **options).groupBy("doc_id")
     leaks = found.agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"))
-    flagged = texts(docs).select("doc_id").dropna().distinct().join(leaks, "doc_id", "left").fillna(0)
+    ids = texts(docs).select("doc_id").dropna().distinct()
+    flagged = ids.join(leaks, "doc_id", "left").fillna(0)
     return flagged.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "similarity")
 
 

@@ -78,7 +78,8 @@ def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses of the lines that three or more documents share."""
     cleaned = dedup_lines(read_table(spark, folder, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ _SMOOTHING = 0.25
 
 @dataclass(frozen=True)
 class LabelModel:
-    """`joint[y, i, j, a, b]` is the chance in class `y` that voter `i` says `a` and `j` says `b`."""
+    """`joint[y, i, j, a, b]`: the chance in class `y` that voter `i` says `a` and `j` says `b`."""
 
     prior: np.ndarray
     joint: np.ndarray

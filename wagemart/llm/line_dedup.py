@@ -3,7 +3,8 @@
 A line's key is the line stripped of ASCII white space, with A-Z in lower case. The index holds
 levelled sorted runs of key hashes, each with its number of documents and its keeper, the largest
 id. A batch is tallied map-side, shuffled once into the index's buckets and merge-anti-joined with
-every run, so a line that is already known to be common is not stored again. Runs are never shuffled.
+every run, so a line that is already known to be common is not stored again. Runs are never
+shuffled.
 """
 
 from functools import reduce
@@ -38,7 +39,8 @@ def hashed_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     def hashed(line: Column, line_no: Column) -> Column:
         key = F.btrim(line, F.lit(SPACES))
         digest = F.unhex(F.substring(F.sha2(lower_ascii(key), 256), 1, 32))
-        return F.struct(F.when(F.length(key) >= min_chars, digest).alias("hash"), line_no.alias("no"))
+        line_hash = F.when(F.length(key) >= min_chars, digest)
+        return F.struct(line_hash.alias("hash"), line_no.alias("no"))
 
     def flagged(lines: Column) -> Column:
         return F.transform(
@@ -89,7 +91,7 @@ class LineIndex:
             self.levels.compact(lambda older, newer: _add_up(older, newer, "full"))
 
     def common_among(self, hashes: DataFrame) -> DataFrame:
-        """The rows whose distinct `line_hash` at least `min_docs` documents hold, with its `keeper`."""
+        """Of rows with distinct `line_hash`, those of common lines, with their `keeper`."""
         unseen = {"n_docs": F.lit(0), "keeper": F.lit(None).cast("long")}
         tally = self.levels.in_buckets(hashes).withColumns(unseen)
         return reduce(_add_up, self.levels.runs(), tally).where(self._is_common).drop("n_docs")

@@ -1,8 +1,8 @@
-"""Replace personal data and secrets by keyed surrogates of the same kind, with Spark functions only.
+"""Replace personal data and secrets by keyed surrogates of their kind, with Spark functions only.
 
 One entity gets one surrogate in the whole corpus, however a mention is written. Different entities
-get different ones, and no made-up value is a real one of the corpus. Given names swap with others of
-their gender and script.
+get different ones, and no made-up value is a real one of the corpus. Given names swap with others
+of their gender and script.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +24,8 @@ def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
 
     With one `key`, an entity keeps its surrogate from corpus to corpus, unless it collides in one.
     Without a key, a digest of all entities serves: that repeats for the same corpus, and is as hard
-    to guess as those entities are. Query plans show the key and scratch tables hold the entities, so
-    guard logs and `spark.checkpoint.dir` like the corpus itself.
+    to guess as those entities are. Query plans show the key and scratch tables hold the entities,
+    so guard logs and `spark.checkpoint.dir` like the corpus itself.
 
     A text without mentions is unchanged, and a null one becomes empty. Null and repeated ids are
     treated as in `one_per_id`.

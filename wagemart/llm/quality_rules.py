@@ -59,7 +59,8 @@ class QualityRules:
             is_menu = (separators >= enough) | stripped.rlike(f"^{_any_of(NAVIGATION_LABELS)}$")
             is_short = n_words <= self.max_boilerplate_words
             is_noisy = F.regexp_count(line, F.lit(_NOISE)) > self.max_noisy_word_share * n_words
-            is_fragment = (n_words < self.min_unfinished_words) & ~stripped.rlike(f"{_SENTENCE_END}$")
+            is_finished = stripped.rlike(f"{_SENTENCE_END}$")
+            is_fragment = (n_words < self.min_unfinished_words) & ~is_finished
             return (
                 F.when(n_words == 0, None)
                 .when(is_menu, "navigation")
@@ -77,13 +78,13 @@ def _any_of(phrases: tuple[str, ...]) -> str:
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Measure and clean every row, whatever its id.
 
-    Measured on the whole input text: `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with
-    a word that equal an earlier one) and `n_repeat_words` (words in windows that occur twice).
+    Measured on the whole input text: `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines
+    with a word that equal an earlier one) and `n_repeat_words` (words in windows that occur twice).
     `base_failed` marks too few words or too many repeated ones; null and empty texts fail so.
 
-    `text` is what remains without the lines that break a rule, `broken_rules` names those rules, and
-    `lost_share` is those lines' share of the characters. A row is `kept` unless it is `base_failed`
-    or loses more than the rules allow.
+    `text` is what remains without the lines that break a rule, `broken_rules` names those rules,
+    and `lost_share` is those lines' share of the characters. A row is `kept` unless it is
+    `base_failed` or loses more than the rules allow.
     """
     judged = F.transform(
         F.split("text", "\n"),

@@ -42,7 +42,8 @@ def name_runs(symbols: Symbols) -> tuple[Symbols, np.ndarray]:
     names, new = symbols.names[firsts], np.flatnonzero(counts > 1)
     names[new] = hash_pair(~names[new], counts[new])
     lo, hi = symbols.with_neighbours()
-    return Symbols(names, symbols.lengths[firsts] * counts, lo[firsts], hi[firsts + counts - 1]), new
+    lengths = symbols.lengths[firsts] * counts
+    return Symbols(names, lengths, lo[firsts], hi[firsts + counts - 1]), new
 
 
 def name_pairs(symbols: Symbols, round_number: int) -> tuple[Symbols, np.ndarray]:
@@ -85,7 +86,7 @@ def window_symbols(words: np.ndarray, window: int) -> np.ndarray:
 
 
 class _RangeMaxima:
-    """The greatest value offered for each place. A range is noted as two of a power-of-two length."""
+    """The greatest value offered for each place. A range counts as two of a power-of-two size."""
 
     def __init__(self, size: int, longest: int):
         self._table = np.zeros((longest.bit_length(), size), np.uint64)

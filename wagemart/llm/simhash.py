@@ -151,7 +151,8 @@ def _meet_halfway(points: DataFrame, radius: int) -> DataFrame:
     )
     patterns = SaltedGroups(reached, ["pattern"], "point")
     meetings = patterns.summarise(other=F.expr("min(point) FILTER (WHERE nearer)"), n=F.count("*"))
-    return patterns.join_back(meetings.where("n > 1 AND other IS NOT NULL")).select("point", "other")
+    shared = meetings.where("n > 1 AND other IS NOT NULL")
+    return patterns.join_back(shared).select("point", "other")
 
 
 def _long_array(bit_patterns: list[int]) -> Column:

@@ -2,13 +2,13 @@
 
 Recompression gives every window of words a high-level symbol that depends on its words alone.
 Consecutive windows with one symbol form a segment, and only segments are shuffled, about one per
-twenty words. Three rounds of grouping then narrow down the repeats:
+twenty words. Three groupings then narrow down the repeats:
 
 1. Symbols that two documents share reveal the segments that may hold a repeated window.
 2. A segment that an earlier document has in full is removed in full.
 3. Where different segments share a symbol, at the edges of repeats, their windows are compared.
 
-Rounds 2 and 3 compare 128-bit fingerprints. No round forms pairs or gathers a group in one task.
+The last two compare 128-bit fingerprints. None forms pairs or gathers a group in one task.
 """
 
 from collections.abc import Iterator
@@ -45,7 +45,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """`doc_id`, `start` and `end` of word ranges, which may overlap, that cover just the repeats."""
+    """`doc_id`, `start` and `end` of word ranges that cover just the repeats. They may overlap."""
     segments = staged(_segments(docs, window), "segments")
     differs = F.expr("min(print_a) != max(print_a) OR min(print_b) != max(print_b)")
     suspects = staged(_shared(segments, ["symbol"], differs=differs).drop("first_doc"), "suspects")
@@ -125,13 +125,13 @@ def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = Spans.merged(batch["spans"], words.bounds)
         next_word = np.append(words.starts, len(words.data))[spans.ends]
         ends = np.minimum(next_word, words.offsets[spans.rows + 1])
-        text = Spans(spans.rows, words.starts[spans.starts], ends, words.offsets).cut_from(words.data)
+        in_bytes = Spans(spans.rows, words.starts[spans.starts], ends, words.offsets)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_words": np.diff(words.bounds),
                 "n_removed": spans.sizes(),
                 "spans": spans.as_lists(),
-                "text": text.view(pa.string()),
+                "text": in_bytes.cut_from(words.data).view(pa.string()),
             }
         )

@@ -18,7 +18,7 @@ _COUNT_SCHEMA = "digest binary, n_tokens long"
 
 
 class TokenCountCache:
-    """An append-only Parquet table of counts by content digest, partitioned by tokenizer version."""
+    """An append-only Parquet table of counts by content digest, in a partition per tokenizer."""
 
     def __init__(self, spark: SparkSession, location: str, tokenizer_version: str):
         self._spark = spark

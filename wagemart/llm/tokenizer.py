@@ -83,7 +83,7 @@ def _text_by_text(encode: Callable[[str], list[int]]) -> Callable[[pa.Array], En
 
 
 def _encodes_words_apart(config: dict) -> bool:
-    """Whether this is plain byte-level BPE, where no token runs from a word into the space after."""
+    """Whether this is plain byte-level BPE, where no token joins a word and the space after it."""
     splitter, model = config.get("pre_tokenizer") or {}, config["model"]
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     return (

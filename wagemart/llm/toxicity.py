@@ -51,7 +51,9 @@ class ToxicityModel:
         return F.arrow_udf(score_texts, DoubleType())(text_or_empty(text))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """`doc_id`, `score` and `predicted` (0 or 1) for every row, whatever its id."""
     scored = texts(docs).select("doc_id", model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -22,7 +22,9 @@ SEED_LEXICONS = {
         "degenerate despicable disgusting filth garbage pathetic repulsive scum scumbag subhuman "
         "trash vermin vile worthless"
     ).split(),
-    "profanity": "asshole bastard bitch bullshit crap dickhead fuck* piss prick shit* wanker".split(),
+    "profanity": (
+        "asshole bastard bitch bullshit crap dickhead fuck* piss prick shit* wanker"
+    ).split(),
 }
 
 # RE2 patterns for hostile phrasing.
