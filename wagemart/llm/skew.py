@@ -1,8 +1,8 @@
 """Tell every row something about its group, even if one group holds most of the rows.
 
-Rows are dealt over as many salts as there are shuffle partitions. `summarise` aggregates map-side
-and notes which salts a key has; `join_back` repeats the key's summary for just those. A rare key is
-thus not repeated, a hot one is spread over all tasks, and nothing is broadcast.
+Rows are dealt over many salts. `summarise` aggregates map-side and notes which salts a key has;
+`join_back` repeats the key's summary for just those. A rare key is thus not repeated, a hot one is
+spread over many tasks, and nothing is broadcast.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Every task sends the salts of a hot key to one place, so their number has a limit.
+_MAX_SALTS = 1024
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -19,8 +22,8 @@ class SaltedGroups:
     """`rows` grouped by `keys`. Rows of one key must differ in `spread_by` to be spread."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str = "doc_id"):
-        salt = F.pmod(F.hash(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
-        self._rows = rows.withColumn("_salt", salt)
+        salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
+        self._rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
         self._keys = list(keys)
 
     def summarise(self, **aggregates: Column) -> DataFrame:
