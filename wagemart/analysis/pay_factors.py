@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wagemart.facts import ADJUSTED_CENTS, Facts
 from wagemart.operators.grouping import ALL
-from wagemart.operators.joins import union_all
+from wagemart.operators.joins import spread_join, union_all
 from wagemart.operators.measuring import Measured, measure
 from wagemart.operators.quantiles import medians
 from wagemart.storage.scratch import spill
@@ -44,7 +44,8 @@ def median_polish(facts: Facts, factors: Mapping[str, str] = FACTORS, sweeps: in
         rows, residual = centred, "log_pay"
         for other, known in effects.items():
             if other != attribute:
-                rows = rows.join(known.join_side.selectExpr(other, f"effect AS of_{other}"), other)
+                effect = known.select(other, f"effect AS of_{other}")
+                rows = spread_join(rows, effect, [other], counted=counts)
                 residual += f" - of_{other}"
         effects[attribute] = fit(rows, [attribute], residual)
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from wagemart.operators.joins import null_safe_join, union_all
+from wagemart.operators.joins import spread_join, union_all
+from wagemart.operators.measuring import checkpoint
 
 
 @dataclass(frozen=True)
@@ -117,11 +118,13 @@ def offending_rows(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFra
                 broken = rule.violation
             case UniqueKey():
                 repeated = tables[table].groupBy(*rule.columns).agg(F.count("*").alias(flag))
-                rows = null_safe_join(rows, repeated.where(f"{flag} > 1"), rule.columns, "left")
+                repeated = checkpoint(repeated.where(f"{flag} > 1"))
+                rows = spread_join(rows, repeated, rule.columns, "left", tables[table])
                 broken = f"{flag} IS NOT NULL"
             case ForeignKey():
-                known = tables[rule.parent].select(F.col(rule.parent_column).alias(flag)).distinct()
-                rows = rows.join(known, F.col(rule.column) == F.col(flag), "left")
+                parents = tables[rule.parent].select(F.col(rule.parent_column).alias(rule.column))
+                known = checkpoint(parents.distinct().withColumn(flag, F.lit(True)))
+                rows = spread_join(rows, known, [rule.column], "left", tables[table])
                 broken = f"`{rule.column}` IS NOT NULL AND {flag} IS NULL"
         verdicts.append(F.when(F.expr(broken), rule.name))
     names = F.array_compact(F.array(*verdicts)).alias("broken_rules")

@@ -8,8 +8,12 @@ shuffle. FP-growth would instead send all baskets that share an item to one task
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemart.operators.joins import union_all
+from wagemart.operators.joins import spread_join, union_all
 from wagemart.operators.measuring import checkpoint
+from wagemart.storage.scratch import spill
+
+# Up to this many frequent items become a filter; more are joined.
+_MAX_LISTED_ITEMS = 1000
 
 
 def start_sets(baskets: DataFrame, items: str) -> DataFrame:
@@ -31,7 +35,8 @@ def extend_sets(sets: DataFrame, item: str) -> DataFrame:
 def frequent_sets(baskets: DataFrame, items: str, weight: str, min_count: int) -> DataFrame:
     """Every set of `items` that baskets with a total `weight` of at least `min_count` contain.
 
-    Returns `members`, a sorted array, and that total as `n`. `baskets` is read once per set size.
+    Returns `members`, a sorted array, and that total as `n`. `baskets` is read once per set size,
+    after the first without the items that are too rare to be in any set.
     """
     proposals = start_sets(baskets.select(items, weight), items)
     members: list[str] = []
@@ -45,4 +50,10 @@ def frequent_sets(baskets: DataFrame, items: str, weight: str, min_count: int) -
         # A larger set needs one frequent subset of this size for each of its items.
         if frequent.rows <= len(members):
             return union_all(levels)
-        proposals = proposals.join(frequent.join_side, members, "left_semi")
+        if len(members) == 1 and frequent.rows <= _MAX_LISTED_ITEMS:
+            common = [row[members[0]] for row in frequent.frame.collect()]
+            pruned = baskets.groupBy(F.filter(items, lambda item: item.isin(common)).alias(items))
+            baskets = spill(pruned.agg(F.sum(weight).alias(weight)), "baskets")
+            proposals = extend_sets(start_sets(baskets, items), members[0])
+        else:
+            proposals = spread_join(proposals, frequent.select(*members), members)

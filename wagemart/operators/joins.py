@@ -3,12 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagemart.operators.measuring import Measured, lookup
+from wagemart.operators.measuring import Measured, checkpoint
 from wagemart.settings import task_row_limit
 
+# Any key beyond these holds under a hundred-thousandth of the rows.
+_MAX_HOT_KEYS = 100_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, repeats kept."""
@@ -30,16 +33,48 @@ def salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], matches:
 
     The table's column `matches` tells how many of `rows` have each key. If the table is too large
     to broadcast, a key with more rows than a task should take is dealt over as many salts as it
-    needs, and only its own table row is repeated.
+    needs, and only its own table row is repeated. A null key matches a null key.
     """
-    keys = list(keys)
     if table.is_small:
-        return rows.join(table.join_side, keys, "left")
+        joined = null_safe_join(rows, table.join_side, keys, "left")
+    else:
+        uses = table.frame.select(*keys, F.col(matches).alias("count"))
+        joined = _join_on_salts(rows, table.frame, keys, uses, "left")
+    return joined.selectExpr(*keys, f"* EXCEPT ({', '.join(keys)})")
+
+
+def spread_join(
+    rows: DataFrame,
+    table: Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """Join like `salted_join`, inner or left, a table that does not know how often its keys occur.
+
+    If the table is too large to broadcast, the keys of `rows` are counted first, or those of the
+    cheaper frame `counted`.
+    """
+    if table.is_small:
+        return null_safe_join(rows, table.join_side, keys, how)
+    uses = (rows if counted is None else counted).groupBy(*keys).count()
+    return _join_on_salts(rows, table.frame, keys, uses, how)
+
+
+def _join_on_salts(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: DataFrame, how: str
+) -> DataFrame:
+    # Hot keys go by hash and only the hottest count, so the broadcast has a fixed greatest size.
+    key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
+    salts = F.ceil(F.col("count") / task_row_limit(rows.sparkSession))
+    hot = uses.where(salts > 1).groupBy(key_hash.alias("_hot")).agg(F.max(salts).alias("_salts"))
+    hottest = checkpoint(hot.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)).frame
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hottest), key_hash == F.col("_hot"), "left")
+        return marked.fillna(1, ["_salts"]).withColumn("_salt", salt).drop("_hot", "_salts")
 
-    salts = F.ceil(F.col(matches) / task_row_limit(rows.sparkSession))
-    hot_keys = lookup(table.frame.where(salts > 1).select(*keys, salts.alias("_salts")))
     # A retried task repeats this salt in any row order. The partition spreads identical rows.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.coalesce("_salts", F.lit(1)))
-    dealt = rows.join(hot_keys, keys, "left").withColumn("_salt", salt)
-    repeated = table.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], "left").drop("_salts", "_salt")
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_salts")))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return null_safe_join(dealt, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

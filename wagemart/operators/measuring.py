@@ -5,7 +5,7 @@ side of a later join before finding out that the other is tiny.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -34,6 +34,10 @@ class Measured:
         """The frame for a join: broadcast if it measured small, otherwise shuffled."""
         return F.broadcast(self.frame) if self.is_small else self.frame.hint("merge")
 
+    def select(self, *expressions: str) -> "Measured":
+        """Some of the columns, perhaps renamed. The measured size remains as an upper bound."""
+        return replace(self, frame=self.frame.selectExpr(*expressions))
+
 
 def measure(frame: DataFrame, store: Callable[[DataFrame], DataFrame], **metrics: str) -> Measured:
     """Have `store` save the frame and return the copy. `metrics` are further SQL aggregates."""

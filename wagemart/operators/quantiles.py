@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemart.operators.grouping import GroupingSets, expand, keys_with_level
-from wagemart.operators.joins import null_safe_join
-from wagemart.operators.measuring import Measured, checkpoint, lookup
+from wagemart.operators.joins import spread_join
+from wagemart.operators.measuring import Measured, checkpoint
 from wagemart.settings import task_row_limit
 
 # SQL for the cell of a `value` in ever finer grids. Each subdivides the one before; the first has
@@ -180,8 +180,8 @@ def _wanted_cells(spans: DataFrame, keys: Sequence[str], wanted: str) -> Measure
 
 def _in_cells(values: DataFrame, cells: Measured, keys: Sequence[str]) -> DataFrame:
     """The values that lie in one of the cells, with its `_start` and the group's `total`."""
-    starts = cells.join_side.selectExpr(*keys, "_cell", "below AS _start", "total")
-    return null_safe_join(values.drop("_start", "total"), starts, [*keys, "_cell"])
+    starts = cells.select(*keys, "_cell", "below AS _start", "total")
+    return spread_join(values.drop("_start", "total"), starts, [*keys, "_cell"])
 
 
 def _narrow_subtotals(
@@ -201,11 +201,12 @@ def _narrow_subtotals(
 
     cells = _wanted_cells(copies, groups, wanted)
     address = [*own_keys.values(), "_cell"]
-    routes = lookup(_in_cells(copies, cells, groups).select(*address, *groups, "_start", "total"))
-    needed = lookup(routes.select(*address).distinct())
+    routed = _in_cells(copies, cells, groups)
+    routes = checkpoint(routed.select(*address, *groups, "_start", "total"))
+    needed = checkpoint(routes.frame.select(*address).distinct())
     candidates = (
-        null_safe_join(values.withColumnsRenamed(own_keys), needed, address)
+        spread_join(values.withColumnsRenamed(own_keys), needed, address)
         .groupBy(*address, "value")
         .agg(F.expr("sum(weight) AS weight"))
     )
-    return null_safe_join(candidates, routes, address), cells
+    return spread_join(candidates, routes, address), cells

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wagemart.facts import ADJUSTED_CENTS, MIN_FACTS, Facts
 from wagemart.operators.itemsets import extend_sets, start_sets
+from wagemart.operators.joins import spread_join
 from wagemart.operators.measuring import checkpoint, lookup
 from wagemart.operators.quantiles import medians
 from wagemart.operators.ranking import top_k
@@ -97,10 +98,11 @@ def language_pair_pay(facts: Facts, min_n: int = MIN_USERS) -> DataFrame:
     lists = spill(lists.groupBy(*lists.columns).agg(F.count("*").alias("facts")), "stacks")
     singles = extend_sets(start_sets(lists, "languages"), "language_a")
     users = singles.groupBy("language_a").agg(F.sum("facts").alias("users_a"))
-    common = lookup(users.where(F.col("users_a") >= min_n))
+    common = checkpoint(users.where(F.col("users_a") >= min_n))
 
-    pairs = extend_sets(singles.join(common, "language_a"), "language_b")
-    pairs = pairs.join(common.toDF("language_b", "users_b"), "language_b")
+    pairs = extend_sets(spread_join(singles, common, ["language_a"]), "language_b")
+    partners = common.select("language_a AS language_b", "users_a AS users_b")
+    pairs = spread_join(pairs, partners, ["language_b"])
     keys = ["language_a", "language_b", "users_a", "users_b"]
     groups = medians_in_dollars(pairs, keys, min_n=min_n, weight="facts", max_rows=facts.max_rows)
     return in_whole_dollars(groups).selectExpr(
