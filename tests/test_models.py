@@ -63,6 +63,20 @@ def test_imputed_roles_beat_the_commonest_role(spark, sample_folder):
     assert (tested["known_role"] == tested["predicted_role"]).mean() >= baseline + 0.08
 
 
+def test_no_role_and_no_language_is_too_rare_to_be_learned(spark, tmp_path):
+    def respondent(number, language):
+        answers = dict(dev_type=f"Role {language % 300}", language_have_worked_with=f"L{language}")
+        return response(number, pay=[20_000.0, 80_000.0][language % 2], **answers)
+
+    rows = [respondent(5 * number + copy, number) for number in range(5000) for copy in (0, 1)]
+    folder = made_up.write_sources(tmp_path, survey_responses=rows)
+
+    roles = analysis.impute_role(spark, folder).toPandas()
+    assert len(roles) == 5000 and (roles["known_role"] == roles["predicted_role"]).all()
+    pay = analysis.pay_model(spark, folder).toPandas()
+    assert ((pay["predicted_usd"] > 40_000) == (pay["comp_usd"] > 40_000)).mean() > 0.995
+
+
 def test_segments_explain_a_good_part_of_language_use(spark, sample_folder):
     stacks = expected_frame(
         sample_folder,

@@ -1,16 +1,17 @@
-"""Answers as sparse 0/1 vectors."""
+"""Answers as tokens and as sparse vectors."""
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# MLlib solves a linear regression in one pass up to 4,096 features.
-MAX_FEATURES = 4000
+# Every token sets this many features, so that no collision makes two tokens look alike.
+FEATURES_PER_TOKEN = 2
 
-# Every row has this token, so that a vocabulary learned from any rows at all is not empty.
-_CONSTANT = "*"
+_SLOTS_PER_TOKEN = 32
+_MAX_SLOTS = 2**22
 
 
 def is_held_out() -> Column:
@@ -22,19 +23,21 @@ def answer_tokens(attributes: Sequence[str]) -> Column:
     """The column `tokens`: one 'attribute=member' for each attribute and for each language."""
     members = ", ".join(f"concat_ws('=', '{name}', string({name}))" for name in attributes)
     languages = "transform(languages, language -> 'language=' || language)"
-    return F.expr(f"concat(array('{_CONSTANT}', {members}), {languages}) AS tokens")
+    return F.expr(f"concat(array({members}), {languages}) AS tokens")
 
 
-def fit_encoder(rows: DataFrame, min_rows: int = 1) -> CountVectorizerModel | None:
+def fit_encoder(rows: DataFrame) -> PipelineModel | None:
     """An encoder from `tokens` to `features`, or None if `rows` have no tokens to learn from.
 
-    The commonest tokens with at least `min_rows` rows get a feature. Rarer and unseen ones have too
-    little evidence for an effect of their own, and are encoded as no deviation from the average.
+    Every token is hashed, however rare it is and however many there are, so no vocabulary is
+    gathered. The vectors are long enough to make collisions rare.
     """
-    counts = rows.selectExpr("explode(tokens) AS token").groupBy("token").count()
-    common = counts.where((F.col("count") >= min_rows) | (F.col("token") == _CONSTANT))
-    ranked = common.orderBy(F.desc("count"), "token").limit(MAX_FEATURES)
-    vocabulary = [row["token"] for row in ranked.collect()]
-    if not vocabulary:
+    tokens = rows.selectExpr("explode(tokens) AS token")
+    distinct = tokens.agg(F.approx_count_distinct("token")).first()[0]
+    if not distinct:
         return None
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
+    copies = (f"transform(tokens, token -> token || {copy})" for copy in range(FEATURES_PER_TOKEN))
+    repeat = SQLTransformer(statement=f"SELECT *, concat({', '.join(copies)}) terms FROM __THIS__")
+    slots = min(2 ** (_SLOTS_PER_TOKEN * distinct).bit_length(), _MAX_SLOTS)
+    hashing = HashingTF(numFeatures=slots, inputCol="terms", outputCol="features")
+    return PipelineModel([repeat, hashing])

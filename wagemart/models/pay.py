@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagemart.facts import USD_CENTS, Facts
-from wagemart.models.features import answer_tokens, fit_encoder, is_held_out
+from wagemart.models.features import FEATURES_PER_TOKEN, answer_tokens, fit_encoder, is_held_out
 from wagemart.operators.measuring import checkpoint
 from wagemart.storage.scratch import spill
 from wagemart.warehouse.schema import CATEGORY_ATTRIBUTES
@@ -27,16 +27,14 @@ _PRIOR_ROWS = 2.0
 # A response further than this from the fit, in ln(pay), loses weight in the next pass.
 _HUBER_DISTANCE = 0.4
 
-_MIN_ROWS_PER_FEATURE = 5
-
 
 def fit_log_pay(training: DataFrame, trust: Column | None = None) -> PipelineModel | None:
     """A model from `tokens` to `expected_log_pay`, fitted to `log_pay`; None without any rows.
 
-    It is a ridge regression, refitted with Huber weights so that wild answers do not pull it. Each
-    fit is one distributed pass that accumulates the normal equations. `trust` weights the first.
+    It is a ridge regression, refitted with Huber weights so that wild answers do not pull it. Every
+    token has an effect, and a rare one is merely shrunk. `trust` weights the first fit.
     """
-    encoder = fit_encoder(training, _MIN_ROWS_PER_FEATURE)
+    encoder = fit_encoder(training)
     if encoder is None:
         return None
     trust = F.lit(1.0) if trust is None else trust
@@ -46,9 +44,11 @@ def fit_log_pay(training: DataFrame, trust: Column | None = None) -> PipelineMod
         labelCol="log_pay",
         weightCol="trust",
         predictionCol="expected_log_pay",
-        solver="normal",
+        solver="l-bfgs",
+        maxIter=40,
+        tol=1e-4,
         standardization=False,
-        regParam=_PRIOR_ROWS / encoded.rows,
+        regParam=FEATURES_PER_TOKEN * _PRIOR_ROWS / encoded.rows,
     )
     first_fit = regression.fit(encoded.frame).transform(encoded.frame)
     distance = F.greatest(F.expr("abs(log_pay - expected_log_pay)"), F.lit(_HUBER_DISTANCE))

@@ -19,6 +19,7 @@ from wagemart.concurrency import run_concurrently
 from wagemart.facts import MIN_FACTS
 from wagemart.models.features import answer_tokens
 from wagemart.models.pay import PAY_PREDICTORS, fit_log_pay
+from wagemart.operators.joins import spread_join
 from wagemart.operators.measuring import Measured, checkpoint
 from wagemart.storage.scratch import spill
 
@@ -54,7 +55,7 @@ def implausible_response_scores(survey: CleanSurvey, threshold: float = 4.0) ->
         centre = F.coalesce("centre", F.lit(norms[name].metrics["centre"]))
         spread = F.coalesce("spread", F.lit(norms[name].metrics["spread"]))
         scored = (
-            scored.join(norms[name].join_side, peers, "left")
+            spread_join(scored, norms[name], [peers], "left", counted=respondents)
             .withColumn(name, F.coalesce((F.expr(quantity) - centre) / spread, F.lit(0.0)))
             .drop("centre", "spread")
         )
@@ -97,7 +98,7 @@ def _with_expected_pay(survey: CleanSurvey) -> DataFrame:
     model = fit_log_pay(respondents, trust)
     if model is None:
         return respondents.withColumn("expected_log_pay", F.col("log_pay"))
-    return spill(model.transform(respondents).drop("tokens", "features"), "fitted")
+    return spill(model.transform(respondents).drop("tokens", "terms", "features"), "fitted")
 
 
 def _peer_norms(respondents: DataFrame, quantity: str, peers: str) -> Measured:

@@ -1,30 +1,34 @@
 """Suggest a role for respondents who gave none, from their languages and other answers."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import StringIndexerModel
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemart.cleaning.responses import describe
 from wagemart.functions.text import UNKNOWN
-from wagemart.models.features import answer_tokens, fit_encoder, is_held_out
+from wagemart.models.features import answer_tokens, is_held_out
 from wagemart.storage.scratch import spill
 from wagemart.warehouse.schema import CATEGORY_ATTRIBUTES
 
 ROLE = "devtype_name"
 ROLE_PREDICTORS = ("experience_band", *[name for name in CATEGORY_ATTRIBUTES if name != ROLE])
 
-# Roles are free text. The model chooses among this many of the commonest, which bounds its size.
-MAX_ROLES = 250
-
-_MIN_ROWS_PER_FEATURE = 20
+# A role's answers are smoothed with this many tokens drawn from everybody's.
+_PRIOR_TOKENS = 200.0
+_SCORES_AT_ONCE = 200_000
 
 
-def impute_role(responses: DataFrame) -> DataFrame:
+def impute_role(responses: DataFrame, max_training_rows: int = 2_000_000) -> DataFrame:
     """A `predicted_role` for every respondent without a role, and for the held-out ones with one.
 
-    The model is naive Bayes, which trains in one aggregation. The held-out rows keep their
-    `known_role`, so that its accuracy can be read off the result.
+    The model is naive Bayes, a sparse table of counts that has every role and every answer of the
+    training rows. Beyond `max_training_rows` of those, about that many are drawn by a hash of their
+    id, which bounds the table. The held-out rows keep their `known_role`, so that the accuracy can
+    be read off the result.
     """
     role = F.col(ROLE)
     known_role = F.when(~role.isin("", UNKNOWN), role).alias("known_role")
@@ -34,17 +38,44 @@ def impute_role(responses: DataFrame) -> DataFrame:
     )
     trains = F.isnotnull("known_role") & ~is_held_out()
     training, others = respondents.where(trains), respondents.where(~trains)
-
-    commonest = training.groupBy("known_role").count().orderBy(F.desc("count"), "known_role")
-    roles = [row["known_role"] for row in commonest.limit(MAX_ROLES).collect()]
-    if not roles:
+    labelled = training.count()
+    if not labelled:
         return others.selectExpr("response_id", "known_role", "string(NULL) AS predicted_role")
 
-    labels = StringIndexerModel.from_labels(roles, "known_role", "label", handleInvalid="skip")
-    encoder = fit_encoder(training, _MIN_ROWS_PER_FEATURE)
-    classifier = NaiveBayes(probabilityCol="", rawPredictionCol="")
-    model = classifier.fit(encoder.transform(labels.transform(training)))
-    predicted_role = F.lit(roles)[F.col("prediction").cast("int")].alias("predicted_role")
-    return model.transform(encoder.transform(others)).select(
-        "response_id", "known_role", predicted_role
-    )
+    # A null token stands for the respondent, so that one aggregation yields the priors too.
+    drawn = training.where(F.pmod(F.xxhash64("response_id"), F.lit(labelled)) < max_training_rows)
+    uses = drawn.selectExpr("known_role", "explode(array_append(tokens, NULL)) AS token")
+    counts = uses.groupBy("token", "known_role").count().toArrow()
+    predicted_role = F.arrow_udf(_naive_bayes(counts), "string")("tokens").alias("predicted_role")
+    return others.select("response_id", "known_role", predicted_role)
+
+
+def _naive_bayes(counts: pa.Table) -> Callable[[pa.Array], pa.Array]:
+    """From counts by `token` and `known_role`, the likeliest role for each list of tokens."""
+    priors = counts.filter(counts["token"].is_null()).sort_by("known_role")
+    roles, log_priors = priors["known_role"].combine_chunks(), np.log(priors["count"].to_numpy())
+
+    cells = counts.drop_null().sort_by("token")
+    encoded = cells["token"].combine_chunks().dictionary_encode()
+    vocabulary, token_of = encoded.dictionary, encoded.indices.to_numpy()
+    role_of, seen = pc.index_in(cells["known_role"], roles).to_numpy(), cells["count"].to_numpy()
+    first_cell = np.searchsorted(token_of, np.arange(len(vocabulary) + 2))
+    expected = _PRIOR_TOKENS * np.bincount(token_of, seen) / seen.sum()
+    gains = np.log1p(seen / expected[token_of])
+    cost_per_token = np.log1p(np.bincount(role_of, seen) / _PRIOR_TOKENS)
+
+    def best_roles(lists: pa.Array) -> np.ndarray:
+        rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        tokens = pc.index_in(lists.flatten(), vocabulary).fill_null(len(vocabulary)).to_numpy()
+        sizes = first_cell[tokens + 1] - first_cell[tokens]
+        used = np.repeat(first_cell[tokens + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        scores = log_priors - np.outer(np.bincount(rows, sizes > 0, len(lists)), cost_per_token)
+        np.add.at(scores.ravel(), np.repeat(rows, sizes) * len(roles) + role_of[used], gains[used])
+        return scores.argmax(axis=1)
+
+    def predict(lists: pa.Array) -> pa.Array:
+        step = max(1, _SCORES_AT_ONCE // len(roles))
+        best = [best_roles(lists[start : start + step]) for start in range(0, len(lists), step)]
+        return roles.take(np.concatenate(best))
+
+    return predict

@@ -23,11 +23,14 @@ def language_segments(
     parsed = lists.select("response_id", entry_set(LANGUAGE_LIST).alias("tokens"))
     respondents = spill(parsed, "respondents").where("size(tokens) > 0")
     shown = ["response_id", F.size("tokens").alias("n_languages")]
-    encoder = fit_encoder(respondents)
-    if encoder is None:
-        return respondents.select(*shown, F.lit(0).alias("segment"))
-
-    stacks = encoder.transform(spill(respondents.groupBy("tokens").count(), "stacks"))
+    distinct = spill(respondents.groupBy("tokens").count(), "stacks")
+    few = sorted(row["tokens"] for row in distinct.limit(segments + 1).collect())
+    if len(few) <= segments:
+        own = F.array_position(F.lit(few).cast("array<array<string>>"), F.col("tokens")) - 1
+        return respondents.select(*shown, own.cast("int").alias("segment"))
+
+    encoder = fit_encoder(distinct)
+    stacks = encoder.transform(distinct)
 
     def cluster(attempt: int) -> KMeansModel:
         return KMeans(k=segments, weightCol="count", maxIter=10, seed=seed + attempt).fit(stacks)
