@@ -1,11 +1,12 @@
 """However their input is cut up, and wherever they stop, the streams end at the batch result."""
 
 import os
+import random
 
 import pytest
 
 from tests import made_up
-from tests.support import assert_matches_sql, session_with
+from tests.support import assert_matches_sql, executed_plan, session_with
 from wagemart.plans import statements
 from wagemart.plans.catalog import JOBS
 from wagemart.streaming.corrections import LateUpsert
@@ -66,3 +67,23 @@ def test_starting_a_stream_leaves_the_sessions_settings_as_they_were(spark, empt
     before = session.conf.getAll
     assert ResponseIngest(session, str(tmp_path)).catch_up(empty_folder).isEmpty()
     assert session.conf.getAll == before
+
+
+def test_a_small_batch_reads_few_amounts_of_a_long_history(spark, tmp_path, monkeypatch):
+    draw = random.Random(0)
+    history = [
+        made_up.response(number, draw.choice(made_up.PLAIN_COUNTRIES), draw.lognormvariate(11, 0.1))
+        for number in range(30_000)
+    ]
+    folder = made_up.write_sources(tmp_path, survey_responses=history[10:])
+    job = LiveScorecard(spark, str(tmp_path / "target"))
+    job.catch_up(folder)
+
+    read, read_cells = [], job.read_cells
+    monkeypatch.setattr(job, "read_cells", lambda cells: read.append(read_cells(cells)) or read[-1])
+    late = tmp_path / "survey_responses.parquet" / "part-1.parquet"
+    made_up.write_table(late, "survey_responses", history[:10])
+    expected = statements.statement("stream_country_scorecard")
+    assert_matches_sql(job.catch_up(folder), folder, expected)
+    assert 0 < sum(rows.count() for rows in read) < 0.02 * len(history)
+    assert all("PushedFilters: [In(cell" in executed_plan(rows) for rows in read)

@@ -1,59 +1,121 @@
 """Keep the country ranking current while responses arrive."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wagemart.cleaning.responses import TrimBounds, describe
+from wagemart.concurrency import run_together
 from wagemart.facts import ADJUSTED_CENTS, MIN_FACTS
 from wagemart.operators.cutoffs import exact_cutoffs
+from wagemart.operators.measuring import Measured, checkpoint
+from wagemart.operators.quantiles import ranked_values, touches
 from wagemart.operators.ranking import rank_descending
 from wagemart.reports.median_pay import in_whole_dollars, medians_in_dollars
 from wagemart.storage.incremental import IncrementalTable
 from wagemart.storage.snapshots import Snapshots
 from wagemart.streaming.job import StreamJob
 
+# A cell spans about a tenth of a percent of pay.
+_CELLS_PER_LOG_UNIT = 1024
+
 _AMOUNT = ("country_name", "pay", ADJUSTED_CENTS)
-_TALLY_SCHEMA = f"country_name string, pay double, {ADJUSTED_CENTS} double, responses bigint"
+_TALLY_SCHEMA = (
+    f"cell bigint, country_name string, pay double, {ADJUSTED_CENTS} double, responses bigint"
+)
 _RANKING_SCHEMA = "country_name string, n bigint, median_adj bigint, rank_real bigint"
 
 
-def _add_up(tally: DataFrame) -> DataFrame:
-    return tally.groupBy(*_AMOUNT).agg(F.sum("responses").alias("responses"))
+def _step(amount: str) -> str:
+    """SQL for an amount's place on a logarithmic grid."""
+    return f"floor(signum({amount}) * log1p(abs({amount})) * {_CELLS_PER_LOG_UNIT})"
+
+
+def _add_up_amounts(tally: DataFrame) -> DataFrame:
+    """One row per amount, sorted so that a reader of a few cells can skip nearly all pages."""
+    totals = tally.groupBy("cell", *_AMOUNT).agg(F.sum("responses").alias("responses"))
+    return totals.repartitionByRange("cell", "pay").sortWithinPartitions("cell")
+
+
+def _add_up_cells(tally: DataFrame) -> DataFrame:
+    """One row per cell, as if all its responses had reported its lowest amount."""
+    lowest = [F.min(amount).alias(amount) for amount in ("pay", ADJUSTED_CENTS)]
+    return tally.groupBy("cell", "country_name").agg(*lowest, F.sum("responses").alias("responses"))
 
 
 class LiveScorecard(StreamJob):
     """After every batch, the ranking that a full load of everything received so far would give.
 
     A new response can move the trim bounds and so bring earlier ones in or out. The job therefore
-    keeps a tally of how often each country reported each amount, from which the exact bounds and
-    medians follow without reading any response again.
+    keeps a tally of how often each country reported each amount, and a histogram of it by country
+    and narrow cell of pay, whose size does not grow with the responses. The histogram shows which
+    cells hold a bound or a median, and only those cells of the tally are read.
     """
 
     min_n = MIN_FACTS
 
     def writer(self, rows: DataFrame, folder: str) -> DataStreamWriter:
         amounts = describe(self.survey(rows, folder).untrimmed, *_AMOUNT)
-        return amounts.selectExpr("*", "1L AS responses").writeStream.foreachBatch(self._refresh)
+        cell = f"xxhash64(country_name, {_step('pay')}, {_step(ADJUSTED_CENTS)}) AS cell"
+        tally = amounts.selectExpr(cell, "*", "1L AS responses")
+        return tally.writeStream.foreachBatch(self._refresh)
 
     def read(self) -> DataFrame:
         rankings = Snapshots(self.spark, self.path("ranking"))
         return self.spark.read.schema(_RANKING_SCHEMA).parquet(*rankings.current_paths())
 
-    def _refresh(self, amounts: DataFrame, batch_id: int) -> None:
-        tally = IncrementalTable(self.spark, self.path("pay_tally"), _TALLY_SCHEMA, _add_up)
-        tally.upsert(amounts, batch_id)
+    def read_cells(self, cells: Sequence[int]) -> DataFrame:
+        """The tally's rows in the given cells."""
+        return self._tally().read_uncombined().where(_is_one_of(cells))
 
+    def _tally(self) -> IncrementalTable:
+        return IncrementalTable(self.spark, self.path("amounts"), _TALLY_SCHEMA, _add_up_amounts)
+
+    def _refresh(self, amounts: DataFrame, batch_id: int) -> None:
+        histogram = IncrementalTable(self.spark, self.path("cells"), _TALLY_SCHEMA, _add_up_cells)
+        run_together(
+            self.spark,
+            lambda: self._tally().upsert(amounts, batch_id),
+            lambda: histogram.upsert(amounts, batch_id),
+        )
         rankings = Snapshots(self.spark, self.path("ranking"))
         folder = rankings.new_folder()
-        self._rank(tally.read_uncombined()).write.parquet(rankings.path(folder))
+        self._rank(histogram.read_uncombined()).write.parquet(rankings.path(folder))
         rankings.commit([folder], batch_id=batch_id)
 
-    def _rank(self, tally: DataFrame) -> DataFrame:
-        cutoffs = exact_cutoffs(tally, "pay", self.rules.trim_percents, weight="responses")
-        bounds = TrimBounds.of(cutoffs, self.rules.trim_percents)
-        kept = tally.where(bounds.keep("pay") & F.isnotnull(ADJUSTED_CENTS))
+    def _rank(self, histogram: DataFrame) -> DataFrame:
+        percents = self.rules.trim_percents
+        rows = self._exact_at(histogram, histogram, [], "pay", percents)
+        cutoffs = exact_cutoffs(rows.frame, "pay", percents, weight="responses")
+        bounds = TrimBounds.of(cutoffs, percents)
+
+        counts = bounds.keep("pay") & F.isnotnull(ADJUSTED_CENTS)
+        by = ["country_name"]
+        rows = self._exact_at(rows.frame, rows.frame.where(counts), by, ADJUSTED_CENTS, [50])
         countries = medians_in_dollars(
-            kept, ["country_name"], min_n=self.min_n, weight="responses", max_rows=cutoffs.n
+            rows.frame.where(counts), by, min_n=self.min_n, weight="responses", max_rows=rows.rows
         )
         return in_whole_dollars(countries.withColumn("rank_real", rank_descending("median_adj")))
+
+    def _exact_at(
+        self,
+        rows: DataFrame,
+        ranked: DataFrame,
+        keys: Sequence[str],
+        amount: str,
+        percents: Sequence[float],
+    ) -> Measured:
+        """`rows` with true amounts in the cells where a group of `ranked` has these percentiles."""
+        stepped = ranked.selectExpr("*", f"{_step(amount)} AS value")
+        wanted = " OR ".join(touches(f"(total - 1) * {float(at)!r}D / 100") for at in percents)
+        # A group has one value per step of the grid, so it needs no further grid to be ranked.
+        steps = ranked_values(stepped, keys, "value", wanted, weight="responses", max_rows=0)
+        found = stepped.join(steps, [*keys, "value"], "left_semi").select("cell").distinct()
+        cells = [row["cell"] for row in found.collect()]
+        return checkpoint(rows.where(~_is_one_of(cells)).unionByName(self.read_cells(cells)))
+
+
+def _is_one_of(cells: Sequence[int]) -> Column:
+    return F.expr(f"cell IN ({', '.join(f'{cell}L' for cell in cells)})" if cells else "false")
