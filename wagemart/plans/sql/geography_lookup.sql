@@ -1,4 +1,4 @@
-SELECT g.country_name, g.alpha3, g.sub_region, g.region, g.col_index
-FROM geography g
-WHERE list_contains(['KOR', 'PRK', 'USA', 'GBR', 'GEO'], alpha3)
+SELECT country_name, alpha3, sub_region, region, col_index
+FROM geography
+WHERE alpha3 IN ('KOR', 'PRK', 'USA', 'GBR', 'GEO')
 ORDER BY country_name

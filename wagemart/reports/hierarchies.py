@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagemart.facts import ADJUSTED_CENTS, MIN_FACTS, Facts
+from wagemart.facts import MIN_FACTS, Facts
 from wagemart.functions.experience import EXPERT, JUNIOR, MID, SENIOR
 from wagemart.functions.text import UNKNOWN
 from wagemart.operators.grouping import LEVEL, cube, rollup, with_grand_total
@@ -79,8 +79,7 @@ def experience_rollup(facts: Facts) -> DataFrame:
 def experience_by_region(facts: Facts, min_n: int = MIN_FACTS) -> DataFrame:
     """For each known experience band, the regions from best to worst paid."""
     by = ["experience_band", "region"]
-    rows = facts.adjusted(*by, "years_code_pro", ADJUSTED_CENTS).where("years_code_pro IS NOT NULL")
-    groups = medians_in_dollars(rows, by, min_n=min_n, max_rows=facts.max_rows)
+    groups = median_pay(facts, by, without={"experience_band": UNKNOWN}, min_n=min_n)
     return in_whole_dollars(groups).orderBy("experience_band", F.desc("median_adj"), "region")
 
 

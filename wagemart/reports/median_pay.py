@@ -5,7 +5,7 @@ Pay does not add up and has a long tail, so it is always summarised by its media
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagemart.facts import ADJUSTED_CENTS, USD_CENTS, Facts
@@ -19,10 +19,16 @@ NOMINAL_AND_ADJUSTED = {"median_usd": USD_CENTS, **ADJUSTED}
 Slice = Mapping[str, str | Sequence[str]]
 
 
-def slice_rows(rows: DataFrame, members: Slice) -> DataFrame:
-    """The rows in which every named attribute is the given member, or one of the given members."""
-    for attribute, wanted in members.items():
-        rows = rows.where(F.col(attribute).isin([wanted] if isinstance(wanted, str) else [*wanted]))
+def slice_rows(rows: DataFrame, members: Slice, without: Slice | None = None) -> DataFrame:
+    """The rows that have one of the `members` of each attribute there, and none of `without`."""
+
+    def has(attribute: str, named: str | Sequence[str]) -> Column:
+        return F.col(attribute).isin([named] if isinstance(named, str) else [*named])
+
+    for attribute, named in members.items():
+        rows = rows.where(has(attribute, named))
+    for attribute, named in (without or {}).items():
+        rows = rows.where(F.isnull(attribute) | ~has(attribute, named))
     return rows
 
 
@@ -48,17 +54,22 @@ def median_pay(
     measures: Mapping[str, str] = ADJUSTED,
     *,
     where: Slice | None = None,
+    without: Slice | None = None,
     sets: GroupingSets | None = None,
     min_n: int = 0,
 ) -> DataFrame:
     """Unrounded median pay and the count `n` per group, over the facts that have an adjusted pay.
 
-    `where` slices the facts first. With `sets`, there is a row for every group of every set, and a
-    `level` column; see `grouping.expand`.
+    First `where` keeps, and `without` leaves out, the facts with the named members. With `sets`,
+    there is a row for every group of every set, and a `level` column; see `grouping.expand`.
     """
-    where = where or {}
-    rows = slice_rows(facts.adjusted(*dict.fromkeys([*by, *where]), *measures.values()), where)
-    return medians_in_dollars(rows, by, measures, min_n=min_n, sets=sets, max_rows=facts.max_rows)
+    where, without = where or {}, without or {}
+    rows = facts.adjusted(*dict.fromkeys([*by, *where, *without]), *measures.values())
+    rows = slice_rows(rows, where, without)
+    # Languages and cubes repeat each fact so often that the grid is as fast even for few facts.
+    repeats = "language_name" in by or len(sets or ()) > len(by) + 1
+    max_rows = None if repeats else facts.max_rows
+    return medians_in_dollars(rows, by, measures, min_n=min_n, sets=sets, max_rows=max_rows)
 
 
 def in_whole_dollars(groups: DataFrame) -> DataFrame:

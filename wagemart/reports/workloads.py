@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,13 @@ class Report:
     figures: tuple[str, ...] = ("n", "median_adj")
 
 
+@dataclass(frozen=True)
+class RankingReport(Report):
+    """A report made from the country medians, which a workload computes once for all of them."""
+
+    run: Callable[[CountryRanking], DataFrame]
+
+
 @dataclass(frozen=True)
 class Workload:
     """Named reports, and the names and types that their figures have in a common digest."""
@@ -38,13 +46,20 @@ class Workload:
         """
         warehouse.create_views()
 
-        def write(name: str) -> DataFrame:
-            report = self.reports[name].run(warehouse)
+        def write(source: Warehouse | CountryRanking, name: str) -> DataFrame:
+            report = self.reports[name].run(source)
             line = F.row_number().over(Window.orderBy("_position")).cast("bigint").alias("line")
             in_order = report.withColumn("_position", F.monotonically_increasing_id())
             return write_and_reread(in_order.select(line, *report.columns), f"{output}/{name}")
 
-        return run_concurrently(warehouse.spark, write, self.reports)
+        def write_all(kind: type[Report]) -> dict[str, DataFrame]:
+            names = [name for name, report in self.reports.items() if type(report) is kind]
+            shared = names and kind is RankingReport
+            source = CountryRanking.of(warehouse).precomputed() if shared else warehouse
+            return run_concurrently(warehouse.spark, partial(write, source), names)
+
+        written = run_concurrently(warehouse.spark, write_all, (Report, RankingReport))
+        return {name: written[type(report)][name] for name, report in self.reports.items()}
 
     def digest(self, delivered: Mapping[str, DataFrame]) -> DataFrame:
         """Every delivered row in one table: `report`, `line`, `label` and the key figures."""
@@ -63,8 +78,8 @@ class Workload:
 
 OLAP = Workload(
     {
-        "top_countries": Report(lambda w: CountryRanking.of(w).top(), "country_name"),
-        "country_rank_movers": Report(lambda w: CountryRanking.of(w).movers(), "country_name"),
+        "top_countries": RankingReport(CountryRanking.top, "country_name"),
+        "country_rank_movers": RankingReport(CountryRanking.movers, "country_name"),
         "geography_rollup": Report(hierarchies.geography_rollup, "region || ' / ' || sub_region"),
         "experience_by_region": Report(
             hierarchies.experience_by_region, "experience_band || ' / ' || region"
@@ -84,14 +99,14 @@ DEMO = Workload(
     {
         "D1": Report(extracts.table_inventory, "table_name", ("row_count",)),
         "D2": Report(extracts.country_drill_through, "response_id", ("comp_adjusted",)),
-        "D3": Report(lambda w: CountryRanking.of(w).top(k=10), "country_name", ("median_adj",)),
+        "D3": RankingReport(lambda ranking: ranking.top(k=10), "country_name", ("median_adj",)),
         "D4": Report(hierarchies.region_rollup, "sub_region", ("median_adj",)),
         "D5": Report(lambda w: languages.top_languages(w, k=10), "language_name", ("median_adj",)),
         "B1": Report(work_modes.remote_vs_inperson_all, "region", ("median_remote",)),
         "B2": Report(
             lambda w: extracts.geography_lookup(w.table(GEOGRAPHY)), "country_name", ("col_index",)
         ),
-        "B3": Report(lambda w: CountryRanking.of(w).movers(k=8), "country_name", ("rank_gain",)),
+        "B3": RankingReport(lambda ranking: ranking.movers(k=8), "country_name", ("rank_gain",)),
     },
     {"figure": "decimal(20,2)"},
 )
