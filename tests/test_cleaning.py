@@ -4,6 +4,7 @@ import math
 from dataclasses import replace
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import made_up
@@ -18,7 +19,7 @@ from tests.support import (
 from wagemart.cleaning.deliveries import ResponseTable
 from wagemart.cleaning.responses import CleanSurvey
 from wagemart.cleaning.rules import CleaningRules
-from wagemart.plans import reports
+from wagemart.plans import loads, reports
 from wagemart.sources.tables import ANSWERS, read_table
 
 NO_TRIM = CleaningRules(trim_percents=(0, 100))
@@ -125,3 +126,18 @@ def test_merging_deliveries_inserts_updates_and_withdraws_and_can_be_repeated(sp
     before = rows_of(table.versions())
     table.merge(late)
     assert_same_rows(table.versions(), before)
+
+
+def test_a_repeated_merge_neither_stores_nor_shuffles_the_export(spark, awkward_folder, tmp_path):
+    def stored_rows():
+        return {str(file): pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")}
+
+    first = rows_of(loads.merge_late_responses(spark, awkward_folder, str(tmp_path)))
+    stored = stored_rows()
+    respondents = {row["response_id"] for row in made_up.awkward_responses()}
+    assert sum(rows for path, rows in stored.items() if "/export/" in path) == len(respondents)
+
+    again = loads.merge_late_responses(spark, awkward_folder, str(tmp_path))
+    assert executed_plan(again).count("Exchange") == 1
+    assert_same_rows(again, first)
+    assert stored_rows() == stored

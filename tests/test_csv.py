@@ -5,22 +5,42 @@ import io
 import random
 import re
 from collections import Counter
-from dataclasses import replace
+from contextlib import suppress
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, rows_of, session_with
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    duckdb_over,
+    expected_frame,
+    rows_of,
+    session_with,
+)
 from wagemart.plans import loads, statements
 from wagemart.sources.csv_folders import scan_folders
-from wagemart.sources.csv_layouts import MISSING_TOKENS, RESPONSES_CSV
-from wagemart.sources.csv_records import scan_downloads, scan_files
-from wagemart.sources.tables import SCHEMAS, table_path
+from wagemart.sources.csv_layouts import COSTS_CSV, MASTER_CSV, MISSING_TOKENS, RESPONSES_CSV
+from wagemart.sources.csv_records import CsvScan, scan_downloads, scan_files
+from wagemart.sources.csv_sources import LAYOUTS
+from wagemart.sources.tables import SCHEMAS, read_table, table_path
+from wagemart.warehouse.published import Warehouse
+from wagemart.warehouse.schema import BRIDGE, FACT, GEOGRAPHY
 
 HEADER = [*RESPONSES_CSV.columns]
 HEADER_LINE = ",".join(HEADER)
 
+FLAWLESS_BUT_ODD = {
+    "crlf header": f"{HEADER_LINE}\r\n1,a\n2,b\n3,c\n",
+    "mark and empty line": f"\ufeff\r\n\n{HEADER_LINE}\n1,a",
+    "crlf records": f"{HEADER_LINE}\n1,Go\r\n2,NA\r\n3,Go\r",
+    "quoted crlf": f'{HEADER_LINE}\n1,"a\r\nb"\n2,"\n\n""\n,""\n"\n3,5" disk\n4,"\n5,x\n"',
+    "header on two lines": f'"Free\ntext",{HEADER_LINE}\n,1,a\n',
+    "only a header": HEADER_LINE,
+}
+
 
 def good_records(text):
     """(record_no, twelve typed fields) for each good record of a file."""
@@ -60,6 +80,13 @@ def files_frame(spark, files):
     return spark.createDataFrame(files, SCHEMAS["source_files"])
 
 
+def write_files(root, texts):
+    for name, text in texts.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    return str(root)
+
+
 def test_awkward_files_are_parsed_like_the_csv_module_does(spark):
     files = [(seed, "folder", f"{seed}.csv", awkward_file(seed)) for seed in range(12)]
     expected = [(file[0], *record) for file in files for record in good_records(file[3])]
@@ -107,16 +134,20 @@ def test_everything_set_aside_is_quarantined_with_its_file_and_reason(spark, tmp
     assert rows_of(scan.records().select("file_id", "response_id")) == [(1, 1)]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**6, 10], ids=["read whole", "streamed"])
-def test_folders_on_disk_give_the_same_records_at_any_file_size(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("range_bytes, chunk_bytes", [(10**6, 10**6), (700, 150), (10**6, 1)])
+def test_folders_on_disk_give_the_same_records_however_they_are_cut(
+    spark, tmp_path, range_bytes, chunk_bytes
+):
+    spark = session_with(spark, {"spark.sql.files.maxPartitionBytes": str(range_bytes)})
     names = ["one/a_public.csv", "two 50%+/réponses [2].csv", "three/x.csv", "four/x.csv"]
     texts = {name: awkward_file(seed % 3) for seed, name in enumerate(names)}
+    texts |= {f"{name}/x.csv": text for name, text in FLAWLESS_BUT_ODD.items()}
     others = {"one/larger.csv": awkward_file(9, 200), "five/q.csv": "Field,Wording\na,b"}
     for name, text in {**texts, **others, "six/notes.txt": "nothing"}.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(text.encode())
 
-    scan = scan_folders(spark, str(tmp_path), RESPONSES_CSV, whole_file_bytes)
+    scan = scan_folders(spark, str(tmp_path), RESPONSES_CSV, chunk_bytes)
     expected = [
         (f"file:{tmp_path / name}", *record)
         for name, text in texts.items()
@@ -125,19 +156,129 @@ def test_folders_on_disk_give_the_same_records_at_any_file_size(spark, tmp_path,
     assert_same_rows(scan.records(), expected)
     reasons = Counter(row["reason"] for row in scan.problems().collect())
     assert (reasons.pop("missing_header"), reasons.pop("no_csv")) == (1, 1)
-    assert reasons.total() == 60 * len(texts) - len(expected)
+    assert reasons.total() == sum(60 - len(good_records(texts[name])) for name in names)
 
 
-def test_a_file_without_quoted_line_breaks_is_split_and_still_numbered_in_order(spark, tmp_path):
-    text = awkward_file(4, records=400, line_break="")
+def test_one_file_with_quoted_line_breaks_is_parsed_by_several_tasks(spark, tmp_path):
+    text = awkward_file(4, records=400)
     (tmp_path / "public.csv").write_bytes(text.encode())
     session = session_with(spark, {"spark.sql.files.maxPartitionBytes": str(len(text) // 7)})
-    layout = replace(RESPONSES_CSV, multi_line=False)
-    scan = scan_folders(session, str(tmp_path), layout, whole_file_bytes=10)
-    assert len(scan.parsed.inputFiles()) > 7
+    scan = scan_folders(session, str(tmp_path), RESPONSES_CSV)
+    assert len(scan.parsed.inputFiles()) >= 7
     assert_same_rows(scan.records().drop("file_id"), good_records(text))
 
 
+def test_no_file_or_folder_escapes_the_listing(spark, tmp_path):
+    texts = {
+        "failed/public.csv": "",
+        "failed/draft.csv": f"{HEADER_LINE}\n1",
+        "underscore/_public.csv": f'{HEADER_LINE}\n2\n3,"never closed\n4',
+    }
+    (tmp_path / "nothing").mkdir()
+    scan = scan_folders(spark, write_files(tmp_path, texts), RESPONSES_CSV)
+    assert rows_of(scan.records().select("file_id", "response_id")) == [
+        (f"file:{tmp_path}/underscore/_public.csv", 2)
+    ]
+    expected = [(None, "no_csv"), ("public.csv", "empty_file"), ("_public.csv", "unclosed_quotes")]
+    assert_same_rows(scan.problems().select("file_name", "reason"), expected)
+    assert scan_folders(spark, str(tmp_path / "nothing"), RESPONSES_CSV).records().isEmpty()
+
+
+@pytest.mark.parametrize("table, source", [("source_files", "responses"), ("cost_files", "cost")])
+def test_a_table_of_files_gives_the_same_on_disk(spark, sample_folder, tmp_path, table, source):
+    files = read_table(spark, sample_folder, table)
+    texts = {f"{file.folder}/{file.file_name}": file.file_text for file in files.collect()}
+    on_disk = scan_folders(spark, write_files(tmp_path, texts), LAYOUTS[source])
+    in_table = scan_downloads(files, LAYOUTS[source])
+    relative = F.replace("folder", F.lit(f"file:{tmp_path}/"))
+    for part in (lambda scan: scan.files, CsvScan.records_by_folder, CsvScan.problems):
+        found = part(on_disk).withColumn("folder", relative).drop("file_id")
+        assert_same_rows(found, part(in_table).drop("file_id"))
+
+
+def country_editions(folder, table, layout):
+    """Per download folder, in order: its chosen file and that file's good, numbered records."""
+    files = pq.read_table(table_path(folder, table)).to_pandas().sort_values("file_name")
+    candidates = files[files["file_name"].str.fullmatch(r"[^.].*\.csv")]
+    for download, own in candidates.groupby("folder"):
+        hinted = [file for file in own.itertuples() if layout.hint in file.file_name.lower()]
+        file = (hinted or [max(own.itertuples(), key=lambda file: len(file.file_text.encode()))])[0]
+        lines = io.StringIO(file.file_text.removeprefix("\ufeff"), newline="")
+        header, *rows = [row for row in csv.reader(lines) if row] or [[]]
+        records = []
+        for number, row in enumerate(rows if set(layout.columns) <= set(header) else [], start=1):
+            present = {name: text for name, text in zip(header, row) if text not in MISSING_TOKENS}
+            fields = {to: present.get(name) for name, to in layout.columns.items()}
+            with suppress(ValueError):
+                fields |= {name: fields[name] and float(fields[name]) for name in layout.numbers}
+                records += [{**fields, "record_no": number}] * (len(row) <= len(header))
+        if records:
+            yield download, file.file_name, records
+
+
+def with_latest_editions(sample_folder, tmp_path, replaced, **tables):
+    """A copy of the sample whose `replaced` country tables come from their latest downloads."""
+    downloads = {
+        "country_master": ("master_files", MASTER_CSV),
+        "cost_indices": ("cost_files", COSTS_CSV),
+    }
+    for name in replaced:
+        *_, (_, _, tables[name]) = country_editions(sample_folder, *downloads[name])
+    for name in {"survey_responses", "country_aliases", *downloads} - set(tables):
+        tables[name] = pq.read_table(table_path(sample_folder, name)).to_pylist()
+    return made_up.write_sources(tmp_path, **tables)
+
+
+def test_country_tables_are_parsed_like_the_csv_module_does(spark, sample_folder):
+    found = loads.country_tables_from_csv(spark, sample_folder)
+    expected = [
+        dict(source=kind, folder=folder, file_name=name, country_name=row.get("country")) | row
+        for kind in ("master", "cost")
+        for folder, name, rows in country_editions(sample_folder, f"{kind}_files", LAYOUTS[kind])
+        for row in rows
+    ]
+    assert_same_rows(found, [tuple(map(row.get, found.columns)) for row in expected])
+
+
+def test_a_load_from_downloads_reports_what_a_load_of_their_records_gives(
+    spark, sample_folder, tmp_path
+):
+    scan = scan_downloads(read_table(spark, sample_folder, "source_files"), RESPONSES_CSV)
+    responses = [row.asDict() for row in scan.records().collect()]
+    replaced = ["country_master", "cost_indices"]
+    folder = with_latest_editions(sample_folder, tmp_path, replaced, survey_responses=responses)
+    with duckdb_over(folder) as connection:
+        jobs = ("stage_audit", "warehouse_rebuild", "load_quality_report", "smoke_ranking")
+        results = (connection.sql(statements.statement(job)).df() for job in jobs)
+        audit, tables, quality, ranking = results
+    trim = audit.rename(columns={"matched": "rows_before", "facts": "rows_after"}).iloc[0]
+    sections = {
+        "trim": trim[["rows_before", "pay_low", "pay_high", "rows_after"]].items(),
+        "table": tables.to_numpy(),
+        "quality": quality.iloc[0].items(),
+        "ranking": ranking[["country_name", "median_adj"]].to_numpy(),
+    }
+    expected = [(name, item, float(n)) for name, items in sections.items() for item, n in items]
+    assert_same_rows(loads.warehouse_load_from_downloads(spark, sample_folder), expected)
+
+
+def test_repricing_equals_a_load_with_the_new_costs(spark, sample_folder, tmp_path):
+    target = str(tmp_path / "warehouse")
+    changes = loads.warehouse_reprice(spark, sample_folder, target)
+    repriced = with_latest_editions(sample_folder, tmp_path, ["cost_indices"])
+    for table, job in {FACT: "fact_table", GEOGRAPHY: "dim_geography"}.items():
+        stored = Warehouse(spark, target).table(table)
+        assert_matches_sql(stored, repriced, statements.statement(job))
+    assert len([*tmp_path.glob(f"warehouse/data/*/{BRIDGE.name}")]) == 1
+
+    query = "SELECT fact_key, country_name, adj_cents FROM facts ORDER BY fact_key"
+    before, after = (expected_frame(folder, query) for folder in (sample_folder, repriced))
+    differs = before["adj_cents"].fillna(-1) != after["adj_cents"].fillna(-1)
+    expected = differs.groupby(before["country_name"]).agg(["size", "sum"])
+    assert expected["sum"].sum() > 0
+    assert_same_rows(changes.select(*changes.columns[:3]), [*expected.itertuples(name=None)])
+
+
 def test_a_load_from_csv_equals_a_load_of_the_same_records(spark, sample_folder, tmp_path):
     with duckdb_over(sample_folder) as connection:
         chosen = f"SELECT file_id FROM ({statements.statement('csv_folder_source')})"

@@ -1,5 +1,6 @@
 """Every job with an exact result agrees with its SQL statement, run by DuckDB."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -52,6 +53,28 @@ ALSO_FROM_A_WAREHOUSE = [
     "table_inventory",
 ]
 
+# Jobs that must run in a folder that lacks the table.
+ALSO_WITHOUT = {
+    "survey_responses": ["dim_geography", "geography_lookup"],
+    "cost_indices": [
+        "alias_suggestions",
+        "approx_distinct_stacks",
+        "approx_trim_bounds",
+        "bridge_table",
+        "country_pay_outliers",
+        "dim_categorical",
+        "dim_experience",
+        "dim_language",
+        "implausible_response_scores",
+        "language_share_by_country",
+        "pay_model",
+        "rejected_responses",
+        "stage_audit",
+        "stratified_sample",
+        "stream_daily_intake",
+    ],
+}
+
 CASES = [
     *[(job, "warehouse_location") for job in ALSO_FROM_A_WAREHOUSE],
     *[(job, "sample_folder") for job in statements.job_names()],
@@ -87,3 +110,16 @@ def comparisons(spark, awkward_folder, request):
 @pytest.mark.parametrize(("job", "sources"), CASES)
 def test_job_matches_its_statement(comparisons, job, sources):
     comparisons[job, sources].result()
+
+
+@pytest.mark.parametrize("table", ALSO_WITHOUT)
+def test_jobs_open_only_the_tables_that_they_need(spark, awkward_folder, tmp_path, table):
+    left_out = shutil.ignore_patterns(f"{table}.*")
+    folder = str(shutil.copytree(awkward_folder, tmp_path / "sources", ignore=left_out))
+    with ThreadPoolExecutor(6) as pool:
+        assert all(pool.map(lambda job: JOBS[job](spark, folder).count(), ALSO_WITHOUT[table]))
+
+
+def test_wins_add_up_over_many_stretches_of_pay(spark, awkward_folder):
+    many_partitions = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    compare(spark, "country_head_to_head", awkward_folder, awkward_folder, many_partitions)

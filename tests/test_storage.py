@@ -47,6 +47,22 @@ def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
         Location(spark, str(tmp_path)).make_temporary_folder()
 
 
+def test_only_a_folder_made_by_the_same_object_can_be_discarded(spark, tmp_path):
+    own = Location(spark, str(tmp_path / "own"))
+    own.make_folder()
+    with pytest.raises(PermissionError):
+        Location(spark, own.path).discard()
+    own.discard()
+    assert not own.exists()
+
+
+def test_the_latest_of_any_number_of_versions_is_found(spark, tmp_path):
+    snapshots = Snapshots(spark, str(tmp_path))
+    for version in range(1, 19):
+        snapshots.commit([])
+        assert snapshots.latest()["version"] == version
+
+
 def test_only_a_commit_changes_the_current_version(spark, tmp_path):
     snapshots = Snapshots(spark, str(tmp_path))
     assert snapshots.latest() is None

@@ -1,5 +1,6 @@
 """Publishing, rejecting, restarting, reading and exporting a warehouse."""
 
+import re
 import shutil
 from contextlib import closing
 from dataclasses import replace
@@ -23,7 +24,8 @@ from wagemart.sources.tables import PAY, Sources
 from wagemart.warehouse.load import LoadCancelled, LoadRejected, load_warehouse
 from wagemart.warehouse.published import Warehouse
 from wagemart.warehouse.relational import embedded_database, export_warehouse
-from wagemart.warehouse.schema import CATEGORY_ATTRIBUTES, GEOGRAPHY, TABLES
+from wagemart.warehouse.reprice import reprice_warehouse
+from wagemart.warehouse.schema import CATEGORY_ATTRIBUTES, FACT, GEOGRAPHY, TABLES
 
 
 @pytest.fixture(scope="module")
@@ -209,3 +211,29 @@ def test_an_export_survives_tasks_that_run_again_after_their_commit(spark, wareh
         counts = export_warehouse(warehouse, database).drop("load_stage")
     assert repeated
     assert dict(rows_of(counts)) == warehouse.row_counts
+
+
+@pytest.mark.parametrize("languages", ["languages", "language_name"])
+def test_no_fact_is_shuffled_on_a_bare_dimension_key(
+    spark, warehouse, warehouse_location, languages
+):
+    columns = ("response_id", "country_name", "devtype_name", languages)
+    rows = Warehouse(session_with(spark, AS_IF_HUGE), warehouse_location).select(*columns)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", executed_plan(rows))
+    on_dimensions = [keys for keys in shuffles if not keys.startswith("fact_key")]
+    assert on_dimensions and all("_salt" in keys for keys in on_dimensions)
+    assert_same_rows(rows, warehouse.select(*columns))
+
+
+def test_repricing_changes_nothing_with_the_same_costs_or_with_bad_ones(
+    spark, survey, warehouse, warehouse_location, tmp_path
+):
+    target = str(shutil.copytree(warehouse_location, tmp_path / "copy"))
+    costs, aliases = survey.sources.costs, survey.sources.aliases
+    for bad in (costs.union(costs), costs.withColumn("cost_of_living_index", F.lit(1e-9))):
+        with pytest.raises(LoadRejected):
+            reprice_warehouse(target, bad, aliases)
+    repriced = reprice_warehouse(target, costs, aliases)
+    assert repriced.version == warehouse.version + 1
+    for table in (FACT, GEOGRAPHY):
+        assert_same_rows(repriced.table(table), warehouse.table(table))

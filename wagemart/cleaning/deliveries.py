@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemart.sources.tables import ANSWERS, ANSWER_SCHEMA
+from wagemart.storage.buckets import bucket_count, read_bucketed, write_bucketed
 from wagemart.storage.incremental import IncrementalTable
+from wagemart.storage.scratch import spill
+from wagemart.storage.snapshots import Snapshots
 
+_ID = "response_id"
+_RECENCY = "struct(received_at, delivery_id)"
 _VERSION_SCHEMA = (
     "response_id bigint, exported boolean, submitted_at timestamp_ntz, "
     f"received_at timestamp_ntz, delivery_id bigint, withdrawn boolean, {ANSWER_SCHEMA}"
@@ -50,30 +55,69 @@ def latest_versions(versions: DataFrame) -> DataFrame:
         .agg(
             F.max("exported").alias("exported"),
             F.max("submitted_at").alias("submitted_at"),
-            F.max_by(content, F.struct("received_at", "delivery_id")).alias("winner"),
+            F.max_by(content, F.expr(_RECENCY)).alias("winner"),
         )
         .select("response_id", "exported", "submitted_at", "winner.*")
     )
 
 
 class ResponseTable:
-    """The stored current version of every response."""
+    """The stored current version of every response.
+
+    The export is stored once, without its repeats and bucketed by id. The winning deliveries lie
+    beside it and override it on reading, so neither a merge nor a read shuffles the export again.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = IncrementalTable(spark, location, _VERSION_SCHEMA, latest_versions)
+        self._spark = spark
+        self._export = Snapshots(spark, f"{location}/export")
+        self._winners = IncrementalTable(
+            spark, f"{location}/deliveries", _VERSION_SCHEMA, latest_versions
+        )
+
+    def store_export(self, export: DataFrame, edition: str | None = None) -> None:
+        """Replace the export, unless the stored one is already this `edition`."""
+        if edition and edition == (self._export.latest() or {}).get("edition"):
+            return
+        folder, buckets = self._export.new_folder(), bucket_count(self._spark)
+        rows = latest_versions(exported_versions(export)).repartition(buckets, _ID)
+        write_bucketed(rows, self._export.path(folder), _ID, buckets)
+        self._export.commit([folder], edition=edition, buckets=buckets)
 
     def merge(
         self, deliveries: DataFrame, export: DataFrame | None = None, batch_id: int | None = None
     ) -> None:
-        """Apply inserts, updates and withdrawals, together with an export if one is given."""
-        versions = delivered_versions(deliveries)
+        """Apply inserts, updates and withdrawals, after storing an export if one is given.
+
+        A stream's batch is stored as it comes. Otherwise only the deliveries that beat the stored
+        ones are, so that a repeated merge stores nothing.
+        """
         if export is not None:
-            versions = versions.unionByName(exported_versions(export))
-        self._table.upsert(versions, batch_id)
+            self.store_export(export)
+        versions = delivered_versions(deliveries)
+        if batch_id is None and self._winners.stored_rows():
+            stored = self._winners.read_uncombined().selectExpr(f"{_ID} id", f"{_RECENCY} recency")
+            not_newer = F.expr(f"{_ID} = id AND {_RECENCY} <= recency")
+            versions = spill(latest_versions(versions).join(stored, not_newer, "left_anti"), "news")
+            if versions.isEmpty():
+                return
+        self._winners.upsert(versions, batch_id)
 
     def versions(self) -> DataFrame:
         """One row per response. A withdrawn one keeps an empty row, so no older one revives it."""
-        return self._table.read()
+        winners, manifest = self._winners.read(), self._export.latest()
+        if manifest is None:
+            return winners
+        path = self._export.path(*manifest["folders"])
+        export = read_bucketed(self._spark, path, _VERSION_SCHEMA, _ID, manifest["buckets"])
+        both = export.alias("old").join(winners.alias("new").hint("shuffle_hash"), _ID, "full")
+        content = ("received_at", "delivery_id", "withdrawn", *ANSWERS)
+        return both.selectExpr(
+            _ID,
+            "old.exported IS NOT NULL AS exported",
+            "old.submitted_at",
+            *[f"if(new.exported IS NULL, old.{name}, new.{name}) AS {name}" for name in content],
+        )
 
     def responses(self) -> DataFrame:
         """The responses that stand, each with its `origin`: 'kept', 'updated' or 'inserted'."""

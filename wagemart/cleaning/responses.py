@@ -94,12 +94,22 @@ class CleanSurvey(Facts):
 
     @classmethod
     def read(
-        cls, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES
+        cls,
+        spark: SparkSession,
+        folder: str,
+        rules: CleaningRules = DEFAULT_RULES,
+        *,
+        priced: bool = True,
     ) -> "CleanSurvey":
-        return cls(Sources.read(spark, folder), rules)
+        """The facts of a source folder. A job that needs no adjusted pay passes `priced=False`."""
+        return cls(Sources.read(spark, folder, priced=priced), rules)
 
     @property
     def max_rows(self) -> int:
+        return self.rows_before_trim
+
+    @property
+    def rows_before_trim(self) -> int:
         return self._cutoffs.n
 
     @cached_property

@@ -14,16 +14,17 @@ from wagemart.cleaning.deliveries import ResponseTable
 from wagemart.cleaning.rules import DEFAULT_RULES, CleaningRules
 from wagemart.facts import MIN_FACTS
 from wagemart.plans.catalog import JOBS
-from wagemart.quality.load_reports import log_load_report
+from wagemart.quality.load_reports import compare_prices, log_load_report
 from wagemart.reports.countries import FEATURED_COUNTRY, CountryRanking
 from wagemart.reports.median_pay import NOMINAL_AND_ADJUSTED, in_whole_dollars, median_pay
 from wagemart.reports.workloads import WORKLOADS
 from wagemart.session import build_session
-from wagemart.sources.csv_folders import read_downloads
-from wagemart.sources.csv_layouts import RESPONSES_CSV
+from wagemart.sources.csv_folders import scan_folders
+from wagemart.sources.csv_records import CsvScan
+from wagemart.sources.csv_sources import LAYOUTS, required_edition, scan_sources, sources_of
 from wagemart.sources.standard_aliases import standard_aliases
 from wagemart.sources.tables import SCHEMAS, Sources
-from wagemart.storage.scratch import new_quarantine_path, scratch_folder
+from wagemart.storage.scratch import scratch_folder
 from wagemart.storage.snapshots import Snapshots
 from wagemart.streaming.corrections import LateUpsert
 from wagemart.streaming.ingest import ResponseIngest
@@ -32,6 +33,7 @@ from wagemart.streaming.scorecard import LiveScorecard
 from wagemart.warehouse.load import LoadRejected, load_warehouse
 from wagemart.warehouse.published import Warehouse
 from wagemart.warehouse.relational import Database, export_warehouse
+from wagemart.warehouse.reprice import reprice_warehouse
 
 log = logging.getLogger("wagemart")
 
@@ -56,19 +58,25 @@ def load(spark: SparkSession, args: Arguments) -> None:
 
 def load_csv(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the warehouse from download folders of CSV files."""
-    if args.aliases:
-        aliases = spark.read.schema(SCHEMAS["country_aliases"]).parquet(args.aliases)
-    else:
-        aliases = standard_aliases(spark)
-    quarantine = new_quarantine_path(args.target)
-    layout = replace(RESPONSES_CSV, multi_line=not args.single_line)
-    sources = read_downloads(args.responses, args.master, args.costs, aliases, quarantine, layout)
+    folders = {"responses": args.responses, "master": args.master, "cost": args.costs}
+    scans = _scan_downloads(spark, args.target, **folders)
+    sources = sources_of(scans, _aliases(spark, args))
+    if sources.responses.isEmpty():
+        raise ValueError(f"No CSV records in {args.responses}")
     log_load_report(load_warehouse(sources, args.target, _rules(args)))
 
 
+def reprice(spark: SparkSession, args: Arguments) -> None:
+    """Restate the warehouse's indices and adjusted pay from a newer download of the cost table."""
+    before = Warehouse(spark, args.target)
+    costs = required_edition(_scan_downloads(spark, args.target, cost=args.costs), "cost")
+    after = reprice_warehouse(args.target, costs, _aliases(spark, args))
+    _show(compare_prices(before, after).orderBy("country_name"))
+
+
 def export(spark: SparkSession, args: Arguments) -> None:
     """Recreate and fill the twelve tables in a relational database."""
-    database = Database(args.url, dict(args.property), args.text_type)
+    database = Database(args.url, dict(args.property), args.text_type, args.connections)
     _show(export_warehouse(Warehouse(spark, args.warehouse), database))
 
 
@@ -93,11 +101,9 @@ def dashboard(spark: SparkSession, args: Arguments) -> None:
 
 def medians(spark: SparkSession, args: Arguments) -> None:
     """Show exact median pay by any attributes, within any slice."""
-    members: dict[str, list[str]] = {}
-    for attribute, member in args.where:
-        members.setdefault(attribute, []).append(member)
+    slices = {"where": _members(args.where), "without": _members(args.without)}
     warehouse = Warehouse(spark, args.warehouse)
-    groups = median_pay(warehouse, args.by, NOMINAL_AND_ADJUSTED, where=members, min_n=args.min_n)
+    groups = median_pay(warehouse, args.by, NOMINAL_AND_ADJUSTED, min_n=args.min_n, **slices)
     _deliver(in_whole_dollars(groups).orderBy("median_adj", ascending=False), args)
 
 
@@ -145,6 +151,8 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(
                 "--trim", nargs=2, type=float, metavar=("LOW", "HIGH"), help="pay percentiles kept"
             )
+        if handler in (load_csv, reprice):
+            added.add_argument("--aliases", help="a Parquet table of spelling rules")
         if handler in (workload, medians, sql, run):
             added.add_argument("--output", help="a new folder for the whole result, as Parquet")
         return added
@@ -153,14 +161,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     added = command(load, "source", "target")
     added.add_argument("--merged", help="take the responses from this merged table instead")
-    added = command(load_csv, "responses", "master", "costs", "target")
-    added.add_argument("--aliases", help="a Parquet table of spelling rules")
-    added.add_argument(
-        "--single-line", action="store_true", help="no answer has a line break; split large files"
-    )
+    command(load_csv, "responses", "master", "costs", "target")
+    command(reprice, "costs", "target")
     added = command(export, "warehouse", "url")
     added.add_argument("--property", **pairs, help="a JDBC connection property")
     added.add_argument("--text-type", default=Database.text_type)
+    added.add_argument(
+        "--connections", type=int, default=Database.max_connections, help="writers per table"
+    )
     command(workload, "warehouse", names=[*WORKLOADS])
     added = command(dashboard, "warehouse")
     added.add_argument("--min-n", nargs="+", type=int, default=[MIN_FACTS])
@@ -168,6 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
     added = command(medians, "warehouse")
     added.add_argument("--by", nargs="*", default=[], metavar="ATTRIBUTE")
     added.add_argument("--where", **pairs, help="keep this member of an attribute")
+    added.add_argument("--without", **pairs, help="leave out this member of an attribute")
     added.add_argument("--min-n", type=int, default=MIN_FACTS)
     added = command(sql, "warehouse", "query")
     added.add_argument("--bind", **pairs, help="the value of the marker :NAME")
@@ -196,6 +205,26 @@ def _rules(args: Arguments) -> CleaningRules:
     return replace(DEFAULT_RULES, trim_percents=tuple(args.trim)) if args.trim else DEFAULT_RULES
 
 
+def _aliases(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.aliases:
+        return spark.read.schema(SCHEMAS["country_aliases"]).parquet(args.aliases)
+    return standard_aliases(spark)
+
+
+def _scan_downloads(spark: SparkSession, target: str, **folders: str) -> dict[str, CsvScan]:
+    def scan(source: str) -> CsvScan:
+        return scan_folders(spark, folders[source], LAYOUTS[source])
+
+    return scan_sources(spark, scan, folders, target)
+
+
+def _members(pairs: Sequence[tuple[str, str]]) -> dict[str, list[str]]:
+    members: dict[str, list[str]] = {}
+    for attribute, member in pairs:
+        members.setdefault(attribute, []).append(member)
+    return members
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagemart.analysis import (
     approximate,
     distribution,
+    head_to_head,
     language_sets,
     pay_factors,
     raking,
@@ -41,7 +42,12 @@ def respondent_pay_standing(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_pay_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Pay that is implausible for its own country, and whether the trim catches it."""
-    return distribution.country_pay_outliers(CleanSurvey.read(spark, folder))
+    return distribution.country_pay_outliers(CleanSurvey.read(spark, folder, priced=False))
+
+
+def country_head_to_head(spark: SparkSession, folder: str, salary: float = 60_000) -> DataFrame:
+    """For every two countries, what a salary is worth in the other and who out-earns whom."""
+    return head_to_head.country_head_to_head(CleanSurvey.read(spark, folder), salary)
 
 
 def index_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +92,7 @@ def adjusted_remote_effect(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_trim_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated trim bounds, and how many responses they would keep."""
-    return approximate.approx_trim_bounds(CleanSurvey.read(spark, folder))
+    return approximate.approx_trim_bounds(CleanSurvey.read(spark, folder, priced=False))
 
 
 def approx_geography_medians(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,12 +102,12 @@ def approx_geography_medians(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_stacks(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct respondents and language combinations, per country and worldwide."""
-    return approximate.approx_distinct_stacks(CleanSurvey.read(spark, folder))
+    return approximate.approx_distinct_stacks(CleanSurvey.read(spark, folder, priced=False))
 
 
 def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A weighted random sample of up to a hundred respondents from every country."""
-    return sampling.stratified_sample(open_facts(spark, folder))
+    return sampling.stratified_sample(open_facts(spark, folder, priced=False))
 
 
 def frequent_language_sets(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,12 +117,12 @@ def frequent_language_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def pay_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted beside reported pay for the respondents that the pay model did not see."""
-    return pay.held_out_pay_predictions(open_facts(spark, folder))
+    return pay.held_out_pay_predictions(open_facts(spark, folder, priced=False))
 
 
 def implausible_response_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How implausible each response is given all its answers, and why."""
-    return plausibility.implausible_response_scores(CleanSurvey.read(spark, folder))
+    return plausibility.implausible_response_scores(CleanSurvey.read(spark, folder, priced=False))
 
 
 def impute_role(spark: SparkSession, folder: str) -> DataFrame:

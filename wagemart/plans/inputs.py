@@ -10,11 +10,11 @@ from wagemart.warehouse.load import load_warehouse
 from wagemart.warehouse.published import Warehouse
 
 
-def open_facts(spark: SparkSession, folder: str) -> Facts:
+def open_facts(spark: SparkSession, folder: str, *, priced: bool = True) -> Facts:
     """The warehouse published at `folder`, or else the facts of its raw tables, unstored."""
     if Warehouse.exists(spark, folder):
         return Warehouse(spark, folder)
-    return CleanSurvey.read(spark, folder)
+    return CleanSurvey.read(spark, folder, priced=priced)
 
 
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:

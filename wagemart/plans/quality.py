@@ -45,7 +45,7 @@ def canonicalize_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest known country for each spelling that matches none."""
-    return reconciliation.alias_suggestions(CleanSurvey.read(spark, folder))
+    return reconciliation.alias_suggestions(CleanSurvey.read(spark, folder, priced=False))
 
 
 def cost_index_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,23 +60,23 @@ def master_repairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def pay_nonresponse(spark: SparkSession, folder: str) -> DataFrame:
     """Which groups of respondents disclose their pay, and so become facts, least often."""
-    return response_bias.pay_nonresponse(CleanSurvey.read(spark, folder))
+    return response_bias.pay_nonresponse(CleanSurvey.read(spark, folder, priced=False))
 
 
 def duplicate_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Per country, how often one questionnaire was sent under several ids."""
-    return response_bias.duplicate_submissions(CleanSurvey.read(spark, folder))
+    return response_bias.duplicate_submissions(CleanSurvey.read(spark, folder, priced=False))
 
 
 def stage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The rows at each stage of a load, its trim bounds and the sizes of its main outputs."""
-    return audits.stage_audit(CleanSurvey.read(spark, folder))
+    return audits.stage_audit(CleanSurvey.read(spark, folder, priced=False))
 
 
 def rejected_responses(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Quarantine every response that the load drops, with the first rule that dropped it."""
     path = new_quarantine_path(target or scratch_folder(spark, "rejected"))
-    return audits.quarantine_rejected(CleanSurvey.read(spark, folder), path)
+    return audits.quarantine_rejected(CleanSurvey.read(spark, folder, priced=False), path)
 
 
 def load_quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,18 +1,22 @@
 """The OLAP reports with their default parameters."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wagemart.facts import MIN_FACTS, REMOTE
 from wagemart.functions.experience import EXPERT, SENIOR
+from wagemart.functions.text import UNKNOWN
 from wagemart.plans.inputs import open_facts, open_warehouse
 from wagemart.plans.tables import dim_geography
 from wagemart.reports import countries, extracts, hierarchies, languages, work_modes
 from wagemart.reports.countries import CountryRanking
-from wagemart.reports.median_pay import Slice
+from wagemart.reports.median_pay import Slice, in_whole_dollars, median_pay
 from wagemart.reports.workloads import DEMO, OLAP
 from wagemart.storage.scratch import scratch_folder
 
 EXPERIENCED_REMOTE: Slice = {"experience_band": (SENIOR, EXPERT), "work_mode": REMOTE}
+NOT_KNOWN_LOCAL: Slice = {"experience_band": UNKNOWN, "work_mode": (REMOTE, UNKNOWN)}
 
 
 def olap_workload(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,6 +81,19 @@ def slice_dice(spark: SparkSession, folder: str, where: Slice = EXPERIENCED_REMO
     return countries.top_countries_within(open_facts(spark, folder), where)
 
 
+def medians_excluding_members(
+    spark: SparkSession,
+    folder: str,
+    by: Sequence[str] = ("region", "sub_region", "experience_band"),
+    without: Slice = NOT_KNOWN_LOCAL,
+    where: Slice | None = None,
+    min_n: int = MIN_FACTS,
+) -> DataFrame:
+    """Median adjusted pay without the named members; by default that of people working locally."""
+    facts = open_facts(spark, folder)
+    return in_whole_dollars(median_pay(facts, by, where=where, without=without, min_n=min_n))
+
+
 def parameterized_query(spark: SparkSession, folder: str, real_pay: int = 100_000) -> DataFrame:
     """Per country, the share of stored facts that reach a real pay, by SQL with bound values."""
     return countries.share_reaching(open_warehouse(spark, folder), real_pay)
@@ -154,7 +171,7 @@ def language_premium(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """How widely each language is used in each country, compared with the world."""
-    return languages.language_share_by_country(open_facts(spark, folder))
+    return languages.language_share_by_country(open_facts(spark, folder, priced=False))
 
 
 def language_pair_pay(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that return one cleaned or modelled table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wagemart.cleaning import responses
@@ -8,7 +10,7 @@ from wagemart.cleaning.responses import CleanSurvey
 from wagemart.cleaning.rules import DEFAULT_RULES
 from wagemart.plans.inputs import open_warehouse
 from wagemart.reports.extracts import flat_extract
-from wagemart.sources.tables import Sources, read_table
+from wagemart.sources.tables import Sources, empty_table, read_table
 from wagemart.warehouse.dimensions import AnswerDimensions, answer_columns, geography_dimension
 from wagemart.warehouse.published import FACT_GEO_VIEW, Warehouse, fact_geo
 from wagemart.warehouse.schema import (
@@ -43,7 +45,8 @@ def dim_geography(spark: SparkSession, folder: str) -> DataFrame:
     """The geography dimension: the repaired master joined to the cost-of-living table."""
     if Warehouse.exists(spark, folder):
         return Warehouse(spark, folder).table(GEOGRAPHY)
-    countries = priced_countries(Sources.read(spark, folder), DEFAULT_RULES)
+    sources = Sources.read(spark, folder, empty_table(spark, "survey_responses"))
+    countries = priced_countries(sources, DEFAULT_RULES)
     return GEOGRAPHY.conform(geography_dimension(countries))
 
 
@@ -69,13 +72,14 @@ def fact_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def bridge_table(spark: SparkSession, folder: str) -> DataFrame:
     """The many-to-many bridge between facts and languages."""
-    return BRIDGE.conform(Star(CleanSurvey.read(spark, folder)).bridge)
+    return BRIDGE.conform(Star(CleanSurvey.read(spark, folder, priced=False), [LANGUAGE]).bridge)
 
 
 def fact_geo_view(spark: SparkSession, folder: str) -> DataFrame:
     """Create the view of facts with an adjusted pay and their geography, and return its rows."""
     survey = CleanSurvey.read(spark, folder)
-    geography = GEOGRAPHY.conform(geography_dimension(survey.countries.join_side))
+    stored = GEOGRAPHY.conform(geography_dimension(survey.countries.frame))
+    geography = replace(survey.countries, frame=stored)
     fact_geo(FACT.conform(Star(survey).fact), geography).createOrReplaceTempView(FACT_GEO_VIEW)
     return spark.table(FACT_GEO_VIEW)
 
@@ -86,5 +90,5 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _dimensions(spark: SparkSession, folder: str, *dimensions: Table) -> AnswerDimensions:
-    answers = CleanSurvey.read(spark, folder).select(*answer_columns(dimensions))
+    answers = CleanSurvey.read(spark, folder, priced=False).select(*answer_columns(dimensions))
     return AnswerDimensions(answers, dimensions)

@@ -1,13 +1,14 @@
 """Figures read back from a published warehouse, by which an operator judges a load."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemart.concurrency import run_concurrently
 from wagemart.facts import ADJUSTED_CENTS, MIN_FACTS, USD_CENTS
+from wagemart.operators.joins import union_all
 from wagemart.operators.ranking import top_k
 from wagemart.reports.median_pay import in_whole_dollars, median_pay, medians_in_dollars
 from wagemart.warehouse.published import Warehouse
@@ -38,9 +39,36 @@ def smoke_ranking(warehouse: Warehouse, min_n: int = MIN_FACTS, k: int = 10) ->
     return top_k(in_whole_dollars(countries), "median_adj", "country_name", k)
 
 
+def run_report(warehouse: Warehouse) -> DataFrame:
+    """A load's trim, tables, quality and ranking, as `section`, `item` and `figure`."""
+    trim = {
+        "rows_before": warehouse.rows_before_trim,
+        "pay_low": warehouse.bounds.low,
+        "pay_high": warehouse.bounds.high,
+        "rows_after": warehouse.row_counts[FACT.name],
+    }
+
+    def as_items(row: DataFrame) -> DataFrame:
+        figures = row.select(*[F.col(name).cast("double") for name in row.columns])
+        return figures.unpivot([], None, "item", "figure")
+
+    def stored(figures: Mapping[str, float | None]) -> DataFrame:
+        columns = [F.lit(figure).alias(name) for name, figure in figures.items()]
+        return as_items(warehouse.spark.range(0, 1, 1, 1).select(*columns))
+
+    sections = {
+        "trim": stored(trim),
+        "table": stored(warehouse.row_counts),
+        "quality": as_items(quality_report(warehouse)),
+        "ranking": smoke_ranking(warehouse).selectExpr("country_name item", "median_adj figure"),
+    }
+    return union_all(rows.selectExpr(f"'{name}' section", "*") for name, rows in sections.items())
+
+
 def log_load_report(warehouse: Warehouse) -> None:
     """Log what ends every load: trim bounds, table sizes, quality report and smoke ranking."""
     log.info("Kept pay between %s and %s", warehouse.bounds.low, warehouse.bounds.high)
+    log.info("The trim kept %d of %d responses", warehouse.max_rows, warehouse.rows_before_trim)
     for table, count in warehouse.row_counts.items():
         log.info("%s: %d rows", table, count)
     reports = (quality_report, smoke_ranking)
@@ -91,3 +119,24 @@ def compare_loads(before: Warehouse, after: Warehouse) -> DataFrame:
     both = figures(before, "before").join(figures(after, "after"), by, "full")
     both = in_whole_dollars(both).fillna(0, ["facts_before", "facts_after"])
     return both.select(*by, "facts_before", "facts_after", "median_before", "median_after")
+
+
+def compare_prices(before: Warehouse, after: Warehouse) -> DataFrame:
+    """Per country with facts, what a repricing changed: its facts, its index and its median."""
+    by = ["country_name"]
+    old = before.select(FACT.key, *by, "col_index", "comp_adjusted")
+    new = after.select(FACT.key, "col_index", "comp_adjusted")
+    new = new.toDF(FACT.key, "index_after", "restated")
+    counts = (
+        old.join(new, FACT.key)
+        .groupBy(*by, F.col("col_index").alias("index_before"), "index_after")
+        .agg(
+            F.expr("count(*) AS facts"),
+            F.expr("count_if(NOT comp_adjusted <=> restated) AS facts_changed"),
+        )
+        .select(*by, "facts", "facts_changed", "index_before", "index_after")
+    )
+    for when, warehouse in {"before": before, "after": after}.items():
+        middles = median_pay(warehouse, by).selectExpr(*by, f"median_adj AS median_{when}")
+        counts = counts.join(middles, by, "left")
+    return in_whole_dollars(counts)

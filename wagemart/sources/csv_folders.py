@@ -1,140 +1,69 @@
 """Read download folders straight from a file system."""
 
-import csv
-from collections import defaultdict
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagemart.concurrency import run_concurrently
-from wagemart.operators.joins import union_all
-from wagemart.operators.measuring import checkpoint, lookup
-from wagemart.sources.csv_layouts import COSTS_CSV, MASTER_CSV, RESPONSES_CSV, CsvLayout
-from wagemart.sources.csv_records import (
-    BYTE_ORDER_MARK,
-    CsvScan,
-    idle_cores,
-    parse_files,
-    split_fields,
-    type_records,
-)
+from wagemart.operators.measuring import checkpoint
+from wagemart.sources.csv_layouts import CsvLayout
+from wagemart.sources.csv_ranges import record_lists
+from wagemart.sources.csv_records import CsvScan, parse_record_lists
 from wagemart.sources.downloads import choose_files
-from wagemart.sources.tables import Sources
 from wagemart.storage.files import Location, escape
-from wagemart.storage.scratch import spill
+from wagemart.storage.scratch import scratch_folder, spill
 
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+_LISTING_SCHEMA = "folder string, file_name string, file_id string, size_bytes bigint"
 
 
-def read_downloads(
-    responses: str,
-    master: str,
-    costs: str,
-    aliases: DataFrame,
-    quarantine: str,
-    responses_layout: CsvLayout = RESPONSES_CSV,
-) -> Sources:
-    """The sources of a load from their download folders.
+def list_downloads(spark: SparkSession, folders: str) -> DataFrame:
+    """Every file at or below `folders`, for `choose_files`. A file's `file_id` is its path.
 
-    Problems with the responses go to a new table at `quarantine`. It is an error if no response is
-    left, or if anything is wrong with the country tables, since a load would then lose countries.
+    Unlike the listing of Spark's readers, it has empty files and names that start with `_`. A
+    folder with nothing in it is a row without a file.
     """
-    spark = aliases.sparkSession
-
-    def flawless(folder: str, layout: CsvLayout) -> DataFrame:
-        scan = scan_folders(spark, folder, layout)
-        if problem := scan.problems().first():
-            raise ValueError(f"Cannot use {folder}: {problem.asDict()}")
-        return not_empty(scan, folder)
-
-    def not_empty(scan: CsvScan, folder: str) -> DataFrame:
-        if scan.records().isEmpty():
-            raise ValueError(f"No CSV records in {folder}")
-        return scan.records()
-
-    country_tables = flawless(master, MASTER_CSV), flawless(costs, COSTS_CSV)
-    answers = scan_folders(spark, responses, responses_layout)
-    answers.quarantine(quarantine)
-    return Sources(not_empty(answers, responses), *country_tables, aliases)
+    entries = Location(spark, folders).walk()
+    rows = [(folder, name, name and f"{folder}/{name}", size) for folder, name, size, _ in entries]
+    return spark.createDataFrame(rows, _LISTING_SCHEMA)
 
 
 def scan_folders(
-    spark: SparkSession, folders: str, layout: CsvLayout, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, folders: str, layout: CsvLayout, chunk_bytes: int = 1024 * 1024
 ) -> CsvScan:
-    """Read the data file of every folder at or below `folders`. A file's `file_id` is its path.
+    """Read the data file of every folder at or below `folders`, which may be a glob pattern.
 
-    Files of up to `whole_file_bytes` are read whole, all in one job. Larger ones are streamed by
-    Spark's CSV source, with one scan for each distinct header. Spark does not list empty files.
+    Files are read in ranges of `spark.sql.files.maxPartitionBytes` and parsed in chunks of about
+    `chunk_bytes`. Neither size affects the records.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
-    files = found.selectExpr(
-        "path AS file_id",
-        "regexp_replace(path, '/[^/]*$', '') AS folder",
-        "substring_index(path, '/', -1) AS file_name",
-        "length AS size_bytes",
-        "string(content) AS file_text",
-    )
-    choices = checkpoint(choose_files(files.drop("file_text"), layout.hint))
-    is_large = F.col("size_bytes") > whole_file_bytes
-    small = files.where(~is_large).join(choices.join_side, "file_id", "left_semi")
-    texts = small.select("file_id", "file_text")
-
-    paths = [row["file_id"] for row in choices.frame.where(is_large).select("file_id").collect()]
-    header_lines = run_concurrently(spark, lambda path: Location(spark, path).first_line(), paths)
-    if header_lines:
-        # A large file's header stands in for it here, so that an unusable one is reported as usual.
-        texts = texts.unionByName(spark.createDataFrame([*header_lines.items()], texts.schema))
-    parts = [spill(parse_files(texts, layout, idle_cores(found)), "csv-records")]
-
-    paths_by_header = defaultdict(list)
-    for path, line in header_lines.items():
-        paths_by_header[tuple(*csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))].append(path)
-    for header, alike in paths_by_header.items():
-        if set(layout.columns) <= set(header):
-            parts.append(_stream_records(spark, alike, header, layout))
-    return CsvScan(union_all(parts), choices.frame.select("folder", "file_name", "file_id"))
-
-
-def _stream_records(
-    spark: SparkSession, paths: Sequence[str], header: Sequence[str], layout: CsvLayout
-) -> DataFrame:
-    """The records of large files that share one header, as `parse_files` would return them."""
-    fields = [f"field_{index}" for index in range(len(header))]
-    raw = (
-        spark.read.schema(", ".join(f"{name} string" for name in [*fields, "misfit"]))
-        .options(header=True, multiLine=layout.multi_line, escape='"')
-        .option("columnNameOfCorruptRecord", "misfit")
-        .csv([*map(escape, paths)])
-        .selectExpr(
-            "*",
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_id",
-            "struct(_metadata.file_block_start, monotonically_increasing_id() AS place) record_no",
-        )
-    )
-    # Naming every field keeps Spark from pruning some, which would hide a record's true length.
-    record = F.coalesce("misfit", F.to_csv(F.struct(*fields), {"escape": '"'}))
-    located = raw.select(
-        "file_id",
-        "record_no",
-        record.alias("record"),
-        F.when(F.size(split_fields("misfit")) > len(header), "surplus_fields").alias("flaw"),
-        *[F.col(fields[header.index(name)]).alias(to) for name, to in layout.columns.items()],
-    )
-    return _number_within_files(spill(type_records(located, layout), "csv-records"))
-
-
-def _number_within_files(records: DataFrame) -> DataFrame:
-    """Turn `record_no` from a block of the file and a place in it into a count from 1."""
-    records = records.withColumn("block", F.col("record_no.file_block_start"))
-    up_to_block = F.sum("size").over(Window.partitionBy("file_id").orderBy("block"))
-    shifts = (
-        records.groupBy("file_id", "block")
-        .agg(F.count("*").alias("size"), F.max("record_no.place").alias("last_place"))
-        .select("file_id", "block", (up_to_block - F.col("last_place")).alias("shift"))
-    )
-    return (
-        records.join(lookup(shifts), ["file_id", "block"])
-        .withColumn("record_no", F.expr("record_no.place + shift"))
-        .drop("block", "shift")
+    choices = choose_files(list_downloads(spark, folders), layout.hint)
+    files = checkpoint(choices.select("folder", "file_name", "file_id")).frame
+    paths = [row["file_id"] for row in files.dropna().collect()]
+
+    lists = record_lists(_lines(spark, paths), chunk_bytes)
+    parsed = spill(parse_record_lists(lists, layout), "csv-records")
+    blank = files.dropna().join(parsed.where("record_no = 0"), "file_id", "left_anti")
+    no_records = ("array(string(NULL)) records", "0L first_record_no", "string(NULL) header")
+    reported = parse_record_lists(blank.selectExpr("file_id", *no_records), layout)
+    return CsvScan(parsed.unionByName(reported), files)
+
+
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The files' lines as `file_id`, `range_start` and `value`, without a byte-order mark."""
+    readable = {_visible_to_spark(spark, path): path for path in paths}
+    lines = spark.read.text([*map(escape, readable)], lineSep="\n").selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_id",
+        "_metadata.file_block_start AS range_start",
+        "value",
     )
+    copies = [F.lit(path) for pair in readable.items() if pair[0] != pair[1] for path in pair]
+    if not copies:
+        return lines
+    original = F.create_map(copies)[F.col("file_id")]
+    return lines.withColumn("file_id", F.coalesce(original, "file_id"))
+
+
+def _visible_to_spark(spark: SparkSession, path: str) -> str:
+    """Spark's readers skip a file whose name starts with `_`, so it is read from a copy."""
+    if not path.rpartition("/")[2].startswith("_"):
+        return path
+    copy = Location(spark, scratch_folder(spark, "download")) / "copy.csv"
+    Location(spark, path).copy_to(copy)
+    return copy.uri

@@ -38,15 +38,12 @@ class CsvLayout:
         columns: The column name for each header.
         numbers: The columns that are doubles. All others but the identifier are text.
         identifier: The column, if any, that must hold an integer in every record.
-        multi_line: Whether quoted fields may hold line breaks. Only without them can a large file
-            be split between tasks.
     """
 
     hint: str
     columns: Mapping[str, str]
     numbers: tuple[str, ...] = ()
     identifier: str | None = None
-    multi_line: bool = True
 
 
 RESPONSES_CSV = CsvLayout(

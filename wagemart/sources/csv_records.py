@@ -20,14 +20,25 @@ log = logging.getLogger(__name__)
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# A field is an optional quoted part, then anything up to a comma or a line end. The quantifiers
-# are possessive, so matching takes linear time and no stack however long the field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+# A field is an optional quoted part, then anything up to a comma or a line end. Quotes that are
+# never closed run to the end of the text. The quantifiers are possessive, so matching takes linear
+# time and no stack however long the text is.
+_OPEN_QUOTES = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 
 _RECORDS_PER_BLOCK = 500
 
 
+def split_records(text: Column | str) -> Column:
+    """The records of a CSV text, without its empty lines."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(RECORD), 0), "")
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    return text.rlike(rf"\A(?:{_FIELD}(?:,|\r?\n))*+{_OPEN_QUOTES}\z")
+
+
 def split_fields(record: Column | str) -> Column:
     """The fields of one CSV record, unquoted."""
 
@@ -56,9 +67,10 @@ def type_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
         reasons.append(F.when(typed[layout.identifier].isNull(), f"unreadable_{layout.identifier}"))
     for name in layout.numbers:
         reasons.append(F.when(F.isnotnull(name) & typed[name].isNull(), f"unreadable_{name}"))
+    reason = F.when(F.col("record_no") > 0, F.coalesce(*reasons)).otherwise(F.col("flaw"))
     return (
         records.withColumns(present)
-        .withColumns({"reason": F.coalesce(*reasons), **typed})
+        .withColumns({"reason": reason, **typed})
         .selectExpr(
             "file_id",
             "record_no",
@@ -70,40 +82,50 @@ def type_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def parse_files(files: DataFrame, layout: CsvLayout, tasks: int | None = None) -> DataFrame:
-    """Every record in `file_text`, as `type_records` returns it, numbered from 1 within its file.
+    """`parse_record_lists` for files whose whole text is in `file_text`."""
+    records = split_records(F.regexp_replace("file_text", f"^{BYTE_ORDER_MARK}", ""))
+    lists = files.select("file_id", records.alias("found")).selectExpr(
+        "file_id",
+        "if(size(found) > 0, found, array(NULL)) AS records",
+        "0L AS first_record_no",
+        "get(found, 0) AS header",
+    )
+    return parse_record_lists(lists, layout, tasks)
 
-    A file that is empty or lacks one of the layout's headers gives a single bad record numbered 0.
+
+def parse_record_lists(lists: DataFrame, layout: CsvLayout, tasks: int | None = None) -> DataFrame:
+    """Every record as `type_records` returns it, numbered within its file. The header is number 0.
+
+    `lists` has `file_id`, the file's `header`, a run of its `records` and their `first_record_no`.
+    A file that is empty or lacks one of the layout's headers gives only number 0, as a bad record.
     With `tasks`, the records are dealt out in blocks to that many tasks before their fields are
     parsed, so that a few large files do not leave the other cores idle.
     """
-    text = F.regexp_replace("file_text", f"^{BYTE_ORDER_MARK}", "")
-    lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
     places = F.transform(F.lit([*layout.columns]), lambda name: F.array_position("header", name))
     unusable = F.when(F.isnull("header"), "empty_file")
     unusable = unusable.when(F.array_contains("places", 0), "missing_header")
     records = (
-        files.select("file_id", lines.alias("lines"))
-        .withColumn("header", split_fields(F.get("lines", 0)))
+        lists.withColumn("header", split_fields("header"))
         .withColumn("places", places)
         .withColumns({"unusable": unusable, "width": F.size("header")})
+        .selectExpr("*", "posexplode_outer(records) AS (step, record)")
         .selectExpr(
-            "file_id",
-            "places",
-            "width",
-            "unusable",
-            "posexplode(if(unusable IS NULL, lines, array(get(lines, 0)))) AS (record_no, record)",
+            "file_id", "places", "width", "unusable", "first_record_no + step record_no", "record"
         )
-        .where("record_no > 0 OR unusable IS NOT NULL")
+        .where("record_no = 0 OR record_no > 0 AND unusable IS NULL")
     )
     if tasks:
         block = F.expr(f"record_no div {_RECORDS_PER_BLOCK}")
         records = records.repartition(tasks, "file_id", block)
 
-    located = records.withColumn("fields", split_fields("record")).selectExpr(
+    flaw = F.when(F.size("fields") > F.col("width"), "surplus_fields")
+    flaw = F.coalesce("unusable", flaw.when(ends_inside_quotes(F.col("record")), "unclosed_quotes"))
+    split = records.withColumn("fields", split_fields("record"))
+    located = split.withColumn("flaw", flaw).selectExpr(
         "file_id",
-        "bigint(record_no) AS record_no",
+        "record_no",
         "record",
-        "nvl(unusable, if(size(fields) > width, 'surplus_fields', NULL)) AS flaw",
+        "flaw",
         *[
             f"get(fields, int(places[{index}]) - 1) AS {name}"
             for index, name in enumerate(layout.columns.values())
@@ -117,7 +139,7 @@ class CsvScan:
     """The outcome of reading CSV files, each of which was parsed exactly once.
 
     Attributes:
-        parsed: Good and bad records, as `parse_files` returns them.
+        parsed: Good and bad records, as `parse_record_lists` returns them.
         files: `folder`, `file_name` and `file_id` of each file read; a null file for a folder that
             had none to read.
     """
@@ -127,7 +149,17 @@ class CsvScan:
 
     def records(self) -> DataFrame:
         """The good records, repeats included."""
-        return self.parsed.where("reason IS NULL").drop("reason", "record")
+        return self.parsed.where("reason IS NULL AND record_no > 0").drop("reason", "record")
+
+    def records_by_folder(self) -> DataFrame:
+        """The good records of a small table, with their `folder` and `file_name`."""
+        return self.records().join(self.files, "file_id").drop("file_id")
+
+    def latest_edition(self) -> DataFrame | None:
+        """The good records of the last folder that has any, or None if none has."""
+        usable = self.files.join(self.records().select("file_id").distinct(), "file_id")
+        last = usable.orderBy(F.desc("folder")).first()
+        return last and self.records().where(F.col("file_id") == last["file_id"])
 
     def problems(self) -> DataFrame:
         """Bad records, unusable files (`record_no` 0) and folders without a CSV file (null)."""

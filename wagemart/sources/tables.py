@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 PAY = "converted_comp_yearly"
 LANGUAGE_LIST = "language_have_worked_with"
+COSTS = "cost_indices"
 
 # The questionnaire's fields and their types.
 ANSWERS = {
@@ -45,9 +46,12 @@ SCHEMAS = {
         "delivery_id bigint, response_id bigint, received_at timestamp_ntz, withdrawn boolean, "
         + ANSWER_SCHEMA
     ),
-    "source_files": "file_id bigint, folder string, file_name string, file_text string",
+    **dict.fromkeys(
+        ["source_files", "master_files", "cost_files"],
+        "file_id bigint, folder string, file_name string, file_text string",
+    ),
     "country_master": "alpha3 string, country_name string, sub_region string, region string",
-    "cost_indices": "country string, " + ", ".join(f"{name} double" for name in COST_INDICES),
+    COSTS: "country string, " + ", ".join(f"{name} double" for name in COST_INDICES),
     "country_aliases": "raw_name string, applies_to string, canonical_name string",
 }
 
@@ -61,6 +65,12 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
 
 
+def empty_table(spark: SparkSession, table: str) -> DataFrame:
+    """Stands in for a raw table that a job does not need, so that its folder need not hold it."""
+    columns = (column.split() for column in SCHEMAS[table].split(","))
+    return spark.range(1).limit(0).selectExpr(*[f"CAST(NULL AS {t}) AS {c}" for c, t in columns])
+
+
 @dataclass(frozen=True)
 class Sources:
     """Everything a load needs. Use `dataclasses.replace` to swap one input for another."""
@@ -72,14 +82,23 @@ class Sources:
 
     @classmethod
     def read(
-        cls, spark: SparkSession, folder: str, responses: DataFrame | None = None
+        cls,
+        spark: SparkSession,
+        folder: str,
+        responses: DataFrame | None = None,
+        *,
+        priced: bool = True,
     ) -> "Sources":
-        """The tables of a source folder. With `responses` given, the folder need not hold any."""
+        """The tables of a source folder. With `responses` given, the folder need not hold any.
+
+        Unless `priced`, the cost table is not opened, and no country has an index.
+        """
         if responses is None:
             responses = read_table(spark, folder, "survey_responses")
+        costs = read_table(spark, folder, COSTS) if priced else empty_table(spark, COSTS)
         return cls(
             responses,
             master=read_table(spark, folder, "country_master"),
-            costs=read_table(spark, folder, "cost_indices"),
+            costs=costs,
             aliases=read_table(spark, folder, "country_aliases"),
         )

@@ -1,6 +1,9 @@
 """Small files on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
+import hashlib
 import re
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -15,6 +18,13 @@ def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     return spark._jvm.org.apache.hadoop.fs.Path(path)
 
 
+class Entry(NamedTuple):
+    folder: str
+    name: str | None = None
+    size_bytes: int | None = None
+    modified: int | None = None
+
+
 class Location:
     """A path on a Hadoop file system."""
 
@@ -42,10 +52,28 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name in this folder that matches a glob pattern, without fetching all."""
-        matches = self._files.globStatus(_hadoop_path(self.spark, f"{escape(self.path)}/{pattern}"))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def walk(self) -> Iterator[Entry]:
+        """Every file at or below the paths that this one matches as a glob pattern.
+
+        A folder with nothing in it is an entry without a name.
+        """
+        pending = [*(self._files.globStatus(self._path) or [])]
+        if not pending:
+            raise FileNotFoundError(self.path)
+        while pending:
+            status = pending.pop()
+            path = status.getPath()
+            if not status.isDirectory():
+                folder, _, name = path.toString().rpartition("/")
+                yield Entry(folder, name, status.getLen(), status.getModificationTime())
+            elif inside := [*self._files.listStatus(path)]:
+                pending += inside
+            else:
+                yield Entry(path.toString())
+
+    def edition(self) -> str:
+        """A digest that changes whenever a file at or below this path does."""
+        return hashlib.sha256(repr(sorted(map(repr, self.walk()))).encode()).hexdigest()
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -54,14 +82,11 @@ class Location:
         finally:
             stream.close()
 
-    def first_line(self) -> str:
-        """The first non-empty line within the first megabyte of a UTF-8 file of any size."""
-        stream = self._files.open(self._path)
-        try:
-            start = bytes(stream.readNBytes(1024 * 1024)).decode(errors="replace")
-        finally:
-            stream.close()
-        return start.lstrip("\r\n").partition("\n")[0].removesuffix("\r")
+    def copy_to(self, target: "Location") -> None:
+        """Copy this file to a name that is still free."""
+        settings = self.spark._jsc.hadoopConfiguration()
+        streams = self._files.open(self._path), target._files.create(target._path, False)
+        self.spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(*streams, settings, True)
 
     def write_new_text(self, text: str) -> None:
         """Create this file. An existing one is an error and stays as it is."""

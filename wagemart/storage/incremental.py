@@ -43,6 +43,9 @@ class IncrementalTable:
         """The stored rows, where a key may repeat, for a reader that aggregates them anyway."""
         return self._scan(self._manifest()["folders"])
 
+    def stored_rows(self) -> int:
+        return sum(self._manifest()["rows"])
+
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Apply `changes`. A streaming `batch_id` that was applied before is skipped."""
         current = self._manifest()

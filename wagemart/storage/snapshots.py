@@ -8,6 +8,7 @@ One writer at a time is assumed.
 
 import json
 import uuid
+from bisect import bisect
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -26,8 +27,19 @@ class Snapshots:
 
     def latest(self) -> Manifest | None:
         """The current manifest, or None if nothing was ever committed."""
-        name = self._commits.last_name("*.json")
-        return json.loads((self._commits / name).read_text()) if name else None
+        version = self._last_version()
+        return json.loads(self._manifest(version).read_text()) if version else None
+
+    def _last_version(self) -> int:
+        """Versions count from 1 without gaps, so a few probes find the last without a listing."""
+        beyond = 1
+        while self._manifest(beyond).exists():
+            beyond *= 2
+        versions = range(1, beyond)
+        return bisect(versions, False, beyond // 2, key=lambda n: not self._manifest(n).exists())
+
+    def _manifest(self, version: int) -> Location:
+        return self._commits / f"{version:010d}.json"
 
     @staticmethod
     def new_folder() -> str:
@@ -39,10 +51,10 @@ class Snapshots:
 
     def commit(self, folders: list[str], **details: Any) -> None:
         """Make `folders` the current content. `details` are kept in the manifest."""
-        version = (self.latest() or {}).get("version", 0) + 1
+        version = self._last_version() + 1
         draft = self._commits / f"{uuid.uuid4().hex}.draft"
         draft.write_new_text(json.dumps({"version": version, "folders": folders, **details}))
-        draft.rename_to(self._commits / f"{version:010d}.json")
+        draft.rename_to(self._manifest(version))
 
     def current_paths(self) -> list[str]:
         return [self.path(folder) for folder in (self.latest() or {}).get("folders", [])]

@@ -26,6 +26,8 @@ class DailyIntake(StreamJob):
     collapses copies before the shuffle, so a flood of one response does not land on one task.
     """
 
+    priced = False
+
     def writer(self, rows: DataFrame, folder: str) -> DataStreamWriter:
         dated = self.survey(rows, folder).located.where("submitted_at IS NOT NULL")
         responses = dated.selectExpr(

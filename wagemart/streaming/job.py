@@ -21,6 +21,7 @@ class StreamJob(ABC):
     """A job that follows the Parquet files arriving in one raw table of a source folder."""
 
     source_table = "survey_responses"
+    priced = True
 
     def __init__(self, spark: SparkSession, target: str, rules: CleaningRules = DEFAULT_RULES):
         self.spark = spark
@@ -69,7 +70,8 @@ class StreamJob(ABC):
 
     def survey(self, responses: DataFrame, folder: str) -> CleanSurvey:
         """The cleaning stages over a stream. Only those before the trim can be used."""
-        return CleanSurvey(Sources.read(self.spark, folder, responses), self.rules)
+        sources = Sources.read(self.spark, folder, responses, priced=self.priced)
+        return CleanSurvey(sources, self.rules)
 
     def _start_on_rocksdb(self, writer: DataStreamWriter) -> StreamingQuery:
         """Spark's default keeps all state on the heap. A query copies the setting as it starts."""

@@ -4,8 +4,9 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wagemart.cleaning.responses import CleanSurvey
 from wagemart.cleaning.rules import DEFAULT_RULES, CleaningRules
@@ -23,7 +24,15 @@ from wagemart.sources.tables import Sources
 from wagemart.storage.scratch import write_and_reread
 from wagemart.storage.snapshots import Snapshots
 from wagemart.warehouse.published import Warehouse
-from wagemart.warehouse.schema import BRIDGE, DIMENSIONS, FACT, GEOGRAPHY, TABLES, Table
+from wagemart.warehouse.schema import (
+    BRIDGE,
+    DIMENSIONS,
+    FACT,
+    GEOGRAPHY,
+    TABLES,
+    UNROUNDED_PAY,
+    Table,
+)
 from wagemart.warehouse.star import Star
 
 log = logging.getLogger(__name__)
@@ -72,6 +81,11 @@ def validate(tables: Tables, rules: Sequence[Rule]) -> None:
     raise LoadRejected(violations, tables, [suspects[each.table, each.rule] for each in violations])
 
 
+def validate_countries(geography: DataFrame, aliases: DataFrame) -> None:
+    tables = {GEOGRAPHY.name: geography, "country_aliases": aliases}
+    validate(tables, [*GEOGRAPHY.rules(), _ONE_RULE_PER_SPELLING])
+
+
 def load_warehouse(
     sources: Sources,
     target: str,
@@ -89,26 +103,34 @@ def load_warehouse(
 
     # The country tables are checked while the trim is measured, so that a mistake in them ends the
     # load before any response is shuffled.
-    country_tables = {GEOGRAPHY.name: star.geography, "country_aliases": sources.aliases}
     run_together(
         survey.spark,
-        lambda: validate(country_tables, [*GEOGRAPHY.rules(), _ONE_RULE_PER_SPELLING]),
+        lambda: validate_countries(star.geography, sources.aliases),
         lambda: survey.bounds,
     )
     tables = star.tables()
     validate(tables, [rule for table in TABLES if table is not GEOGRAPHY for rule in table.rules()])
 
-    _publish(survey, tables, target, on_written)
-    warehouse = Warehouse(survey.spark, target)
-    log.info("Published version %d at %s", warehouse.version, target)
-    return warehouse
+    trim = {
+        "trim_bounds": [survey.bounds.low, survey.bounds.high],
+        "rows_before_trim": survey.rows_before_trim,
+    }
+    return publish(survey.spark, tables, target, on_written, **trim)
+
 
+def publish(
+    spark: SparkSession,
+    tables: Tables,
+    target: str,
+    on_written: Callable[[Table], None] | None = None,
+    amend: bool = False,
+    **details: Any,
+) -> Warehouse:
+    """Write validated tables to a new folder, make them current in one step, and open the result.
 
-def _publish(
-    survey: CleanSurvey, tables: Tables, target: str, on_written: Callable[[Table], None] | None
-) -> None:
-    """Write the typed tables to a new folder, and then make that folder the current one."""
-    snapshots = Snapshots(survey.spark, target)
+    With `amend`, the other tables and the `details` of the current version carry over.
+    """
+    snapshots = Snapshots(spark, target)
     folder = snapshots.new_folder()
 
     def write(table: Table) -> Measured:
@@ -118,11 +140,15 @@ def _publish(
             on_written(table)
         return stored
 
-    written = run_concurrently(survey.spark, write, DIMENSIONS)
-    written |= run_concurrently(survey.spark, write, (FACT, BRIDGE))
-    snapshots.commit(
-        [folder],
-        row_counts={table.name: stored.rows for table, stored in written.items()},
-        size_bytes={table.name: stored.size_bytes for table, stored in written.items()},
-        trim_bounds=[survey.bounds.low, survey.bounds.high],
-    )
+    current = snapshots.latest() if amend else {"tables": {}, "details": {}}
+    for stage in (DIMENSIONS, (FACT, BRIDGE, UNROUNDED_PAY)):
+        given = [table for table in stage if table.name in tables]
+        for table, stored in run_concurrently(spark, write, given).items():
+            figures = {"folder": folder, "rows": stored.rows, "size_bytes": stored.size_bytes}
+            current["tables"][table.name] = figures
+    folders = sorted({stored["folder"] for stored in current["tables"].values()})
+    snapshots.commit(folders, tables=current["tables"], details=current["details"] | details)
+
+    warehouse = Warehouse(spark, target)
+    log.info("Published version %d at %s", warehouse.version, target)
+    return warehouse

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wagemart.cleaning.responses import TrimBounds
 from wagemart.facts import ADJUSTED_CENTS, USD_CENTS, Facts
 from wagemart.functions.money import to_cents
+from wagemart.operators.joins import spread_join
 from wagemart.operators.measuring import Measured
 from wagemart.settings import task_row_limit
 from wagemart.storage.scratch import spill
@@ -29,13 +30,10 @@ _IN_CENTS = {USD_CENTS: "comp_usd", ADJUSTED_CENTS: "comp_adjusted"}
 _THROUGH_BRIDGE = {"language_name", "languages"}
 
 
-def fact_geo(fact: DataFrame, geography: DataFrame) -> DataFrame:
+def fact_geo(fact: DataFrame, geography: Measured) -> DataFrame:
     """The view that reports share: the facts that have an adjusted pay, with their geography."""
-    return (
-        fact.where("comp_adjusted IS NOT NULL")
-        .join(geography, GEOGRAPHY.key)
-        .selectExpr(*FACT.columns, "country_name", "sub_region", "region", "col_index")
-    )
+    located = spread_join(fact.where("comp_adjusted IS NOT NULL"), geography, [GEOGRAPHY.key])
+    return located.selectExpr(*FACT.columns, "country_name", "sub_region", "region", "col_index")
 
 
 class Warehouse(Facts):
@@ -51,10 +49,11 @@ class Warehouse(Facts):
             raise FileNotFoundError(f"No warehouse has been published at {location}")
         self.spark = spark
         self.version: int = manifest["version"]
-        self.bounds = TrimBounds(*manifest["trim_bounds"])
-        self.row_counts: dict[str, int] = manifest["row_counts"]
-        self._size_bytes: dict[str, int] = manifest["size_bytes"]
-        self._folder = snapshots.path(manifest["folders"][0])
+        self.bounds = TrimBounds(*manifest["details"]["trim_bounds"])
+        self.rows_before_trim: int = manifest["details"]["rows_before_trim"]
+        self.row_counts = {table.name: manifest["tables"][table.name]["rows"] for table in TABLES}
+        self._snapshots = snapshots
+        self._stored: dict[str, dict[str, Any]] = manifest["tables"]
         self._tables: dict[Table, DataFrame] = {}
 
     @staticmethod
@@ -68,11 +67,17 @@ class Warehouse(Facts):
     def table(self, table: Table) -> DataFrame:
         if table not in self._tables:
             reader = self.spark.read.schema(table.spark_schema)
-            self._tables[table] = reader.parquet(f"{self._folder}/{table.name}")
+            folder = self._snapshots.path(self._stored[table.name]["folder"])
+            self._tables[table] = reader.parquet(f"{folder}/{table.name}")
         return self._tables[table]
 
+    def measured(self, table: Table) -> Measured:
+        """A table with the size that its load measured, which decides how it is joined."""
+        stored = self._stored[table.name]
+        return Measured(self.table(table), stored["rows"], stored["size_bytes"])
+
     def view(self) -> DataFrame:
-        return fact_geo(self.table(FACT), self._join_side(GEOGRAPHY))
+        return fact_geo(self.table(FACT), self.measured(GEOGRAPHY))
 
     def create_views(self) -> None:
         """Create or replace a session view for each table, and `v_fact_geo`."""
@@ -95,29 +100,28 @@ class Warehouse(Facts):
             return spill(rows, "fact-languages")
         return rows
 
-    def _join_side(self, dimension: Table) -> DataFrame:
-        """A dimension for a join, broadcast only if the load measured it small."""
-        rows, size_bytes = self.row_counts[dimension.name], self._size_bytes[dimension.name]
-        return Measured(self.table(dimension), rows, size_bytes).join_side
-
     def _star_join(self, rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
         """Join facts to just the tables that hold the wanted columns."""
         missing = set(columns) - set(rows.columns)
         for dimension in FACT_DIMENSIONS:
             attributes = [name for name in dimension.columns if name in missing]
             if attributes:
-                members = self._join_side(dimension).selectExpr(dimension.key, *attributes)
-                rows = rows.join(members, dimension.key)
+                members = self.measured(dimension).select(dimension.key, *attributes)
+                rows = spread_join(rows, members, [dimension.key], counted=self.table(FACT))
 
         if "language_name" in missing:
             rows = rows.join(self.table(BRIDGE), FACT.key)
-            rows = rows.join(self._join_side(LANGUAGE), LANGUAGE.key)
+            rows = self._with_language_name(rows)
         if "languages" in missing:
             collected = F.expr("sort_array(collect_list(language_name)) AS languages")
-            named = self.table(BRIDGE).join(self._join_side(LANGUAGE), LANGUAGE.key)
+            named = self._with_language_name(self.table(BRIDGE))
             rows = rows.join(named.groupBy(FACT.key).agg(collected), FACT.key, "left")
             rows = rows.withColumn("languages", F.expr("nvl(languages, array())"))
 
         for name in missing & _IN_CENTS.keys():
             rows = rows.withColumn(name, to_cents(F.col(_IN_CENTS[name]).cast("double")))
         return rows.selectExpr(*columns)
+
+    def _with_language_name(self, rows: DataFrame) -> DataFrame:
+        languages = self.measured(LANGUAGE)
+        return spread_join(rows, languages, [LANGUAGE.key], counted=self.table(BRIDGE))

@@ -151,6 +151,14 @@ BRIDGE = Table(
     ),
 )
 
+# Not a part of the star. It lets adjusted pay be restated without the responses.
+UNROUNDED_PAY = Table(
+    "unrounded_pay",
+    "The pay of the few facts that reported fractions of a cent",
+    (FACT.key,),
+    (Field(FACT.key, "bigint"), Field("pay", "double")),
+)
+
 # A table refers only to tables of earlier stages.
 LOAD_STAGES = (DIMENSIONS, (FACT,), (BRIDGE,))
 TABLES = tuple(table for stage in LOAD_STAGES for table in stage)

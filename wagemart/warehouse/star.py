@@ -3,17 +3,20 @@
 The frames are not cast to the stored types yet: validation has to see the values that do not fit.
 """
 
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemart.cleaning.responses import CleanSurvey, describe
 from wagemart.facts import ADJUSTED_CENTS, USD_CENTS
-from wagemart.operators.joins import null_safe_join, salted_join
+from wagemart.functions.money import to_cents
+from wagemart.operators.joins import salted_join
 from wagemart.operators.measuring import Measured
 from wagemart.operators.numbering import number_in_place, sort_in_ranges
 from wagemart.sources.tables import ANSWERS
+from wagemart.storage.scratch import spill
 from wagemart.warehouse.dimensions import (
     ANSWER_DIMENSIONS,
     AnswerDimensions,
@@ -21,28 +24,25 @@ from wagemart.warehouse.dimensions import (
     geography_dimension,
     natural_key,
 )
-from wagemart.warehouse.schema import (
-    BRIDGE,
-    CATEGORY_DIMENSIONS,
-    EXPERIENCE,
-    FACT,
-    GEOGRAPHY,
-    LANGUAGE,
-    Table,
-)
+from wagemart.warehouse.schema import BRIDGE, FACT, GEOGRAPHY, LANGUAGE, UNROUNDED_PAY, Table
 
 _LOADED_ANSWERS = [answer for answer in ANSWERS if answer != "remarks"]
+_ORDER = ("response_id", "content")
 
 
 class Star:
     """The tables that a load of `survey` would store. Shared steps run once, on first use.
 
-    The responses are shuffled once, to number them by id. Key lookups are outer joins, so a missed
-    key would fail validation instead of silently dropping a row.
+    The kept responses are read and cleaned once. The dimensions follow from that, and the facts are
+    then shuffled, with integer keys in place of their answers, to number them by id. Key lookups
+    are outer joins, so a missed key would fail validation instead of silently dropping a row.
+
+    For the bridge alone, `dimensions` need only hold the languages.
     """
 
-    def __init__(self, survey: CleanSurvey):
+    def __init__(self, survey: CleanSurvey, dimensions: Sequence[Table] = ANSWER_DIMENSIONS):
         self._survey = survey
+        self._answer_dimensions = dimensions
 
     @cached_property
     def geography(self) -> DataFrame:
@@ -50,13 +50,8 @@ class Star:
 
     @cached_property
     def fact(self) -> DataFrame:
-        rows = self._numbered.drop("languages")
-        for dimension in CATEGORY_DIMENSIONS:
-            rows = self._with_key(rows, dimension)
-        years = self._dimensions[EXPERIENCE].join_side
-        rows = null_safe_join(rows, years, [natural_key(EXPERIENCE)], "left")
         in_dollars = {"comp_usd": f"{USD_CENTS} / 100", "comp_adjusted": f"{ADJUSTED_CENTS} / 100"}
-        return rows.selectExpr(*[f"{in_dollars.get(c, c)} AS {c}" for c in FACT.columns])
+        return self._numbered.selectExpr(*[f"{in_dollars.get(c, c)} AS {c}" for c in FACT.columns])
 
     @cached_property
     def bridge(self) -> DataFrame:
@@ -64,30 +59,38 @@ class Star:
         return self._with_key(listed, LANGUAGE).selectExpr(*BRIDGE.columns)
 
     def tables(self) -> dict[str, DataFrame]:
-        """All twelve tables by name."""
+        """All tables by name, each cheap enough to read once to validate and again to write."""
+        is_broadcast = self._dimensions[LANGUAGE].is_small
         return {
             GEOGRAPHY.name: self.geography,
             **{table.name: saved.frame for table, saved in self._dimensions.items()},
             FACT.name: self.fact,
-            BRIDGE.name: self.bridge,
+            BRIDGE.name: self.bridge if is_broadcast else spill(self.bridge, "bridge"),
+            UNROUNDED_PAY.name: self._numbered.where(f"pay != {USD_CENTS} / 100"),
         }
 
     def _with_key(self, rows: DataFrame, dimension: Table) -> DataFrame:
-        members = self._dimensions[dimension]
-        return salted_join(rows, members, [natural_key(dimension)], "uses").drop("uses")
+        member = natural_key(dimension)
+        keys = self._dimensions[dimension].select(member, dimension.key, "uses")
+        return salted_join(rows, keys, [member], "uses").drop(member, "uses")
 
     @cached_property
-    def _numbered(self) -> DataFrame:
-        """The facts with their key and cleaned answers, from which the other tables follow."""
+    def _cleaned(self) -> DataFrame:
         # Different responses under one id are ordered by content, not by where they lie in a file.
         content = F.expr(f"xxhash64({', '.join(_LOADED_ANSWERS)})")
         responses = self._survey.kept.withColumn("content", content)
-        ordered = sort_in_ranges(responses, ["response_id", "content"], self._survey.max_rows)
-        answers = answer_columns(ANSWER_DIMENSIONS)
-        columns = ["response_id", GEOGRAPHY.key, *answers, USD_CENTS, ADJUSTED_CENTS]
-        return number_in_place(describe(ordered, *columns), FACT.key)
+        columns = [*_ORDER, GEOGRAPHY.key, *answer_columns(self._answer_dimensions)]
+        return spill(describe(responses, *columns, "pay", ADJUSTED_CENTS), "cleaned")
 
     @cached_property
     def _dimensions(self) -> dict[Table, Measured]:
-        built = AnswerDimensions(self._numbered)
-        return {dimension: built.table(dimension) for dimension in ANSWER_DIMENSIONS}
+        built = AnswerDimensions(self._cleaned, self._answer_dimensions)
+        return {dimension: built.table(dimension) for dimension in self._answer_dimensions}
+
+    @cached_property
+    def _numbered(self) -> DataFrame:
+        """The facts with their own key and their dimensions' keys, and their `languages`."""
+        single_valued = [table for table in self._answer_dimensions if table is not LANGUAGE]
+        keyed = reduce(self._with_key, single_valued, self._cleaned)
+        numbered = number_in_place(sort_in_ranges(keyed, _ORDER, self._survey.max_rows), FACT.key)
+        return numbered.withColumn(USD_CENTS, to_cents(F.col("pay")))
