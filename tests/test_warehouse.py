@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     AS_IF_HUGE,
+    AS_IF_LARGE,
     NO_GUESSED_BROADCASTS,
     assert_same_rows,
     executed_plan,
@@ -237,3 +238,14 @@ def test_repricing_changes_nothing_with_the_same_costs_or_with_bad_ones(
     assert repriced.version == warehouse.version + 1
     for table in (FACT, GEOGRAPHY):
         assert_same_rows(repriced.table(table), warehouse.table(table))
+
+
+def test_a_large_warehouse_joins_facts_and_bridge_without_a_shuffle(
+    spark, awkward_folder, warehouse, tmp_path
+):
+    session = session_with(spark, {**AS_IF_LARGE, **NO_GUESSED_BROADCASTS})
+    large = load_warehouse(Sources.read(session, awkward_folder), str(tmp_path))
+    assert large.row_counts == warehouse.row_counts
+    columns = ("response_id", "region", "devtype_name", "languages", "language_name")
+    assert "Exchange hashpartitioning" not in executed_plan(large.adjusted(*columns))
+    assert_same_rows(large.adjusted(*columns), warehouse.adjusted(*columns))

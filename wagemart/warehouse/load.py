@@ -20,7 +20,9 @@ from wagemart.operators.constraints import (
     tables_with_violations,
 )
 from wagemart.operators.measuring import Measured, measure
+from wagemart.settings import task_row_limit
 from wagemart.sources.tables import Sources
+from wagemart.storage.buckets import bucket_count, write_bucketed
 from wagemart.storage.scratch import write_and_reread
 from wagemart.storage.snapshots import Snapshots
 from wagemart.warehouse.published import Warehouse
@@ -111,11 +113,13 @@ def load_warehouse(
     tables = star.tables()
     validate(tables, [rule for table in TABLES if table is not GEOGRAPHY for rule in table.rules()])
 
-    trim = {
+    is_large = survey.max_rows > task_row_limit(survey.spark)
+    details = {
         "trim_bounds": [survey.bounds.low, survey.bounds.high],
         "rows_before_trim": survey.rows_before_trim,
+        "buckets": bucket_count(survey.spark) if is_large else None,
     }
-    return publish(survey.spark, tables, target, on_written, **trim)
+    return publish(survey.spark, tables, target, on_written, **details)
 
 
 def publish(
@@ -128,26 +132,32 @@ def publish(
 ) -> Warehouse:
     """Write validated tables to a new folder, make them current in one step, and open the result.
 
-    With `amend`, the other tables and the `details` of the current version carry over.
+    With `amend`, the other tables and the `details` of the current version carry over. If those
+    name `buckets`, the facts and the bridge are bucketed alike, to be joined without a shuffle.
     """
     snapshots = Snapshots(spark, target)
     folder = snapshots.new_folder()
+    current = snapshots.latest() if amend else {"tables": {}, "details": {}}
+    details = current["details"] | details
 
     def write(table: Table) -> Measured:
-        store = partial(write_and_reread, path=f"{snapshots.path(folder)}/{table.name}")
-        stored = measure(table.conform(tables[table.name]), store)
+        rows, path = table.conform(tables[table.name]), f"{snapshots.path(folder)}/{table.name}"
+        store = partial(write_and_reread, path=path)
+        if details["buckets"] and table in (FACT, BRIDGE):
+            rows = rows.repartition(details["buckets"], FACT.key)
+            store = partial(write_bucketed, path=path, key=FACT.key, buckets=details["buckets"])
+        stored = measure(rows, store)
         if on_written:
             on_written(table)
         return stored
 
-    current = snapshots.latest() if amend else {"tables": {}, "details": {}}
     for stage in (DIMENSIONS, (FACT, BRIDGE, UNROUNDED_PAY)):
         given = [table for table in stage if table.name in tables]
         for table, stored in run_concurrently(spark, write, given).items():
             figures = {"folder": folder, "rows": stored.rows, "size_bytes": stored.size_bytes}
             current["tables"][table.name] = figures
     folders = sorted({stored["folder"] for stored in current["tables"].values()})
-    snapshots.commit(folders, tables=current["tables"], details=current["details"] | details)
+    snapshots.commit(folders, tables=current["tables"], details=details)
 
     warehouse = Warehouse(spark, target)
     log.info("Published version %d at %s", warehouse.version, target)

@@ -11,8 +11,7 @@ from wagemart.facts import ADJUSTED_CENTS, USD_CENTS, Facts
 from wagemart.functions.money import to_cents
 from wagemart.operators.joins import spread_join
 from wagemart.operators.measuring import Measured
-from wagemart.settings import task_row_limit
-from wagemart.storage.scratch import spill
+from wagemart.storage.buckets import read_bucketed
 from wagemart.storage.snapshots import Snapshots
 from wagemart.warehouse.schema import (
     BRIDGE,
@@ -52,6 +51,7 @@ class Warehouse(Facts):
         self.bounds = TrimBounds(*manifest["details"]["trim_bounds"])
         self.rows_before_trim: int = manifest["details"]["rows_before_trim"]
         self.row_counts = {table.name: manifest["tables"][table.name]["rows"] for table in TABLES}
+        self._buckets: int | None = manifest["details"]["buckets"]
         self._snapshots = snapshots
         self._stored: dict[str, dict[str, Any]] = manifest["tables"]
         self._tables: dict[Table, DataFrame] = {}
@@ -67,8 +67,7 @@ class Warehouse(Facts):
     def table(self, table: Table) -> DataFrame:
         if table not in self._tables:
             reader = self.spark.read.schema(table.spark_schema)
-            folder = self._snapshots.path(self._stored[table.name]["folder"])
-            self._tables[table] = reader.parquet(f"{folder}/{table.name}")
+            self._tables[table] = reader.parquet(self._path(table))
         return self._tables[table]
 
     def measured(self, table: Table) -> Measured:
@@ -91,33 +90,45 @@ class Warehouse(Facts):
         return self.spark.sql(query, args=dict(parameters or {}))
 
     def select(self, *columns: str) -> DataFrame:
-        return self._star_join(self.table(FACT), columns)
+        return self._star_join(self._facts_for(columns), columns)
 
     def adjusted(self, *columns: str) -> DataFrame:
-        rows = self._star_join(self.view(), columns)
-        # A median reads large input twice, and the join with the bridge is too dear to repeat.
-        if _THROUGH_BRIDGE & set(columns) and self.max_rows > task_row_limit(self.spark):
-            return spill(rows, "fact-languages")
-        return rows
+        view = fact_geo(self._facts_for(columns), self.measured(GEOGRAPHY))
+        return self._star_join(view, columns)
+
+    def _path(self, table: Table) -> str:
+        return f"{self._snapshots.path(self._stored[table.name]['folder'])}/{table.name}"
+
+    def _facts_for(self, columns: tuple[str, ...]) -> DataFrame:
+        return self._by_fact_key(FACT) if _THROUGH_BRIDGE & set(columns) else self.table(FACT)
+
+    def _by_fact_key(self, table: Table) -> DataFrame:
+        """The facts or the bridge for a join with the other: in buckets, if the load was large."""
+        if not self._buckets:
+            return self.table(table)
+        path = self._path(table)
+        return read_bucketed(self.spark, path, table.spark_schema, FACT.key, self._buckets)
 
     def _star_join(self, rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-        """Join facts to just the tables that hold the wanted columns."""
+        """Join facts to just the tables that hold the wanted columns.
+
+        The bridge comes first, while the facts still lie in their buckets.
+        """
         missing = set(columns) - set(rows.columns)
+        if "languages" in missing:
+            collected = F.expr("sort_array(collect_list(language_name)) AS languages")
+            named = self._with_language_name(self._by_fact_key(BRIDGE))
+            rows = rows.join(named.groupBy(FACT.key).agg(collected), FACT.key, "left")
+            rows = rows.withColumn("languages", F.expr("nvl(languages, array())"))
+        if "language_name" in missing:
+            rows = self._with_language_name(rows.join(self._by_fact_key(BRIDGE), FACT.key))
+
         for dimension in FACT_DIMENSIONS:
             attributes = [name for name in dimension.columns if name in missing]
             if attributes:
                 members = self.measured(dimension).select(dimension.key, *attributes)
                 rows = spread_join(rows, members, [dimension.key], counted=self.table(FACT))
 
-        if "language_name" in missing:
-            rows = rows.join(self.table(BRIDGE), FACT.key)
-            rows = self._with_language_name(rows)
-        if "languages" in missing:
-            collected = F.expr("sort_array(collect_list(language_name)) AS languages")
-            named = self._with_language_name(self.table(BRIDGE))
-            rows = rows.join(named.groupBy(FACT.key).agg(collected), FACT.key, "left")
-            rows = rows.withColumn("languages", F.expr("nvl(languages, array())"))
-
         for name in missing & _IN_CENTS.keys():
             rows = rows.withColumn(name, to_cents(F.col(_IN_CENTS[name]).cast("double")))
         return rows.selectExpr(*columns)
