@@ -69,13 +69,12 @@ def train_toxicity_model(
     labels: DataFrame,
     max_labelled_rows: int = 20_000,
     max_training_rows: int = 100_000,
-    max_terms: int = 5_000,
 ) -> ToxicityModel:
     """Train on a corpus and on `labels` (`doc_id`, `toxic`) for any part of it, or for none.
 
     At most `max_labelled_rows` labels are used, to mine lexicons and to anchor the label model. The
-    label model sees the votes of all rows. The classifier has `max_terms` mined terms and is fitted
-    on at most `max_training_rows` weakly labelled rows. Both samples are drawn by hash.
+    label model sees the votes of all rows. The classifier is fitted on at most
+    `max_training_rows` weakly labelled rows. Both samples are drawn by hash.
 
     Labels with a null in either column are ignored, and an id with several is toxic if one says so.
     Without labels the hand-written voters decide.
@@ -86,7 +85,7 @@ def train_toxicity_model(
     known = F.broadcast(staged(_sample(verdicts, max_labelled_rows), "labels"))
 
     labelled = one_per_id(staged(docs.join(known, "doc_id"), "labelled-texts"))
-    candidates = telling_terms(labelled, max_terms)
+    candidates = telling_terms(labelled)
     voters = Voters({**SEED_LEXICONS, **mine_lexicons(labelled, candidates)}, candidates)
 
     evidence = staged(_evidence(docs, voters), "votes")

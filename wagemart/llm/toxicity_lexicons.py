@@ -17,7 +17,7 @@ _MIN_TOXIC_SHARE = 0.7
 _SUSPECT_FAMILIES = 2
 
 
-def telling_terms(labelled: DataFrame, max_terms: int) -> dict[str, float]:
+def telling_terms(labelled: DataFrame) -> dict[str, float]:
     """Terms that are mostly used in toxic texts, the commonest first, with their uses in others."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,8 +37,8 @@ def telling_terms(labelled: DataFrame, max_terms: int) -> dict[str, float]:
         .agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
         .where(f"toxic >= {_MIN_USES} AND toxic >= {_MIN_TOXIC_SHARE} * uses")
     )
-    commonest = totals.orderBy(F.desc("toxic"), "term").limit(max_terms)
-    return {row.term: row.uses - row.toxic for row in commonest.collect()}
+    commonest = sorted(totals.collect(), key=lambda row: (-row.toxic, row.term))
+    return {row.term: row.uses - row.toxic for row in commonest}
 
 
 def mine_lexicons(labelled: DataFrame, candidates: dict[str, float]) -> dict[str, list[str]]:
