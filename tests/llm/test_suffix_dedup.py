@@ -4,7 +4,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_ROWS, by_id, frame, overlapping_rows, prose, repeated_places, runs_of
+from tests.llm.corpus import (
+    ODD_ROWS,
+    by_id,
+    frame,
+    overlapping_rows,
+    prose,
+    repeated_places,
+    runs_of,
+)
 from wagemart.llm import suffix_dedup
 from wagemart.llm.suffix_arrays import SuffixArrays
 from wagemart.llm.suffix_dedup import SuffixIndex, remove_repeated_bytes
@@ -60,7 +68,7 @@ def test_levels_merge_like_a_binary_counter_across_sessions(spark, tmp_path):
     rows = overlapping_rows(2, 60, 30)
     found, levels = [], []
     for number in range(5):
-        index = SuffixIndex(frame(spark, rows), str(tmp_path), shard_bytes=1000)
+        index = SuffixIndex(frame(spark, rows), str(tmp_path), 10_000, shard_bytes=1000)
         found += index.add(f"day {number}", frame(spark, rows[number::5])).collect()
         levels.append(sorted(index.levels.levels()))
 

@@ -127,6 +127,11 @@ def hash_pair(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     return mix(left * _GOLDEN_RATIO + np.asarray(right).astype(np.uint64, copy=False))
 
 
+def scaled(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Hashes as numbers from 0 to `count - 1`, in the same order."""
+    return (((hashes >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)).view(np.int64)
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """The little-endian number that starts at each byte, with zeros beyond the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

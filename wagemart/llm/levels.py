@@ -3,12 +3,8 @@
 All runs are Parquet tables bucketed and sorted by one key, so Spark joins them bucket by bucket
 without a shuffle. A new run has level 0, and two runs of a level become one of the next. After n
 batches there are O(log n) runs, and a row has been rewritten O(log n) times.
-
-Combine runs by joins, never by a union: Spark 4.1 takes a union of plain bucketed scans to be
-bucketed, but does not pair up the buckets, and a grouping on top of it comes out wrong.
 """
 
-import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -16,14 +12,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagemart.llm.skew import shuffle_partitions
-from wagemart.llm.staging import releasing_shuffles
+from wagemart.llm.staging import frugally
+from wagemart.storage.buckets import bucket_count, read_bucketed, write_bucketed
 from wagemart.storage.files import Location
 from wagemart.storage.snapshots import Snapshots
 
-# Spark's default for spark.sql.sources.bucketing.maxBuckets.
-_MAX_BUCKETS = 100_000
-
 
 class Levels:
     """The runs at `location`, for one writer at a time.
@@ -34,7 +27,7 @@ class Levels:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str, key: str, min_buckets: int = 1
+        self, spark: SparkSession, location: str, schema: str, key: str, buckets: int | None = None
     ):
         self._spark, self._schema, self._key = spark, schema, key
         self._snapshots = Snapshots(spark, location)
@@ -42,8 +35,7 @@ class Levels:
         manifest = self._snapshots.latest() or {}
         self._runs = dict(zip(manifest.get("folders", []), manifest.get("levels", [])))
         self._batches: list[str] = manifest.get("batches", [])
-        buckets = min(max(shuffle_partitions(spark), min_buckets), _MAX_BUCKETS)
-        self.buckets: int = manifest.get("buckets", buckets)
+        self.buckets: int = manifest.get("buckets", bucket_count(spark, buckets))
         self.settings: dict[str, Any] = manifest.get("settings", {})
 
     def levels(self) -> list[int]:
@@ -99,26 +91,10 @@ class Levels:
         target = Location(self._spark, self._snapshots.path(folder))
         target.make_folder()
         self._written[folder] = target
-        writer = rows.write.format("parquet").bucketBy(self.buckets, self._key).sortBy(self._key)
-        with self._table_name() as table, releasing_shuffles(self._spark):
-            writer.saveAsTable(table, path=target.uri)
+        with frugally(self._spark):
+            write_bucketed(rows, target.path, self._key, self.buckets)
         return folder
 
     def _read(self, folder: str) -> DataFrame:
-        uri = Location(self._spark, self._snapshots.path(folder)).uri
-        with self._table_name() as table:
-            self._spark.sql(
-                f"CREATE TABLE {table} ({self._schema}) USING parquet CLUSTERED BY ({self._key}) "
-                f"SORTED BY ({self._key}) INTO {self.buckets} BUCKETS LOCATION {{uri}}",
-                uri=uri,
-            )
-            return self._spark.table(table).hint("merge")
-
-    @contextmanager
-    def _table_name(self) -> Iterator[str]:
-        """Spark knows buckets only through its catalog. Dropping such a table keeps its files."""
-        table = f"sorted_run_{uuid.uuid4().hex}"
-        try:
-            yield table
-        finally:
-            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+        path = self._snapshots.path(folder)
+        return read_bucketed(self._spark, path, self._schema, self._key, self.buckets).hint("merge")

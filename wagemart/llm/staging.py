@@ -7,21 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagemart.storage.scratch import spill
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Free a write's shuffle files when it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for a Python worker is held several times, all of them outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run the block's jobs with little local disk and memory, and then restore the settings."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for setting in _FRUGAL_SETTINGS.items():
+            spark.conf.set(*setting)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for setting in before.items():
+            spark.conf.set(*setting)
 
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """The rows as a table under `spark.checkpoint.dir`, cut off from their lineage."""
-    with releasing_shuffles(rows.sparkSession):
+    with frugally(rows.sparkSession):
         return spill(rows, purpose)

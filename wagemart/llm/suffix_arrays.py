@@ -2,8 +2,8 @@
 
 Every window of `match_bytes` picks one suffix that starts in its first half, by its content alone
 (mod-sampling, Groot Koerkamp and Pibiri, 2024). Equal windows thus pick suffixes with a long common
-prefix, which sort next to each other. About fifteen windows in a row pick the same suffix; its entry
-holds the bytes that they cover, and how far before the suffix the nearest and farthest start.
+prefix, which sort next to each other. About fifteen windows in a row pick the same suffix; its
+entry holds the bytes that they cover, and how far before the suffix the nearest and farthest start.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
-from wagemart.llm.arrays import buffers, eight_bytes_at, expand, hash_pair, run_starts
+from wagemart.llm.arrays import buffers, eight_bytes_at, expand, hash_pair, mix, run_starts, scaled
 
 REPEAT = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")])
 
@@ -22,12 +22,15 @@ _PLACE_BITS = np.uint64(0xFFFF)
 
 
 class SuffixArrays:
-    """Builds, merges and scans arrays of entries for matches of `match_bytes`."""
+    """Builds, merges and scans arrays of entries for matches of `match_bytes`.
 
-    def __init__(self, match_bytes: int):
+    Suffixes fall into `parts` by their first bytes, and only those of one `part` are sampled.
+    """
+
+    def __init__(self, match_bytes: int, part: int = 0, parts: int = 1):
         if not 10 <= match_bytes <= 500:
             raise ValueError("match_bytes must lie between 10 and 500")
-        self._match = match_bytes
+        self._match, self._part, self._parts = match_bytes, part, parts
         self._reaches = (match_bytes - _SEED_BYTES + 1) // 2
         self._lead = self._reaches - 1
         self._prefix = match_bytes - self._lead
@@ -42,7 +45,7 @@ class SuffixArrays:
         )
 
     def sample(self, doc_ids: np.ndarray, texts: pa.Array) -> np.ndarray:
-        """Unsorted entries that together hold every window of the texts once."""
+        """Unsorted entries that together hold every window of this part of the texts once."""
         data, offsets = buffers(texts)
         if len(data) < self._match:
             return np.empty(0, self.entry)
@@ -54,8 +57,10 @@ class SuffixArrays:
         is_first[np.minimum(np.concatenate([offsets, window_ends]), len(reach))] = True
         edges = np.flatnonzero(is_first)
         rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(edges[:-1], offsets)))
-        inside = edges[:-1] < window_ends[rows]
-        firsts, lasts, rows = edges[:-1][inside], edges[1:][inside] - 1, rows[inside]
+        first_bytes = eight_bytes_at(data)[edges[:-1] + reach[edges[:-1]]]
+        is_own = scaled(mix(first_bytes), self._parts) == self._part
+        own = np.flatnonzero(is_own & (edges[:-1] < window_ends[rows]))
+        firsts, lasts, rows = edges[own], edges[own + 1] - 1, rows[own]
 
         entries = np.empty(len(firsts), self.entry)
         entries["nearest"], entries["farthest"] = reach[lasts], reach[firsts]
@@ -67,7 +72,7 @@ class SuffixArrays:
         return entries
 
     def _reach_of_windows(self, data: np.ndarray) -> np.ndarray:
-        """How far into each window its suffix starts: its least seed's offset, modulo the reaches."""
+        """Where in each window its suffix starts: its least seed's offset, modulo the reaches."""
         seeds = self._match - _SEED_BYTES + 1
         folded = (np.arange(seeds) % self._reaches).astype(np.uint8)
         reach = np.empty(len(data) - self._match + 1, np.uint8)
@@ -114,11 +119,9 @@ class SuffixArrays:
         return self.joined([entries.compress(~is_crowded), single]), keys
 
     def _hashes(self, entries: np.ndarray, depth: int) -> np.ndarray:
-        padded = np.zeros((len(entries), depth + -depth % 8), np.uint8)
-        padded[:, :depth] = entries["bytes"][:, self._lead : self._lead + depth]
         hashes = np.full(len(entries), depth, np.uint64)
-        for eight_bytes in padded.view(np.uint64).T:
-            hashes = hash_pair(hashes, eight_bytes)
+        for start in [*range(self._lead, self._lead + depth - 8, 8), self._lead + depth - 8]:
+            hashes = hash_pair(hashes, entries["bytes"][:, start : start + 8].view("<u8")[:, 0])
         return hashes
 
     def joined(self, arrays: Sequence[np.ndarray]) -> np.ndarray:
@@ -126,7 +129,7 @@ class SuffixArrays:
         return np.concatenate([np.empty(0, np.uint8), *raw]).view(self.entry)
 
     def suffix_order(self, entries: np.ndarray) -> np.ndarray:
-        """The order by suffix. The sort is a merge sort, and just merges arrays that were sorted."""
+        """The order by suffix. This is a merge sort, which just merges arrays that were sorted."""
         return np.argsort(_strings(entries["bytes"][:, self._lead :]), kind="stable")
 
     def merge_scan(
@@ -139,8 +142,7 @@ class SuffixArrays:
         """
         entries = self.joined([new, *levels])
         order = self.suffix_order(entries)
-        prefixes = _strings(entries["bytes"][:, self._lead : self._lead + self._prefix])
-        firsts = run_starts(prefixes.take(order))
+        firsts = run_starts(self.prefix_hashes(entries)[order])
         sizes, is_new = np.diff(firsts, append=len(order)), order < len(new)
         contested = np.repeat((sizes > 1) & np.logical_or.reduceat(is_new, firsts), sizes)
 
@@ -155,11 +157,12 @@ class SuffixArrays:
         the rest as a prefix, and the bytes before them, read backwards, share `reach`.
         """
         suffixes = entries["bytes"][:, self._lead :]
-        backwards = np.hstack([suffixes[:, : self._prefix], entries["bytes"][:, self._lead - 1 :: -1]])
+        preceding = entries["bytes"][:, self._lead - 1 :: -1]
+        backwards = np.hstack([suffixes[:, : self._prefix], preceding])
         back_order = np.argsort(_strings(backwards), kind="stable")
         ahead, behind = _common_prefixes(suffixes), _common_prefixes(backwards[back_order])
-        back_place = np.argsort(back_order)
-        doc_ids, nearest, farthest = (entries[name].copy() for name in ("doc_id", "nearest", "farthest"))
+        back_place = np.argsort(back_order, kind="stable")
+        doc_ids, nearest, farthest = (entries[c].copy() for c in ("doc_id", "nearest", "farthest"))
 
         repeated = np.zeros((self._reaches, len(entries)), bool)
         for reach in range(self._reaches):
@@ -183,20 +186,23 @@ class SuffixArrays:
 
     def pack(self, entries: np.ndarray) -> bytes:
         """The entries compressed: their numbers byte by byte in columns, then their text."""
-        numbers = entries.view(np.uint8).reshape(-1, self.entry.itemsize)[:, self._lead + self._match :]
-        plain = numbers.T.tobytes() + entries["bytes"][self._covered(entries)].tobytes()
-        sizes = np.array([len(entries), len(plain)], "<i8").tobytes()
-        return sizes + pa.Codec("zstd", 3).compress(plain, asbytes=True)
+        plain = np.concatenate([self._numbers(entries).T, entries["bytes"]], axis=None)
+        compressed = pa.Codec("zstd", 1).compress(plain, asbytes=True)
+        return len(entries).to_bytes(8, "little") + compressed
 
     def unpack(self, packed: bytes | pa.Buffer) -> np.ndarray:
-        count, size = np.frombuffer(packed, "<i8", 2).tolist()
-        plain = np.frombuffer(pa.Codec("zstd").decompress(memoryview(packed)[16:], size), np.uint8)
-        entries = np.zeros(count, self.entry)
-        numbers = entries.view(np.uint8).reshape(-1, self.entry.itemsize)[:, self._lead + self._match :]
+        entries = np.empty(int.from_bytes(packed[:8], "little"), self.entry)
+        plain = np.frombuffer(pa.Codec("zstd").decompress(packed[8:], entries.nbytes), np.uint8)
+        numbers = self._numbers(entries)
         numbers[:] = plain[: numbers.size].reshape(numbers.T.shape).T
-        entries["bytes"][self._covered(entries)] = plain[numbers.size :]
+        entries["bytes"] = plain[numbers.size :].reshape(entries["bytes"].shape)
         return entries
 
+    def _numbers(self, entries: np.ndarray) -> np.ndarray:
+        """A view of the bytes of each entry that are not text."""
+        rows = entries.view(np.uint8).reshape(-1, self.entry.itemsize)
+        return rows[:, self._lead + self._match :]
+
 
 def _strings(rows: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel()

@@ -1,9 +1,9 @@
 """Remove long byte strings that an earlier document has, with a family of suffix arrays.
 
 Each batch gets a suffix array, which is merge-scanned against the arrays of all levels and then
-joins them at level 0. Two arrays of one level merge into one of the next, so n batches leave at most
-log n arrays. Arrays are split into shards by their suffixes' first bytes. A batch is shuffled once
-to meet them; the levels stay where they are, and indexed texts are never read again.
+joins them at level 0. Two arrays of one level merge into one of the next, so n batches leave at
+most log n arrays. Arrays are split into shards by their suffixes' first bytes. A batch is shuffled
+once to meet them; the levels stay where they are, and indexed texts are never read again.
 """
 
 import math
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemart.llm.arrays import binary_array, buffers, run_starts, small_batches
+from wagemart.llm.arrays import binary_array, buffers, run_starts, scaled, small_batches
 from wagemart.llm.documents import batches_by_id, one_per_id, texts, total_bytes
 from wagemart.llm.levels import Levels
 from wagemart.llm.spans import SPAN_LIST, Spans, with_spans
@@ -29,14 +29,18 @@ _SHARD_SCHEMA = (
     "shard long, suffixes binary, repeats array<struct<doc_id: long, start: int, end: int>>"
 )
 
-_SHARDS_PER_BUCKET = 16
+_SHARDS_PER_BUCKET = 8
 _MAX_CROWDED = 50_000
 _SIGHTINGS = 32
 _MAX_UNSCANNED_ENTRIES = 200_000
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, match_bytes: int = 50, batches: int = 8, shard_bytes: int = 2 << 20
+    docs: DataFrame,
+    match_bytes: int = 50,
+    batches: int = 4,
+    passes: int = 2,
+    shard_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Remove each byte in a string of `match_bytes` that a document with a smaller id also has.
 
@@ -45,46 +49,53 @@ def remove_repeated_bytes(
     which are binary because a cut may divide a character. Null, empty and short texts lose nothing.
     Null and repeated ids are treated as in `one_per_id`.
 
-    The corpus passes through a new `SuffixIndex` in up to `batches` parts of at least a shard's
-    size. Neither number affects the result.
+    The corpus enters a new `SuffixIndex` in up to `batches` parts of at least a shard's size. A
+    whole index takes about twice the space of the plain text, so each of the `passes` indexes its
+    own part of the suffixes and then frees that space. None of these numbers affects the result.
     """
-    docs = texts(one_per_id(docs))
-    location = scratch_folder(docs.sparkSession, "suffix-index")
-    index = SuffixIndex(docs, location, match_bytes, shard_bytes)
-    parts = batches_by_id(docs, min(batches, index.shards))
-    repeats = union_all([index.add(str(number), batch) for number, batch in enumerate(parts)])
-    index.levels.clear()
+    docs, found = texts(one_per_id(docs)), []
+    expected_bytes = total_bytes(docs)
+    arrivals = batches_by_id(docs, min(batches, 1 + expected_bytes // shard_bytes))
+    for part in range(passes):
+        location = scratch_folder(docs.sparkSession, "suffix-index")
+        index = SuffixIndex(docs, location, expected_bytes, match_bytes, shard_bytes, part, passes)
+        found += [index.add(str(number), batch) for number, batch in enumerate(arrivals)]
+        index.levels.clear()
     schema = f"doc_id long, n_bytes long, n_removed long, spans {SPAN_LIST}, kept binary"
-    return with_spans(docs, repeats).mapInArrow(_cut_bytes, schema)
+    return with_spans(docs, union_all(found)).mapInArrow(_cut_bytes, schema)
 
 
 class SuffixIndex:
     """The suffix arrays of all batches that were added at `location`.
 
-    A new index is laid out for a corpus like `typical`, times `growth`: one shard per `shard_bytes`
-    of text, and prefixes so frequent that they would crowd a shard are spread over all of them. An
-    existing index keeps its layout. The layout affects balance only, never results.
+    A new index is laid out for `expected_bytes` of text: one shard per `shard_bytes`. Prefixes that
+    are so frequent in the `typical` documents that they would crowd a shard are spread over all. An
+    existing index keeps its layout, which affects balance only. With several `parts`, an index
+    finds the matches of one `part`, and the indexes of all parts together find every match.
     """
 
     def __init__(
         self,
         typical: DataFrame,
         location: str,
+        expected_bytes: int,
         match_bytes: int = 50,
         shard_bytes: int = 2 << 20,
-        growth: float = 1,
+        part: int = 0,
+        parts: int = 1,
     ):
-        self._arrays = SuffixArrays(match_bytes)
-        shards = max(1, math.ceil(growth * total_bytes(typical) / shard_bytes))
-        buckets = math.ceil(shards / _SHARDS_PER_BUCKET)
-        self.levels = Levels(typical.sparkSession, location, _SHARD_SCHEMA, "shard", buckets)
+        spark, content = typical.sparkSession, [match_bytes, part, parts]
+        self._arrays = SuffixArrays(*content)
+        shards = 1 + expected_bytes // (parts * shard_bytes)
+        cores = spark.sparkContext.defaultParallelism
+        buckets = max(shards // _SHARDS_PER_BUCKET, min(shards, 2 * cores))
+        self.levels = Levels(spark, location, _SHARD_SCHEMA, "shard", buckets)
         if not self.levels.settings:
             # About a quarter of the entries of an ordinary shard.
-            crowd = max(2, shard_bytes / 64 / growth)
-            crowded = _crowded_prefixes(texts(typical), self._arrays, crowd)
-            self.levels.settings.update(match_bytes=match_bytes, shards=shards, crowded=crowded)
-        if self.levels.settings["match_bytes"] != match_bytes:
-            raise ValueError(f"The index at {location} is for another match_bytes")
+            crowded = _crowded_prefixes(texts(typical), self._arrays, max(2, shard_bytes / 64))
+            self.levels.settings.update(content=content, shards=shards, crowded=crowded)
+        if self.levels.settings["content"] != content:
+            raise ValueError(f"The index at {location} is for another match length or part")
         self.shards: int = self.levels.settings["shards"]
 
     def add(self, name: str, batch: DataFrame) -> DataFrame:
@@ -120,7 +131,7 @@ def _crowded_prefixes(docs: DataFrame, arrays: SuffixArrays, crowd: float) -> li
 
 
 def _pieces(docs: DataFrame, arrays: SuffixArrays, crowded: np.ndarray, shards: int) -> DataFrame:
-    """The texts' entries by shard. Repeats among neighbouring texts are settled before the shuffle."""
+    """The texts' entries by shard. Repeats among nearby texts are settled before the shuffle."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -135,11 +146,11 @@ def _pieces(docs: DataFrame, arrays: SuffixArrays, crowded: np.ndarray, shards:
             yield _shard_row(hash(tuple(doc_ids.tolist())) % shards, repeats=repeats)
 
             order = order[~is_spent[order]]
-            shard = ((keys[order] >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+            shard = scaled(keys[order], shards)
             firsts = run_starts(shard)
             cuts = np.append(firsts, len(order)) * arrays.entry.itemsize
             pieces = binary_array(entries.take(order).view(np.uint8), cuts)
-            columns = [shard[firsts].view(np.int64), pieces, pa.nulls(len(firsts), _repeat_list())]
+            columns = [shard[firsts], pieces, pa.nulls(len(firsts), _repeat_list())]
             yield pa.record_batch(columns, ["shard", "suffixes", "repeats"])
 
     # In a fixed order, a retried task settles the same repeats and sends the same rows.
@@ -197,7 +208,7 @@ def _side_by_side(
                 present = (arrays.unpack(one.as_buffer()) for one in packed if one.is_valid)
                 yield work(shard.as_py(), *present)
 
-    columns = (run.selectExpr("shard", f"suffixes run_{at}").dropna() for at, run in enumerate(runs))
+    columns = (run.selectExpr("shard", f"suffixes run_{n}").dropna() for n, run in enumerate(runs))
     joined = reduce(lambda left, right: left.join(right, "shard", how), columns)
     return joined.mapInArrow(each_shard, _SHARD_SCHEMA)
 
@@ -210,7 +221,8 @@ def _shard_row(
     shard: int, suffixes: bytes | None = None, repeats: np.ndarray = np.empty(0, REPEAT)
 ) -> pa.RecordBatch:
     found = pa.array(repeats, _repeat_list().value_type)
-    columns = [[shard], pa.array([suffixes], pa.binary()), pa.ListArray.from_arrays([0, len(found)], found)]
+    listed = pa.ListArray.from_arrays([0, len(found)], found)
+    columns = [[shard], pa.array([suffixes], pa.binary()), listed]
     return pa.record_batch(columns, ["shard", "suffixes", "repeats"])
 
 

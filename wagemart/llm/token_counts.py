@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wagemart.llm.arrays import small_batches
 from wagemart.llm.documents import texts
 from wagemart.llm.skew import SaltedGroups
-from wagemart.llm.staging import releasing_shuffles, staged
+from wagemart.llm.staging import frugally, staged
 from wagemart.llm.tokenizer import SharedTokenizer
 from wagemart.storage.files import Location
 from wagemart.storage.scratch import scratch_folder
@@ -32,7 +32,7 @@ class TokenCountCache:
         return stored.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
 
     def append(self, counts: DataFrame) -> None:
-        with releasing_shuffles(self._spark):
+        with frugally(self._spark):
             counts.write.mode("append").parquet(self._partition.path)
 
 
