@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, TOKENIZER_DIR, frame, prose
 from wagemart.llm import jobs
+from wagemart.llm.__main__ import main
 from wagemart.llm.documents import read_table
 from wagemart.llm.staging import staged
 from wagemart.llm.statements import statement
@@ -43,6 +44,11 @@ def test_quality_verdicts_agree_with_the_labels(spark, sample_folder):
     assert np.mean([row.kept == row.quality for row in rows.collect()]) >= 0.98
 
 
+def test_the_command_line_writes_a_jobs_result(spark, corpus_folder, tmp_path):
+    main(["quality_verdicts", corpus_folder, str(tmp_path / "result")])
+    assert pq.read_table(tmp_path / "result")["kept"].to_pylist() == [True] * 32
+
+
 @pytest.fixture(scope="module")
 def corpus_folder(tmp_path_factory):
     texts = {at: prose(at, 150) for at in range(30)}

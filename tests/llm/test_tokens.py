@@ -11,6 +11,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, TOKENIZER_DIR, by_id, frame, prose
+from tests.support import session_with
+from tests.test_executor_loss import in_changing_order, read_across_a_loss
 from wagemart.llm.packing import TournamentTree, assemble_sequences, pack_documents, plan_sequences
 from wagemart.llm.token_counts import count_tokens
 from wagemart.llm.tokenizer import DEFAULT_TOKENIZER, SharedTokenizer
@@ -114,6 +116,13 @@ def test_packing_does_not_depend_on_row_order(spark):
     assert sorted(one.collect()) == sorted(other.collect())
 
 
+def test_packing_survives_the_loss_of_its_shuffle(spark):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    docs = frame(session, [(at, prose(at, 100)) for at in range(60)]).select("doc_id", "text")
+    found = read_across_a_loss(pack_documents(in_changing_order(docs), group_bytes=5000))
+    assert sorted(found) == sorted(pack_documents(docs, group_bytes=5000).collect())
+
+
 def test_empty_table(spark):
     assert count_tokens(frame(spark, [])).collect() == []
     assert pack_documents(frame(spark, [])).collect() == []
