@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wagemart.llm.arrays import offsets_of
 from wagemart.llm.documents import one_per_id, texts, total_bytes
+from wagemart.llm.skew import shuffle_partitions
 from wagemart.llm.tokenizer import ID_TYPE, SharedTokenizer
 
 _PIECE_SCHEMA = (
@@ -74,7 +75,10 @@ def pack_documents(
             }
         )
 
-    dealt = docs.withColumn("group", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(groups)))
+    group = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(groups)).cast("int")
+    # Groups are few per task, so they go to tasks in turn; hashing them would load some twice over.
+    tasks = min(groups, shuffle_partitions(docs.sparkSession))
+    dealt = docs.withColumn("group", group).repartitionById(tasks, "group")
     return dealt.groupBy("group").applyInArrow(pack_group, _PIECE_SCHEMA)
 
 
