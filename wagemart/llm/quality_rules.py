@@ -3,6 +3,7 @@
 Everything is one projection of Spark's own functions: no shuffle, and no Python on the executors.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -128,7 +129,7 @@ def _line_figures(lines: Column) -> Column:
     )
 
 
-def _word_figures(rules: QualityRules):
+def _word_figures(rules: QualityRules) -> Callable[[Column], Column]:
     return lambda words: F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
@@ -137,28 +138,42 @@ def _word_figures(rules: QualityRules):
 
 
 def repeated_words(words: Column, window: int) -> Column:
-    """How many words lie in a run of `window` words that the array has twice or more."""
-    starts = F.sequence(F.lit(1), F.size(words) - window + 1)
+    """How many words lie in a run of `window` words that the array has twice or more.
 
-    def all_differ(hashes: Column) -> Column:
-        windows = F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, window)))
-        return F.size(F.array_distinct(windows)) == F.size(words) - window + 1
+    Numbers sort much faster than texts. So each window's start goes into the low half of its hash,
+    and only windows whose high half recurs are spelled out and compared.
+    """
 
-    def spelled(start: Column) -> Column:
-        text = F.concat_ws(" ", F.slice(words, start, window))
-        return F.struct(text.alias("text"), start.alias("start"))
+    def sorted_hashes(word_hashes: Column) -> Column:
+        def hashed(start: Column) -> Column:
+            run = (F.get(word_hashes, start + step) for step in range(window))
+            return F.shiftleft(F.xxhash64(*run), 32).bitwiseOR(start)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(one: Column, place: Column) -> Column:
-            return one.text.isin(F.get(ordered, place - 1).text, F.get(ordered, place + 1).text)
+        return F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - window), hashed))
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def spelled(hashed: Column) -> Column:
+        start = hashed.bitwiseAND(0xFFFFFFFF).cast("int")
+        text = F.concat_ws(" ", F.slice(words, start + 1, window))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(found: Column) -> Column:
         steps = F.transform(found, lambda at, i: F.least(F.get(found, i + 1) - at, F.lit(window)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    # Most texts repeat no window, which hashes show without spelling and sorting the windows.
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-    exactly = let(let(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
-    return F.when(F.size(words) <= window, 0).when(let(hashes, all_differ), 0).otherwise(exactly)
+    hashes = let(F.transform(words, lambda word: F.xxhash64(word)), sorted_hashes)
+    suspects = F.transform(_recurring(hashes, lambda hashed: F.shiftright(hashed, 32)), spelled)
+    repeated = _recurring(F.sort_array(suspects), lambda suspect: suspect.text)
+    return F.when(F.size(words) <= window, 0).otherwise(let(F.sort_array(repeated.start), covered))
+
+
+def _recurring(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that have the same key as a neighbour."""
+
+    def keep_twins(array: Column) -> Column:
+        def has_twin(one: Column, place: Column) -> Column:
+            before, after = (key(F.get(array, place + step)) for step in (-1, 1))
+            return (key(one) == before) | (key(one) == after)
+
+        return F.filter(array, has_twin)
+
+    return let(ordered, keep_twins)
