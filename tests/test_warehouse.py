@@ -19,8 +19,10 @@ from tests.support import (
     rows_of,
     session_with,
 )
+from wagemart.operators.grouping import cube
 from wagemart.reports.countries import CountryRanking
 from wagemart.reports.hierarchies import region_rollup
+from wagemart.reports.median_pay import median_pay
 from wagemart.sources.tables import PAY, Sources
 from wagemart.warehouse.load import LoadCancelled, LoadRejected, load_warehouse
 from wagemart.warehouse.published import Warehouse
@@ -158,6 +160,29 @@ def test_a_report_joins_only_the_dimensions_it_needs(spark, warehouse_location):
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_a_slice_becomes_a_filter_on_the_stored_facts(warehouse):
+    plan = executed_plan(median_pay(warehouse, ["region"], where={"work_mode": "Remote"}))
+    assert plan.count("FileScan") == 2
+    assert re.search(r"remotework_key#\d+ = \d+", plan)
+
+
+@pytest.mark.parametrize(
+    "by, options",
+    [
+        (["language_name", "region"], {"without": {"work_mode": ["Remote", "no such mode"]}}),
+        (["work_mode", "devtype_name"], {"sets": cube("work_mode", "devtype_name")}),
+        (["work_mode"], {"where": {"work_mode": "no such mode"}}),
+    ],
+)
+def test_grouping_by_keys_gives_the_groups_by_name(
+    any_scale, survey, warehouse_location, by, options
+):
+    groups = median_pay(Warehouse(any_scale, warehouse_location), by, **options)
+    expected = median_pay(survey, by, **options)
+    assert groups.dtypes == expected.dtypes
+    assert_same_rows(groups, expected)
+
+
 def test_another_threshold_reads_no_facts_and_only_removes_countries(warehouse):
     ranking = CountryRanking.of(warehouse).precomputed()
     lenient, strict = (

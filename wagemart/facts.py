@@ -1,6 +1,7 @@
 """What reports and analyses read: the responses that count, with their attributes by name."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,9 @@ REMOTE, IN_PERSON = "Remote", "In-person"
 FULL_TIME = "Employed, full-time"
 FULL_STACK = "Developer, full-stack"
 
+# One or several members of each attribute.
+Slice = Mapping[str, str | Sequence[str | int]]
+
 
 class Facts(ABC):
     """A source of facts: a published `Warehouse`, or a `CleanSurvey` made from the raw tables.
@@ -46,3 +50,15 @@ class Facts(ABC):
         rows = self.select(*dict.fromkeys([*columns, ADJUSTED_CENTS]))
         rows = rows.where(f"{ADJUSTED_CENTS} IS NOT NULL")
         return rows if ADJUSTED_CENTS in columns else rows.drop(ADJUSTED_CENTS)
+
+    def keys_for(self, attributes: Iterable[str]) -> dict[str, str]:
+        """The key column of each attribute that is cheaper to group by key and `named` later."""
+        return {}
+
+    def keyed(self, members: Slice) -> Slice:
+        """The same slice in terms of the columns of `keys_for`."""
+        return members
+
+    def named(self, groups: DataFrame, attribute: str) -> DataFrame:
+        """Groups with an attribute of `keys_for` in place of its key."""
+        return groups

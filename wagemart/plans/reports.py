@@ -4,14 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagemart.facts import MIN_FACTS, REMOTE
+from wagemart.facts import MIN_FACTS, REMOTE, Slice
 from wagemart.functions.experience import EXPERT, SENIOR
 from wagemart.functions.text import UNKNOWN
 from wagemart.plans.inputs import open_facts, open_warehouse
 from wagemart.plans.tables import dim_geography
 from wagemart.reports import countries, extracts, hierarchies, languages, work_modes
 from wagemart.reports.countries import CountryRanking
-from wagemart.reports.median_pay import Slice, in_whole_dollars, median_pay
+from wagemart.reports.median_pay import in_whole_dollars, median_pay
 from wagemart.reports.workloads import DEMO, OLAP
 from wagemart.storage.scratch import scratch_folder
 

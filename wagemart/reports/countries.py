@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagemart.facts import FULL_STACK, FULL_TIME, MIN_FACTS, Facts
+from wagemart.facts import FULL_STACK, FULL_TIME, MIN_FACTS, Facts, Slice
 from wagemart.operators.measuring import checkpoint
 from wagemart.operators.ranking import rank_descending, top_k
-from wagemart.reports.median_pay import NOMINAL_AND_ADJUSTED, Slice, in_whole_dollars, median_pay
+from wagemart.reports.median_pay import NOMINAL_AND_ADJUSTED, in_whole_dollars, median_pay
 from wagemart.warehouse.published import Warehouse
 
 FEATURED_COUNTRY = "Georgia"

@@ -4,11 +4,12 @@ Pay does not add up and has a long tail, so it is always summarised by its media
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagemart.facts import ADJUSTED_CENTS, USD_CENTS, Facts
+from wagemart.facts import ADJUSTED_CENTS, USD_CENTS, Facts, Slice
 from wagemart.functions.money import whole_dollars
 from wagemart.operators.grouping import GroupingSets, keys_with_level
 from wagemart.operators.quantiles import medians
@@ -16,8 +17,6 @@ from wagemart.operators.quantiles import medians
 ADJUSTED = {"median_adj": ADJUSTED_CENTS}
 NOMINAL_AND_ADJUSTED = {"median_usd": USD_CENTS, **ADJUSTED}
 
-Slice = Mapping[str, str | Sequence[str]]
-
 
 def slice_rows(rows: DataFrame, members: Slice, without: Slice | None = None) -> DataFrame:
     """The rows that have one of the `members` of each attribute there, and none of `without`."""
@@ -62,14 +61,19 @@ def median_pay(
 
     First `where` keeps, and `without` leaves out, the facts with the named members. With `sets`,
     there is a row for every group of every set, and a `level` column; see `grouping.expand`.
+
+    A stored warehouse is sliced and grouped by its integer keys, and only the groups get names.
     """
-    where, without = where or {}, without or {}
-    rows = facts.adjusted(*dict.fromkeys([*by, *where, *without]), *measures.values())
+    where, without = facts.keyed(where or {}), facts.keyed(without or {})
+    key_of = facts.keys_for(by)
+    keys, *key_sets = ([key_of.get(name, name) for name in names] for names in (by, *(sets or ())))
+    rows = facts.adjusted(*dict.fromkeys([*keys, *where, *without]), *measures.values())
     rows = slice_rows(rows, where, without)
     # Languages and cubes repeat each fact so often that the grid is as fast even for few facts.
-    repeats = "language_name" in by or len(sets or ()) > len(by) + 1
+    repeats = "language_name" in by or len(key_sets) > len(by) + 1
     max_rows = None if repeats else facts.max_rows
-    return medians_in_dollars(rows, by, measures, min_n=min_n, sets=sets, max_rows=max_rows)
+    groups = medians_in_dollars(rows, keys, measures, min_n=min_n, sets=key_sets, max_rows=max_rows)
+    return reduce(facts.named, key_of, groups).select(*keys_with_level(by, sets), "n", *measures)
 
 
 def in_whole_dollars(groups: DataFrame) -> DataFrame:

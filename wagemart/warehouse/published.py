@@ -1,20 +1,22 @@
 """Read a published warehouse."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemart.cleaning.responses import TrimBounds
-from wagemart.facts import ADJUSTED_CENTS, USD_CENTS, Facts
+from wagemart.facts import ADJUSTED_CENTS, USD_CENTS, Facts, Slice
 from wagemart.functions.money import to_cents
+from wagemart.operators.grouping import ALL
 from wagemart.operators.joins import spread_join
-from wagemart.operators.measuring import Measured
+from wagemart.operators.measuring import Measured, checkpoint
 from wagemart.storage.buckets import read_bucketed
 from wagemart.storage.snapshots import Snapshots
 from wagemart.warehouse.schema import (
     BRIDGE,
+    CATEGORIES,
     FACT,
     FACT_DIMENSIONS,
     GEOGRAPHY,
@@ -26,7 +28,11 @@ from wagemart.warehouse.schema import (
 FACT_GEO_VIEW = "v_fact_geo"
 
 _IN_CENTS = {USD_CENTS: "comp_usd", ADJUSTED_CENTS: "comp_adjusted"}
-_THROUGH_BRIDGE = {"language_name", "languages"}
+_PER_LANGUAGE = {"language_name", LANGUAGE.key}
+_THROUGH_BRIDGE = {*_PER_LANGUAGE, "languages"}
+
+# Free-text answers. Their dimensions grow with the data and have one key per name.
+_FREE_TEXT = {"language_name": LANGUAGE, **{each.attribute: each.table for each in CATEGORIES}}
 
 
 def fact_geo(fact: DataFrame, geography: Measured) -> DataFrame:
@@ -96,6 +102,27 @@ class Warehouse(Facts):
         view = fact_geo(self._facts_for(columns), self.measured(GEOGRAPHY))
         return self._star_join(view, columns)
 
+    def keys_for(self, attributes: Iterable[str]) -> dict[str, str]:
+        return {name: _FREE_TEXT[name].key for name in attributes if name in _FREE_TEXT}
+
+    def keyed(self, members: Slice) -> Slice:
+        """Each named member has at most one key, and a filter on keys reaches the facts' scan."""
+        keyed = dict(members)
+        for attribute, key in self.keys_for(members).items():
+            names = keyed.pop(attribute)
+            is_named = F.col(attribute).isin([names] if isinstance(names, str) else [*names])
+            found = self.table(_FREE_TEXT[attribute]).where(is_named).select(key)
+            keyed[key] = [row[key] for row in found.collect()]
+        return keyed
+
+    def named(self, groups: DataFrame, attribute: str) -> DataFrame:
+        # Keys are compared as text, since a subtotal has '(all)' for one.
+        key = _FREE_TEXT[attribute].key
+        names = self.measured(_FREE_TEXT[attribute]).select(f"string({key}) AS {key}", attribute)
+        groups = groups.withColumn(key, F.col(key).cast("string"))
+        groups = groups if names.is_small else checkpoint(groups).frame
+        return spread_join(groups, names, [key], "left").fillna(ALL, [attribute]).drop(key)
+
     def _path(self, table: Table) -> str:
         return f"{self._snapshots.path(self._stored[table.name]['folder'])}/{table.name}"
 
@@ -120,8 +147,10 @@ class Warehouse(Facts):
             named = self._with_language_name(self._by_fact_key(BRIDGE))
             rows = rows.join(named.groupBy(FACT.key).agg(collected), FACT.key, "left")
             rows = rows.withColumn("languages", F.expr("nvl(languages, array())"))
+        if missing & _PER_LANGUAGE:
+            rows = rows.join(self._by_fact_key(BRIDGE), FACT.key)
         if "language_name" in missing:
-            rows = self._with_language_name(rows.join(self._by_fact_key(BRIDGE), FACT.key))
+            rows = self._with_language_name(rows)
 
         for dimension in FACT_DIMENSIONS:
             attributes = [name for name in dimension.columns if name in missing]
