@@ -65,6 +65,21 @@ def test_recall_on_edited_items_against_brute_force():
     assert len(found) >= 0.95 * sum(similarity >= 0.8 for similarity in exact)
 
 
+def test_every_item_that_is_only_cut_at_its_ends_is_found():
+    items = [prose(at, 15 + at % 80) for at in range(160)]
+    texts = []
+    for at, parts in enumerate(map(str.split, items)):
+        lost = len(parts) // (5 + at % 3)
+        kept = parts[at % (lost + 1) :][: len(parts) - lost]
+        texts.append(" ".join([prose(1000 + at, at % 9), *kept, prose(2000 + at, at % 4)]))
+
+    index = BenchmarkIndex(plain_words(pa.array(items)), 5, 0.8, 7)
+    found = {row for rows, *_ in index.search(plain_words(pa.array(texts))) for row in rows}
+    exact = map(best_similarity, items, texts)
+    assert found == {row for row, similarity in enumerate(exact) if similarity >= 0.8}
+    assert 50 < len(found) < len(items)
+
+
 def test_finds_items_whatever_their_case_spacing_and_block(spark):
     long, short, wide = prose(1, 300), "What is é?", "天地玄黄宇宙洪荒"
     items = [(1, long), (1, long), (2, short), (None, wide), (4, None), (5, "...")]

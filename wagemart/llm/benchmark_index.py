@@ -70,12 +70,15 @@ class SlidingSimHash:
         return np.packbits(votes > half[:, None]).view(np.uint64)
 
 
-def window_sizes(item_sizes: np.ndarray) -> np.ndarray:
-    """Item lengths rounded down by under a quarter, so that few sizes serve all items."""
-    ladder = [0, 1]
-    while ladder[-1] < item_sizes.max(initial=0):
+def window_sizes(item_sizes: np.ndarray, min_share: float) -> np.ndarray:
+    """The length of the least part of each item that counts as a leak.
+
+    It is rounded down by under a quarter, so that few sizes serve all items.
+    """
+    least, ladder = np.ceil(item_sizes * min_share), [0, 1]
+    while ladder[-1] < least.max(initial=0):
         ladder.append(max(ladder[-1] + 1, ladder[-1] * 4 // 3))
-    return np.array(ladder)[np.searchsorted(ladder, item_sizes, "right") - 1]
+    return np.array(ladder)[np.searchsorted(ladder, least, "right") - 1]
 
 
 class BenchmarkIndex:
@@ -86,7 +89,7 @@ class BenchmarkIndex:
         self._sizes = np.diff(items.bounds)
         hashes, lengths = items.hashes(), items.ends - items.starts
 
-        sizes = window_sizes(self._sizes)
+        sizes = window_sizes(self._sizes, min_similarity)
         self._longest = int(sizes.max(initial=1))
         simhash = SlidingSimHash(hashes, lengths, self._longest)
         self._by_size = {}

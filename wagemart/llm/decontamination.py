@@ -34,8 +34,9 @@ def find_leaks(
 
     `benchmark` has `item_id` and `text`. Case, punctuation and spacing are ignored. A shingle
     weighs as much as its words are long, and the similarity is the share of the weight of an item's
-    distinct shingles that one window of the item's length holds. An unchanged item is always found;
-    an edited one if a window's fingerprint stays within `radius` bits of the item's.
+    distinct shingles that one window of the item's length holds. An item is always verified if the
+    share `min_similarity` of its words stands unbroken in a text, so one that is whole or only cut
+    at its ends is found. With edits inside, a window's fingerprint must stay within `radius` bits.
 
     An item shorter than a shingle must occur whole. Items and texts without words match nothing,
     and an item without an id is reported with a null one. Of equally good matches the first counts.
