@@ -7,7 +7,8 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, by_id, frame, plan_of
 from wagemart.llm.pii import assign_surrogates, replace_personal_data
-from wagemart.llm.pii_entities import GIVEN_NAMES
+from wagemart.llm.pii_names import GIVEN_NAMES
+from wagemart.llm.pii_surrogates import NAME_ENDINGS
 
 SHAPES = {
     "ann.lee7@mail3.example.com": ("email", r"[a-z]{3}\.[a-z]{3}\d@[a-z]{4}\d\.[a-z]{7}\.com"),
@@ -21,12 +22,18 @@ SHAPES = {
     "DE00 1234 5678 9012 3456 78": ("iban", r"DE\d\d( \d{4}){4} \d\d"),
     'token = "00ff00ff00ff"': ("secret", r'token = "[0-9a-f]{12}"'),
     "password=Made-up9": ("secret", r"password=[A-Z][a-z]{3}-[a-z]{2}\d"),
+    "4821 Old Quarry Lane": ("street", r"[1-9]\d{3} [A-Z][a-z]+ Lane"),
 }
 STORIES = {
     100: "Mary Quill wrote to John Quill and Dr. Oake. Later Ms. Quill left, and Mary met Oake.",
     101: "Иван Петров и Анна Петрова, Νίκος Παππάς",
     102: "202-555-0143 or ANN.LEE7@MAIL3.EXAMPLE.COM!! or 4111111111111111",
     103: "Version 1.2.3.4.5 of 2024-01-15 cost 3.1415926535897932; the secret: patience. Quill.",
+    104: "Mr. Zebulon Thrale and Mrs. Ingrith van Oxel met Mary Brunhild Pell. Zebulon left.",
+    105: "My name is Ingrith. Best regards,\nOdalina K. Thrale",
+    106: "From: Zebulon Wick <zw@example.org>",
+    107: "госпожа Валентина Ершова и господин Валентин Ершов",
+    108: 'pwd: "madeup",2 and 000-12-3456',
 }
 
 
@@ -78,6 +85,43 @@ def test_names_keep_gender_script_and_coreference(rewritten):
     assert greek in GIVEN_NAMES["Greek", "male"] and family != "Петров"
 
 
+def is_made_up(name, kind, script="Latin"):
+    return name.istitle() and name.endswith(tuple(NAME_ENDINGS[script][kind].split()))
+
+
+def test_unlisted_names_are_replaced_whole_and_alike_in_every_text(rewritten):
+    story = r"Mr. (\w+) (\w+) and Mrs. (\w+) van (\w+) met \w+ (\w+) (\w+). \1 left."
+    man, family, woman, *others = re.fullmatch(story, rewritten[104].text).groups()
+    kinds = ["male_name", "surname", "female_name", "surname", "female_name", "surname"]
+    assert all(map(is_made_up, [man, family, woman, *others], kinds))
+    assert len({man, family, woman, *others}) == 6
+
+    letter = rf"My name is {woman}. Best regards,\n(\w+) K. {family}"
+    writer = re.fullmatch(letter, rewritten[105].text)[1]
+    assert is_made_up(writer, "female_name") and writer != "Odalina"
+    assert is_made_up(re.fullmatch(rf"From: {man} (\w+) <\S+>", rewritten[106].text)[1], "surname")
+
+
+def test_a_couple_shares_a_surname_but_no_given_name(rewritten):
+    story = r"госпожа (\w+) (\w+)а и господин (\w+) \2"
+    names = re.fullmatch(story, rewritten[107].text).groups()
+    for name, kind in zip(names, ["female_name", "surname", "male_name"]):
+        assert is_made_up(name, kind, "Cyrillic")
+
+
+def test_no_surrogate_is_a_real_value_or_a_surrogate_of_another_kind(spark):
+    rows = [(["phone", "national_id"][number % 2], f"{number:02}") for number in range(20)]
+    entities = spark.createDataFrame(rows, "kind string, value string")
+    drawn = {row.surrogate for row in assign_surrogates(entities, "test key").collect()}
+    assert len(drawn - {value for _, value in rows}) == len(rows)
+
+
+def test_a_secret_that_only_its_context_reveals_is_replaced_in_place(rewritten, surrogates):
+    secret, rest = rewritten[108].text.split(",")
+    assert len(secret) == 13 and "madeup" not in secret
+    assert rest == f"2 and {surrogates['000-12-3456']}"
+
+
 def test_other_texts_are_unchanged(rewritten):
     for doc_id, text in {103: STORIES[103], **by_id(ODD_ROWS)}.items():
         assert rewritten[doc_id][1:] == (text, 0, [])

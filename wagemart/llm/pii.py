@@ -1,8 +1,8 @@
 """Replace personal data and secrets by keyed surrogates of their kind, with Spark functions only.
 
 One entity gets one surrogate in the whole corpus, however a mention is written. Different entities
-get different ones, and no made-up value is a real one of the corpus. Given names swap with others
-of their gender and script.
+get different ones, and no made-up value is a real one of the corpus. Common given names swap with
+others of their gender and script; any other gets a made-up name of that gender and script.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wagemart.llm.documents import attach, one_per_id, texts
 from wagemart.llm.pii_entities import kind_of, mention_pattern
+from wagemart.llm.pii_names import name_roles, people_in
 from wagemart.llm.pii_surrogates import Forger, given_name_surrogates, render, value_of
 from wagemart.llm.skew import SaltedGroups
 from wagemart.llm.staging import staged
@@ -22,7 +23,9 @@ _MAX_ATTEMPTS = 64
 def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     """`doc_id`, the rewritten `text`, `n_replaced` mentions and the sorted `kinds` among them.
 
-    With one `key`, an entity keeps its surrogate from corpus to corpus, unless it collides in one.
+    With one `key`, an entity keeps its surrogate from corpus to corpus, unless it collides in one
+    or is a name with another role there.
+
     Without a key, a digest of all entities serves: that repeats for the same corpus, and is as hard
     to guess as those entities are. Query plans show the key and scratch tables hold the entities,
     so guard logs and `spark.checkpoint.dir` like the corpus itself.
@@ -31,18 +34,23 @@ def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     treated as in `one_per_id`.
     """
     docs = texts(one_per_id(docs))
-    kind, mention, pattern = F.col("kind"), F.col("mention"), mention_pattern(F.col("text"))
-    found = F.posexplode(F.regexp_extract_all("text", pattern, 0)).alias("place", "mention")
-    mentions = docs.select("doc_id", found).withColumn("kind", kind_of(mention))
-    mentions = staged(mentions.withColumn("value", value_of(kind, mention)), "mentions")
-
-    by_entity = SaltedGroups(mentions, ["kind", "value"])
-    entities = staged(by_entity.summarise(), "entities")
-    surrogates = assign_surrogates(entities.select("kind", "value"), key)
-    replaced = by_entity.join_back(entities.join(surrogates, ["kind", "value"]))
-    edit = F.struct("place", "kind", render(kind, mention, F.col("surrogate")).alias("text"))
-    edits = replaced.groupBy("doc_id").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
-
+    found = staged(_detect(docs), "mentions")
+    mentions = found.select("doc_id", F.posexplode("mentions").alias("place", "mention"))
+    roles = name_roles(found.select(F.explode("people").alias("person")))
+
+    # Each spelling is classified and rewritten once, however often the corpus has it.
+    kind, mention = F.col("kind"), F.col("mention")
+    by_spelling = SaltedGroups(mentions, ["mention"])
+    spellings = by_spelling.summarise().join(roles, "mention", "left")
+    spellings = spellings.withColumn("kind", F.coalesce("role", kind_of(mention)))
+    spellings = staged(spellings.withColumn("value", value_of(kind, mention)), "spellings")
+    surrogates = assign_surrogates(spellings.select("kind", "value").distinct(), key)
+    rewritten = spellings.join(surrogates, ["kind", "value"])
+    rewritten = rewritten.withColumn("text", render(kind, mention, F.col("surrogate")))
+
+    in_order = F.sort_array(F.collect_list(F.struct("place", "kind", "text")))
+    edits = by_spelling.join_back(rewritten).groupBy("doc_id").agg(in_order.alias("edits"))
+    pattern = mention_pattern(people_in(F.col("text")))
     pieces = F.zip_with(F.split("text", pattern), "edits.text", lambda a, b: F.concat_ws("", a, b))
     kinds = F.coalesce("edits.kind", F.array())
     return attach(docs, edits).select(
@@ -53,11 +61,22 @@ def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     )
 
 
+def _detect(docs: DataFrame) -> DataFrame:
+    """`doc_id`, the `people` it introduces and its `mentions` in order, for texts that have any."""
+
+    def with_mentions(people: Column) -> Column:
+        mentions = F.regexp_extract_all("text", mention_pattern(people), 0)
+        return F.struct(people.alias("people"), mentions.alias("mentions"))
+
+    found = F.inline(F.transform(F.array(people_in(F.col("text"))), with_mentions))
+    return docs.select("doc_id", found).where("size(mentions) > 0")
+
+
 def assign_surrogates(entities: DataFrame, key: str | None = None) -> DataFrame:
     """A `surrogate` for each distinct row of `kind` and `value`.
 
     Every entity draws one. It keeps it unless that is a real value, is already taken, or was also
-    drawn by an entity with a smaller value; the others draw again.
+    drawn by an entity that sorts before it, whatever their kinds; the others draw again.
     """
     key = key or _digest_of(entities)
     swaps = given_name_surrogates(key)
@@ -74,8 +93,9 @@ def assign_surrogates(entities: DataFrame, key: str | None = None) -> DataFrame:
         surrogate = forger.surrogate(F.col("kind"), F.col("value")).alias("surrogate")
         drawn = staged(seeded.select("kind", "value", surrogate), "drawn-surrogates")
 
-        winners = drawn.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
-        free = winners.join(union_all([real, *assigned]), ["kind", "surrogate"], "left_anti")
+        first = F.min(F.struct("kind", "value")).alias("first")
+        winners = drawn.groupBy("surrogate").agg(first).select("first.*", "surrogate")
+        free = winners.join(union_all([real, *assigned]), "surrogate", "left_anti")
         assigned.append(staged(free, "surrogates"))
         waiting = drawn.join(assigned[-1], ["kind", "value"], "left_anti")
         if waiting.isEmpty():

@@ -1,30 +1,10 @@
 """Find personal data and secrets in texts, with Spark's regular expressions."""
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names by script and gender. Names that are also everyday words are left out.
-GIVEN_NAMES = {
-    ("Latin", "female"): (
-        "Alice Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma Fatima "
-        "Giulia Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucia Maria Marie "
-        "Mary Olivia Patricia Priya Sarah Sofia Sophie Susan Ursula"
-    ).split(),
-    ("Latin", "male"): (
-        "Ahmed Andrew Antonio Carlos Charles Daniel David Diego Edward George Giovanni Hans Henry "
-        "Jacques James Javier John Joseph Juan Klaus Luis Matthew Michael Miguel Mohammed Oliver "
-        "Paul Peter Pierre Rahul Richard Robert Stefan Thomas William"
-    ).split(),
-    ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
-    ("Cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
-    ("Greek", "female"): "Αικατερίνη Βασιλική Δήμητρα Ελένη Μαρία Σοφία".split(),
-    ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος".split(),
-}
-TITLES = "Mr Mrs Ms Dr Prof Herr Frau Mme Mlle Sr Sra Srta".split()
+from wagemart.llm.pii_names import NAME_WORD, WORD_END, WORD_START, name_words
 
-_ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 
@@ -48,35 +28,23 @@ PATTERNS = {
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}(?:[ .()-]{0,2}\d){7,12}"
     ),
+    "street": rf"\d{{1,5}} (?:{NAME_WORD} ){{1,3}}(?:Street|Avenue|Road|Lane|Drive|Boulevard)",
 }
 
-_START, _END = r"(?<![\p{LC}\d])", r"(?![\p{LC}\d])"
-_NAME_WORD = r"(?:O')?\p{Lu}\p{Ll}{1,24}(?:-?\p{Lu}\p{Ll}{1,24})?"
-_FULL_NAME = (
-    rf"(?=\p{{Lu}}){_START}(?:(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(_ALL_GIVEN_NAMES)}) ){{1,4}}"
-    rf"(?:\p{{Lu}}\. )?{_NAME_WORD}{_END}"
-)
-
 
-def mention_pattern(text: Column) -> Column:
-    """The regular expression for all mentions in this text.
+def mention_pattern(people: Column) -> Column:
+    """The regular expression for all mentions in a text that introduces these `people`.
 
-    A person is introduced by a title or a known given name before a surname. Each of those names
-    then counts wherever the text uses it, also alone.
+    Each of their names counts wherever the text uses it, also alone.
     """
-    people = F.array_join(F.regexp_extract_all(text, F.lit(_FULL_NAME), 0), " ")
-    names = F.array_except(F.regexp_extract_all(people, F.lit(_NAME_WORD), 0), F.lit(TITLES))
+    names = F.array_distinct(name_words(F.array_join(people, " ")))
     longest_first = F.sort_array(names, asc=False)
-    choices = F.concat_ws("|", F.lit("|".join(PATTERNS.values())), longest_first)
-    return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
+    # The choice of names opens with one that never matches, so that it may have no other.
+    start = F.lit(rf"{WORD_START}(?:{'|'.join(PATTERNS.values())}|(?=\p{{Lu}})(?:(?!)")
+    return F.concat(F.concat_ws("|", start, longest_first), F.lit(f")){WORD_END}"))
 
 
 def kind_of(mention: Column) -> Column:
-    """A key of `PATTERNS`, `given_name` or `surname`."""
-    given_name = F.when(mention.isin(_ALL_GIVEN_NAMES), "given_name")
-    kinds = reduce(
-        lambda chain, kind: chain.when(mention.rlike(f"^(?:{PATTERNS[kind]})$"), kind),
-        PATTERNS,
-        given_name,
-    )
-    return kinds.otherwise("surname")
+    """The key of `PATTERNS` for a mention that is no name. Only secrets may need their context."""
+    kinds = (F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items())
+    return F.coalesce(*kinds, F.lit("secret"))

@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wagemart.llm.documents import let
-from wagemart.llm.pii_entities import GIVEN_NAMES, SECRET_LEAD
+from wagemart.llm.pii_entities import SECRET_LEAD
+from wagemart.llm.pii_names import GIVEN_NAMES
 
 # The letters that stand in for letters of each script. Other scripts get Latin ones.
 ALPHABETS = {
@@ -22,11 +23,28 @@ ALPHABETS = {
     "Hebrew": "אבגדהוזחטיכלמנסעפצקרשת",
     "Han": "王李张刘陈杨黄赵周吴徐孙马朱胡林",
 }
-# Made-up surnames are syllables of these consonants and vowels, and one of these endings.
-SURNAME_PARTS = {
-    "Latin": ("bcdfghklmnprstvw", "aeiou", ["ley", "man", "ner", "son", "ton", "rez"]),
-    "Cyrillic": ("бвгдзклмнпрстф", "аеиоу", ["нов", "лев", "кин", "ров"]),
-    "Greek": ("βγδζθκλμνπρστφ", "αειου", ["δου", "κου", "του", "γλου"]),
+# Made-up names are syllables of these consonants and vowels, and an ending for their kind.
+SOUNDS = {
+    "Latin": ("bcdfghklmnprstvw", "aeiou"),
+    "Cyrillic": ("бвгдзклмнпрстф", "аеиоу"),
+    "Greek": ("βγδζθκλμνπρστφ", "αειου"),
+}
+NAME_ENDINGS = {
+    "Latin": {
+        "surname": "ley man ner son ton rez",
+        "female_name": "lia na ra ssa line nette",
+        "male_name": "ld rd nus mir rio bert",
+    },
+    "Cyrillic": {
+        "surname": "нов лев кин ров",
+        "female_name": "лия ния мила слава",
+        "male_name": "мир слав дий лий",
+    },
+    "Greek": {
+        "surname": "δου κου του γλου",
+        "female_name": "νη ρία λίνα",
+        "male_name": "νος ρης λιος",
+    },
 }
 
 _HEX_DIGITS = digits + "abcdef"
@@ -38,7 +56,6 @@ def value_of(kind: Column, mention: Column) -> Column:
     by_kind = {
         "secret": F.regexp_replace(mention, f"^{SECRET_LEAD}", ""),
         "surname": F.lower(F.regexp_replace(mention, _FEMININE_ENDING, "")),
-        "given_name": mention,
         "phone": F.regexp_replace(mention, rf"{_COUNTRY_CODE}\D*|\D", ""),
         **dict.fromkeys(["iban", "card", "national_id"], F.regexp_replace(mention, "[ -]", "")),
     }
@@ -51,7 +68,8 @@ def render(kind: Column, mention: Column, surrogate: Column) -> Column:
     by_kind = {
         "secret": F.concat(F.regexp_extract(mention, f"^{SECRET_LEAD}", 0), surrogate),
         "surname": F.concat(F.initcap(surrogate), F.regexp_extract(mention, _FEMININE_ENDING, 0)),
-        "given_name": surrogate,
+        "street": F.initcap(surrogate),
+        **dict.fromkeys(["given_name", "female_name", "male_name"], F.initcap(surrogate)),
         "phone": _in_layout(mention, F.concat(F.substring(country_code, 2, 2), surrogate)),
         **dict.fromkeys(["iban", "card", "national_id"], _in_layout(mention, surrogate)),
     }
@@ -60,9 +78,10 @@ def render(kind: Column, mention: Column, surrogate: Column) -> Column:
 
 
 def given_name_surrogates(key: str) -> dict[str, str]:
-    """Each given name's successor in a keyed circle of the names of its script and gender."""
+    """Each known name's successor in a keyed circle of the names of its script and gender."""
     surrogates = {}
-    for names in GIVEN_NAMES.values():
+    for known in GIVEN_NAMES.values():
+        names = map(str.lower, known)
         circle = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         surrogates.update(zip(circle, circle[1:] + circle[:1]))
     return surrogates
@@ -86,9 +105,10 @@ class Forger:
             "card": self._card(padded),
             "ipv4": self._ipv4(value),
             "ipv6": self._scramble(value, _HEX_DIGITS),
-            "surname": self._surname(value),
+            "street": self._street(value),
         }
-        return _choose(kind, by_kind, self._scramble(padded))
+        as_name = F.when(kind.isin(*NAME_ENDINGS["Latin"]), self._name(kind, value))
+        return _choose(kind, by_kind, as_name.otherwise(self._scramble(padded)))
 
     def _draw(self, place: Column | int, choices: Column | int) -> Column:
         return F.pmod(F.xxhash64(self._seed, F.lit(place)), F.lit(choices)).cast("int")
@@ -163,18 +183,28 @@ class Forger:
 
         return F.concat_ws(".", F.transform(F.split(value, r"\."), replace).cast("array<string>"))
 
-    def _surname(self, value: Column) -> Column:
-        def make_up(consonants: str, vowels: str, endings: list[str]) -> Column:
-            sounds = enumerate([consonants, vowels] * (2 + self._slack))
-            ending = F.get(F.lit(endings), self._draw(-1, len(endings)))
+    def _name(self, kind: Column, value: Column) -> Column:
+        """A name of the given kind in the value's script."""
+
+        def make_up(script: str) -> Column:
+            sounds = enumerate(SOUNDS[script] * (2 + self._slack))
+            endings = F.split(_choose(kind, NAME_ENDINGS[script], F.lit("")), " ")
+            ending = F.get(endings, self._draw(-1, F.size(endings)))
             return F.concat(*(self._pick(place, letters) for place, letters in sounds), ending)
 
-        names = {script: make_up(*parts) for script, parts in SURNAME_PARTS.items()}
+        names = {script: make_up(script) for script in SOUNDS}
         own = (F.when(value.rlike(rf"^\p{{Is{script}}}"), name) for script, name in names.items())
         return F.coalesce(*own, names["Latin"])
 
+    def _street(self, value: Column) -> Column:
+        """A house number of the same length, in another street of the same sort."""
+        further_digits = self._scramble(F.regexp_extract(value, r"^\d(\d*)", 1), digits)
+        number = F.concat(self._pick(-2, digits[1:]), further_digits)
+        sort = F.substring_index(value, " ", -1)
+        return F.concat_ws(" ", number, self._name(F.lit("surname"), sort), sort)
+
 
-def _choose(kind: Column, by_kind: Mapping[str, Column], otherwise: Column) -> Column:
+def _choose(kind: Column, by_kind: Mapping[str, Column | str], otherwise: Column) -> Column:
     return F.coalesce(*(F.when(kind == name, case) for name, case in by_kind.items()), otherwise)
 
 
