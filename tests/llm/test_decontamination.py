@@ -2,10 +2,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, by_id, frame, prose
+from tests.llm.corpus import ODD_ROWS, by_id, frame, plan_of, prose
 from wagemart.llm.arrays import plain_words
 from wagemart.llm.benchmark_index import BenchmarkIndex, HammingIndex, SlidingSimHash
-from wagemart.llm.decontamination import find_leaks, flag_contaminated
+from wagemart.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 
 
 def benchmark(spark, items):
@@ -98,6 +98,16 @@ def test_finds_items_whatever_their_case_spacing_and_block(spark):
     ]
 
 
+@pytest.mark.parametrize("block_bytes, shuffles", [(10_000, False), (400, True)])
+def test_dropping_keeps_the_same_rows_with_one_block_or_several(spark, block_bytes, shuffles):
+    docs = frame(spark, [(1, prose(1, 40)), (2, prose(2, 40)), *ODD_ROWS[:5], *ODD_ROWS[-3:]], 1)
+    items = benchmark(spark, [(1, prose(1, 40)), (2, prose(900, 70))])
+    kept = drop_contaminated(docs, items, block_bytes=block_bytes)
+    assert kept.dtypes == docs.dtypes
+    assert ("Exchange" in plan_of(kept)) == shuffles
+    assert sorted(row.doc_id for row in kept.collect()) == [-(2**63), -5, -4, -3, 2, 2**63 - 2]
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(frame(spark, []), benchmark(spark, [(1, "a b")])).collect() == []
     flagged = flag_contaminated(frame(spark, ODD_ROWS), benchmark(spark, []))

@@ -9,11 +9,12 @@ so texts are scanned where they lie and only matches are shuffled.
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemart.llm.arrays import plain_words, small_batches
+from wagemart.llm.arrays import plain_words, small_batches, text_slices
 from wagemart.llm.benchmark_index import BenchmarkIndex
 from wagemart.llm.documents import attach, one_per_id, text_or_empty, texts, total_bytes
 from wagemart.llm.staging import staged
@@ -22,14 +23,31 @@ from wagemart.operators.joins import union_all
 _LEAK_SCHEMA = "doc_id long, item_id long, similarity double, start_word long"
 
 
-def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    shingle_words: int = 5,
-    min_similarity: float = 0.8,
-    radius: int = 7,
-    block_bytes: int = 2 << 20,
-) -> DataFrame:
+class BenchmarkBlocks:
+    """A benchmark in `count` parts of about `block_bytes`, which are indexed one at a time."""
+
+    def __init__(
+        self,
+        benchmark: DataFrame,
+        shingle_words: int = 5,
+        min_similarity: float = 0.8,
+        radius: int = 7,
+        block_bytes: int = 2 << 20,
+    ):
+        item_id = F.col("item_id").cast("long")
+        self._items = benchmark.select(item_id, text_or_empty().alias("text")).distinct()
+        self._settings = shingle_words, min_similarity, radius
+        self.count = max(1, math.ceil(total_bytes(self._items, per_row=8) / block_bytes))
+
+    def index(self, block: int) -> tuple[BenchmarkIndex, pa.Array]:
+        """The index of one block, and the ids of its items."""
+        block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(self.count))
+        table = self._items.where(block_of_item == block).toArrow()
+        item_words = plain_words(table["text"].combine_chunks())
+        return BenchmarkIndex(item_words, *self._settings), table["item_id"].combine_chunks()
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """`doc_id`, `item_id`, `similarity` and `start_word` of each item's best match in a document.
 
     `benchmark` has `item_id` and `text`. Case, punctuation and spacing are ignored. A shingle
@@ -40,23 +58,12 @@ def find_leaks(
 
     An item shorter than a shingle must occur whole. Items and texts without words match nothing,
     and an item without an id is reported with a null one. Of equally good matches the first counts.
-    Null and repeated document ids are treated as in `one_per_id`.
+    Null and repeated document ids are treated as in `one_per_id`. The `options` are those of
+    `BenchmarkBlocks`.
     """
-    docs = texts(one_per_id(docs))
-    item_id = F.col("item_id").cast("long")
-    items = benchmark.select(item_id, text_or_empty().alias("text")).distinct()
-    blocks = max(1, math.ceil(total_bytes(items, per_row=8) / block_bytes))
-    block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-
-    def scan(block: int) -> DataFrame:
-        table = items.where(block_of_item == block).toArrow()
-        item_words = plain_words(table["text"].combine_chunks())
-        index = BenchmarkIndex(item_words, shingle_words, min_similarity, radius)
-        return staged(_matches(docs, index, table["item_id"].combine_chunks()), "leaks")
-
-    best = F.max_by("start_word", F.struct("similarity", -F.col("start_word")))
-    matches = union_all(map(scan, range(blocks))).groupBy("doc_id", "item_id")
-    return matches.agg(F.max("similarity").alias("similarity"), best.alias("start_word"))
+    matches = _all_matches(one_per_id(docs), BenchmarkBlocks(benchmark, **options))
+    best = F.max_by("start_word", F.struct("similarity", -F.col("start_word"))).alias("start_word")
+    return matches.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), best)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -69,9 +76,28 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The input rows in which `find_leaks` finds nothing."""
-    docs = one_per_id(docs)
-    return attach(docs, find_leaks(docs, benchmark, **options).select("doc_id"), "left_anti")
+    """The input rows in which `find_leaks` finds nothing.
+
+    A benchmark of one block is a plain filter. With more, the texts are shuffled once by id.
+    """
+    docs, blocks = one_per_id(docs), BenchmarkBlocks(benchmark, **options)
+    if blocks.count > 1:
+        return attach(docs, _all_matches(docs, blocks).select("doc_id").distinct(), "left_anti")
+    index, _ = blocks.index(0)
+
+    def is_clean(column: pa.Array) -> pa.Array:
+        clean = np.ones(len(column), bool)
+        for part in text_slices(column):
+            for rows, *_ in index.search(plain_words(column[part])):
+                clean[part.start + rows] = False
+        return pa.array(clean)
+
+    return docs.where(F.arrow_udf(is_clean, "boolean")(text_or_empty()))
+
+
+def _all_matches(docs: DataFrame, blocks: BenchmarkBlocks) -> DataFrame:
+    scans = (_matches(texts(docs), *blocks.index(block)) for block in range(blocks.count))
+    return union_all(staged(matches, "leaks") for matches in scans)
 
 
 def _matches(docs: DataFrame, index: BenchmarkIndex, item_ids: pa.Array) -> DataFrame:
