@@ -14,6 +14,9 @@ from wagemart.sources.tables import SCHEMAS
 
 NO_GUESSED_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# Spark guesses as usual, but any broadcast ends the query.
+FAILING_BROADCASTS = {"spark.sql.maxBroadcastTableSize": "1b"}
+
 # Limits so low that a few hundred rows take the paths meant for billions.
 AS_IF_LARGE = {TASK_ROWS: "60"}
 AS_IF_HUGE = {TASK_ROWS: "10", BROADCAST_BYTES: "0", **NO_GUESSED_BROADCASTS}

@@ -34,4 +34,5 @@ class SaltedGroups:
     def join_back(self, summary: DataFrame) -> DataFrame:
         """The rows whose key is in `summary`, with its columns."""
         repeated = summary.withColumn("_salt", F.explode("_salts")).drop("_salts")
-        return self._rows.join(repeated, [*self._keys, "_salt"]).drop("_salt")
+        # Spark takes exploded rows to be no more than their source, and would broadcast them all.
+        return self._rows.join(repeated.hint("merge"), [*self._keys, "_salt"]).drop("_salt")
