@@ -6,6 +6,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import ODD_ROWS, by_id, frame, prose, words
+from tests.support import FAILING_BROADCASTS, session_with
 from wagemart.llm.components import connected_components
 from wagemart.llm.simhash import group_fingerprints, near_duplicate_groups
 
@@ -57,6 +58,13 @@ def test_no_link_is_lost_in_sparse_or_crowded_cells(spark, radius, max_cell):
     assert sorted(result.collect()) == components_of(prints, radius)
 
 
+def test_grouping_broadcasts_no_table(spark):
+    prints = {1: 0b0, 2: 0b11, 3: 0b1111, 4: 0b1111, 5: -1}
+    session = session_with(spark, FAILING_BROADCASTS)
+    table = session.createDataFrame(prints.items(), "doc_id long, fingerprint long")
+    assert sorted(group_fingerprints(table, 2, 32).collect()) == components_of(prints, 2)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 700)), (300, 300)]

@@ -84,7 +84,10 @@ def _majority_bits(hash_lists: pa.Array) -> pa.Array:
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int, max_cell: int) -> DataFrame:
-    """Add `component_id` to stored rows of `doc_id` and `fingerprint`."""
+    """Add `component_id` to stored rows of `doc_id` and `fingerprint`.
+
+    No table is broadcast: all grow with the corpus, and are far larger in memory than on disk.
+    """
     copies = SaltedGroups(prints, ["fingerprint"])
     points = staged(copies.summarise(point=F.min("doc_id")), "points")
     cells = staged(_shared_cells(points.select("point", "fingerprint"), max_distance), "cells")
@@ -94,7 +97,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int, max_cell: int) -> D
     links = _range_join(sparse, max_distance).union(_meet_halfway(crowded, max_distance))
 
     components = connected_components(links).withColumnRenamed("node", "point")
-    grouped = copies.join_back(points.join(components, "point", "left"))
+    grouped = copies.join_back(points.join(components.hint("merge"), "point", "left"))
     smallest = F.coalesce("component_id", "point").alias("component_id")
     return grouped.select("doc_id", "fingerprint", smallest)
 
@@ -132,7 +135,7 @@ def _range_join(cells: DataFrame, radius: int) -> DataFrame:
     pair = F.col("fingerprint"), F.col("other_fingerprint")
     in_range = differing_bits(*map(segment_counts, pair)) <= radius
     linked = (F.col("point") > F.col("other")) & in_range & (differing_bits(*pair) <= radius)
-    return cells.join(others, "cell").where(linked).select("point", "other")
+    return cells.join(others.hint("merge"), "cell").where(linked).select("point", "other")
 
 
 def _meet_halfway(points: DataFrame, radius: int) -> DataFrame:
