@@ -1,5 +1,7 @@
 """The pay to expect from a respondent's answers."""
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from wagemart.facts import USD_CENTS, Facts
 from wagemart.models.features import FEATURES_PER_TOKEN, answer_tokens, fit_encoder, is_held_out
 from wagemart.operators.measuring import checkpoint
+from wagemart.settings import task_row_limit
 from wagemart.storage.scratch import spill
 from wagemart.warehouse.schema import CATEGORY_ATTRIBUTES
 
@@ -38,8 +41,8 @@ def fit_log_pay(training: DataFrame, trust: Column | None = None) -> PipelineMod
     if encoder is None:
         return None
     trust = F.lit(1.0) if trust is None else trust
-    vectors = encoder.transform(training).select("features", "log_pay", trust.alias("trust"))
-    encoded = checkpoint(vectors)
+    examples = _in_bounded_partitions(training, "tokens", "log_pay", trust.alias("trust"))
+    encoded = checkpoint(encoder.transform(examples).select("features", "log_pay", "trust"))
     regression = LinearRegression(
         labelCol="log_pay",
         weightCol="trust",
@@ -56,6 +59,21 @@ def fit_log_pay(training: DataFrame, trust: Column | None = None) -> PipelineMod
     return PipelineModel([encoder, regression.fit(reweighted.drop("expected_log_pay"))])
 
 
+def _in_bounded_partitions(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Some columns of distinct, stored rows, with at most about a task's limit in each partition.
+
+    A scan is divided by stored bytes. Tokens compress so well that their vectors are over ten times
+    as large, and every pass of a fit reads those a whole partition at a time.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(rows.count() / task_row_limit(spark))
+    if needed <= 1:
+        return rows.select(*columns)
+    cores = spark.sparkContext.defaultParallelism
+    hashed = rows.select(*columns, F.xxhash64(*rows.columns).alias("_row"))
+    return hashed.repartition(cores * math.ceil(needed / cores), "_row").drop("_row")
+
+
 def held_out_pay_predictions(facts: Facts) -> DataFrame:
     """Train on four fifths of the respondents; return the others with their `predicted_usd`."""
     rows = facts.select("response_id", "comp_usd", USD_CENTS, *PAY_PREDICTORS, "languages")
