@@ -35,7 +35,7 @@ from wagemart.warehouse.schema import (
     UNROUNDED_PAY,
     Table,
 )
-from wagemart.warehouse.star import Star
+from wagemart.warehouse.star import REPORTED_COLUMNS, Star
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,10 @@ class LoadRejected(Exception):
         self._broken = broken
 
     def offending_rows(self) -> dict[str, DataFrame]:
-        """For each table with violations, its rows at fault and the rules they break."""
+        """For each table with violations, its rows at fault and the rules they break.
+
+        Facts with a bad id or pay are refused before they get keys, and show their answers instead.
+        """
         names = dict.fromkeys(violation.table for violation in self.violations)
         return {name: offending_rows(self._tables, name, self._broken) for name in names}
 
@@ -75,12 +78,18 @@ class LoadRejected(Exception):
 def validate(tables: Tables, rules: Sequence[Rule]) -> None:
     """Raise `LoadRejected` if any rule is broken."""
     at_fault = tables_with_violations(tables, rules)
-    if not at_fault:
-        return
-    suspects = {(rule.table, rule.name): rule for rule in rules if rule.table in at_fault}
+    if at_fault:
+        _reject_violations(tables, [rule for rule in rules if rule.table in at_fault])
+
+
+def _reject_violations(tables: Tables, rules: Sequence[Rule]) -> None:
+    """Count the violations of each rule, and raise `LoadRejected` if there are any."""
+    suspects = {(rule.table, rule.name): rule for rule in rules}
     counts = check_rules(tables, [*suspects.values()]).select("table_name", "rule", "violations")
     violations = [Violation(*row) for row in sorted(counts.where("violations > 0").collect())]
-    raise LoadRejected(violations, tables, [suspects[each.table, each.rule] for each in violations])
+    if violations:
+        broken = [suspects[each.table, each.rule] for each in violations]
+        raise LoadRejected(violations, tables, broken)
 
 
 def validate_countries(geography: DataFrame, aliases: DataFrame) -> None:
@@ -110,6 +119,8 @@ def load_warehouse(
         lambda: validate_countries(star.geography, sources.aliases),
         lambda: survey.bounds,
     )
+    # One narrow scan finds a bad id or pay before the facts are keyed, sorted and numbered.
+    _reject_violations({FACT.name: star.unkeyed_fact}, FACT.rules_on(REPORTED_COLUMNS))
     tables = star.tables()
     validate(tables, [rule for table in TABLES if table is not GEOGRAPHY for rule in table.rules()])
 

@@ -1,5 +1,7 @@
 """The twelve warehouse tables. Parquet schemas, validation rules and DDL all derive from here."""
 
+import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,6 +25,17 @@ class Field:
     max_length: int | None = None
     references: str | None = None
 
+    @property
+    def misfit(self) -> str:
+        """SQL that is true of a number that the column's type cannot hold."""
+        fails = f"try_cast({self.name} AS {self.type}) IS NULL"
+        decimal = re.fullmatch(r"decimal\((\d+),(\d+)\)", self.type)
+        if not decimal:
+            return fails
+        # The cast is slow, above all when it fails, so it decides only where rounding matters.
+        size, limit = f"abs({self.name})", 10 ** (int(decimal[1]) - int(decimal[2]))
+        return f"{size} > {limit - 1} AND ({size} >= {limit} OR {fails})"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -50,15 +63,18 @@ class Table:
 
     def rules(self) -> list[Rule]:
         """The table's constraints, for rows that have not been cast to its types yet."""
-        rules: list[Rule] = [UniqueKey(self.name, "primary key", self.primary_key)]
-        for field in self.fields:
+        return [UniqueKey(self.name, "primary key", self.primary_key), *self.rules_on(self.columns)]
+
+    def rules_on(self, columns: Collection[str]) -> list[Rule]:
+        """The constraints that some of the columns have on their own."""
+        rules: list[Rule] = []
+        for field in (field for field in self.fields if field.name in columns):
             name, present = field.name, f"{field.name} IS NOT NULL"
             if field.required:
                 rules.append(RowRule(self.name, f"{name} is present", f"{name} IS NULL"))
             # A foreign key fits if its parent's key does.
             if field.type not in ("string", "bigint") and not field.references:
-                misfit = f"try_cast({name} AS {field.type}) IS NULL"
-                rules.append(RowRule(self.name, f"{name} fits {field.type}", misfit, present))
+                rules.append(RowRule(self.name, f"{name} fits {field.type}", field.misfit, present))
             if field.max_length:
                 label = f"{name} has at most {field.max_length} characters"
                 too_long = f"length({name}) > {field.max_length}"

@@ -28,6 +28,10 @@ from wagemart.warehouse.schema import BRIDGE, FACT, GEOGRAPHY, LANGUAGE, UNROUND
 
 _LOADED_ANSWERS = [answer for answer in ANSWERS if answer != "remarks"]
 _ORDER = ("response_id", "content")
+_IN_DOLLARS = {"comp_usd": f"{USD_CENTS} / 100", "comp_adjusted": f"{ADJUSTED_CENTS} / 100"}
+
+# The columns of a fact that come from its response. All others are keys that the load assigns.
+REPORTED_COLUMNS = ("response_id", *_IN_DOLLARS)
 
 
 class Star:
@@ -50,8 +54,14 @@ class Star:
 
     @cached_property
     def fact(self) -> DataFrame:
-        in_dollars = {"comp_usd": f"{USD_CENTS} / 100", "comp_adjusted": f"{ADJUSTED_CENTS} / 100"}
-        return self._numbered.selectExpr(*[f"{in_dollars.get(c, c)} AS {c}" for c in FACT.columns])
+        return _in_dollars(self._numbered, FACT.columns)
+
+    @cached_property
+    def unkeyed_fact(self) -> DataFrame:
+        """The rows of `fact` with their answers in place of keys, as a scan of the responses."""
+        answers = ["country_name", *answer_columns(self._answer_dimensions)]
+        rows = self._survey.select("response_id", USD_CENTS, ADJUSTED_CENTS, *answers)
+        return _in_dollars(rows, [*REPORTED_COLUMNS, *answers])
 
     @cached_property
     def bridge(self) -> DataFrame:
@@ -94,3 +104,7 @@ class Star:
         keyed = reduce(self._with_key, single_valued, self._cleaned)
         numbered = number_in_place(sort_in_ranges(keyed, _ORDER, self._survey.max_rows), FACT.key)
         return numbered.withColumn(USD_CENTS, to_cents(F.col("pay")))
+
+
+def _in_dollars(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*[f"{_IN_DOLLARS.get(name, name)} AS {name}" for name in columns])
