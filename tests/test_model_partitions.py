@@ -34,6 +34,13 @@ def partition_sizes(monkeypatch):
     return sizes
 
 
+def test_the_pay_model_trains_on_all_rows_in_bounded_partitions(spark, folder, partition_sizes):
+    found = analysis.pay_model(session_with(spark, {TASK_ROWS: str(ROW_LIMIT)}), folder)
+    assert [sum(sizes) for sizes in partition_sizes] == [800, 800]
+    assert max(map(max, partition_sizes)) <= ROW_LIMIT
+    assert found.where("abs(predicted_usd / comp_usd - 1) < 0.01").count() == 200
+
+
 def test_the_screen_trains_on_all_rows_in_bounded_partitions(spark, folder, partition_sizes):
     session = session_with(spark, {TASK_ROWS: str(ROW_LIMIT)})
     found = analysis.implausible_response_scores(session, folder)
