@@ -8,14 +8,17 @@ order or repetition of versions, which makes a merge safe to run again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagemart.functions.packed_texts import pack_texts, unpack_texts
 from wagemart.sources.tables import ANSWERS, ANSWER_SCHEMA
 from wagemart.storage.buckets import bucket_count, read_bucketed, write_bucketed
 from wagemart.storage.incremental import IncrementalTable
-from wagemart.storage.scratch import spill
+from wagemart.storage.scratch import COMPACT, spill
 from wagemart.storage.snapshots import Snapshots
 
 _ID = "response_id"
 _RECENCY = "struct(received_at, delivery_id)"
+_TEXTS = [answer for answer, kind in ANSWERS.items() if kind == "string"]
+_NUMBERS = [answer for answer in ANSWERS if answer not in _TEXTS]
 _VERSION_SCHEMA = (
     "response_id bigint, exported boolean, submitted_at timestamp_ntz, "
     f"received_at timestamp_ntz, delivery_id bigint, withdrawn boolean, {ANSWER_SCHEMA}"
@@ -49,15 +52,19 @@ def delivered_versions(deliveries: DataFrame) -> DataFrame:
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """The winning version of each response. Losers are dropped before the shuffle."""
-    content = F.struct("received_at", "delivery_id", "withdrawn", *ANSWERS)
+    arrival = ("received_at", "delivery_id", "withdrawn")
+    content = F.struct(*arrival, *_NUMBERS, "texts")
     return (
-        versions.groupBy("response_id")
+        versions.withColumn("texts", pack_texts(_TEXTS))
+        .groupBy("response_id")
         .agg(
             F.max("exported").alias("exported"),
             F.max("submitted_at").alias("submitted_at"),
             F.max_by(content, F.expr(_RECENCY)).alias("winner"),
         )
         .select("response_id", "exported", "submitted_at", "winner.*")
+        .withColumns(unpack_texts("texts", _TEXTS))
+        .select("response_id", "exported", "submitted_at", *arrival, *ANSWERS)
     )
 
 
@@ -81,7 +88,7 @@ class ResponseTable:
             return
         folder, buckets = self._export.new_folder(), bucket_count(self._spark)
         rows = latest_versions(exported_versions(export)).repartition(buckets, _ID)
-        write_bucketed(rows, self._export.path(folder), _ID, buckets)
+        write_bucketed(rows, self._export.path(folder), _ID, buckets, COMPACT)
         self._export.commit([folder], edition=edition, buckets=buckets)
 
     def merge(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wagemart.operators.measuring import Measured, lookup
 from wagemart.settings import task_row_limit
-from wagemart.storage.scratch import spill
+from wagemart.storage.scratch import COMPACT, spill
 
 # A range has at most this many times the row limit of a task, which makes a file of a good size.
 _LIMITS_PER_RANGE = 16
@@ -42,7 +42,7 @@ def number_in_place(rows: DataFrame, key: str) -> DataFrame:
     change afterwards. A row's key is that place plus the size of the partitions before it.
     """
     places = ("spark_partition_id() AS _range", "monotonically_increasing_id() AS _place")
-    placed = spill(rows.selectExpr("*", *places), "numbering")
+    placed = spill(rows.selectExpr("*", *places), "numbering", COMPACT)
     shifts = (
         placed.groupBy("_range")
         .agg(F.expr("count(*) AS size"), F.expr("max(_place) AS last_place"))

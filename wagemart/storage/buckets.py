@@ -21,12 +21,16 @@ def bucket_count(spark: SparkSession, wanted: int | None = None) -> int:
     return min(wanted or int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
 
 
-def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+def write_bucketed(
+    rows: DataFrame, path: str, key: str, buckets: int, codec: str | None = None
+) -> DataFrame:
     """Write a new table and return it as a plain one.
 
     Rows that are partitioned like the buckets make one file for each.
     """
     writer = rows.write.format("parquet").bucketBy(buckets, key).sortBy(key)
+    if codec:
+        writer = writer.option("compression", codec)
     with _table_name(rows.sparkSession) as table:
         writer.saveAsTable(table, path=Location(rows.sparkSession, path).uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

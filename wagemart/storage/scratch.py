@@ -11,6 +11,9 @@ from wagemart.storage.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The Parquet codec for tables with a row per response, which Spark's default leaves much larger.
+COMPACT = "zstd"
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -46,12 +49,12 @@ def new_quarantine_path(target: str) -> str:
     return f"{target}/quarantine/{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
+def write_and_reread(rows: DataFrame, path: str, codec: str | None = None) -> DataFrame:
     """Write the rows as a new Parquet table and return that table."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def spill(rows: DataFrame, purpose: str) -> DataFrame:
+def spill(rows: DataFrame, purpose: str, codec: str | None = None) -> DataFrame:
     """Cut the lineage of a large result that several jobs read, each for a few columns."""
-    return write_and_reread(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+    return write_and_reread(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows", codec)

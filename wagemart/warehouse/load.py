@@ -23,7 +23,7 @@ from wagemart.operators.measuring import Measured, measure
 from wagemart.settings import task_row_limit
 from wagemart.sources.tables import Sources
 from wagemart.storage.buckets import bucket_count, write_bucketed
-from wagemart.storage.scratch import write_and_reread
+from wagemart.storage.scratch import COMPACT, write_and_reread
 from wagemart.storage.snapshots import Snapshots
 from wagemart.warehouse.published import Warehouse
 from wagemart.warehouse.schema import (
@@ -157,7 +157,7 @@ def publish(
         if details["buckets"] and table in (FACT, BRIDGE):
             rows = rows.repartition(details["buckets"], FACT.key)
             store = partial(write_bucketed, path=path, key=FACT.key, buckets=details["buckets"])
-        stored = measure(rows, store)
+        stored = measure(rows, partial(store, codec=COMPACT))
         if on_written:
             on_written(table)
         return stored

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from wagemart.cleaning.responses import CleanSurvey, describe
 from wagemart.facts import ADJUSTED_CENTS, USD_CENTS
 from wagemart.functions.money import to_cents
+from wagemart.functions.text import LIST_SEPARATOR
 from wagemart.operators.joins import salted_join
 from wagemart.operators.measuring import Measured
 from wagemart.operators.numbering import number_in_place, sort_in_ranges
 from wagemart.sources.tables import ANSWERS
-from wagemart.storage.scratch import spill
+from wagemart.storage.scratch import COMPACT, spill
 from wagemart.warehouse.dimensions import (
     ANSWER_DIMENSIONS,
     AnswerDimensions,
@@ -90,7 +91,7 @@ class Star:
         content = F.expr(f"xxhash64({', '.join(_LOADED_ANSWERS)})")
         responses = self._survey.kept.withColumn("content", content)
         columns = [*_ORDER, GEOGRAPHY.key, *answer_columns(self._answer_dimensions)]
-        return spill(describe(responses, *columns, "pay", ADJUSTED_CENTS), "cleaned")
+        return spill(describe(responses, *columns, "pay", ADJUSTED_CENTS), "cleaned", COMPACT)
 
     @cached_property
     def _dimensions(self) -> dict[Table, Measured]:
@@ -102,7 +103,11 @@ class Star:
         """The facts with their own key and their dimensions' keys, and their `languages`."""
         single_valued = [table for table in self._answer_dimensions if table is not LANGUAGE]
         keyed = reduce(self._with_key, single_valued, self._cleaned)
-        numbered = number_in_place(sort_in_ranges(keyed, _ORDER, self._survey.max_rows), FACT.key)
+        # As one text, the languages take less room in the sorts and the shuffle than as an array.
+        slim = keyed.withColumn("languages", F.array_join("languages", LIST_SEPARATOR))
+        ordered = sort_in_ranges(slim, _ORDER, self._survey.max_rows).drop("content")
+        languages = F.array_remove(F.split("languages", LIST_SEPARATOR), "")
+        numbered = number_in_place(ordered.withColumn("languages", languages), FACT.key)
         return numbered.withColumn(USD_CENTS, to_cents(F.col("pay")))
 
 
