@@ -8,8 +8,17 @@ from tests import made_up
 from tests.support import rows_of, session_with
 from wagemart.plans import analysis
 from wagemart.settings import TASK_ROWS
+from wagemart.storage import scratch
 
 ROW_LIMIT = 200
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Adaptive execution leaves partitions of a few rows apart, as it does with large ones.
+NO_MERGING = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1b",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+}
 
 
 @pytest.fixture
@@ -34,6 +43,20 @@ def partition_sizes(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def file_sizes(monkeypatch):
+    """For each table that is spilled, the number of rows that each task wrote."""
+    sizes, write = [], scratch.write_and_reread
+
+    def recording_write(*arguments):
+        stored = write(*arguments)
+        sizes.append([size for _, size in rows_of(stored.groupBy("_metadata.file_path").count())])
+        return stored
+
+    monkeypatch.setattr(scratch, "write_and_reread", recording_write)
+    return sizes
+
+
 def test_the_pay_model_trains_on_all_rows_in_bounded_partitions(spark, folder, partition_sizes):
     found = analysis.pay_model(session_with(spark, {TASK_ROWS: str(ROW_LIMIT)}), folder)
     assert [sum(sizes) for sizes in partition_sizes] == [800, 800]
@@ -47,3 +70,20 @@ def test_the_screen_trains_on_all_rows_in_bounded_partitions(spark, folder, part
     assert [sum(sizes) for sizes in partition_sizes] == [1000, 1000]
     assert max(map(max, partition_sizes)) <= ROW_LIMIT
     assert found.where("abs(expected_pay / pay - 1) < 0.01 AND NOT implausible").count() == 1000
+
+
+@pytest.mark.parametrize(
+    ("job", "setting"),
+    [
+        (analysis.pay_model, SHUFFLE_PARTITIONS),
+        (analysis.pay_model, INITIAL_PARTITIONS),
+        (analysis.implausible_response_scores, SHUFFLE_PARTITIONS),
+    ],
+)
+def test_copies_are_dropped_in_bounded_partitions(spark, tmp_path, file_sizes, job, setting):
+    rows = [made_up.response(at, pay=40_000.0) for at in [*range(1000), *[7] * 500]]
+    session = session_with(spark, {TASK_ROWS: str(ROW_LIMIT), setting: "2", **NO_MERGING})
+    job(session, made_up.write_sources(tmp_path, survey_responses=rows))
+    assert sum(file_sizes[0]) == 1000
+    assert max(file_sizes[0]) <= ROW_LIMIT
+    assert session.conf.get(setting) == "2"

@@ -1,7 +1,5 @@
 """The pay to expect from a respondent's answers."""
 
-import math
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 from wagemart.facts import USD_CENTS, Facts
 from wagemart.models.features import FEATURES_PER_TOKEN, answer_tokens, fit_encoder, is_held_out
 from wagemart.operators.measuring import checkpoint
-from wagemart.settings import task_row_limit
+from wagemart.operators.partitioning import partitions_for, shuffles_sized_for
 from wagemart.storage.scratch import spill
 from wagemart.warehouse.schema import CATEGORY_ATTRIBUTES
 
@@ -65,13 +63,11 @@ def _in_bounded_partitions(rows: DataFrame, *columns: Column | str) -> DataFrame
     A scan is divided by stored bytes. Tokens compress so well that their vectors are over ten times
     as large, and every pass of a fit reads those a whole partition at a time.
     """
-    spark = rows.sparkSession
-    needed = math.ceil(rows.count() / task_row_limit(spark))
-    if needed <= 1:
+    partitions = partitions_for(rows.sparkSession, rows.count())
+    if partitions == 1:
         return rows.select(*columns)
-    cores = spark.sparkContext.defaultParallelism
     hashed = rows.select(*columns, F.xxhash64(*rows.columns).alias("_row"))
-    return hashed.repartition(cores * math.ceil(needed / cores), "_row").drop("_row")
+    return hashed.repartition(partitions, "_row").drop("_row")
 
 
 def held_out_pay_predictions(facts: Facts) -> DataFrame:
@@ -80,7 +76,9 @@ def held_out_pay_predictions(facts: Facts) -> DataFrame:
     shown = ["response_id", "country_name", "comp_usd"]
     log_pay = F.expr(f"ln({USD_CENTS} / 100) AS log_pay")
     paid = rows.where(f"{USD_CENTS} > 0").distinct()
-    respondents = spill(paid.select(*shown, answer_tokens(PAY_PREDICTORS), log_pay), "respondents")
+    tokenized = paid.select(*shown, answer_tokens(PAY_PREDICTORS), log_pay)
+    with shuffles_sized_for(facts.spark, facts.max_rows):
+        respondents = spill(tokenized, "respondents")
 
     held_out = respondents.where(is_held_out())
     model = fit_log_pay(respondents.where(~is_held_out()))

@@ -21,6 +21,7 @@ from wagemart.models.features import answer_tokens
 from wagemart.models.pay import PAY_PREDICTORS, fit_log_pay
 from wagemart.operators.joins import spread_join
 from wagemart.operators.measuring import Measured, checkpoint
+from wagemart.operators.partitioning import shuffles_sized_for
 from wagemart.storage.scratch import spill
 
 # For each score, the quantity that is compared and the attribute that defines the peers.
@@ -92,7 +93,8 @@ def _with_expected_pay(survey: CleanSurvey) -> DataFrame:
         F.size("languages").alias("language_count"),
         survey.bounds.keep("pay").alias("survives_trim"),
     )
-    respondents = spill(derived.drop("languages"), "respondents")
+    with shuffles_sized_for(survey.spark, survey.rows_before_trim):
+        respondents = spill(derived.drop("languages"), "respondents")
 
     trust = F.when(F.col("survives_trim"), 1.0).otherwise(_TRUST_BEYOND_TRIM)
     model = fit_log_pay(respondents, trust)
